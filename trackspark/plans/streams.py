@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackspark.plans.inputs import read_documents
 from trackspark.sources.warehouse import Warehouse
 from trackspark.streaming.ingest import MatchUpsert, PositionIngest
 from trackspark.streaming.monitors import FeedSessions, LatestPositions
@@ -13,35 +12,34 @@ from trackspark.streaming.reports import LiveIntensity, LivePossessionShare, Liv
 
 def stream_tracking_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A position table fed by arriving tracking lines, each position exactly once."""
-    return PositionIngest(Warehouse.trial(spark)).catch_up(data_dir)
+    return PositionIngest(data_dir, Warehouse.trial(spark)).catch_up()
 
 
 def stream_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intensity report, kept current while frames arrive."""
-    return LiveIntensity(Warehouse.trial(spark)).catch_up(data_dir)
+    return LiveIntensity(data_dir, Warehouse.trial(spark)).catch_up()
 
 
 def stream_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread report, kept current while frames arrive."""
-    return LiveSpread(Warehouse.trial(spark)).catch_up(data_dir)
+    return LiveSpread(data_dir, Warehouse.trial(spark)).catch_up()
 
 
 def stream_possession_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's share of the ball, from the stream of holders and the rosters."""
-    job = LivePossessionShare(Warehouse.trial(spark), read_documents(spark, data_dir))
-    return job.catch_up(data_dir)
+    return LivePossessionShare(data_dir, Warehouse.trial(spark)).catch_up()
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known position of every object in every match."""
-    return LatestPositions(Warehouse.trial(spark)).catch_up(data_dir).drop("received_at")
+    return LatestPositions(data_dir, Warehouse.trial(spark)).catch_up().drop("received_at")
 
 
 def stream_match_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the match dimension with arriving and corrected documents merged in."""
-    return MatchUpsert(Warehouse.trial(spark, base=data_dir)).catch_up(data_dir)
+    return MatchUpsert(data_dir, Warehouse.trial(spark, base=data_dir)).catch_up()
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's live feed as bursts of arrivals separated by silence."""
-    return FeedSessions(Warehouse.trial(spark)).catch_up(data_dir)
+    return FeedSessions(data_dir, Warehouse.trial(spark)).catch_up()

@@ -39,8 +39,8 @@ class PositionIngest(StreamJob):
 
     target = SPATIAL_FACT
 
-    def open(self, input_dir: str, files_per_batch: int) -> DataFrame:
-        return stream_lines(self.spark, input_dir, files_per_batch)
+    def open(self) -> DataFrame:
+        return stream_lines(self.spark, self.input_dir, self.files_per_batch)
 
     def apply(self, batch: DataFrame, scratch: Scratch, label: str) -> None:
         lines = batch if "line_no" in batch.columns else number_lines(batch, scratch)

@@ -31,8 +31,12 @@ class StreamJob(ABC):
     source: TableSpec = TRACKING_FRAMES
     target: TableSpec
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(
+        self, input_dir: str, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH
+    ):
         self.spark = warehouse.spark
+        self.input_dir = input_dir
+        self.files_per_batch = files_per_batch
         self.warehouse = warehouse
         self.table = warehouse.table(self.target)
 
@@ -40,13 +44,11 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, scratch: Scratch, label: str) -> None:
         """Bring one micro-batch into the tables, passing ``label`` to every write."""
 
-    def open(self, input_dir: str, files_per_batch: int) -> DataFrame:
-        """The stream of rows that arrive in ``input_dir``."""
-        return stream_table(self.spark, input_dir, self.source, files_per_batch)
+    def open(self) -> DataFrame:
+        """The stream of rows that arrive in the input folder."""
+        return stream_table(self.spark, self.input_dir, self.source, self.files_per_batch)
 
-    def start(
-        self, input_dir: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
-    ) -> StreamingQuery:
+    def start(self, every: str | None = None) -> StreamingQuery:
         """Go on from where the job last stopped.
 
         With an interval such as ``"30 seconds"`` it keeps looking for input; without one it stops
@@ -54,12 +56,12 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = self.warehouse.root / "_checkpoints" / self.target.name
-        writer = self.open(input_dir, files_per_batch).writeStream.foreachBatch(self._on_batch)
+        writer = self.open().writeStream.foreachBatch(self._on_batch)
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint.path).start()
 
-    def catch_up(self, input_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def catch_up(self) -> DataFrame:
         """Process all that has arrived, and return the target table."""
-        self.start(input_dir, files_per_batch=files_per_batch).awaitTermination()
+        self.start().awaitTermination()
         return self.table.read()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:

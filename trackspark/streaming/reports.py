@@ -13,11 +13,20 @@ from trackspark.analytics.possession import match_shares
 from trackspark.analytics.spread import spread_by_class
 from trackspark.functions.pitch import is_person
 from trackspark.functions.time_classes import FIVE_MINUTES, TWO_MINUTES
+from trackspark.model.documents import latest_documents
 from trackspark.model.facts import holdings, is_complete, positions, with_roster_teams
 from trackspark.operators.joins import attach
-from trackspark.schemas import BIGINT, DOUBLE, SPATIAL_FACT, STRING, TableSpec, record
+from trackspark.schemas import (
+    BIGINT,
+    DOUBLE,
+    MATCH_METADATA,
+    SPATIAL_FACT,
+    STRING,
+    TableSpec,
+    record,
+)
 from trackspark.sources.scratch import Scratch
-from trackspark.sources.warehouse import Warehouse
+from trackspark.sources.tables import read_table
 from trackspark.streaming.job import StreamJob, of_same_matches
 
 POSITION_SCHEMA = T.StructType([column for column in SPATIAL_FACT.schema if column.name != "id"])
@@ -99,7 +108,7 @@ class LiveSpread(LiveReport):
 
 
 class LivePossessionShare(LiveReport):
-    """Keeps each team's share of the ball current. ``documents`` holds one document per match."""
+    """Keeps each team's share of the ball current, by the rosters in the input folder."""
 
     ledger = TableSpec(
         "live_holdings",
@@ -112,10 +121,6 @@ class LivePossessionShare(LiveReport):
         unit=("match_id",),
     )
 
-    def __init__(self, warehouse: Warehouse, documents: DataFrame):
-        super().__init__(warehouse)
-        self.documents = documents
-
     def distinct_rows(self, frames: DataFrame) -> DataFrame:
         return holdings(frames).dropna()
 
@@ -123,5 +128,6 @@ class LivePossessionShare(LiveReport):
         return F.col("match_id")
 
     def lines(self, rows: DataFrame) -> DataFrame:
-        documents = of_same_matches(self.documents, rows.selectExpr("match_id AS id"), "id")
-        return match_shares(with_roster_teams(rows, documents))
+        deliveries = read_table(self.spark, self.input_dir, MATCH_METADATA)
+        deliveries = of_same_matches(deliveries, rows.selectExpr("match_id AS id"), "id")
+        return match_shares(with_roster_teams(rows, latest_documents(deliveries)))
