@@ -16,7 +16,16 @@ PASSAGES = [0, 57, 117, 297, 2698, 9117, 9297, 80_000]
 STEPS = [0, 0.5, 1, 1.25, 2, 3, 3.5, 5, 6, 8.5]
 XS = [-60.0, -52.5, -40.0, -6.0, -5.0, -0.25, 0.0, 3.0, 5.5, 6.0, 12.0, 36.0, 52.5]
 YS = [-34.0, -5.0, 0.0, 0.0, 0.0, 4.0, 5.0, 34.0, 34.5]
-BAD_CLOCKS = ["", "0:00:01", "00:00", "00:00:01.", " 00:00:01", "00:00:01\n", "٠٠:٠٠:٠١", "aa:bb:cc"]
+BAD_CLOCKS = [
+    "",
+    "0:00:01",
+    "00:00",
+    "00:00:01.",
+    " 00:00:01",
+    "00:00:01\n",
+    "٠٠:٠٠:٠١",
+    "aa:bb:cc",
+]
 TEXTS = ["", " ", "Zoë", "Zoë", "a,b", 'say "hi"', "😀" * 255, "n" * 256, None, None]
 DAYS = ["2001-02-29", "2001-2-3", "2001-02-03 ", "2001-02-03T00:00:00", "2001-13-01", "", None]
 KICK_OFFS = [

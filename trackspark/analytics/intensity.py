@@ -37,7 +37,8 @@ def peak_classes(positions: DataFrame, matches: DataFrame, count: int = 10) -> D
     """The ``count`` most intense 5-minute classes of each competition."""
     fixtures = matches.selectExpr("id AS match_id", "competition", "home_team", "away_team")
     classes = class_actions(positions.filter(FIVE_MINUTES.covers())).join(fixtures, "match_id")
-    peaks = top_per_key(classes, ["competition"], [F.desc("actions"), "match_id", "class_no"], count)
+    order = [F.desc("actions"), "match_id", "class_no"]
+    peaks = top_per_key(classes, ["competition"], order, count)
     label = FIVE_MINUTES.label().alias("intense_class")
     return peaks.select(
         "competition", "place", "match_id", "home_team", "away_team", label, "actions"

@@ -11,6 +11,8 @@ from trackspark.operators.ordered import number_stretches
 from trackspark.sources.scratch import materialize
 
 HIGH_SPEED = 5.5
+# The speed at which each band begins, in metres a second.
+SPEED_BANDS = {"walking": 0, "jogging": 2, "running": 4, "high_speed": HIGH_SPEED, "sprinting": 7}
 HEATMAP_CELL = 5
 SPOTS_PER_METRE = 2
 # A quantile's rank is off by at most one part in this many.
@@ -35,6 +37,21 @@ def distance_and_speed(positions: DataFrame) -> DataFrame:
     )
 
 
+def speed_band_distances(positions: DataFrame) -> DataFrame:
+    """Distance and time per match, person and speed band, with the band's share of the distance."""
+    speed = F.col("speed")
+    band = F.coalesce(*(F.when(speed >= low, name) for name, low in reversed(SPEED_BANDS.items())))
+    bands = (
+        with_steps(points(positions.filter(is_person())))
+        .filter(speed <= TOP_HUMAN_SPEED)
+        .groupBy("match_id", "trackable_object", band.alias("band"))
+        .agg(F.sum("length").alias("distance"), F.sum("seconds").alias("seconds"))
+    )
+    # A person has one row per band by now.
+    total = F.sum("distance").over(Window.partitionBy("match_id", "trackable_object"))
+    return bands.withColumn("distance_share", F.try_divide("distance", total))
+
+
 def high_speed_runs(positions: DataFrame, threshold: float = HIGH_SPEED) -> DataFrame:
     """Each unbroken chain of steps at ``threshold`` metres a second or more, jumps excepted."""
 

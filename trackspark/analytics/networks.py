@@ -20,7 +20,7 @@ from trackspark.functions.pitch import (
 from trackspark.operators.components import component_roots
 from trackspark.operators.joins import attach
 from trackspark.operators.neighbours import nearest_neighbours
-from trackspark.operators.ordered import with_predecessors
+from trackspark.operators.ordered import with_adjacent
 from trackspark.operators.pagerank import pagerank
 from trackspark.sources.scratch import materialize
 
@@ -54,7 +54,8 @@ def transfer_markets(performances: DataFrame) -> DataFrame:
     """
     memberships = performances.select("player_id", "team_id").distinct()
     homes = memberships.groupBy("player_id").agg(F.min("team_id").alias("home"))
-    links = materialize(attach(memberships, homes, ["player_id"]).groupBy("team_id", "home").count())
+    links = attach(memberships, homes, ["player_id"]).groupBy("team_id", "home").count()
+    links = materialize(links)
     roots = component_roots(links.selectExpr("team_id AS a", "home AS b"))
     teams = (
         links.groupBy("team_id")
@@ -76,7 +77,7 @@ def zone_threat(positions: DataFrame) -> DataFrame:
     size does not depend on the data, is collected; its linear system is solved exactly.
     """
     ball = points(positions.filter(is_ball())).filter(is_on_pitch())
-    linked = with_predecessors(
+    linked = with_adjacent(
         ball.withColumn("zone", mirrored_zone()), ["match_id", "period"], ["zone"], STEP_SECONDS
     )
     arrivals = linked.groupBy(F.coalesce("previous.zone", "zone").alias("origin"), "zone").count()

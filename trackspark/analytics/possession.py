@@ -6,19 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.analytics.tracks import INSTANT, points, with_teams
-from trackspark.functions.pitch import is_ball, squared_distance
+from trackspark.functions.pitch import is_ball, is_located, squared_distance
 from trackspark.functions.time_classes import FIVE_MINUTES
 from trackspark.operators.joins import attach, with_total
 from trackspark.operators.ordered import (
     clock_slice,
     number_stretches,
+    range_sliced,
+    with_adjacent,
     with_preceding,
-    with_predecessors,
 )
+from trackspark.operators.unions import union_all
+from trackspark.sources.scratch import materialize
 
 # The ball counts as handed on if the next holder follows within this many seconds.
 HANDOVER_SECONDS = 3
 PRESSING_METRES = 5
+QUICK_RECOVERY_SECONDS = 5
+# What a possession row and a position have in common; possession has no period.
+SIGHTING = ["timestamp", "match_id", "trackable_object"]
 
 
 def holders(possession: DataFrame) -> DataFrame:
@@ -31,25 +37,20 @@ def holders(possession: DataFrame) -> DataFrame:
     )
 
 
-def _holders_with_previous(possession: DataFrame) -> DataFrame:
-    columns = ["trackable_object", "team_id"]
-    return with_predecessors(holders(possession), ["match_id"], columns, HANDOVER_SECONDS)
-
-
 def timeline(possession: DataFrame) -> DataFrame:
-    """Each match's possession rows numbered in clock order, rows without a clock last."""
-    clock = F.col("timestamp")
-    unclocked = clock.isNull()
-    place = F.struct(unclocked.alias("unclocked"), clock, "trackable_object", "team_id", "id")
-    # Rows without a clock are in the order of their objects, so that is how they are sliced.
-    slice_of = F.struct(unclocked, F.coalesce(clock_slice(clock), F.col("trackable_object")))
+    """Each match's possession rows numbered in clock order, rows without a clock last.
+
+    Any number of rows may share a clock value, so the slices are ranges of the whole sort order.
+    """
+    order = [F.asc_nulls_last("timestamp"), "trackable_object", "team_id", "id"]
+    place = F.struct(F.isnull("timestamp"), "timestamp", "trackable_object")
     ordered = with_preceding(
-        possession,
+        range_sliced(possession, ["match_id", *order]),
         ["match_id"],
-        [clock.asc_nulls_last(), "trackable_object", "team_id", "id"],
-        slice_of,
+        order,
+        F.col("slice"),
         rows_before=("sum", F.lit(1)),
-        previous=("max", place.dropFields("id")),
+        previous=("max", place),
     )
     return ordered.selectExpr(
         "id",
@@ -82,7 +83,7 @@ def shares(possession: DataFrame) -> DataFrame:
 
 
 def match_shares(possession: DataFrame) -> DataFrame:
-    """Each team's share of a match's possession rows, and the last clock at which it had the ball."""
+    """Each team's share of a match's possession rows, and the last clock among them."""
     held = possession.groupBy("match_id", "team_id").agg(
         F.count("*").alias("held"), F.max("timestamp").alias("last_clock")
     )
@@ -91,52 +92,68 @@ def match_shares(possession: DataFrame) -> DataFrame:
     )
 
 
-def spells(possession: DataFrame) -> DataFrame:
-    """Unbroken spells of one team's possession. A turnover or a pause in play ends a spell."""
-    linked = _holders_with_previous(possession).withColumn(
-        "starts", F.expr("previous IS NULL OR previous.team_id != team_id")
+def _spells_with_turnovers(possession: DataFrame) -> DataFrame:
+    """The spells, each with the team and clock of the holders it took and lost the ball to."""
+    linked = with_adjacent(
+        holders(possession), ["match_id"], ["team_id"], HANDOVER_SECONDS, after=["next"]
     )
+    flagged = linked.withColumn("starts", F.expr("NOT (previous.team_id <=> team_id)"))
     numbered = number_stretches(
-        linked, ["match_id"], ["timestamp"], F.col("clock_slice"), starts="starts", name="spell_no"
+        flagged, ["match_id"], ["timestamp"], F.col("clock_slice"), starts="starts", name="spell_no"
     )
-    # The holder who wins the ball also reports to the spell before, which that holder has ended.
-    spell = F.expr(
-        "CASE WHEN starts AND previous IS NOT NULL THEN array(spell_no, spell_no - 1) "
-        "ELSE array(spell_no) END"
+    return numbered.groupBy("match_id", "spell_no", "team_id").agg(
+        F.min("timestamp").alias("start_clock"),
+        F.max("timestamp").alias("end_clock"),
+        F.count("*").alias("instants"),
+        F.count_distinct("trackable_object").alias("players"),
+        F.expr("max(nullif(previous.team_id, team_id)) AS won_from"),
+        F.expr("max(nullif(next.team_id, team_id)) AS lost_to"),
+        F.min("previous.timestamp").alias("clock_before"),
+        F.max("next.timestamp").alias("clock_after"),
     )
-    reports = numbered.select(
-        "match_id",
-        "team_id",
-        "timestamp",
-        "trackable_object",
-        F.posexplode(spell).alias("outsider", "spell_no"),
+
+
+def spells(possession: DataFrame) -> DataFrame:
+    """Unbroken spells of one team's possession. A turnover or a pause in play ends a spell."""
+    return (
+        _spells_with_turnovers(possession)
+        .withColumn("ended_by_turnover", F.isnotnull("lost_to"))
+        .drop("won_from", "lost_to", "clock_before", "clock_after")
     )
 
-    def own(name: str):
-        return F.when(F.col("outsider") == 0, F.col(name))
 
-    return reports.groupBy("match_id", "spell_no").agg(
-        F.min(own("team_id")).alias("team_id"),
-        F.min(own("timestamp")).alias("start_clock"),
-        F.max(own("timestamp")).alias("end_clock"),
-        F.count(own("timestamp")).alias("instants"),
-        F.count_distinct(own("trackable_object")).alias("players"),
-        (F.max("outsider") == 1).alias("ended_by_turnover"),
+def recovery_times(possession: DataFrame) -> DataFrame:
+    """Per match and team: its turnovers, and how often and how soon it won the ball straight back.
+
+    A recovery runs from the team's last holder to its next one, over a single spell of the rival.
+    """
+    seconds = F.when(F.expr("lost_to = won_from"), F.expr("clock_after - clock_before"))
+    return (
+        _spells_with_turnovers(possession)
+        .filter("won_from IS NOT NULL")
+        .groupBy("match_id", F.col("won_from").alias("team_id"))
+        .agg(
+            F.count("*").alias("losses"),
+            F.count(seconds).alias("recoveries"),
+            F.count_if(seconds <= QUICK_RECOVERY_SECONDS).alias("quick_recoveries"),
+            F.avg(seconds).alias("mean_seconds"),
+        )
     )
 
 
 def handovers(possession: DataFrame) -> DataFrame:
     """One row per change of holder: a ``pass`` within ``team_id``, or a ``turnover`` to it."""
-    changes = _holders_with_previous(possession).filter(
-        "previous.trackable_object != trackable_object"
+    linked = with_adjacent(
+        holders(possession), ["match_id"], ["trackable_object", "team_id"], HANDOVER_SECONDS
     )
-    return changes.selectExpr(
+    return linked.filter("previous.trackable_object != trackable_object").selectExpr(
         "match_id",
         "team_id",
         "previous.trackable_object AS from_object",
         "trackable_object AS to_object",
         "if(previous.team_id = team_id, 'pass', 'turnover') AS kind",
-        "timestamp - previous.timestamp AS seconds",
+        "previous.timestamp AS from_clock",
+        "timestamp AS to_clock",
     )
 
 
@@ -145,7 +162,39 @@ def pass_network(possession: DataFrame) -> DataFrame:
     return (
         handovers(possession)
         .groupBy("match_id", "from_object", "to_object", "kind")
-        .agg(F.count("*").alias("handovers"), F.avg("seconds").alias("mean_seconds"))
+        .agg(F.count("*").alias("handovers"), F.expr("avg(to_clock - from_clock) AS mean_seconds"))
+    )
+
+
+def pass_vectors(positions: DataFrame, possession: DataFrame) -> DataFrame:
+    """Each pass or turnover with the places of giver and receiver, and the metres between them.
+
+    It has a row for each period in which both were seen at their clock values. Both ends are looked
+    up in one join, so the positions are read once.
+    """
+    changes = handovers(possession)
+    ends = changes.selectExpr(
+        "*",
+        "stack(2, true, from_object, from_clock, false, to_object, to_clock)"
+        " AS (gives, trackable_object, timestamp)",
+    )
+    return (
+        attach(positions.filter(is_located()), materialize(ends), SIGHTING, "inner")
+        .groupBy(*changes.columns, "period")
+        .agg(
+            F.expr("min(struct(x, y)) FILTER (WHERE gives) AS giver"),
+            F.expr("min(struct(x, y)) FILTER (WHERE NOT gives) AS receiver"),
+        )
+        .filter("giver IS NOT NULL AND receiver IS NOT NULL")
+        .selectExpr(
+            *changes.columns,
+            "period",
+            "giver.x AS from_x",
+            "giver.y AS from_y",
+            "receiver.x AS to_x",
+            "receiver.y AS to_y",
+            "hypot(receiver.x - giver.x, receiver.y - giver.y) AS metres",
+        )
     )
 
 
@@ -160,10 +209,8 @@ def ball_with_last_holder(positions: DataFrame, possession: DataFrame) -> DataFr
     claims = possession.filter("timestamp IS NOT NULL").select(
         *moment, F.struct("timestamp", "trackable_object", "team_id").alias("holder")
     )
-    moments = (
-        claims.unionByName(ball.select(*moment), allowMissingColumns=True)
-        .groupBy(*moment)
-        .agg(F.min("holder").alias("holder"))
+    moments = materialize(
+        union_all([claims, ball]).groupBy(*moment).agg(F.min("holder").alias("holder"))
     )
     carried = with_preceding(
         moments,
@@ -185,18 +232,21 @@ def ball_with_last_holder(positions: DataFrame, possession: DataFrame) -> DataFr
 
 def pressure(positions: DataFrame, possession: DataFrame, teams: DataFrame) -> DataFrame:
     """For each possession row whose holder is seen: the opponents in view, close by and nearest."""
-    sighting = ["timestamp", "match_id", "trackable_object"]
     claims = possession.filter("timestamp IS NOT NULL").withColumnRenamed("team_id", "holder_team")
-    seen = points(positions)
-    holder_points = attach(
-        seen, claims.select(*sighting, "holder_team").distinct(), sighting, "inner"
-    ).withColumnsRenamed({"trackable_object": "holder_object", "x": "holder_x", "y": "holder_y"})
+    claimed = claims.select(*SIGHTING, "holder_team").distinct()
+    # Both small sides are stored, so that Spark knows their sizes before it shuffles any position.
+    teams = materialize(teams)
+    holder_points = materialize(
+        attach(positions.filter(is_located()), claimed, SIGHTING, "inner")
+        .groupBy(*INSTANT, F.col("trackable_object").alias("holder_object"), "holder_team")
+        .agg(F.min(F.struct("x", "y")).alias("holder"))
+    )
 
     is_opponent = F.expr("team_id != holder_team AND trackable_object != holder_object")
-    gap = F.when(is_opponent, squared_distance("holder_x", "holder_y"))
+    gap = squared_distance("holder.x", "holder.y")
+    in_view = attach(with_teams(points(positions), teams), holder_points, INSTANT, "inner")
     measured = (
-        attach(holder_points, with_teams(seen, teams), INSTANT)
-        .withColumn("gap", gap)
+        union_all([in_view.filter(is_opponent).withColumn("gap", gap), holder_points])
         .groupBy(*INSTANT, "holder_object", "holder_team")
         .agg(
             F.count("gap").alias("opponents"),

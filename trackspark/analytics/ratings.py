@@ -1,9 +1,13 @@
 """Elo ratings of all teams on one scale.
 
 Every match needs the ratings that the matches before it left, and cups tie all leagues together, so
-the recurrence cannot be split by team. The calendar is split instead: into stretches of bounded
-size, which are replayed in turn. A task sees one stretch and the ratings of its teams; the table of
-all ratings stays distributed and is stored between stretches.
+the recurrence cannot be split by team. The calendar is split instead, into stretches of bounded
+size that are all replayed side by side. Each pass starts a team from the rating with which the pass
+before ended its previous stretch, until no such start changes any more.
+
+That fixed point is the sequential result. Every pass settles at least one more stretch, and at
+least one more match of the longest chain of matches that depend on each other, so the number of
+passes grows with the length of the history rather than with the number of leagues.
 """
 
 from __future__ import annotations
@@ -12,13 +16,12 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackspark.functions.arrow import ship_with_tasks
-from trackspark.operators.joins import attach
 from trackspark.operators.ordered import range_sliced
-from trackspark.schemas import BIGINT, DOUBLE, STRING, record
+from trackspark.schemas import BIGINT, DOUBLE, INT, STRING, record
 from trackspark.sources.scratch import LoopState
 from trackspark.sources.tables import empty_rows
 
@@ -26,8 +29,11 @@ START_RATING = 1500.0
 MAX_GAIN = 20
 # A team rated this much higher is expected to take ten times the points of its opponent.
 TENFOLD_LEAD = 400
-STRETCH_MATCHES = 1_000_000
-RATINGS = record(team=STRING, matches=BIGINT, rating=DOUBLE, peak_rating=DOUBLE)
+STRETCH_MATCHES = 250_000
+# A start that changes by no more than this, in rating points, differs by rounding alone.
+SETTLED_POINTS = 1e-11
+# What a team did in one stretch.
+REPLAYED = record(slice=INT, team=STRING, matches=BIGINT, start=DOUBLE, end=DOUBLE, peak=DOUBLE)
 
 
 def team_ratings(matches: DataFrame, stretch_matches: int = STRETCH_MATCHES) -> DataFrame:
@@ -40,37 +46,32 @@ def team_ratings(matches: DataFrame, stretch_matches: int = STRETCH_MATCHES) ->
         "away_team",
         "(sign(bigint(home_team_score) - away_team_score) + 1) / 2 AS result",
     )
-    stretches = math.ceil(games.count() / stretch_matches)
-    calendar = range_sliced(games, ["date_played", "id"], stretches)
-
-    state = LoopState(spark)
-    ratings = empty_rows(spark, RATINGS)
-    for number in range(stretches):
-        stretch = calendar.filter(F.col("slice") == number)
-        for side in ("home", "away"):
-            known = ratings.selectExpr(f"team AS {side}_team", f"rating AS {side}_rating")
-            stretch = attach(stretch, known, [f"{side}_team"])
-        replayed = stretch.groupBy("slice").applyInPandas(_replay, RATINGS)
-        ratings = state.advance(_merge(ratings, replayed))
-    return ratings
-
-
-def _merge(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    both = earlier.withColumn("age", F.lit(1)).unionByName(later.withColumn("age", F.lit(0)))
-    return both.groupBy("team").agg(
+    count = math.ceil(games.count() / stretch_matches)
+    stretches = range_sliced(games, ["date_played", "id"], count).groupBy("slice")
+    # The window holds one row per stretch, however many matches the team has.
+    handed_over = F.lag("end", 1, START_RATING).over(Window.partitionBy("team").orderBy("slice"))
+
+    state, starts = LoopState(spark), empty_rows(spark, REPLAYED)
+    while True:
+        replayed = stretches.cogroup(starts.groupBy("slice")).applyInPandas(_replay, REPLAYED)
+        replayed = state.advance(replayed)
+        starts = replayed.withColumns({"start": handed_over, "assumed": F.col("start")})
+        if starts.filter(F.expr("abs(start - assumed)") > SETTLED_POINTS).isEmpty():
+            break
+    return replayed.groupBy("team").agg(
         F.sum("matches").alias("matches"),
-        F.min_by("rating", "age").alias("rating"),
-        F.max("peak_rating").alias("peak_rating"),
+        F.max_by("end", "slice").alias("rating"),
+        F.max("peak").alias("peak_rating"),
     )
 
 
-def _replay(games: pd.DataFrame) -> pd.DataFrame:
+def _replay(games: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
     games = games.sort_values(["date_played", "id"])
     codes, teams = pd.concat([games["home_team"], games["away_team"]]).factorize()
-    start = np.empty(len(teams))
-    start[codes] = pd.concat([games["home_rating"], games["away_rating"]]).fillna(START_RATING)
+    known = dict(zip(starts["team"], starts["start"].tolist()))
+    start = [known.get(team, START_RATING) for team in teams]
 
-    rating, peak = start.tolist(), start.tolist()
+    rating, peak = start.copy(), start.copy()
     for home, away, result in zip(*codes.reshape(2, -1).tolist(), games["result"].tolist()):
         expected = 1 / (1 + 10 ** ((rating[away] - rating[home]) / TENFOLD_LEAD))
         gain = MAX_GAIN * (result - expected)
@@ -78,9 +79,8 @@ def _replay(games: pd.DataFrame) -> pd.DataFrame:
         rating[away] -= gain
         gainer = home if gain > 0 else away
         peak[gainer] = max(peak[gainer], rating[gainer])
-    return pd.DataFrame(
-        {"team": teams, "matches": np.bincount(codes), "rating": rating, "peak_rating": peak}
-    )
+    played = {"slice": games["slice"].iat[0], "team": teams, "matches": np.bincount(codes)}
+    return pd.DataFrame({**played, "start": start, "end": rating, "peak": peak})
 
 
 ship_with_tasks(__name__)

@@ -13,6 +13,7 @@ from trackspark.analytics.tracks import INSTANT, points, with_teams
 from trackspark.functions import geometry
 from trackspark.functions.pitch import is_person
 from trackspark.operators.joins import attach
+from trackspark.sources.scratch import materialize
 
 SHARD_OBJECTS = 4096
 SHARDS_PER_MERGE = 16
@@ -68,7 +69,7 @@ def _gather(
     thin: Callable[[pa.Array], pa.Array],
     shard_objects: int,
 ) -> DataFrame:
-    """Per ``keys``: the number of ``players`` seen, and their distinct ``points``, sorted.
+    """Per ``keys``: the number of ``players`` seen, and their ``points``, sorted.
 
     An instant has no more points than its match has players, which is checked. In a match with more
     than ``shard_objects``, the players are sharded and the shards merged in steps, with ``thin``
@@ -76,8 +77,9 @@ def _gather(
     """
     gathered = [
         F.sum("players").alias("players"),
-        F.sort_array(F.collect_set("point")).alias("points"),
+        F.sort_array(F.collect_list("point")).alias("points"),
     ]
+    teams = materialize(teams)
     squads = teams.groupBy("match_id").agg(F.ceil(F.count("*") / shard_objects).alias("shards"))
     shards = squads.agg(F.max("shards")).first()[0] or 1
     if shards > 1:
@@ -85,8 +87,10 @@ def _gather(
     seen = with_teams(points(positions.filter(is_person())), teams).withColumns(
         {"point": F.struct(*fields), "players": F.lit(1)}
     )
+    columns = [*keys, "point", "players"]
     if shards == 1:
-        return seen.groupBy(*keys).agg(*gathered)
+        # Partial lists would be no smaller than their rows, so the rows themselves are shuffled.
+        return seen.select(*columns).repartition(*keys).groupBy(*keys).agg(*gathered)
 
     shard = F.pmod(F.xxhash64("trackable_object"), F.col("shards"))
     crowd = seen.filter("shards > 1").withColumn("shard", shard)
@@ -101,6 +105,5 @@ def _gather(
             .withColumn("shard", F.expr(f"shard DIV {SHARDS_PER_MERGE}"))
         )
         shards = math.ceil(shards / SHARDS_PER_MERGE)
-    columns = [*keys, "point", "players"]
     remaining = seen.filter("shards = 1").select(*columns).union(crowd.select(*columns))
     return remaining.groupBy(*keys).agg(*gathered)

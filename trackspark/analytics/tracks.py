@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trackspark.functions.pitch import is_located, is_person, squared_distance
 from trackspark.operators.joins import attach
-from trackspark.operators.ordered import with_predecessors
+from trackspark.operators.ordered import with_adjacent
 
 TRACK = ["trackable_object", "match_id", "period"]
 # The clock comes first because it settles most comparisons when rows are sorted by these keys.
@@ -18,12 +18,12 @@ STEP_SECONDS = 2
 TOP_HUMAN_SPEED = 12
 
 
-def points(positions: DataFrame) -> DataFrame:
+def points(positions: DataFrame, *carried: str) -> DataFrame:
     """One located row per object and instant: of several detections, the lowest (x, y)."""
     return (
         positions.filter(is_located())
         .groupBy(*INSTANT, "trackable_object")
-        .agg(F.min(F.struct("x", "y")).alias("point"))
+        .agg(F.min(F.struct("x", "y", *carried)).alias("point"))
         .select(*INSTANT, "trackable_object", "point.*")
     )
 
@@ -33,7 +33,7 @@ def with_steps(track_points: DataFrame, history: tuple[str, ...] = ("previous",)
 
     ``history`` names the earlier points to add, nearest first; it must start with ``previous``.
     """
-    linked = with_predecessors(track_points, TRACK, ["x", "y"], STEP_SECONDS, history)
+    linked = with_adjacent(track_points, TRACK, ["x", "y"], STEP_SECONDS, history)
     return linked.withColumns(
         {
             "seconds": F.col("timestamp") - F.col("previous.timestamp"),

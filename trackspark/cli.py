@@ -1,4 +1,4 @@
-"""The command line: ``trackspark <command> ...``, or ``spark-submit trackspark/__main__.py ...``."""
+"""The command line: ``trackspark <command> ...``, or ``__main__.py`` under ``spark-submit``."""
 
 from __future__ import annotations
 

@@ -15,12 +15,12 @@ from trackspark.functions.arrow import flat_fields, keep_elements, list_offsets,
 CELL_XS = np.arange(-50.0, 51.0, 5.0)
 CELL_YS = np.arange(-32.0, 33.0, 4.0)
 CELLS = len(CELL_XS) * len(CELL_YS)
-# Distances are computed for this many points at a time, which keeps them in the CPU cache.
-POINTS_AT_ONCE = 256
+# Distances are computed for this many lists at a time, which keeps them in the CPU cache.
+LISTS_AT_ONCE = 96
 
 
 def hull_area(lists: pa.Array) -> pa.Array:
-    """The area of each list's convex hull. Points must be distinct and sorted by (x, y)."""
+    """The area of each list's convex hull. Points must be sorted by (x, y)."""
     owner, x, y = flat_fields(lists, "x", "y")
     area = np.zeros(len(lists))
     for side in (1, -1):
@@ -33,7 +33,7 @@ def hull_area(lists: pa.Array) -> pa.Array:
 
 
 def hull_points(lists: pa.Array) -> pa.Array:
-    """The corners of each list's convex hull. Points must be distinct and sorted by (x, y)."""
+    """The corners of each list's convex hull. Points must be sorted by (x, y)."""
     owner, x, y = flat_fields(lists, "x", "y")
     corners = np.union1d(_hull_chain(owner, x, y, 1), _hull_chain(owner, x, y, -1))
     return keep_elements(lists, owner, corners)
@@ -41,7 +41,7 @@ def hull_points(lists: pa.Array) -> pa.Array:
 
 def _hull_chain(owner: np.ndarray, x: np.ndarray, y: np.ndarray, side: int) -> np.ndarray:
     """The upper (1) or lower (-1) chains: points that bend inwards are peeled off until none do."""
-    chain = np.arange(len(owner))
+    chain = _run_starts(owner, x, y)
     while True:
         dx, dy = np.diff(x[chain]), np.diff(y[chain])
         bends_inwards = side * (dx[:-1] * dy[1:] - dy[:-1] * dx[1:]) >= 0
@@ -54,7 +54,7 @@ def _hull_chain(owner: np.ndarray, x: np.ndarray, y: np.ndarray, side: int) -> n
 def team_cells(lists: pa.Array) -> pa.Array:
     """For each list, every team in it with the cells it wins. Points must be sorted by team."""
     owner, team, x, y = flat_fields(lists, "team_id", "x", "y")
-    firsts = _first_of_each_team(owner, team)
+    firsts = _run_starts(owner, team)
     cells = np.add.reduceat(_cells_won(owner, x, y), firsts)
     teams = pa.StructArray.from_arrays([team[firsts], cells], ["team_id", "cells"])
     return pa.ListArray.from_arrays(list_offsets(owner[firsts], len(lists)), teams)
@@ -64,13 +64,14 @@ def controlling_points(lists: pa.Array) -> pa.Array:
     """The points that win a cell, and one of every team so that the team is still seen."""
     owner, team, x, y = flat_fields(lists, "team_id", "x", "y")
     winners = np.flatnonzero(_cells_won(owner, x, y))
-    return keep_elements(lists, owner, np.union1d(winners, _first_of_each_team(owner, team)))
+    return keep_elements(lists, owner, np.union1d(winners, _run_starts(owner, team)))
 
 
-def _first_of_each_team(owner: np.ndarray, team: np.ndarray) -> np.ndarray:
-    is_first = np.ones(len(owner), dtype=bool)
-    is_first[1:] = (owner[1:] != owner[:-1]) | (team[1:] != team[:-1])
-    return np.flatnonzero(is_first)
+def _run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The positions of the rows that differ from the row before, and that of the first row."""
+    starts = np.ones(len(columns[0]), dtype=bool)
+    starts[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(starts)
 
 
 def _cells_won(owner: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -78,16 +79,24 @@ def _cells_won(owner: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     won = np.zeros(len(owner), dtype=np.int64)
     _, starts, sizes = np.unique(owner, return_index=True, return_counts=True)
     for size in np.unique(sizes):
-        alike = starts[sizes == size, None] + np.arange(size)
-        step = max(1, POINTS_AT_ONCE // size)
-        for first in range(0, len(alike), step):
-            members = alike[first : first + step]
-            dx = x[members][:, None, None, :] - CELL_XS[:, None, None]
-            dy = y[members][:, None, None, :] - CELL_YS[:, None]
-            nearest = (dx * dx + dy * dy).argmin(axis=-1).reshape(len(members), CELLS)
-            slots = nearest + size * np.arange(len(members))[:, None]
-            won[members.ravel()] = np.bincount(slots.ravel(), minlength=members.size)
+        equally_long = starts[sizes == size] + np.arange(size)[:, None]
+        for first in range(0, equally_long.shape[1], LISTS_AT_ONCE):
+            members = equally_long[:, first : first + LISTS_AT_ONCE]
+            lists = members.shape[1]
+            winners = _nearest_rows(x[members], y[members]) * lists + np.arange(lists)
+            won[members.ravel()] = np.bincount(winners.ravel(), minlength=members.size)
     return won
 
 
+def _nearest_rows(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For lists given as columns: the row of each list's point that is nearest to each cell."""
+    least = np.full((len(CELL_XS), len(CELL_YS), x.shape[1]), np.inf)
+    gap, nearest = np.empty_like(least), np.zeros(least.shape, dtype=np.int32)
+    for row in np.arange(len(x), dtype=np.int32):
+        np.add((x[row] - CELL_XS[:, None, None]) ** 2, (y[row] - CELL_YS[:, None]) ** 2, out=gap)
+        np.maximum(nearest, (gap < least) * row, out=nearest)
+        np.minimum(least, gap, out=least)
+    return nearest
+
+
 ship_with_tasks(__name__)

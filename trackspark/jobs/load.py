@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackspark.jobs.intake import take_in_documents, take_in_lines
 from trackspark.model.documents import latest_documents
-from trackspark.model.star import build_tables
-from trackspark.operators.constraints import with_faults
+from trackspark.model.star import build_table
+from trackspark.operators.constraints import row_fault, with_key_fault
 from trackspark.operators.joins import attach
+from trackspark.operators.unions import count_each, union_all
 from trackspark.quality.tracking import file_verdicts
 from trackspark.schemas import (
     BIGINT,
@@ -35,6 +36,9 @@ from trackspark.sources.warehouse import Warehouse, new_label
 
 log = logging.getLogger(__name__)
 
+# A table and the rows that are offered to it.
+Offer = tuple[TableSpec, DataFrame]
+
 SKIPPED_MATCHES = TableSpec(
     "skipped_matches", record(load_id=STRING, match_id=BIGINT, file_name=STRING, reason=STRING)
 )
@@ -78,45 +82,44 @@ def load_match_files(
         return load_id
 
     with Scratch(spark) as scratch:
-        built = build_tables(*_admit_matches(input_dir, warehouse, scratch, load_id))
-        offers = side_by_side(spark, [partial(scratch.keep, built[spec.name]) for spec in pending])
-        verdicts = _record_verdicts(pending, offers, warehouse, load_id)
-        for spec, offered in zip(pending, offers):
-            refused = verdicts.filter((F.col("table_name") == spec.name) & F.col("refused"))
-            accepted = attach(offered, refused.select("unit_id").toDF(*spec.unit), spec.unit, "anti")
-            warehouse.table(spec).append(accepted, load_id)
-            log.info("load %s: wrote %s", load_id, spec.name)
+        documents, frames = _admit_matches(input_dir, warehouse, scratch, load_id)
+
+        def offer(spec: TableSpec) -> Offer:
+            return spec, scratch.keep(build_table(spec, documents, frames))
+
+        offers = side_by_side(spark, [partial(offer, spec) for spec in pending])
+        verdicts = _record_verdicts(offers, warehouse, load_id)
+        warehouse.append_in_order([_accepted(*offered, verdicts) for offered in offers], load_id)
+    log.info("load %s: wrote %s", load_id, ", ".join(spec.name for spec in pending))
     return load_id
 
 
 def load_summary(warehouse: Warehouse, load_id: str) -> DataFrame:
     """Per table: the rows a finished load offered, appended and refused, and the rows it holds."""
-    counts = (
-        warehouse.read(LOAD_LOG)
-        .filter(F.col("load_id") == load_id)
-        .groupBy("table_name")
-        .agg(
-            F.expr("sum(row_count) AS offered"),
-            F.expr("sum(if(refused, 0, row_count)) AS appended"),
-            F.expr("sum(if(refused, row_count, 0)) AS refused"),
-        )
-    )
-    sizes = [
+    logged = warehouse.read(LOAD_LOG).filter(F.col("load_id") == load_id)
+    sizes = (
         warehouse.read(spec).selectExpr(f"'{spec.name}' AS table_name", "count(*) AS rows_after")
         for spec in STAR_SCHEMA
-    ]
-    summary = reduce(DataFrame.union, sizes).join(counts, "table_name", "left").fillna(0)
-    return summary.select("table_name", "offered", "appended", "refused", "rows_after")
+    )
+    summary = union_all([logged, *sizes]).groupBy("table_name")
+    return summary.agg(
+        F.expr("coalesce(sum(row_count), 0) AS offered"),
+        F.expr("sum(if(NOT refused, row_count, 0)) AS appended"),
+        F.expr("sum(if(refused, row_count, 0)) AS refused"),
+        F.expr("sum(rows_after) AS rows_after"),
+    )
 
 
 def match_inventory(warehouse: Warehouse) -> DataFrame:
     """Per match known to any table: whether ``match_dim`` has it, and its rows in each fact."""
-    inventory = warehouse.read(MATCH_DIM).selectExpr("id AS match_id", "true AS in_match_dim")
-    facts = {"performance": PERFORMANCE_FACT, "spatial": SPATIAL_FACT, "possession": POSSESSION_FACT}
-    for name, spec in facts.items():
-        sizes = warehouse.read(spec).groupBy("match_id").agg(F.count("*").alias(f"{name}_rows"))
-        inventory = inventory.join(sizes, "match_id", "full")
-    return inventory.fillna(0).fillna(False)
+    counts = count_each(
+        ["match_id"],
+        in_match_dim=warehouse.read(MATCH_DIM).withColumnRenamed("id", "match_id"),
+        performance_rows=warehouse.read(PERFORMANCE_FACT),
+        spatial_rows=warehouse.read(SPATIAL_FACT),
+        possession_rows=warehouse.read(POSSESSION_FACT),
+    )
+    return counts.withColumn("in_match_dim", F.col("in_match_dim") > 0)
 
 
 def _admit_matches(
@@ -151,23 +154,31 @@ def _admit_matches(
     return documents, frames
 
 
-def _record_verdicts(
-    specs: Sequence[TableSpec], offers: Sequence[DataFrame], warehouse: Warehouse, load_id: str
-) -> DataFrame:
-    """Judge all offered rows before any is written; return the verdicts as logged."""
-    verdicts = [_judge(rows, warehouse.read(spec), spec) for spec, rows in zip(specs, offers)]
+def _record_verdicts(offers: Sequence[Offer], warehouse: Warehouse, load_id: str) -> DataFrame:
+    """Judge all tables' rows in one pass, before any is written; return the verdicts as logged."""
+    offered, stored = [], []
+    for number, (spec, rows) in enumerate(offers):
+        key = F.concat(F.lit(f"{number}:"), F.col("id").cast("string")).alias("id")
+        table_name = F.lit(spec.name).alias("table_name")
+        unit_id = F.col(spec.unit[0]).alias("unit_id")
+        offered.append(rows.select(key, table_name, unit_id, row_fault(spec).alias("row_fault")))
+        stored.append(warehouse.read(spec).select(key))
+
+    unit = ["table_name", "unit_id"]
+    # The window holds one row per kind of fault.
+    refused = F.count("fault").over(Window.partitionBy(*unit)) > 0
+    verdicts = (
+        with_key_fault(union_all(offered), union_all(stored))
+        .groupBy(*unit, F.coalesce("row_fault", "key_fault").alias("fault"))
+        .agg(F.count("*").alias("row_count"))
+        .withColumns({"refused": refused, "load_id": F.lit(load_id)})
+    )
     table, attempt = warehouse.table(LOAD_LOG), new_label()
-    table.replace(reduce(DataFrame.union, verdicts).withColumn("load_id", F.lit(load_id)), attempt)
+    table.replace(verdicts, attempt)
     return table.written_by(attempt)
 
 
-def _judge(offered: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
-    (unit,) = spec.unit
-    faults = (
-        with_faults(offered, stored, spec)
-        .groupBy(F.col(unit).alias("unit_id"), F.coalesce("row_fault", "key_fault").alias("fault"))
-        .agg(F.count("*").alias("row_count"))
-    )
-    # The window holds one row per kind of fault.
-    refused = F.count("fault").over(Window.partitionBy("unit_id")) > 0
-    return faults.withColumns({"refused": refused, "table_name": F.lit(spec.name)})
+def _accepted(spec: TableSpec, rows: DataFrame, verdicts: DataFrame) -> Offer:
+    """An offer without the rows of its refused units."""
+    refused = verdicts.filter((F.col("table_name") == spec.name) & F.col("refused"))
+    return spec, attach(rows, refused.select("unit_id").toDF(*spec.unit), spec.unit, "anti")

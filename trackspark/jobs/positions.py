@@ -1,4 +1,4 @@
-"""Three ways to bring delivered positions into ``spatial_fact``: whole, only if new, or in place."""
+"""Three ways to bring delivered positions into ``spatial_fact``: whole, if new, or in place."""
 
 from __future__ import annotations
 
@@ -7,15 +7,10 @@ from pyspark.sql import functions as F
 
 from trackspark.analytics.intensity import intensity_by_class
 from trackspark.model.facts import POSITION, is_complete, spatial_fact
-from trackspark.operators.constraints import (
-    ID_REPEATED,
-    ID_STORED,
-    key_conflicts,
-    row_fault,
-    with_faults,
-)
+from trackspark.operators.constraints import ID_REPEATED, ID_STORED, row_fault, with_key_fault
 from trackspark.operators.joins import attach
 from trackspark.operators.ranking import first_per_key
+from trackspark.operators.unions import count_each
 from trackspark.schemas import BIGINT, BOOLEAN, SPATIAL_FACT, STRING, TableSpec, extended, record
 from trackspark.sources.scratch import Scratch, materialize
 from trackspark.sources.warehouse import Warehouse, new_label
@@ -50,8 +45,9 @@ def append_whole_matches(frames: DataFrame, warehouse: Warehouse) -> DataFrame:
     table = warehouse.table(SPATIAL_FACT)
     with Scratch(warehouse.spark) as scratch:
         offered = scratch.keep(spatial_fact(frames))
+        judged = offered.select("id", "match_id", row_fault(SPATIAL_FACT).alias("row_fault"))
         verdicts = materialize(
-            with_faults(offered, table.read(), SPATIAL_FACT)
+            with_key_fault(judged, table.read())
             .groupBy("match_id")
             .agg(
                 F.count("*").alias("offered"),
@@ -63,7 +59,7 @@ def append_whole_matches(frames: DataFrame, warehouse: Warehouse) -> DataFrame:
         warehouse.table(REFUSED_BATCHES).append(verdicts.filter("NOT accepted"))
         accepted = verdicts.filter("accepted").select("match_id")
         table.append(attach(offered, accepted, ["match_id"], "semi"))
-    after = _rows_per_match(table.read(), "rows_after")
+    after = count_each(["match_id"], rows_after=table.read())
     return verdicts.join(after, "match_id", "left").fillna(0)
 
 
@@ -73,24 +69,23 @@ def append_new(frames: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns what happened per match, stored matches included.
     """
     table, label = warehouse.table(SPATIAL_FACT), new_label()
-    stored = table.read()
+    stored, fault = table.read(), F.col("key_fault")
     with Scratch(warehouse.spark) as scratch:
         offered = scratch.keep(spatial_fact(quarantine_incomplete(frames, warehouse, label)))
-        judged = attach(offered, scratch.keep(key_conflicts(offered, stored)), ["id"])
-        fault = F.col("key_fault")
+        judged = with_key_fault(offered.select("id", "match_id"), stored)
+        conflicts = materialize(judged.filter(fault.isNotNull()))
         # Different positions can share an id (see ``content_ids``); one of them gets it.
-        winners = first_per_key(judged.filter(fault == ID_REPEATED), ["id"], POSITION)
-        table.append(judged.filter(fault.isNull()).union(winners), label)
-        skipped = materialize(_rows_per_match(judged.filter(fault == ID_STORED), "skipped"))
-
-    quarantined = warehouse.table(QUARANTINED_POSITIONS).written_by(label)
-    return (
-        _rows_per_match(stored, "rows_before")
-        .join(_rows_per_match(quarantined, "quarantined"), "match_id", "full")
-        .join(skipped, "match_id", "full")
-        .join(_rows_per_match(table.written_by(label), "appended"), "match_id", "full")
-        .join(_rows_per_match(table.read(), "rows_after"), "match_id", "full")
-        .fillna(0)
+        rivals = offered.join(conflicts.filter(fault == ID_REPEATED), "id", "semi")
+        winners = first_per_key(rivals, ["id"], POSITION)
+        table.append(offered.join(conflicts, "id", "anti").union(winners), label)
+
+    return count_each(
+        ["match_id"],
+        rows_before=stored,
+        quarantined=warehouse.table(QUARANTINED_POSITIONS).written_by(label),
+        skipped=conflicts.filter(fault == ID_STORED),
+        appended=table.written_by(label),
+        rows_after=table.read(),
     )
 
 
@@ -107,7 +102,3 @@ def replace_matches(frames: DataFrame, warehouse: Warehouse) -> DataFrame:
     table.replace(spatial_fact(frames.filter(is_complete())), label)
     report.replace(intensity_by_class(table.written_by(label)).withColumn("reloaded", F.lit(True)))
     return report.read()
-
-
-def _rows_per_match(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("match_id").agg(F.count("*").alias(name))

@@ -16,9 +16,10 @@ from trackspark.model.documents import roster_entries
 from trackspark.model.facts import is_complete
 from trackspark.model.frames import samples
 from trackspark.operators.components import component_roots
-from trackspark.operators.joins import attach, with_total
-from trackspark.operators.ordered import with_predecessors
+from trackspark.operators.joins import attach
+from trackspark.operators.ordered import clock_slice, with_adjacent
 from trackspark.operators.ranking import first_per_key
+from trackspark.session import side_by_side
 from trackspark.sources.scratch import materialize
 
 SAMPLE = ["match_id", "period", "timestamp", "x", "y"]
@@ -26,7 +27,7 @@ CELL = ["match_id", "period", "second", "cell_x", "cell_y"]
 CELL_METRES = 12
 # Everything further from the centre spot shares the outermost cells.
 GRID_METRES = 4 * HALF_LENGTH
-# Samples up to this far apart in time can be linked, and a track is followed as far beyond its ends.
+# Samples up to this far apart in time can be linked; a track is followed as far beyond its ends.
 LINK_SECONDS = 0.6
 # How far a sample may lie from where its object is expected, on top of what it can have run.
 NOISE_METRES = 1.5
@@ -42,10 +43,13 @@ def identify_samples(frames: DataFrame, documents: DataFrame) -> DataFrame:
 
     ``documents`` holds one document per match.
     """
-    seen = samples(frames.filter(is_complete())).dropna(subset=["x", "y"])
-    anonymous = materialize(seen.filter("trackable_object IS NULL").select(*SAMPLE).distinct())
-    known = materialize(points(seen.filter("trackable_object IS NOT NULL")))
-    tracks = materialize(_link(anonymous))
+    seen = samples(frames.filter(is_complete()), "frame").dropna(subset=["x", "y"])
+    anonymous = seen.filter("trackable_object IS NULL").select(*SAMPLE).distinct()
+    identified = points(seen.filter("trackable_object IS NOT NULL"), "frame")
+    tracks, known = side_by_side(
+        frames.sparkSession,
+        [lambda: materialize(_link(anonymous)), lambda: materialize(identified)],
+    )
 
     claims = attach(tracks, _owners(tracks, known), ["track_id"], "inner")
     sighting = [*TRACK, "timestamp"]
@@ -57,9 +61,8 @@ def identify_samples(frames: DataFrame, documents: DataFrame) -> DataFrame:
     roster = first_per_key(listed, person, ["player_index"]).selectExpr(
         *person, "id AS player_id", "team_id"
     )
-    sized = with_total(tracks.withColumn("one", F.lit(1)), ["track_id"], "one", "track_samples")
-    named = sized.join(granted.select(*SAMPLE, "trackable_object", "miss_metres"), SAMPLE, "left")
-    return attach(named.drop("one"), roster, person)
+    named = tracks.join(granted.select(*SAMPLE, "trackable_object", "miss_metres"), SAMPLE, "left")
+    return attach(named, roster, person)
 
 
 def _cell(coordinate: Column) -> Column:
@@ -74,7 +77,7 @@ def _in_own_cell(rows: DataFrame) -> DataFrame:
 
 
 def _in_cells_around(spans: DataFrame) -> DataFrame:
-    """Each row once per cell within ``radius`` of the box between its points ``start`` and ``end``."""
+    """Each row once per cell within ``radius`` of the box from its ``start`` to its ``end``."""
     start, end, radius = F.col("start"), F.col("end"), F.col("radius")
     seconds = F.sequence(F.floor(start["timestamp"]), F.floor(end["timestamp"]))
     spans = spans.withColumn("second", F.explode(seconds))
@@ -94,53 +97,62 @@ def _reach(seconds: Column | float) -> Column:
 
 
 def _link(anonymous: DataFrame) -> DataFrame:
-    """Add ``track_id``: samples are chained where each is the other's nearest in time, then space."""
-    onward = anonymous.select(
+    """Add ``track_id`` and ``track_samples``.
+
+    Two samples are chained if each is the other's nearest in time, then in space. A track is named
+    after its first sample, so a rerun names it the same.
+    """
+    nodes = materialize(anonymous.withColumn("node", F.monotonically_increasing_id()))
+    onward = nodes.select(
         "match_id",
         "period",
-        F.struct(*SAMPLE).alias("a"),
+        F.col("node").alias("a"),
         _point().alias("start"),
         _point(LINK_SECONDS).alias("end"),
         _reach(LINK_SECONDS).alias("radius"),
     )
     seconds, metres = F.col("seconds"), F.col("metres")
     pairs = (
-        attach(_in_own_cell(anonymous), _in_cells_around(onward), CELL, "inner")
-        .select(
-            "a",
-            F.struct(*SAMPLE).alias("b"),
-            F.expr("timestamp - a.timestamp AS seconds"),
-            F.sqrt(squared_distance("a.x", "a.y")).alias("metres"),
-        )
+        attach(_in_cells_around(onward), _in_own_cell(nodes), CELL, "inner")
+        .withColumn("seconds", F.expr("timestamp - start.timestamp"))
+        .withColumn("metres", F.sqrt(squared_distance("start.x", "start.y")))
         .filter((seconds > 0) & (seconds <= LINK_SECONDS) & (metres <= _reach(seconds)))
     )
-    successors = first_per_key(pairs, ["a"], [seconds, metres, "b"])
-    roots = component_roots(first_per_key(successors, ["b"], [seconds, metres, "a"]))
-    rooted = anonymous.withColumn("node", F.struct(*SAMPLE)).join(roots, "node", "left")
-    return rooted.select(*SAMPLE, F.md5(F.to_json(F.coalesce("root", "node"))).alias("track_id"))
+    successors = first_per_key(pairs, ["a"], [seconds, metres, "x", "y"])
+    links = first_per_key(successors, ["node"], [seconds, metres, "start"])
+    # Links of the same minute are brought together, which lets most tracks be merged in one pass.
+    minute = ["match_id", "period", clock_slice(F.col("timestamp"))]
+    together = links.repartition(*minute).sortWithinPartitions("match_id", "period", "timestamp")
+    roots = component_roots(together.selectExpr("a", "node AS b"))
+
+    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    tracks = rooted.groupBy("root").agg(
+        F.md5(F.to_json(F.min(F.struct(*SAMPLE)))).alias("track_id"),
+        F.count("*").alias("track_samples"),
+    )
+    return attach(rooted, tracks, ["root"]).select(*SAMPLE, "track_id", "track_samples")
 
 
 def _absences(known: DataFrame) -> DataFrame:
     """The spans in which an object is unseen but its place is roughly known.
 
-    They lie between two of its points, and just before and after each passage of its track.
+    They lie between two of its points with a frame between them, and just before and after each
+    passage of its track.
     """
-    previous = F.col("previous")
-    between = F.least((F.col("timestamp") - previous["timestamp"]) / 4, F.lit(LINK_SECONDS))
-    leading_up = with_predecessors(known, TRACK, ["x", "y"], STEP_SECONDS).select(
-        *TRACK,
-        F.coalesce(previous, _point(-LINK_SECONDS)).alias("start"),
-        _point().alias("end"),
-        _reach(between).alias("radius"),
-    )
-    backwards = {"timestamp": -F.col("timestamp")}
-    last_points = with_predecessors(known.withColumns(backwards), TRACK, [], STEP_SECONDS)
-    trailing = (
-        last_points.filter(previous.isNull())
-        .withColumns(backwards)
-        .select(*TRACK, _point(), _point(LINK_SECONDS), _reach(LINK_SECONDS))
+
+    def span(start: Column, end: Column, seconds: Column | float) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), _reach(seconds).alias("radius"))
+
+    previous = F.col("previous").dropFields("frame")
+    # A person seen at both ends of a gap strays little from the line between them.
+    straying = F.least((F.col("timestamp") - previous["timestamp"]) / 4, F.lit(LINK_SECONDS))
+    leading_up = F.when(
+        F.expr("NOT (try_subtract(frame, previous.frame) <=> 1)"),
+        span(F.coalesce(previous, _point(-LINK_SECONDS)), _point(), straying),
     )
-    return leading_up.union(trailing)
+    trailing = F.when(F.isnull("next"), span(_point(), _point(LINK_SECONDS), LINK_SECONDS))
+    linked = with_adjacent(known, TRACK, ["x", "y", "frame"], STEP_SECONDS, after=["next"])
+    return linked.select(*TRACK, F.inline(F.array(leading_up, trailing))).dropna(subset="radius")
 
 
 def _owners(tracks: DataFrame, known: DataFrame) -> DataFrame:

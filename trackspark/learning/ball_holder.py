@@ -10,7 +10,7 @@ from trackspark.analytics.tracks import INSTANT, STEP_SECONDS, TRACK, points
 from trackspark.functions.pitch import HALF_LENGTH, is_ball, is_person, squared_distance
 from trackspark.learning.halves import WEIGHT_DIGITS, cross_predict, with_features
 from trackspark.operators.joins import attach
-from trackspark.operators.ordered import with_predecessors
+from trackspark.operators.ordered import with_adjacent
 from trackspark.sources.scratch import materialize
 
 # The distance to the ball now and at the two sightings before. Their median ignores a single jump.
@@ -19,6 +19,8 @@ FEATURES = {
     "before": "log1p(gap_1)",
     "typical": "log1p(greatest(least(gap, gap_1), least(greatest(gap, gap_1), gap_2)))",
 }
+# Training rounds the features to this many steps per unit, which leaves at most 25 values of each.
+FEATURE_STEPS = 5
 # What is used if there is nothing to learn from: the nearest candidate has the ball.
 NEAREST_WINS = (-1.0, 0.0, 0.0)
 
@@ -32,13 +34,14 @@ def predict_holders(positions: DataFrame, possession: DataFrame) -> DataFrame:
         F.min("trackable_object").alias("labelled_object")
     )
     ball = points(positions.filter(is_ball())).selectExpr(*INSTANT, "x AS ball_x", "y AS ball_y")
-    scenes = attach(ball, labels, ["timestamp", "match_id"])
+    scenes = materialize(attach(ball, labels, ["timestamp", "match_id"]))
     gap = F.least(F.sqrt(squared_distance("ball_x", "ball_y")), F.lit(2 * HALF_LENGTH))
     in_view = attach(points(positions.filter(is_person())), scenes, INSTANT, "inner")
+    history = ["previous", "earlier"]
     candidates = materialize(
-        with_predecessors(in_view.withColumn("gap", gap), TRACK, ["gap"], STEP_SECONDS, ("p1", "p2"))
-        .withColumn("gap_1", F.coalesce("p1.gap", "gap"))
-        .withColumn("gap_2", F.coalesce("p2.gap", "gap"))
+        with_adjacent(in_view.withColumn("gap", gap), TRACK, ["gap"], STEP_SECONDS, history)
+        .withColumn("gap_1", F.coalesce("previous.gap", "gap"))
+        .withColumn("gap_2", F.coalesce("earlier.gap", "gap"))
         .withColumns({name: F.expr(formula) for name, formula in FEATURES.items()})
         .select(*INSTANT, "trackable_object", "labelled_object", *FEATURES)
     )
@@ -54,12 +57,15 @@ def predict_holders(positions: DataFrame, possession: DataFrame) -> DataFrame:
 
 
 def _fit_and_score(training: DataFrame, candidates: DataFrame) -> DataFrame:
-    labelled = training.withColumn("label", F.expr("int(trackable_object = labelled_object)"))
-    labelled = labelled.filter("label IS NOT NULL")
+    """Fit to a histogram of bounded size, so that the iterations never read the candidates."""
+    label = F.expr("int(trackable_object = labelled_object) AS label")
+    rounded = (F.rint(F.col(name) * FEATURE_STEPS) / FEATURE_STEPS for name in FEATURES)
+    labelled = training.filter("labelled_object IS NOT NULL")
+    histogram = materialize(labelled.groupBy(label, *rounded).count().toDF("label", *FEATURES, "n"))
     weights = NEAREST_WINS
-    if labelled.selectExpr("min(label) < max(label)").first()[0]:
-        estimator = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=30)
-        fitted = estimator.fit(with_features(labelled, list(FEATURES))).coefficients
+    if histogram.selectExpr("min(label) < max(label)").first()[0]:
+        estimator = LogisticRegression(weightCol="n", regParam=1e-3, tol=1e-4, maxIter=30)
+        fitted = estimator.fit(with_features(histogram, list(FEATURES))).coefficients
         weights = fitted.toArray().round(WEIGHT_DIGITS).tolist()
     score = sum(F.col(name) * weight for name, weight in zip(FEATURES, weights))
     return candidates.withColumn("score", score)

@@ -87,7 +87,7 @@ def _depths(positions: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def _lineups(depths: DataFrame) -> DataFrame:
-    """For each window in which a team is seen, the sorted ``depths`` of the ten who were playing."""
+    """For each window in which a team is seen, the sorted ``depths`` of the ten on the pitch."""
     offsets = F.sequence(F.lit(-POOLED_WINDOWS), F.lit(POOLED_WINDOWS))
     pooled = (
         depths.withColumn("offset", F.explode(offsets))
@@ -96,11 +96,13 @@ def _lineups(depths: DataFrame) -> DataFrame:
         .groupBy(*WINDOW, "trackable_object")
         .agg(F.expr("sum(depth * weight) / sum(weight) AS depth"), F.sum("weight").alias("weight"))
     )
-    windows = depths.groupBy(*WINDOW).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    windows = depths.groupBy(*WINDOW).agg(
+        F.min("first").alias("first"), F.max("last").alias("last")
+    )
     presence = depths.groupBy(*PLAYER).agg(
         F.min("first").alias("came_on"), F.max("last").alias("went_off")
     )
-    # A substitute and the player replaced both lend evidence; the one further from the window loses.
+    # A substitute and the player replaced both lend evidence; the one further away in time loses.
     absence = F.expr("greatest(came_on - last, first - went_off, 0)")
     candidates = attach(attach(pooled, windows, WINDOW, "inner"), presence, PLAYER)
     order = [absence, F.desc("weight"), "trackable_object"]
@@ -113,7 +115,7 @@ def _lineups(depths: DataFrame) -> DataFrame:
 
 
 def _fit_lines(lineups: pa.Array) -> pa.Array:
-    """Try every cut of ten sorted depths into three or four lines with three to five at the back."""
+    """Try each cut of ten sorted depths into three or four lines, three to five at the back."""
     depths = lineups.flatten().to_numpy().reshape(-1, OUTFIELD_PLAYERS)
     cuts = [
         cut

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackspark.operators.unions import union_all
 from trackspark.session import side_by_side
 
 # Fitted weights are rounded to this many digits. The order in which tasks finish affects only later
@@ -25,10 +26,8 @@ def cross_predict(
     them several times, so ``cases`` should be stored.
     """
     even, odd = (cases.filter(F.pmod("match_id", F.lit(2)) == half) for half in (0, 1))
-    first, second = side_by_side(
-        cases.sparkSession, [partial(fit_and_predict, odd, even), partial(fit_and_predict, even, odd)]
-    )
-    return first.unionByName(second)
+    fits = [partial(fit_and_predict, odd, even), partial(fit_and_predict, even, odd)]
+    return union_all(side_by_side(cases.sparkSession, fits))
 
 
 def with_features(cases: DataFrame, columns: Sequence[str]) -> DataFrame:

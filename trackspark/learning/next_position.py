@@ -30,7 +30,7 @@ def predict_positions(positions: DataFrame) -> DataFrame:
 
 
 def _course(start: str, end: str) -> Column:
-    """A step's end, and how far its velocity leads from there until the row's time; null for a jump."""
+    """A step's end, and how far its velocity leads on until the row's time; null for a jump."""
     dx, dy, seconds = (F.col(end)[field] - F.col(start)[field] for field in ("x", "y", "timestamp"))
     lead = F.col("timestamp") - F.col(end)["timestamp"]
     course = F.struct(
@@ -50,7 +50,5 @@ def _fit_and_predict(training: DataFrame, cases: DataFrame) -> DataFrame:
     fitted = training.filter(F.col("speed") <= TOP_HUMAN_SPEED).selectExpr(least_squares).first()[0]
     kept = 1.0 if fitted is None else round(fitted, WEIGHT_DIGITS)
     course = F.col("course")
-    return cases.select(
-        *CASE,
-        *((course[axis] + kept * course[f"ahead_{axis}"]).alias(f"predicted_{axis}") for axis in "xy"),
-    )
+    forecast = {f"predicted_{axis}": course[axis] + kept * course[f"ahead_{axis}"] for axis in "xy"}
+    return cases.withColumns(forecast).select(*CASE, *forecast)

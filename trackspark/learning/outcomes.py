@@ -62,9 +62,10 @@ def forecast(played: DataFrame, fixtures: DataFrame) -> DataFrame:
         "p_draw": margin_below(0.5) - margin_below(-0.5),
         "p_away": margin_below(-0.5),
     }
+    outcome = F.when(margin > 0, "home").when(margin < 0, "away").when(margin == 0, "draw")
     return fixtures.select(
         F.col("id").alias("match_id"),
-        F.when(margin > 0, "home").when(margin < 0, "away").when(margin == 0, "draw").alias("outcome"),
+        outcome.alias("outcome"),
         *(
             (LEAST_PROBABILITY + (1 - 3 * LEAST_PROBABILITY) * chance).alias(name)
             for name, chance in chances.items()

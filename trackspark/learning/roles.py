@@ -48,8 +48,8 @@ def predict_roles(positions: DataFrame, performances: DataFrame, players: DataFr
 
 
 def _fit_and_predict(training: DataFrame, cases: DataFrame) -> DataFrame:
-    indexer = StringIndexer(inputCol="player_role", outputCol="label", stringOrderType="alphabetAsc")
-    roles = indexer.fit(training)
+    indexer = StringIndexer(inputCol="player_role", outputCol="label")
+    roles = indexer.setStringOrderType("alphabetAsc").fit(training)
     if len(roles.labels) > 1:
         cases = NaiveBayes(modelType="gaussian").fit(roles.transform(training)).transform(cases)
     else:

@@ -17,14 +17,14 @@ SETTLED_METRES = 0.05
 
 
 def position_zones(positions: DataFrame, zones: int = 12, seed: int = 0) -> DataFrame:
-    """Each person's 2-minute centroid on the pitch, with its k-means ``zone`` and that zone's centre."""
+    """Each person's 2-minute centroid on the pitch, with its k-means ``zone`` and its centre."""
     means = materialize(centroids(positions.filter(is_on_pitch() & TWO_MINUTES.covers())))
     if means.isEmpty():
         assigned, centres = means.withColumn("zone", F.lit(0)), [[0.0, 0.0]]
     else:
         means = with_features(means, ["x", "y"])
-        estimator = KMeans(k=zones, seed=seed, tol=SETTLED_METRES, maxIter=300, predictionCol="zone")
-        model = estimator.fit(means)
+        estimator = KMeans(k=zones, seed=seed, tol=SETTLED_METRES, maxIter=300)
+        model = estimator.setPredictionCol("zone").fit(means)
         assigned = model.transform(means)
         centres = [centre.tolist() for centre in model.clusterCenters()]
     centre = F.get(F.lit(centres), "zone")

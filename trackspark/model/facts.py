@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackspark.functions.clock import playing_time
+from trackspark.functions.clock import clock_seconds, playing_time
 from trackspark.functions.content_ids import performance_id, position_id, possession_id
 from trackspark.model.documents import roster_entries
 from trackspark.model.frames import frame_seconds, match_lengths, samples
@@ -18,22 +18,44 @@ from trackspark.schemas import PERFORMANCE_FACT, POSSESSION_FACT, SPATIAL_FACT
 POSITION = [name for name in SPATIAL_FACT.columns if name != "id"]
 
 
-def performance_fact(documents: DataFrame, frames: DataFrame) -> DataFrame:
-    """One row per roster entry. The frames tell when play ended for those who stayed on."""
+def _timed_entries(documents: DataFrame, frames: DataFrame) -> DataFrame:
+    """The roster entries with their unrounded ``time`` on the pitch."""
     entries = attach(roster_entries(documents), match_lengths(frames), ["match_id"])
     time = playing_time(F.col("start_time"), F.col("end_time"), F.col("match_seconds"))
-    return (
-        entries.withColumnRenamed("id", "player_id")
-        .withColumns({"player_role": F.col("player_role.name"), "time": time})
-        .withColumn("id", performance_id(F.col("time")))
-        .withColumn("seconds_played", F.round("time").cast("bigint"))
-        .select(*PERFORMANCE_FACT.columns)
+    return entries.withColumnRenamed("id", "player_id").withColumns(
+        {"player_role": F.col("player_role.name"), "time": time}
+    )
+
+
+def playing_times(documents: DataFrame, frames: DataFrame) -> DataFrame:
+    """When each roster entry came on and went off, which the performance fact does not keep."""
+    return _timed_entries(documents, frames).select(
+        "match_id",
+        "player_index",
+        "player_id",
+        "team_id",
+        "trackable_object",
+        "player_role",
+        clock_seconds(F.col("start_time")).alias("start_seconds"),
+        clock_seconds(F.col("end_time")).alias("end_seconds"),
+        F.col("time").alias("seconds_played"),
     )
 
 
+def performance_fact(documents: DataFrame, frames: DataFrame) -> DataFrame:
+    """One row per roster entry. The frames tell when play ended for those who stayed on."""
+    derived = {"id": performance_id(F.col("time")), "seconds_played": F.round("time").cast("long")}
+    return _timed_entries(documents, frames).withColumns(derived).select(*PERFORMANCE_FACT.columns)
+
+
+def detections(frames: DataFrame) -> DataFrame:
+    """The samples of known objects, as often as they were delivered."""
+    return samples(frames).filter("trackable_object IS NOT NULL").select(*POSITION)
+
+
 def positions(frames: DataFrame) -> DataFrame:
-    """The distinct detections of known objects; resent frames add nothing."""
-    return samples(frames).filter("trackable_object IS NOT NULL").select(*POSITION).distinct()
+    """The distinct detections; resent frames add nothing."""
+    return detections(frames).distinct()
 
 
 def is_complete() -> Column:
@@ -51,11 +73,11 @@ def spatial_fact(frames: DataFrame) -> DataFrame:
 
 
 def holdings(frames: DataFrame) -> DataFrame:
-    """The distinct (match, holder, clock) at which the feed names a holder of the ball."""
+    """The match, holder and clock of each frame that names a holder of the ball."""
     held = frames.select(
         "match_id", "possession.trackable_object", frame_seconds().alias("timestamp")
     )
-    return held.filter("trackable_object IS NOT NULL").distinct()
+    return held.filter("trackable_object IS NOT NULL")
 
 
 def with_roster_teams(rows: DataFrame, documents: DataFrame) -> DataFrame:
@@ -64,7 +86,7 @@ def with_roster_teams(rows: DataFrame, documents: DataFrame) -> DataFrame:
     return attach(rows, listed.dropna().distinct(), ["match_id", "trackable_object"], "inner")
 
 
-def possession_fact(frames: DataFrame, documents: DataFrame) -> DataFrame:
+def possession_fact(documents: DataFrame, frames: DataFrame) -> DataFrame:
     """Who held the ball at each clock value. The team comes from the roster, not from the feed."""
-    held = with_roster_teams(holdings(frames), documents)
+    held = with_roster_teams(holdings(frames).distinct(), documents)
     return held.withColumn("id", possession_id()).select(*POSSESSION_FACT.columns)

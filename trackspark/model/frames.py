@@ -20,7 +20,8 @@ def frame_seconds() -> Column:
 
 def sample_count() -> Column:
     """The frame's number of samples; 0 if it has no list of them."""
-    return F.zeroifnull(F.array_size("data"))
+    # Counting one field's values lets the Parquet scan leave out the other fields.
+    return F.zeroifnull(F.array_size("data.trackable_object"))
 
 
 def possession_fields() -> list[Column]:

@@ -1,27 +1,27 @@
-"""All six warehouse tables from one delivery."""
+"""The six warehouse tables from one delivery."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from trackspark import schemas
 from trackspark.model import dimensions, facts
-from trackspark.schemas import (
-    MATCH_DIM,
-    PERFORMANCE_FACT,
-    PLAYER_DIM,
-    POSSESSION_FACT,
-    SPATIAL_FACT,
-    TEAM_DIM,
-)
+from trackspark.schemas import TableSpec
 
+DIMENSIONS = {
+    schemas.TEAM_DIM.name: dimensions.team_dim,
+    schemas.PLAYER_DIM.name: dimensions.player_dim,
+    schemas.MATCH_DIM.name: dimensions.match_dim,
+}
+FACTS = {
+    schemas.PERFORMANCE_FACT.name: facts.performance_fact,
+    schemas.SPATIAL_FACT.name: lambda _, frames: facts.spatial_fact(frames),
+    schemas.POSSESSION_FACT.name: facts.possession_fact,
+}
 
-def build_tables(documents: DataFrame, frames: DataFrame) -> dict[str, DataFrame]:
-    """The rows offered to each table, by name. ``documents`` holds one document per match."""
-    return {
-        TEAM_DIM.name: dimensions.team_dim(documents),
-        PLAYER_DIM.name: dimensions.player_dim(documents),
-        PERFORMANCE_FACT.name: facts.performance_fact(documents, frames),
-        MATCH_DIM.name: dimensions.match_dim(documents),
-        SPATIAL_FACT.name: facts.spatial_fact(frames),
-        POSSESSION_FACT.name: facts.possession_fact(frames, documents),
-    }
+
+def build_table(spec: TableSpec, documents: DataFrame, frames: DataFrame) -> DataFrame:
+    """The rows that a delivery offers to a table. ``documents`` holds one document per match."""
+    if spec.name in DIMENSIONS:
+        return DIMENSIONS[spec.name](documents)
+    return FACTS[spec.name](documents, frames)

@@ -6,26 +6,47 @@ grows, and the number of passes grows with the logarithm of a component's size,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackspark.functions.arrow import ship_with_tasks
 from trackspark.operators.joins import attach
 from trackspark.sources.scratch import LoopState
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """For edges (``a``, ``b``): each ``node`` with the lowest node of its component as ``root``.
+    """For edges (``a``, ``b``) of integers: each ``node`` with its component's lowest as ``root``.
 
-    Roots themselves get no row. Nodes may be of any type that can be ordered.
+    Roots themselves get no row. Edges that lie in the same Arrow batch are merged before the first
+    shuffle, so input that keeps related edges together needs fewer passes.
     """
     state = LoopState(edges.sparkSession)
-    directed = edges.filter("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower")
-    links = state.advance(directed.distinct())
+    pairs = edges.selectExpr("bigint(a)", "bigint(b)")
+    links = state.advance(pairs.mapInArrow(_merge_within_batches, "node BIGINT, lower BIGINT"))
     while not _are_stars(links):
         links = state.advance(_small_star(_large_star(links)))
     return links.withColumnRenamed("lower", "root")
 
 
+def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch of edges by links from its nodes to the lowest node they are joined to."""
+    for batch in batches:
+        nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
+        root = np.arange(len(nodes))
+        a, b = ends.reshape(2, -1)
+        while (a != b).any():
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root[root] != root).any():
+                root = root[root]
+            a, b = root[a], root[b]
+        leaves = nodes != nodes[root]
+        yield pa.record_batch({"node": nodes[leaves], "lower": nodes[root][leaves]})
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("lower").alias("lowest"))
 
@@ -47,3 +68,6 @@ def _are_stars(links: DataFrame) -> bool:
     ends = links.selectExpr("stack(2, node, true, lower, false) AS (node, is_leaf)")
     degrees = ends.groupBy("node").agg(F.expr("bool_or(is_leaf) AND count(*) > 1 AS unsettled"))
     return degrees.filter("unsettled").isEmpty()
+
+
+ship_with_tasks(__name__)

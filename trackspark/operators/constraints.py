@@ -1,11 +1,12 @@
-"""The rules a relational table enforces on insert, as DataFrame checks: types, nulls, length, key."""
+"""What a relational table enforces on insert, as DataFrame checks: types, nulls, lengths, key."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackspark.operators.joins import attach, sieve
+from trackspark.operators.joins import sieve
+from trackspark.operators.unions import union_all
 from trackspark.schemas import TableSpec
 
 MISSING = "missing"
@@ -38,48 +39,37 @@ def row_rules(spec: TableSpec) -> list[tuple[str, str, Column]]:
 
 def row_fault(spec: TableSpec) -> Column:
     """The first rule that a row breaks, such as ``missing:period``; null for a sound row."""
-    return F.coalesce(
-        *(F.when(broken, f"{rule}:{name}") for rule, name, broken in row_rules(spec))
-    )
-
+    return F.coalesce(*(F.when(broken, f"{rule}:{name}") for rule, name, broken in row_rules(spec)))
 
-def key_conflicts(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offered ids that would break the primary key, each with its ``key_fault``."""
-    offered_ids = offered.select("id").dropna()
-    stored_ids = sieve(stored.select("id"), offered_ids, "id")
-    sides = offered_ids.selectExpr("id", "false AS stored").union(
-        stored_ids.selectExpr("id", "true AS stored")
-    )
-    tally = sides.groupBy("id").agg(
-        F.expr("count_if(NOT stored) AS offers"), F.max("stored").alias("stored")
-    )
-    fault = F.when(F.col("stored"), ID_STORED).otherwise(ID_REPEATED)
-    conflicts = tally.filter("offers > 1 OR (offers = 1 AND stored)")
-    return conflicts.select("id", fault.alias("key_fault"))
 
+def with_key_fault(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``key_fault``: null unless the row's ``id`` is in ``stored`` or is offered twice.
 
-def with_faults(offered: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add ``row_fault`` and ``key_fault``; both are null for a row that may be appended."""
-    judged = offered.withColumn("row_fault", row_fault(spec))
-    return attach(judged, key_conflicts(offered, stored), ["id"])
+    The offered rows are shuffled once, so select the columns that are needed first. Of ``stored``,
+    which may be far larger, little more than the conflicting ids is shuffled. The builders offer
+    distinct rows, so an id has few of them; rows without an id bypass the window.
+    """
+    keyed = offered.filter("id IS NOT NULL")
+    suspects = sieve(stored.select("id"), keyed, "id").withColumn("_stored", F.lit(True))
+    same_id = Window.partitionBy("id")
+    is_stored, is_repeated = F.max("_stored").over(same_id), F.count("*").over(same_id) > 1
+    fault = F.when(is_stored, ID_STORED).when(is_repeated, ID_REPEATED)
+    judged = union_all([keyed, suspects]).withColumn("key_fault", fault).filter("_stored IS NULL")
+    return union_all([judged.drop("_stored"), offered.filter("id IS NULL")])
 
 
 def count_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per rule of the table, kept or not, with the number of rows that break it."""
-
-    def finding(rule: str, name: str, count: Column) -> Column:
-        return F.struct(
-            F.lit(spec.name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.lit(rule).alias("rule"),
-            F.zeroifnull(count).alias("violations"),
-        )
-
-    rules = row_rules(spec)
+    checks = {f"{rule}:{name}": broken for rule, name, broken in row_rules(spec)}
     per_id = rows.groupBy("id").agg(
-        F.count("id").alias("copies"),
-        *(F.count_if(broken).alias(f"{rule}_{name}") for rule, name, broken in rules),
+        F.expr("if(count(id) > 1, count(id), 0)").alias(ID_REPEATED),
+        *(F.count_if(broken).alias(fault) for fault, broken in checks.items()),
+    )
+    faults = [*checks, ID_REPEATED]
+    totals = per_id.selectExpr(*(f"coalesce(sum(`{fault}`), 0) AS `{fault}`" for fault in faults))
+    return totals.unpivot([], faults, "fault", "violations").selectExpr(
+        f"'{spec.name}' AS table_name",
+        "split_part(fault, ':', 2) AS column_name",
+        "split_part(fault, ':', 1) AS rule",
+        "violations",
     )
-    findings = [finding(rule, name, F.sum(f"{rule}_{name}")) for rule, name, _ in rules]
-    findings.append(finding(REPEATED, "id", F.expr("sum(copies) FILTER (WHERE copies > 1)")))
-    return per_id.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))

@@ -13,14 +13,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trackspark.functions.arrow import ship_with_tasks
 from trackspark.operators.ranking import top_per_key
 from trackspark.sources.scratch import Scratch
 
-CELL_VECTORS = 512
+CELL_VECTORS = 2048
 TILE_VECTORS = 2048
 # Bounds what is collected and broadcast: the pivots, and the sizes of their cells.
 MAX_CELLS = 16_384
@@ -52,15 +52,18 @@ def nearest_neighbours(
     members = scratch.keep(members)
 
     def best(found: DataFrame) -> DataFrame:
-        return top_per_key(found, ["id"], [F.desc("similarity"), "neighbour"], count)
+        ranked = top_per_key(found, ["id"], [F.desc("similarity"), "neighbour"], count)
+        return ranked.select("id", "place", "neighbour", "similarity")
 
-    at_home = scratch.keep(best(_search(placed, members, count, tile_vectors)))
+    at_home = best(_search(placed, members, count, tile_vectors))
+    if len(pivots.value) <= 1:
+        return at_home
+    at_home = scratch.keep(at_home)
     last = at_home.filter(F.col("place") == count).selectExpr("id", "similarity AS to_beat")
     seekers = placed.join(last, "id", "left").fillna({"to_beat": -math.inf})
     visits = scratch.keep(_other_cells(seekers, pivots, reach))
     elsewhere = _search(visits, members, count, tile_vectors)
-    found = best(at_home.drop("place").unionByName(elsewhere))
-    return found.select("id", "place", "neighbour", "similarity")
+    return best(at_home.drop("place").unionByName(elsewhere))
 
 
 def _choose_pivots(vectors: DataFrame, cell_vectors: int) -> np.ndarray:
@@ -130,8 +133,8 @@ def _search(seekers: DataFrame, members: DataFrame, count: int, tile_vectors: in
     )
     cuts = F.broadcast(cuts.filter("rows > 0 AND columns > 0"))
 
-    def tiled(side: DataFrame, divided: str, repeated: str):
-        part: Column = F.pmod(F.xxhash64("id"), F.col(divided))
+    def tiled(side: DataFrame, divided: str, repeated: str) -> GroupedData:
+        part = F.pmod(F.xxhash64("id"), F.col(divided))
         every = F.explode(F.sequence(F.lit(0), F.col(repeated) - 1))
         tiles = side.join(cuts, "cell").withColumn(divided, part).withColumn(repeated, every)
         return tiles.groupBy("cell", "rows", "columns")

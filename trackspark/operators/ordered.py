@@ -29,48 +29,56 @@ def clock_slice(seconds: Column) -> Column:
     return F.floor(seconds / SLICE_SECONDS)
 
 
-def range_sliced(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
+def range_sliced(
+    rows: DataFrame, order: Sequence[Column | str], slices: int | None = None
+) -> DataFrame:
     """Add ``slice``, from 0: ranges of ``order`` with about equally many rows, whatever the skew.
 
-    The borders come from a sample, so the rows are stored to give all readers the same ones.
+    Without a number of ``slices`` Spark chooses it. The borders come from a sample, so the rows are
+    stored to give all readers the same ones.
     """
-    ranged = rows.repartitionByRange(max(slices, 1), *order)
+    ranged = rows.repartitionByRange(slices, *order) if slices else rows.repartitionByRange(*order)
     return materialize(ranged.withColumn("slice", F.spark_partition_id()))
 
 
-def with_predecessors(
+def with_adjacent(
     rows: DataFrame,
     keys: Sequence[str],
     columns: Sequence[str],
     max_gap: float,
-    names: Sequence[str] = ("previous",),
+    before: Sequence[str] = ("previous",),
+    after: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the rows that come just before each row of a key, in the order of ``timestamp``.
+    """Add the rows that come just before and after each row of a key, by ``timestamp``.
+
+    Each name in ``before`` and ``after``, nearest first, becomes a struct of ``timestamp`` and
+    ``columns``. It is null if any step on the way to it is longer than ``max_gap`` seconds.
+    Timestamps must be unique within a key.
 
-    Each of ``names``, nearest first, becomes a struct of ``timestamp`` and ``columns``. It is null
-    if any step on the way back to it is longer than ``max_gap`` seconds. Timestamps must be unique
-    within a key. Rows near the end of a slice are lent to the next one, so one shuffle is enough.
-    The result is partitioned by ``keys`` and a new column ``clock_slice``.
+    Rows near the border of a slice are lent to the slice beyond it, so one shuffle is enough. The
+    result is partitioned by ``keys`` and a new column ``clock_slice``.
     """
-    # The extra second absorbs rounding in the comparison of gaps.
-    reach = max_gap * len(names) + 1
-    if reach > SLICE_SECONDS:
-        raise ValueError(f"cannot look back further than {SLICE_SECONDS - 1} seconds")
-    clock = F.col("timestamp")
-    slices = F.array_distinct(F.array(clock_slice(clock), clock_slice(clock + reach)))
-    rows = rows.select("*", F.posexplode(slices).alias("_lent", "clock_slice"))
 
+    def reach(names: Sequence[str]) -> float:
+        # The extra second absorbs rounding in the comparison of gaps.
+        return max_gap * len(names) + 1 if names else 0
+
+    clock = F.col("timestamp")
+    needed_in = F.sequence(clock_slice(clock - reach(after)), clock_slice(clock + reach(before)))
     window = Window.partitionBy(*keys, "clock_slice").orderBy(clock)
-    values = F.struct("timestamp", *columns)
-    rows = rows.withColumns(
-        {name: F.lag(values, steps).over(window) for steps, name in enumerate(names, start=1)}
-    )
-    later = clock
-    for name in names:
-        earlier = F.col(name)["timestamp"]
-        rows = rows.withColumn(name, F.when(later - earlier <= max_gap, F.col(name)))
-        later = earlier
-    return rows.filter("_lent = 0").drop("_lent")
+
+    adjacent = {}
+    for shift, names in ((F.lag, before), (F.lead, after)):
+        nearer, unbroken = clock, F.lit(True)
+        for steps, name in enumerate(names, start=1):
+            further = shift(clock, steps).over(window)
+            values = (shift(column, steps).over(window).alias(column) for column in columns)
+            unbroken = unbroken & (F.abs(nearer - further) <= max_gap)
+            adjacent[name] = F.when(unbroken, F.struct(further.alias("timestamp"), *values))
+            nearer = further
+
+    lent = rows.withColumn("clock_slice", F.explode(needed_in))
+    return lent.withColumns(adjacent).filter(F.col("clock_slice") == clock_slice(clock))
 
 
 def with_preceding(

@@ -2,9 +2,9 @@
 
 With the score of nodes that have no outgoing edge spread evenly, PageRank is the solution of
 ``mass = 1 + damping * inflow(mass)``, scaled to add up to 1. Plain power iteration needs some 140
-shuffles for ten digits. Here the nodes are divided into blocks of bounded size that keep communities
-together; a task solves a block exactly for a given inflow from the others, and Spark exchanges only
-that inflow until it stops changing (block Jacobi iteration).
+shuffles for ten digits. Here the nodes are divided into blocks of bounded size that keep
+communities together; a task solves a block exactly for a given inflow from the others, and Spark
+exchanges only that inflow until it stops changing (block Jacobi iteration).
 """
 
 from __future__ import annotations
@@ -94,7 +94,7 @@ def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
 def _solve_blocks(nodes: DataFrame, inner: DataFrame, tolerance: float) -> DataFrame:
     def solve(block: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
         position = pd.Index(block["node"])
-        source, target = position.get_indexer(links["source"]), position.get_indexer(links["target"])
+        source, target = (position.get_indexer(links[end]) for end in ("source", "target"))
         share, given = links["share"].to_numpy(), 1 + block["inflow"].to_numpy()
         mass, change = block["mass"].to_numpy(), math.inf
         while change > tolerance / 10:
@@ -114,8 +114,8 @@ def _exchange_inflow(solved: DataFrame, crossing: DataFrame) -> DataFrame:
     )
     inflow = F.zeroifnull("arriving")
     change = F.abs(inflow - F.col("inflow")) / (1 + inflow)
-    renewed = solved.join(arriving, "node", "left").withColumns({"change": change, "inflow": inflow})
-    return renewed.drop("arriving")
+    renewed = solved.join(arriving, "node", "left")
+    return renewed.withColumns({"change": change, "inflow": inflow}).drop("arriving")
 
 
 ship_with_tasks(__name__)

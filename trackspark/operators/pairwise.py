@@ -60,7 +60,8 @@ def pairwise_distance_sums(
 def _sum_within(members: str) -> Column:
     def to_earlier_points(point: Column, position: Column) -> Column:
         def add(total: Column, other: Column) -> Column:
-            return total + other.weight * F.hypot(point.x - other.x, point.y - other.y)
+            dx, dy = point.x - other.x, point.y - other.y
+            return total + other.weight * F.sqrt(dx * dx + dy * dy)
 
         return point.weight * F.aggregate(F.slice(members, 1, position), F.lit(0.0), add)
 
@@ -75,9 +76,8 @@ def _sum_tiles(entries: DataFrame, keys: Sequence[str], identity: str) -> DataFr
         F.pmod(F.xxhash64(identity), F.col("blocks")).alias("block"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("partner"),
     )
-    tiles = copies.groupBy(
-        *keys, F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    ).agg(
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    tiles = copies.groupBy(*keys, low.alias("low"), high.alias("high")).agg(
         F.expr("collect_list(point) FILTER (WHERE block <= partner) AS lows"),
         F.expr("collect_list(point) FILTER (WHERE block >= partner) AS highs"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackspark.plans.inputs import read_several, read_stored
+from trackspark.plans.inputs import read_frames, read_positions, read_several, read_stored
 from trackspark.quality import warehouse
 from trackspark.schemas import (
     MATCH_DIM,
@@ -32,3 +32,13 @@ def check_period_clock_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where stoppage time overlaps the next period's clock."""
     tables = read_several(spark, data_dir, SPATIAL_FACT, POSSESSION_FACT)
     return warehouse.period_clock_overlap(*tables)
+
+
+def check_position_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each match's unlocated, off-pitch, runaway, doubled and jumping positions."""
+    return warehouse.position_quality(read_positions(spark, data_dir))
+
+
+def check_resent_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reloading the matches that were delivered again would keep, add and remove."""
+    return warehouse.resent_positions(read_frames(spark, data_dir), read_positions(spark, data_dir))

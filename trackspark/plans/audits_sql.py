@@ -1,6 +1,13 @@
 """The audits of the warehouse in DuckDB SQL."""
 
-from trackspark.plans.inputs_sql import KEPT_PERFORMANCES
+from trackspark.plans.inputs_sql import (
+    DELIVERED_POSITIONS,
+    FRAMES,
+    KEPT_PERFORMANCES,
+    LOCATED,
+    ON_PITCH,
+)
+from trackspark.plans.movement_sql import DISTANCE_AND_SPEED
 
 _MATCHES = "SELECT id FROM match_dim"
 _TEAMS = "SELECT id FROM team_dim"
@@ -51,3 +58,28 @@ SELECT match_id, period, min(timestamp) AS first_clock, max(timestamp) AS last_c
     sum(if(is_shared, held, 0))::BIGINT AS ambiguous_possession_rows
 FROM judged GROUP BY ALL
 """
+
+CHECK_POSITION_QUALITY = f"""
+SELECT match_id, count(*) AS row_count, count(*) FILTER (NOT ({LOCATED})) AS unlocated,
+    count(*) FILTER ({LOCATED} AND NOT ({ON_PITCH})) AS off_pitch,
+    count(*) FILTER (timestamp < 0 OR timestamp >= 9300) AS runaway_clocks,
+    coalesce(min(match_jumps), 0)::BIGINT AS jumps,
+    count(x + y) - count(DISTINCT (period, timestamp, trackable_object)) FILTER ({LOCATED})
+        AS surplus
+FROM spatial_fact
+LEFT JOIN (SELECT match_id, sum(jumps) AS match_jumps FROM ({DISTANCE_AND_SPEED}) GROUP BY ALL)
+    USING (match_id)
+GROUP BY match_id
+"""
+
+CHECK_RESENT_POSITIONS = f"""
+WITH {FRAMES}, {DELIVERED_POSITIONS},
+held AS (SELECT match_id, timestamp, trackable_object, period, x, y, z FROM spatial_fact),
+sent AS (SELECT match_id, timestamp, trackable_object, period, x, y, z FROM complete)
+SELECT match_id, count(*) FILTER (fate = 'kept') AS kept, count(*) FILTER (fate = 'added') AS added,
+    count(*) FILTER (fate = 'removed') AS removed
+FROM (SELECT match_id, 'kept' AS fate FROM (FROM held INTERSECT FROM sent)
+    UNION ALL SELECT match_id, 'added' FROM (FROM sent EXCEPT FROM held)
+    UNION ALL SELECT match_id, 'removed' FROM (FROM held EXCEPT FROM sent))
+WHERE match_id IN (SELECT match_id FROM held INTERSECT SELECT match_id FROM sent) GROUP BY ALL
+"""

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trackspark.model import frames
-from trackspark.model.star import build_tables
+from trackspark.model.star import build_table
 from trackspark.operators.constraints import count_violations
+from trackspark.operators.unions import union_all
 from trackspark.plans.inputs import read_deliveries, read_documents, read_frames, read_several
 from trackspark.quality import metadata, tracking
 from trackspark.schemas import MATCH_DIM, PLAYER_DIM, STAR_SCHEMA, TEAM_DIM
@@ -56,6 +55,11 @@ def check_metadata_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return metadata.rule_breaches(read_deliveries(spark, data_dir))
 
 
+def check_document_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields on which the several deliveries of a match document disagree."""
+    return metadata.corrected_fields(read_deliveries(spark, data_dir))
+
+
 def check_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team, player and match ids on which a plain append would break the primary key."""
     stored = read_several(spark, data_dir, TEAM_DIM, PLAYER_DIM, MATCH_DIM)
@@ -63,6 +67,6 @@ def check_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every required column, text limit and key: the rows built from the feed that break it."""
-    built = build_tables(read_documents(spark, data_dir), read_frames(spark, data_dir))
-    return reduce(DataFrame.union, (count_violations(built[spec.name], spec) for spec in STAR_SCHEMA))
+    """For each required column, text limit and key: the rows built from the feed that break it."""
+    feed = read_documents(spark, data_dir), read_frames(spark, data_dir)
+    return union_all(count_violations(build_table(spec, *feed), spec) for spec in STAR_SCHEMA)

@@ -10,7 +10,7 @@ from trackspark.plans.inputs_sql import (
     seconds,
 )
 from trackspark.plans.loads_sql import BUILT_TABLES, JUDGED_LINES
-from trackspark.schemas import STAR_SCHEMA
+from trackspark.schemas import MATCH_DOCUMENT, STAR_SCHEMA
 
 FLATTEN_FRAMES = f"""
 WITH {FRAMES}
@@ -158,3 +158,12 @@ def _violations() -> list[str]:
 CHECK_TABLE_CONSTRAINTS = f"WITH {DOCUMENTS}, {FRAMES}, {BUILT_TABLES}\n" + "\nUNION ALL ".join(
     _violations()
 )
+
+CHECK_DOCUMENT_CORRECTIONS = "\nUNION ALL ".join(
+    f"""SELECT id AS match_id, '{field}' AS field, sum(copies)::BIGINT AS deliveries,
+        count(*) AS versions
+    FROM (SELECT id, {field}, count(*) AS copies FROM match_metadata GROUP BY ALL)
+    WHERE id IS NOT NULL GROUP BY id HAVING versions > 1"""
+    for field in MATCH_DOCUMENT.names
+    if field != "id"
+)

@@ -54,4 +54,5 @@ def read_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_object_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team of each tracked player, per match."""
-    return object_teams(*read_several(spark, data_dir, schemas.PERFORMANCE_FACT, schemas.PLAYER_DIM))
+    tables = read_several(spark, data_dir, schemas.PERFORMANCE_FACT, schemas.PLAYER_DIM)
+    return object_teams(*tables)

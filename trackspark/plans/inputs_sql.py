@@ -1,4 +1,4 @@
-"""Expressions and common table expressions that the DuckDB statements of the named queries share."""
+"""Expressions and common table expressions that the named queries' DuckDB statements share."""
 
 
 def seconds(clock: str) -> str:

@@ -12,7 +12,7 @@ from trackspark.sources.csv_reports import ReportFolder
 from trackspark.sources.database import DatabaseSettings, open_database
 from trackspark.sources.metadata_files import read_bodies
 from trackspark.sources.scratch import Scratch, materialize
-from trackspark.sources.tracking_files import read_lines, sound_frames
+from trackspark.sources.tracking_files import read_lines, sound_frames, with_line_numbers
 from trackspark.sources.warehouse import Warehouse
 
 
@@ -41,7 +41,7 @@ def read_tracking_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per frame of the tracking files; other lines are quarantined."""
     lines = read_lines(spark, data_dir)
     decoded = intake.take_in_lines(lines, Warehouse.trial(spark), Scratch(spark))
-    return frames.describe(sound_frames(decoded), "file_name", "line_no")
+    return frames.describe(sound_frames(with_line_numbers(decoded)), "file_name", "line_no")
 
 
 def read_metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,11 @@ def build_match_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.match_dim(read_documents(spark, data_dir))
 
 
+def build_playing_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each roster entry with its clocks in seconds and its unrounded time on the pitch."""
+    return facts.playing_times(read_documents(spark, data_dir), read_frames(spark, data_dir))
+
+
 def build_performance_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each roster entry with its role, goals, cards, seconds played and content id."""
     return facts.performance_fact(read_documents(spark, data_dir), read_frames(spark, data_dir))
@@ -85,7 +90,7 @@ def build_spatial_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_possession_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who held the ball at each clock value, with the roster's team and a content id."""
-    return facts.possession_fact(read_frames(spark, data_dir), read_documents(spark, data_dir))
+    return facts.possession_fact(read_documents(spark, data_dir), read_frames(spark, data_dir))
 
 
 def append_positions_or_refuse(spark: SparkSession, data_dir: str) -> DataFrame:

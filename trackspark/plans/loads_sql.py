@@ -80,7 +80,8 @@ files AS (
     SELECT file_name, count(*) AS line_count, count(*) FILTER (kind = 'undecodable') AS undecodable,
         count(*) FILTER (kind = 'missing_key') AS missing_key,
         count(*) FILTER (kind = 'wrong_type') AS wrong_type,
-        count(*) FILTER (kind = 'bad_clock') AS bad_clock, count(*) FILTER (kind = 'frame') AS frames,
+        count(*) FILTER (kind = 'bad_clock') AS bad_clock,
+        count(*) FILTER (kind = 'frame') AS frames,
         frames > 0 AND missing_key + wrong_type + bad_clock = 0 AS loadable
     FROM lines GROUP BY file_name),
 file_frames AS (
@@ -123,9 +124,8 @@ MATCH_COLUMNS = f"""id, d.stadium.name AS stadium, competition_edition.name AS c
     competition_round.name AS round, {kick_off("date_time")} AS date_played,
     d.home_team.name AS home_team, d.away_team.name AS away_team, {_coach("home")},
     {_coach("away")}, home_team_score, away_team_score"""
-_PLAYER_COLUMNS = (
-    f"id, first_name, last_name, short_name, {day('birthday')} AS birthday, gender, trackable_object"
-)
+_PLAYER_COLUMNS = f"""id, first_name, last_name, short_name, {day("birthday")} AS birthday, gender,
+    trackable_object"""
 
 BUILT_TABLES = f"""{ROSTER}, {DELIVERED_POSITIONS},
 built_team_dim AS (
@@ -166,6 +166,12 @@ _BUILT = f"WITH {DOCUMENTS}, {FRAMES}, {BUILT_TABLES}"
 BUILD_TEAM_DIM = f"{_BUILT} SELECT * FROM built_team_dim"
 BUILD_PLAYER_DIM = f"{_BUILT} SELECT * FROM built_player_dim"
 BUILD_MATCH_DIM = f"{_BUILT} SELECT * FROM built_match_dim"
+BUILD_PLAYING_TIMES = f"""{_BUILT}
+SELECT match_id, player_index, id AS player_id, team_id, trackable_object,
+    t.player_role.name AS player_role, came_on AS start_seconds, went_off AS end_seconds,
+    played AS seconds_played
+FROM timed t
+"""
 BUILD_PERFORMANCE_FACT = f"{_BUILT} SELECT * FROM built_player_performance_fact"
 BUILD_SPATIAL_FACT = f"{_BUILT} SELECT * FROM built_spatial_fact"
 BUILD_POSSESSION_FACT = f"{_BUILT} SELECT * FROM built_possession_fact"

@@ -53,7 +53,8 @@ def sliding_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intensity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intensity by competition and 5-minute class, with all subtotals."""
-    return intensity.intensity_rollup(read_positions(spark, data_dir), read_matches(spark, data_dir))
+    matches = read_matches(spark, data_dir)
+    return intensity.intensity_rollup(read_positions(spark, data_dir), matches)
 
 
 def intensity_spread_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,8 +75,8 @@ WITH counted AS (
     SELECT match_id, trackable_object, competition, {INTENSE_CLASS} AS intense_class
     FROM spatial_fact LEFT JOIN match_dim ON match_dim.id = match_id
     WHERE {LOCATED} AND intense_class IS NOT NULL)
-SELECT ['competition_class', 'competition', 'class', 'total'][grouping(competition, intense_class) + 1]
-        AS grain,
+SELECT ['competition_class', 'competition', 'class', 'total']
+        [grouping(competition, intense_class) + 1] AS grain,
     competition, intense_class, count(*) AS actions, count(DISTINCT match_id) AS matches,
     count(DISTINCT trackable_object) AS objects, actions / matches AS actions_per_match
 FROM counted GROUP BY CUBE (competition, intense_class) HAVING actions > 0

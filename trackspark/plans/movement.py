@@ -13,6 +13,11 @@ def distance_and_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.distance_and_speed(read_positions(spark, data_dir))
 
 
+def speed_band_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distance each person covered walking, jogging, running, at high speed and sprinting."""
+    return movement.speed_band_distances(read_positions(spark, data_dir))
+
+
 def high_speed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every high-speed run with its start, end, length and top speed."""
     return movement.high_speed_runs(read_positions(spark, data_dir))

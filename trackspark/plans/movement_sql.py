@@ -7,7 +7,8 @@ steps AS (
     SELECT *, lag(timestamp) OVER track AS t0, lag(x) OVER track AS x0, lag(y) OVER track AS y0,
         sqrt((x - x0) * (x - x0) + (y - y0) * (y - y0)) AS metres,
         CASE WHEN timestamp - t0 <= 2 THEN metres / (timestamp - t0) END AS speed
-    FROM points WINDOW track AS (PARTITION BY match_id, period, trackable_object ORDER BY timestamp))"""
+    FROM points
+    WINDOW track AS (PARTITION BY match_id, period, trackable_object ORDER BY timestamp))"""
 
 DISTANCE_AND_SPEED = f"""
 WITH {STEPS}
@@ -18,6 +19,18 @@ SELECT match_id, trackable_object, count(*) AS points, count(*) FILTER (speed >
 FROM steps WHERE trackable_object <> 55 GROUP BY ALL
 """
 
+SPEED_BAND_DISTANCES = f"""
+WITH {STEPS}
+SELECT *, distance / nullif(sum(distance) OVER (PARTITION BY match_id, trackable_object), 0)
+    AS distance_share
+FROM (SELECT match_id, trackable_object,
+        CASE WHEN speed < 2 THEN 'walking' WHEN speed < 4 THEN 'jogging'
+            WHEN speed < 5.5 THEN 'running' WHEN speed < 7 THEN 'high_speed'
+            ELSE 'sprinting' END AS band,
+        sum(metres) AS distance, sum(timestamp - t0) AS seconds
+    FROM steps WHERE trackable_object <> 55 AND speed <= 12 GROUP BY ALL)
+"""
+
 HIGH_SPEED_RUNS = f"""
 WITH {STEPS},
 chains AS (

@@ -49,3 +49,13 @@ def pressure_on_ball_holder(spark: SparkSession, data_dir: str) -> DataFrame:
 def ball_zone_threat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pitch zone valued by how soon the ball gets from there into a penalty area."""
     return networks.zone_threat(read_positions(spark, data_dir))
+
+
+def pass_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every pass and turnover started and ended, and how long it was."""
+    return possession.pass_vectors(*read_several(spark, data_dir, SPATIAL_FACT, POSSESSION_FACT))
+
+
+def ball_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how soon each team wins the ball back after losing it."""
+    return possession.recovery_times(read_possession(spark, data_dir))

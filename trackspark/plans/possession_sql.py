@@ -9,7 +9,7 @@ _HOLDERS = """holders AS (
         PARTITION BY match_id, timestamp ORDER BY trackable_object, team_id) = 1),
 chained AS (
     SELECT *, lag(trackable_object) OVER play AS from_object, lag(team_id) OVER play AS from_team,
-        timestamp - lag(timestamp) OVER play AS pause,
+        lag(timestamp) OVER play AS from_clock, timestamp - from_clock AS pause,
         lead(timestamp) OVER play - timestamp AS next_pause
     FROM holders WINDOW play AS (PARTITION BY match_id ORDER BY timestamp))"""
 
@@ -67,7 +67,28 @@ gaps AS (
         AND o.timestamp = h.timestamp AND o.team_id <> p.team_id
         AND o.trackable_object <> h.trackable_object)
 SELECT possession_id, period, match_id, holder_object, count(gap) AS opponents,
-    count(*) FILTER (gap <= 25) AS pressing, first(opponent ORDER BY gap, opponent) AS nearest_object,
-    sqrt(min(gap)) AS nearest_distance
+    count(*) FILTER (gap <= 25) AS pressing,
+    first(opponent ORDER BY gap, opponent) AS nearest_object, sqrt(min(gap)) AS nearest_distance
 FROM gaps GROUP BY ALL
 """
+
+PASS_VECTORS = f"""
+WITH {_HOLDERS}, {POINTS}
+SELECT h.match_id, team_id, from_object, h.trackable_object AS to_object,
+    if(from_team = team_id, 'pass', 'turnover') AS kind, from_clock, h.timestamp AS to_clock,
+    a.period, a.x AS from_x, a.y AS from_y, b.x AS to_x, b.y AS to_y,
+    sqrt((b.x - a.x) ** 2 + (b.y - a.y) ** 2) AS metres
+FROM chained h JOIN points b USING (match_id, timestamp, trackable_object)
+JOIN points a ON a.match_id = h.match_id AND a.period = b.period AND a.timestamp = from_clock
+    AND a.trackable_object = from_object
+WHERE pause <= 3 AND from_object <> h.trackable_object
+"""
+
+BALL_RECOVERY_TIMES = f"""
+SELECT match_id, team_id, count(*) AS losses, count(seconds) AS recoveries,
+    count(*) FILTER (seconds <= 5) AS quick_recoveries, avg(seconds) AS mean_seconds
+FROM (SELECT *, CASE WHEN lead(ended_by_turnover) OVER play AND lead(team_id, 2) OVER play = team_id
+        THEN lead(start_clock, 2) OVER play - end_clock END AS seconds
+    FROM ({POSSESSION_SPELLS}) WINDOW play AS (PARTITION BY match_id ORDER BY spell_no))
+WHERE ended_by_turnover GROUP BY ALL
+"""

@@ -45,7 +45,8 @@ def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_playing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time that each pair of teammates spent on the pitch together."""
-    return players.shared_playing_time(read_documents(spark, data_dir), read_frames(spark, data_dir))
+    documents = read_documents(spark, data_dir)
+    return players.shared_playing_time(documents, read_frames(spark, data_dir))
 
 
 def transfer_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ WITH sides AS (
 totals AS (
     SELECT competition, team, count(*) AS played, count(*) FILTER (own > other) AS won,
         count(*) FILTER (own = other) AS drawn, count(*) FILTER (own < other) AS lost,
-        sum(own)::BIGINT AS goals_for, sum(other)::BIGINT AS goals_against, 3 * won + drawn AS points
+        sum(own)::BIGINT AS goals_for, sum(other)::BIGINT AS goals_against,
+        3 * won + drawn AS points
     FROM sides GROUP BY 1, 2)
 SELECT *, (rank() OVER (PARTITION BY competition
     ORDER BY points DESC, goals_for - goals_against DESC, goals_for DESC))::INT AS place
@@ -91,7 +92,8 @@ WHERE player_a < player_b AND together > 0 GROUP BY ALL
 
 TRANSFER_COMPONENTS = """
 WITH RECURSIVE members AS (SELECT DISTINCT player_id, team_id FROM player_performance_fact),
-links AS (SELECT DISTINCT a.team_id, b.team_id AS other FROM members a JOIN members b USING (player_id)),
+links AS (
+    SELECT DISTINCT a.team_id, b.team_id AS other FROM members a JOIN members b USING (player_id)),
 reached AS (
     FROM links UNION SELECT r.team_id, l.other FROM reached r JOIN links l ON l.team_id = r.other),
 markets AS (SELECT team_id, min(other) AS market_id FROM reached GROUP BY ALL)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +12,22 @@ from trackspark.functions.clock import clock_seconds
 from trackspark.functions.dates import calendar_day, wall_clock
 from trackspark.model.documents import roster_entries, team_mentions
 from trackspark.operators.constraints import MISSING, TOO_LONG
-from trackspark.schemas import ACRONYM_LIMIT, MATCH_DIM, PLAYER_DIM, TEAM_DIM, TEXT_LIMIT
+from trackspark.operators.unions import union_all
+from trackspark.schemas import (
+    ACRONYM_LIMIT,
+    MATCH_DIM,
+    MATCH_DOCUMENT,
+    PLAYER_DIM,
+    TEAM_DIM,
+    TEXT_LIMIT,
+)
 
 MALFORMED = "malformed"
 
 
 @dataclass(frozen=True)
 class Rule:
-    """What a field must keep: be there, be no longer than ``limit``, be understood by ``reader``."""
+    """What a field must be: present, no longer than ``limit``, understood by ``reader``."""
 
     required: bool = True
     limit: int | None = None
@@ -77,7 +84,7 @@ PLAYER_RULES = {
 
 
 def rule_breaches(deliveries: DataFrame) -> DataFrame:
-    """One row per missing, overlong or malformed value; ``player_index`` is -1 outside the roster."""
+    """One row per missing, overlong or malformed value; ``player_index`` is -1 off the roster."""
     documents = deliveries.withColumn("player_index", F.lit(-1))
     players = deliveries.selectExpr("delivery_id", "posexplode(players) AS (player_index, players)")
     return _breaches(documents, DOCUMENT_RULES).union(_breaches(players, PLAYER_RULES))
@@ -93,14 +100,14 @@ def _breaches(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
 def contested_keys(
     deliveries: DataFrame, teams: DataFrame, players: DataFrame, matches: DataFrame
 ) -> DataFrame:
-    """Dimension ids on which a plain append would fail; one ``versions`` means a harmless repeat."""
+    """Dimension ids on which a plain append would fail. A single version is a harmless repeat."""
     result = ["date_time", "home_team_score", "away_team_score"]
     findings = [
         _contested(TEAM_DIM.name, team_mentions(deliveries), TEAM_DIM.columns, teams),
         _contested(PLAYER_DIM.name, roster_entries(deliveries), PLAYER_DIM.columns, players),
         _contested(MATCH_DIM.name, deliveries, result, matches),
     ]
-    return reduce(DataFrame.union, findings)
+    return union_all(findings)
 
 
 def _contested(name: str, mentions: DataFrame, values: list[str], stored: DataFrame) -> DataFrame:
@@ -118,3 +125,17 @@ def _contested(name: str, mentions: DataFrame, values: list[str], stored: DataFr
             "versions",
         )
     )
+
+
+def corrected_fields(deliveries: DataFrame) -> DataFrame:
+    """Per match: the top-level fields on which its deliveries disagree, with their ``versions``."""
+    fields = [name for name in MATCH_DOCUMENT.names if name != "id"]
+    digests = (F.sha2(F.to_json(F.struct(name)), 256).alias(name) for name in fields)
+    return (
+        deliveries.filter("id IS NOT NULL")
+        .select(F.col("id").alias("match_id"), *digests)
+        .unpivot("match_id", fields, "field", "digest")
+        .groupBy("match_id", "field")
+        .agg(F.count("*").alias("deliveries"), F.count_distinct("digest").alias("versions"))
+        .filter("versions > 1")
+    )

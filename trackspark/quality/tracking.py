@@ -19,7 +19,10 @@ FRAME_SLICE_BITS = 13
 
 
 def file_verdicts(decoded_lines: DataFrame) -> DataFrame:
-    """Each file's lines by kind. It is ``loadable`` with a frame and no fault but undecodable lines."""
+    """Each file's lines by kind. It is ``loadable`` if it has frames and no fatal line.
+
+    Only undecodable lines can be skipped; any other fault means that the format has changed.
+    """
     counts = decoded_lines.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
         *(F.count_if(F.col("fault") == fault).alias(fault) for fault in LINE_FAULTS),
@@ -93,7 +96,8 @@ def samples_outside_playing_time(frames: DataFrame, documents: DataFrame) -> Dat
     # The list is a part of one document's roster, so it is no longer than a delivered value.
     stints = roster_entries(documents).groupBy(*person).agg(F.collect_set(stint).alias("stints"))
     covered = F.expr(
-        "exists(stints, s -> timestamp >= s.came_on AND timestamp <= coalesce(s.went_off, timestamp))"
+        "exists(stints, stint -> timestamp >= stint.came_on"
+        " AND (stint.went_off IS NULL OR timestamp <= stint.went_off))"
     )
     findings = (
         attach(sightings, stints, person)

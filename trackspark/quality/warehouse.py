@@ -3,14 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackspark.analytics.tracks import INSTANT, first_performances
-from trackspark.functions.pitch import BALL
+from trackspark.analytics.tracks import (
+    INSTANT,
+    TOP_HUMAN_SPEED,
+    first_performances,
+    points,
+    with_steps,
+)
+from trackspark.functions.pitch import BALL, is_located, is_on_pitch, is_person
+from trackspark.functions.time_classes import FIVE_MINUTES
+from trackspark.model.facts import POSITION, detections, is_complete
 from trackspark.operators.joins import attach
+from trackspark.operators.unions import count_each, union_all
 from trackspark.schemas import (
     MATCH_DIM,
     PERFORMANCE_FACT,
@@ -19,6 +27,7 @@ from trackspark.schemas import (
     SPATIAL_FACT,
     TEAM_DIM,
 )
+from trackspark.sources.scratch import materialize
 
 # The dimension and column that a fact column points to.
 TARGETS = {
@@ -42,16 +51,18 @@ def dangling_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
         for column, (dimension, key) in TARGETS.items()
     ]
     return (
-        reduce(DataFrame.union, used)
+        union_all(used)
         .filter(f"fact_column != 'trackable_object' OR missing_id != {BALL}")
         .groupBy("fact_table", "fact_column", "missing_id")
         .agg(F.sum("count").alias("row_count"), F.count_distinct("seen_in").alias("matches"))
-        .join(reduce(DataFrame.union, known).distinct(), ["fact_column", "missing_id"], "left_anti")
+        .join(union_all(known).distinct(), ["fact_column", "missing_id"], "left_anti")
         .select("fact_table", "fact_column", "missing_id", "row_count", "matches")
     )
 
 
-def scores_against_goals(matches: DataFrame, teams: DataFrame, performances: DataFrame) -> DataFrame:
+def scores_against_goals(
+    matches: DataFrame, teams: DataFrame, performances: DataFrame
+) -> DataFrame:
     """Each match's stored score beside the goals and own goals credited to its players."""
     by_team = (
         first_performances(performances, "team_id", "goal", "own_goal")
@@ -107,3 +118,45 @@ def period_clock_overlap(positions: DataFrame, possession: DataFrame) -> DataFra
             F.expr("sum(if(shared, coalesce(held, 0), 0)) AS ambiguous_possession_rows"),
         )
     )
+
+
+def position_quality(positions: DataFrame) -> DataFrame:
+    """Per match: how many stored positions show each defect of the tracking.
+
+    ``surplus`` are further detections of an object at one instant; ``jumps`` are steps that no
+    person could have run.
+    """
+    defects = positions.groupBy("match_id").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(~is_located()).alias("unlocated"),
+        F.count_if(is_located() & ~is_on_pitch()).alias("off_pitch"),
+        F.count_if(~FIVE_MINUTES.covers()).alias("runaway_clocks"),
+    )
+    jump = is_person() & (F.col("speed") > TOP_HUMAN_SPEED)
+    tracks = (
+        with_steps(points(positions))
+        .groupBy("match_id")
+        .agg(F.count("*").alias("points"), F.count_if(jump).alias("jumps"))
+    )
+    both = defects.join(tracks, "match_id", "left").fillna(0)
+    return both.withColumn("surplus", F.expr("row_count - unlocated - points")).drop("points")
+
+
+def resent_positions(frames: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per stored match that was delivered again: the positions a reload would keep, add and remove.
+
+    Only the rows of those matches are compared.
+    """
+    delivered = detections(frames.filter(is_complete()))
+    sizes = count_each(["match_id"], stored=stored, delivered=delivered)
+    resent = materialize(sizes.filter("stored > 0 AND delivered > 0").select("match_id"))
+    stored, delivered = (attach(rows, resent, ["match_id"], "semi") for rows in (stored, delivered))
+    return (
+        count_each(POSITION, stored=stored, delivered=delivered)
+        .groupBy("match_id")
+        .agg(
+            F.expr("count_if(stored > 0 AND delivered > 0) AS kept"),
+            F.expr("count_if(stored = 0) AS added"),
+            F.expr("count_if(delivered = 0) AS removed"),
+        )
+    )

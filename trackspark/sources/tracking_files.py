@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from trackspark.functions.clock import is_malformed_clock
 from trackspark.functions.strict_json import decode_object, is_json_value
+from trackspark.operators.joins import attach
 from trackspark.schemas import FRAME, STRING, TRACKING_LINES, TableSpec, extended
 from trackspark.sources.filesystem import Location
-from trackspark.sources.scratch import Scratch
 from trackspark.sources.tables import read_table, stream_table, table_path
 
 FILE_SUFFIX = "_tracking.txt"
@@ -22,24 +22,22 @@ WRONG_TYPE = "wrong_type"
 BAD_CLOCK = "bad_clock"
 LINE_FAULTS = (UNDECODABLE, MISSING_KEY, WRONG_TYPE, BAD_CLOCK)
 
-BROADCAST_SPLITS = 1_000_000
-
 QUARANTINED_LINES = TableSpec("quarantined_lines", extended(TRACKING_LINES.schema, fault=STRING))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines (``file_name``, ``line_no``, ``line``) delivered in a folder.
+    """Each ``line`` delivered in a folder, with its ``file_name`` and place in that file.
 
-    The folder holds either the table ``tracking_lines`` or the tracking files themselves.
+    The folder holds either the table ``tracking_lines``, which states a ``line_no``, or the
+    tracking files themselves, whose lines get theirs from ``with_line_numbers``.
     """
     if _holds_table(spark, folder):
         return read_table(spark, folder, TRACKING_LINES)
-    text = spark.read.text(str(folder), pathGlobFilter=f"*{FILE_SUFFIX}")
-    return number_lines(_with_origin(text), Scratch(spark))
+    return _with_origin(spark.read.text(str(folder), pathGlobFilter=f"*{FILE_SUFFIX}"))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Like ``read_lines``, as a stream. Lines from files get their numbers by ``number_lines``."""
+    """Like ``read_lines``, as a stream."""
     if _holds_table(spark, folder):
         return stream_table(spark, folder, TRACKING_LINES, files_per_batch)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
@@ -56,25 +54,6 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Number freshly scanned lines from 0 per file, although a large file is read by many tasks.
-
-    A first pass counts the lines of each split, which tells every split where its numbers start.
-    The offsets are broadcast if there are few enough, so that the text itself is not shuffled.
-    """
-    split = ["file_name", "split_start"]
-    lines = lines.withColumn("scan_order", F.monotonically_increasing_id())
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.min("scan_order").alias("first"))
-    so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
-    offsets = scratch.keep(
-        sizes.select(*split, (so_far - F.col("size") - F.col("first")).alias("shift"))
-    )
-    if offsets.count() <= BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
-    numbered = lines.join(offsets, split, "left")
-    return numbered.selectExpr("file_name", "scan_order + shift AS line_no", "line")
-
-
 def match_of_file() -> Column:
     """The match id in ``file_name``; null unless that is exactly ``<digits>_tracking.txt``."""
     return F.regexp_extract("file_name", FILE_NAME_PATTERN, 1).try_cast("bigint")
@@ -83,9 +62,11 @@ def match_of_file() -> Column:
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Decode each line into a frame, or say what is wrong with it. No line stops the read.
 
-    The result has ``file_name``, ``line_no``, ``match_id``, the frame's five fields, and, for bad
+    The result has the line's file and place, ``match_id``, the frame's five fields, and, for bad
     lines only, a ``fault`` and the text of the ``line``.
     """
+    if "line_no" not in lines.columns:
+        lines = lines.withColumn("scan_order", F.monotonically_increasing_id())
     line, value = F.col("line"), F.col("value")
     all_filled = F.expr(" AND ".join(f"value.{key} IS NOT NULL" for key in FRAME.names))
     absent_keys = F.array_except(F.lit(FRAME.names), F.json_object_keys(line))
@@ -96,10 +77,9 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         .when(value.isNull(), WRONG_TYPE)
         .when(is_malformed_clock(value["timestamp"]), BAD_CLOCK)
     )
-    decoded = lines.select("*", decode_object(line, FRAME).alias("value")).withColumn("fault", fault)
-    return decoded.select(
-        "file_name",
-        "line_no",
+    decoded = lines.select("*", decode_object(line, FRAME).alias("value"))
+    return decoded.withColumn("fault", fault).select(
+        *(name for name in lines.columns if name != "line"),
         match_of_file().alias("match_id"),
         "value.*",
         "fault",
@@ -107,11 +87,30 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_line_numbers(decoded: DataFrame) -> DataFrame:
+    """Number decoded lines from 0 per file, although a large file was read by many tasks.
+
+    Counting the lines of each split of a file tells every split where its numbers start.
+    ``decoded`` must be stored: a second scan of the files might split them differently.
+    """
+    if "line_no" in decoded.columns:
+        return decoded
+    split = ["file_name", "split_start"]
+    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = (
+        decoded.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.min("scan_order").alias("first"))
+        .select(*split, (so_far - F.col("lines") - F.col("first")).alias("shift"))
+    )
+    numbered = attach(decoded, shifts, split).withColumn("line_no", F.expr("scan_order + shift"))
+    return numbered.drop("split_start", "scan_order", "shift")
+
+
 def sound_frames(decoded: DataFrame) -> DataFrame:
     """The decoded lines that are frames of a properly named file."""
     return decoded.filter("fault IS NULL AND match_id IS NOT NULL").drop("fault", "line")
 
 
 def bad_lines(decoded: DataFrame) -> DataFrame:
-    """The lines to quarantine, with their place, text and fault."""
-    return decoded.filter("fault IS NOT NULL").select(*QUARANTINED_LINES.columns)
+    """The stored decoded lines to quarantine, with their number, text and fault."""
+    return with_line_numbers(decoded).filter("fault IS NOT NULL").select(*QUARANTINED_LINES.columns)

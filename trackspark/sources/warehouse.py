@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from trackspark.operators.constraints import conform
 from trackspark.operators.joins import attach
 from trackspark.schemas import INT, STAR_SCHEMA, TableSpec, extended
+from trackspark.session import side_by_side
 from trackspark.sources.filesystem import Location
 from trackspark.sources.scratch import Scratch
 from trackspark.sources.tables import empty_rows, table_path
@@ -83,12 +85,9 @@ class Table:
         markers = (MARKER.search(path) for path in self.folder.glob("batch=*/_done.*"))
         return sorted(Batch(int(found[1]), found[2], found[3]) for found in markers if found)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table as it is now, or as it was ``before`` the write with that label, if any.
-
-        Later writes do not show in the returned DataFrame.
-        """
-        batches = list(takewhile(lambda batch: batch.label != before, self.batches()))
+    def read(self) -> DataFrame:
+        """The table as it is now; later writes do not show in the returned DataFrame."""
+        batches = self.batches()
         rewritten = max((batch.number for batch in batches if batch.mode == REWRITE), default=0)
         current = [batch for batch in batches if batch.number >= rewritten]
         if rewritten or not self.base.exists():
@@ -110,25 +109,28 @@ class Table:
         batches = [batch for batch in self.batches() if batch.label == label]
         return self._scan(batches).drop("batch")
 
-    def _scan(self, batches: list[Batch]) -> DataFrame:
-        schema = extended(self.spec.schema, batch=INT)
-        if not batches:
-            return empty_rows(self.spark, schema)
-        paths = [f"{self.folder.path}/batch={batch.number}" for batch in batches]
-        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
-
-    def _write(self, rows: DataFrame, mode: str, label: str) -> None:
+    def stage(self, rows: DataFrame, label: str = "", mode: str = APPEND) -> Location:
+        """Write ``rows`` without showing them yet; return the marker file that will do so."""
         if not re.fullmatch(LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        if label and self.holds(label):
-            return
         rows = conform(rows, self.spec)
         if self.spec.unit:
             # Keeps a unit's rows together, so that Parquet statistics let readers skip the rest.
             rows = rows.sortWithinPartitions(*self.spec.unit)
         target = next_numbered(self.folder, "batch")
         rows.write.parquet(target.path)
-        (target / f"_done.{mode}-{label}").create_file()
+        return target / f"_done.{mode}-{label}"
+
+    def _scan(self, batches: list[Batch]) -> DataFrame:
+        schema = extended(self.spec.schema, batch=INT)
+        if not batches:
+            return empty_rows(self.spark, schema)
+        paths = [f"{self.folder.path}/batch={batch.number}" for batch in batches]
+        return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+
+    def _write(self, rows: DataFrame, mode: str, label: str) -> None:
+        if not (label and self.holds(label)):
+            self.stage(rows, label, mode).create_file()
 
 
 def next_numbered(folder: Location, prefix: str) -> Location:
@@ -160,6 +162,12 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def append_in_order(self, batches: Sequence[tuple[TableSpec, DataFrame]], label: str) -> None:
+        """Append to several tables: the rows are written side by side, and shown table by table."""
+        writes = [partial(self.table(spec).stage, rows, label) for spec, rows in batches]
+        for marker in side_by_side(self.spark, writes):
+            marker.create_file()
+
     def create_missing_tables(self) -> None:
         """Create, empty and with their schemas, those of the six tables that do not exist."""
         for spec in STAR_SCHEMA:

@@ -24,7 +24,7 @@ from trackspark.schemas import (
     extended,
 )
 from trackspark.sources.scratch import Scratch
-from trackspark.sources.tracking_files import number_lines, sound_frames, stream_lines
+from trackspark.sources.tracking_files import sound_frames, stream_lines
 from trackspark.streaming.job import StreamJob, of_same_matches
 
 # The match dimension itself; rows that no stream wrote read as having no delivery.
@@ -43,8 +43,7 @@ class PositionIngest(StreamJob):
         return stream_lines(self.spark, self.input_dir, self.files_per_batch)
 
     def apply(self, batch: DataFrame, scratch: Scratch, label: str) -> None:
-        lines = batch if "line_no" in batch.columns else number_lines(batch, scratch)
-        frames = sound_frames(take_in_lines(lines, self.warehouse, scratch, label))
+        frames = sound_frames(take_in_lines(batch, self.warehouse, scratch, label))
         frames = quarantine_incomplete(frames, self.warehouse, label)
         known = of_same_matches(self.table.read(), frames).select(*POSITION)
         new = attach(positions(frames), known, POSITION, "anti")
@@ -57,9 +56,11 @@ class MatchUpsert(StreamJob):
     source = MATCH_METADATA
     target = DELIVERED_MATCH_DIM
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return match_dim(stream, "delivery_id").withColumn("fault", row_fault(MATCH_DIM))
+
     def apply(self, batch: DataFrame, scratch: Scratch, label: str) -> None:
-        rows = match_dim(batch, "delivery_id").withColumn("fault", row_fault(MATCH_DIM))
-        rows = scratch.keep(rows)
+        rows = scratch.keep(batch)
         self.warehouse.table(QUARANTINED_MATCHES).append(rows.filter("fault IS NOT NULL"), label)
         in_force = of_same_matches(self.table.read(), rows, "id")
         newer = (

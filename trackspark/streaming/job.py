@@ -1,9 +1,13 @@
 """What all streaming jobs share.
 
-Frames can be days late and must still count exactly once, so no watermark could ever release
-operator state. The jobs therefore keep their state in warehouse tables instead of the state store:
-a micro-batch reads only the rows of the matches it touches, and writes under its own label. When
-Spark replays a micro-batch after a failure, the writes that had finished are skipped.
+A job is ``readStream``, then its ``transform``, then ``foreachBatch`` into warehouse tables. A
+micro-batch writes under its own label, so when Spark replays it after a failure, the writes that
+had finished are skipped.
+
+Frames can be days late and must still count exactly once, so no watermark could ever release the
+state of a streaming deduplication. State that grows with every position therefore lives in tables,
+of which a micro-batch reads only the matches that it touches. Spark's state store is used where the
+state is no larger than the result.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ class StreamJob(ABC):
 
     source: TableSpec = TRACKING_FRAMES
     target: TableSpec
+    output_mode = "append"
 
     def __init__(
         self, input_dir: str, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH
@@ -40,14 +45,18 @@ class StreamJob(ABC):
         self.warehouse = warehouse
         self.table = warehouse.table(self.target)
 
-    @abstractmethod
-    def apply(self, batch: DataFrame, scratch: Scratch, label: str) -> None:
-        """Bring one micro-batch into the tables, passing ``label`` to every write."""
-
     def open(self) -> DataFrame:
         """The stream of rows that arrive in the input folder."""
         return stream_table(self.spark, self.input_dir, self.source, self.files_per_batch)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """What is done on the stream itself. Only the columns used here are read from the files."""
+        return stream
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, scratch: Scratch, label: str) -> None:
+        """Bring one micro-batch of the transformed stream into the tables."""
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Go on from where the job last stopped.
 
@@ -56,8 +65,14 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = self.warehouse.root / "_checkpoints" / self.target.name
-        writer = self.open().writeStream.foreachBatch(self._on_batch)
-        return writer.trigger(**trigger).option("checkpointLocation", checkpoint.path).start()
+        return (
+            self.transform(self.open())
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self._on_batch)
+            .trigger(**trigger)
+            .option("checkpointLocation", checkpoint.path)
+            .start()
+        )
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, and return the target table."""
@@ -75,7 +90,7 @@ def of_same_matches(
 ) -> DataFrame:
     """The stored rows of the matches that occur in ``arrived``.
 
-    Up to ``listed`` matches become a filter that the Parquet scan can skip files by; more are joined.
+    Up to ``listed`` matches become a filter by which the Parquet scan skips data; more are joined.
     """
     matches = arrived.select(key).distinct()
     ids = [row[0] for row in matches.take(listed + 1)]

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackspark.model.frames import sample_count, samples
-from trackspark.operators.ranking import first_per_key
 from trackspark.schemas import BIGINT, DOUBLE, INSTANT, INT, TableSpec, record
 from trackspark.sources.scratch import Scratch
 from trackspark.streaming.job import StreamJob, of_same_matches
@@ -15,7 +14,7 @@ SILENCE_SECONDS = 60
 
 
 class LatestPositions(StreamJob):
-    """Keeps every object's last known position. Late frames never move it back; corrections win."""
+    """Keeps every object's last known position. Corrections win; late frames never do."""
 
     target = TableSpec(
         "latest_positions",
@@ -30,16 +29,22 @@ class LatestPositions(StreamJob):
         ),
         unit=("match_id", "trackable_object"),
     )
+    output_mode = "update"
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        seen = samples(stream, "received_at").withColumnRenamed("timestamp", "seconds")
+        place = F.struct("period", "seconds", "x", "y", "received_at")
+        recency = F.struct("period", "seconds", "received_at", -F.col("x"), -F.col("y"))
+        return (
+            seen.dropna(subset=self.target.columns)
+            .groupBy(*self.target.unit)
+            .agg(F.max_by(place, recency).alias("latest"))
+            .select(*self.target.unit, "latest.*")
+        )
 
     def apply(self, batch: DataFrame, scratch: Scratch, label: str) -> None:
-        seen = samples(batch, "received_at").withColumnRenamed("timestamp", "seconds")
-        arrived = scratch.keep(self._latest(seen.select(*self.target.columns).dropna()))
-        known = of_same_matches(self.table.read(), arrived)
-        self.table.replace(self._latest(known.unionByName(arrived)), label)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        order = [F.desc("period"), F.desc("seconds"), F.desc("received_at"), "x", "y"]
-        return first_per_key(rows, self.target.unit, order)
+        # No label: a replayed micro-batch must run again to renew the state, and replaces itself.
+        self.table.replace(batch)
 
 
 class FeedSessions(StreamJob):
@@ -57,20 +62,23 @@ class FeedSessions(StreamJob):
         unit=("match_id",),
     )
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select("match_id", "received_at", (sample_count() == 0).alias("is_empty"))
+
     def apply(self, batch: DataFrame, scratch: Scratch, label: str) -> None:
         arrived = scratch.keep(bursts(batch))
         known = of_same_matches(self.table.read(), arrived)
         self.table.replace(merge_bursts(known.unionByName(arrived)), label)
 
 
-def bursts(frames: DataFrame) -> DataFrame:
-    """Arrivals per match and minute. No silence fits in a minute, so each is part of one session."""
+def bursts(arrivals: DataFrame) -> DataFrame:
+    """Arrivals per match and minute. No silence fits in a minute, so each lies in one session."""
     minute = F.floor(F.unix_seconds("received_at") / SILENCE_SECONDS).alias("minute")
-    counted = frames.groupBy("match_id", minute).agg(
+    counted = arrivals.groupBy("match_id", minute).agg(
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
         F.count("*").alias("frames"),
-        F.count_if(sample_count() == 0).alias("empty_frames"),
+        F.count_if("is_empty").alias("empty_frames"),
     )
     return counted.drop("minute")
 

@@ -14,7 +14,7 @@ from trackspark.analytics.spread import spread_by_class
 from trackspark.functions.pitch import is_person
 from trackspark.functions.time_classes import FIVE_MINUTES, TWO_MINUTES
 from trackspark.model.documents import latest_documents
-from trackspark.model.facts import holdings, is_complete, positions, with_roster_teams
+from trackspark.model.facts import detections, holdings, is_complete, with_roster_teams
 from trackspark.operators.joins import attach
 from trackspark.schemas import (
     BIGINT,
@@ -33,38 +33,30 @@ POSITION_SCHEMA = T.StructType([column for column in SPATIAL_FACT.schema if colu
 
 
 class LiveReport(StreamJob):
-    """A report over distinct rows, which a ``ledger`` table remembers.
+    """A report over the distinct rows of the transformed stream, which a ``ledger`` table keeps.
 
-    A micro-batch adds its new rows to the ledger. The parts of the report that they fall in are
-    then computed afresh by the batch code, and replace their stored lines.
+    A micro-batch is appended to the ledger as it comes. The parts of the report that it falls in
+    are then computed afresh by the batch code, and replace their stored lines.
     """
 
     ledger: TableSpec
 
-    @abstractmethod
-    def distinct_rows(self, frames: DataFrame) -> DataFrame:
-        """The ledger rows that the frames hold."""
-
     @abstractmethod
     def part(self) -> Column:
         """Which part of its match's report a ledger row falls in."""
 
     @abstractmethod
-    def lines(self, rows: DataFrame) -> DataFrame:
-        """The report over some whole parts."""
+    def lines(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
+        """The report over the distinct ``rows`` of some whole ``parts``."""
 
     def apply(self, batch: DataFrame, scratch: Scratch, label: str) -> None:
         ledger = self.warehouse.table(self.ledger)
-        arrived = scratch.keep(self.distinct_rows(batch))
-        known = of_same_matches(ledger.read(before=label), arrived)
-        ledger.append(attach(arrived, known, self.ledger.columns, "anti"), label)
-
-        new, known = (
-            rows.withColumn("part", self.part()) for rows in (ledger.written_by(label), known)
-        )
-        part = ["match_id", "part"]
-        revised = attach(known, new.select(*part).distinct(), part, "semi").unionByName(new)
-        self.table.replace(self.lines(revised), label)
+        ledger.append(batch, label)
+        arrived = ledger.written_by(label).select("match_id", self.part().alias("part"))
+        parts = scratch.keep(arrived.distinct())
+        known = of_same_matches(ledger.read(), parts).withColumn("part", self.part())
+        rows = attach(known, parts, parts.columns, "semi").drop("part").distinct()
+        self.table.replace(self.lines(rows, parts), label)
 
 
 class LiveIntensity(LiveReport):
@@ -77,13 +69,13 @@ class LiveIntensity(LiveReport):
         unit=("match_id", "intense_class"),
     )
 
-    def distinct_rows(self, frames: DataFrame) -> DataFrame:
-        return positions(frames.filter(is_complete()))
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return detections(stream.filter(is_complete()))
 
     def part(self) -> Column:
         return FIVE_MINUTES.number()
 
-    def lines(self, rows: DataFrame) -> DataFrame:
+    def lines(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
         return intensity_by_class(rows)
 
 
@@ -97,13 +89,13 @@ class LiveSpread(LiveReport):
         unit=("match_id", "spread_class"),
     )
 
-    def distinct_rows(self, frames: DataFrame) -> DataFrame:
-        return positions(frames.filter(is_complete())).filter(is_person())
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return detections(stream.filter(is_complete())).filter(is_person())
 
     def part(self) -> Column:
         return TWO_MINUTES.number()
 
-    def lines(self, rows: DataFrame) -> DataFrame:
+    def lines(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
         return spread_by_class(rows)
 
 
@@ -121,13 +113,13 @@ class LivePossessionShare(LiveReport):
         unit=("match_id",),
     )
 
-    def distinct_rows(self, frames: DataFrame) -> DataFrame:
-        return holdings(frames).dropna()
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return holdings(stream).dropna()
 
     def part(self) -> Column:
         return F.col("match_id")
 
-    def lines(self, rows: DataFrame) -> DataFrame:
+    def lines(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
         deliveries = read_table(self.spark, self.input_dir, MATCH_METADATA)
-        deliveries = of_same_matches(deliveries, rows.selectExpr("match_id AS id"), "id")
+        deliveries = of_same_matches(deliveries, parts.selectExpr("match_id AS id"), "id")
         return match_shares(with_roster_teams(rows, latest_documents(deliveries)))
