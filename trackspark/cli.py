@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trackspark.jobs import load, mirror, players, positions, reports
-from trackspark.plans.catalog import named_queries
-from trackspark.plans.inputs import read_documents, read_frames, read_positions
+from trackspark.plans.catalog import WAREHOUSE_TABLES, named_queries
+from trackspark.plans.inputs import read_documents, read_frames, read_positions, read_stored
 from trackspark.schemas import SPATIAL_FACT
 from trackspark.session import build_session
 from trackspark.sources.csv_reports import ReportFolder
@@ -97,6 +97,17 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     job.start(args.every).awaitTermination()
 
 
+def run_show(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Show a warehouse table, such as a quarantine or the log of the loads."""
+    rows = read_stored(spark, args.warehouse, WAREHOUSE_TABLES[args.table])
+    return rows.write.parquet(args.save) if args.save else rows
+
+
+def run_compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold a table's batches into one, while no other job writes to it."""
+    Warehouse(spark, args.warehouse).table(WAREHOUSE_TABLES[args.table]).compact()
+
+
 def run_query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run a named query; it leaves its input as it is."""
     result = named_queries()[args.name](spark, args.input)
@@ -142,9 +153,14 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
 
+    show = command("show", run_show, "warehouse")
+    for options in (show, command("compact", run_compact, "warehouse")):
+        options.add_argument("table", choices=WAREHOUSE_TABLES, metavar="table", help="%(choices)s")
+
     query = command("query", run_query, "input")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see 'list'")
-    query.add_argument("--save", help="a new folder for the result, as Parquet")
+    for options in (show, query):
+        options.add_argument("--save", help="a new folder for all rows, as plain Parquet")
     return parser
 
 

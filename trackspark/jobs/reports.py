@@ -11,12 +11,40 @@ from trackspark.analytics.spread import spread_by_class
 from trackspark.jobs.intake import take_in_lines
 from trackspark.jobs.positions import quarantine_incomplete
 from trackspark.model.facts import spatial_fact
-from trackspark.schemas import MATCH_DIM, PERFORMANCE_FACT, POSSESSION_FACT, SPATIAL_FACT, TableSpec
+from trackspark.schemas import (
+    BIGINT,
+    BOOLEAN,
+    DOUBLE,
+    MATCH_DIM,
+    PERFORMANCE_FACT,
+    POSSESSION_FACT,
+    SPATIAL_FACT,
+    STRING,
+    TableSpec,
+    record,
+)
 from trackspark.sources.csv_reports import ReportFolder
 from trackspark.sources.scratch import Scratch
 from trackspark.sources.tracking_files import sound_frames
 from trackspark.sources.warehouse import Warehouse
 
+MATCH_SUMMARY = TableSpec(
+    "match_summary",
+    record(
+        match_id=BIGINT,
+        competition=STRING,
+        home_team=STRING,
+        away_team=STRING,
+        players_used=BIGINT,
+        actions=BIGINT,
+        ball_visible_share=DOUBLE,
+        possession_rows=BIGINT,
+        dominant_team_id=BIGINT,
+        fully_loaded=BOOLEAN,
+    ),
+    unit=("match_id",),
+)
+
 
 def export_reports(positions: DataFrame, folder: ReportFolder, by_match: bool = False) -> DataFrame:
     """Publish the reports ``actions`` and ``spread``, highest value first, in place of the last.
@@ -62,7 +90,6 @@ def reports_from_lines(lines: DataFrame, warehouse: Warehouse, folder: ReportFol
 def publish_match_summary(warehouse: Warehouse) -> DataFrame:
     """Rewrite the table ``match_summary`` from the stored tables, and return it."""
     sources = (MATCH_DIM, PERFORMANCE_FACT, SPATIAL_FACT, POSSESSION_FACT)
-    summary = match_summary(*(warehouse.read(spec) for spec in sources))
-    table = warehouse.table(TableSpec("match_summary", summary.schema, unit=("match_id",)))
-    table.rewrite(summary)
+    table = warehouse.table(MATCH_SUMMARY)
+    table.rewrite(match_summary(*(warehouse.read(spec) for spec in sources)))
     return table.read()

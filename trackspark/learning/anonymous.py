@@ -1,12 +1,18 @@
 """Recovering the samples that lack an object, which the load has to drop.
 
-Such samples are linked into tracks, and a track is given to the object that went unseen at that
-time and place. Candidates meet only through a grid over time and the pitch, so the work per sample
-depends on how crowded its surroundings are, not on the size of its match.
+1. Each such sample guesses its object: the one that went unseen nearest to that time and place.
+2. Samples are chained into tracks, unless their guesses disagree.
+3. A track goes to the object that its samples' guesses support best, which carries that identity
+   through stretches too long for any guess.
+
+Candidates meet only through a grid over time and the pitch, so the work per sample depends on how
+crowded its surroundings are, not on the size of its match.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +29,7 @@ from trackspark.session import side_by_side
 from trackspark.sources.scratch import materialize
 
 SAMPLE = ["match_id", "period", "timestamp", "x", "y"]
-CELL = ["match_id", "period", "second", "cell_x", "cell_y"]
+CELL = ["second", "match_id", "period", "cell_x", "cell_y"]
 CELL_METRES = 12
 # Everything further from the centre spot shares the outermost cells.
 GRID_METRES = 4 * HALF_LENGTH
@@ -45,129 +51,140 @@ def identify_samples(frames: DataFrame, documents: DataFrame) -> DataFrame:
     """
     seen = samples(frames.filter(is_complete()), "frame").dropna(subset=["x", "y"])
     anonymous = seen.filter("trackable_object IS NULL").select(*SAMPLE).distinct()
-    identified = points(seen.filter("trackable_object IS NOT NULL"), "frame")
-    tracks, known = side_by_side(
-        frames.sparkSession,
-        [lambda: materialize(_link(anonymous)), lambda: materialize(identified)],
+    parts = (
+        anonymous.withColumn("node", F.monotonically_increasing_id()),
+        points(seen.filter("trackable_object IS NOT NULL"), "frame"),
     )
+    nodes, known = side_by_side(frames.sparkSession, [partial(materialize, part) for part in parts])
+    guessed = materialize(nodes.join(_guesses(nodes, known), "node", "left"))
+    tracks = materialize(_tracks(guessed))
 
-    claims = attach(tracks, _owners(tracks, known), ["track_id"], "inner")
-    sighting = [*TRACK, "timestamp"]
+    sighting = ["timestamp", *TRACK]
+    claims = tracks.filter("trackable_object IS NOT NULL")
     unseen = attach(claims, known.select(*sighting), sighting, "anti")
     granted = first_per_key(unseen, sighting, ["miss_metres", "x", "y"])
 
+    person, identity = ["match_id", "trackable_object"], ["trackable_object", "miss_metres"]
     listed = roster_entries(documents).dropna(subset=["id", "trackable_object"])
-    person = ["match_id", "trackable_object"]
-    roster = first_per_key(listed, person, ["player_index"]).selectExpr(
-        *person, "id AS player_id", "team_id"
-    )
-    named = tracks.join(granted.select(*SAMPLE, "trackable_object", "miss_metres"), SAMPLE, "left")
-    return attach(named, roster, person)
-
+    roster = first_per_key(listed, person, ["player_index"]).withColumnRenamed("id", "player_id")
+    named = tracks.drop(*identity).join(granted.select("node", *identity), "node", "left")
+    return attach(named.drop("node"), roster.select(*person, "player_id", "team_id"), person)
 
-def _cell(coordinate: Column) -> Column:
-    inside = F.least(F.greatest(coordinate, F.lit(-GRID_METRES)), F.lit(GRID_METRES))
-    return F.floor(inside / CELL_METRES)
 
-
-def _in_own_cell(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {"second": F.floor("timestamp"), "cell_x": _cell(F.col("x")), "cell_y": _cell(F.col("y"))}
+def _guesses(nodes: DataFrame, known: DataFrame) -> DataFrame:
+    """For each ``node`` near an absent object: the nearest as ``guess``, and the ``miss``."""
+    start, end, clock = F.col("start"), F.col("end"), F.col("timestamp")
+    progress = F.try_divide(clock - start["timestamp"], end["timestamp"] - start["timestamp"])
+    expected = {f"at_{axis}": start[axis] + (end[axis] - start[axis]) * progress for axis in "xy"}
+    near = (
+        attach(_in_cells_around(_absences(known)), _in_own_cell(nodes), CELL, "inner")
+        .filter((clock > start["timestamp"]) & (clock < end["timestamp"]))
+        .withColumns(expected)
+        .withColumn("miss", F.sqrt(squared_distance("at_x", "at_y")))
+        .filter("miss <= radius")
     )
+    nearest = F.expr("min(struct(miss, trackable_object AS guess)) AS nearest")
+    return near.groupBy("node").agg(nearest).select("node", "nearest.*")
 
 
-def _in_cells_around(spans: DataFrame) -> DataFrame:
-    """Each row once per cell within ``radius`` of the box from its ``start`` to its ``end``."""
-    start, end, radius = F.col("start"), F.col("end"), F.col("radius")
-    seconds = F.sequence(F.floor(start["timestamp"]), F.floor(end["timestamp"]))
-    spans = spans.withColumn("second", F.explode(seconds))
-    for axis in "xy":
-        low, high = F.least(start[axis], end[axis]), F.greatest(start[axis], end[axis])
-        cells = F.sequence(_cell(low - radius), _cell(high + radius))
-        spans = spans.withColumn(f"cell_{axis}", F.explode(cells))
-    return spans
-
-
-def _point(seconds_later: float = 0.0) -> Column:
-    return F.struct((F.col("timestamp") + seconds_later).alias("timestamp"), "x", "y")
+def _absences(known: DataFrame) -> DataFrame:
+    """The spans in which an object is unseen but its place is roughly known.
 
+    They lie between two of its points with a frame between them, and just before and after each
+    passage of its track.
+    """
 
-def _reach(seconds: Column | float) -> Column:
-    return F.lit(NOISE_METRES) + TOP_HUMAN_SPEED * seconds
+    def span(start: Column, end: Column, seconds: Column | float) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), _reach(seconds).alias("radius"))
 
+    previous = F.col("previous").dropFields("frame")
+    # A person seen at both ends of a gap strays little from the line between them.
+    straying = F.least((F.col("timestamp") - previous["timestamp"]) / 4, F.lit(LINK_SECONDS))
+    leading_up = F.when(
+        F.expr("NOT (try_subtract(frame, previous.frame) <=> 1)"),
+        span(F.coalesce(previous, _point(-LINK_SECONDS)), _point(), straying),
+    )
+    trailing = F.when(F.isnull("next"), span(_point(), _point(LINK_SECONDS), LINK_SECONDS))
+    linked = with_adjacent(known, TRACK, ["x", "y", "frame"], STEP_SECONDS, after=["next"])
+    return linked.select(*TRACK, F.inline(F.array(leading_up, trailing))).dropna(subset="radius")
 
-def _link(anonymous: DataFrame) -> DataFrame:
-    """Add ``track_id`` and ``track_samples``.
 
-    Two samples are chained if each is the other's nearest in time, then in space. A track is named
-    after its first sample, so a rerun names it the same.
-    """
-    nodes = materialize(anonymous.withColumn("node", F.monotonically_increasing_id()))
-    onward = nodes.select(
+def _links(guessed: DataFrame) -> DataFrame:
+    """Pairs of nodes (``a``, ``b``), each the other's nearest in time and then in space."""
+    onward = guessed.select(
         "match_id",
         "period",
         F.col("node").alias("a"),
+        F.col("guess").alias("earlier_guess"),
         _point().alias("start"),
         _point(LINK_SECONDS).alias("end"),
         _reach(LINK_SECONDS).alias("radius"),
     )
     seconds, metres = F.col("seconds"), F.col("metres")
     pairs = (
-        attach(_in_cells_around(onward), _in_own_cell(nodes), CELL, "inner")
+        attach(_in_cells_around(onward), _in_own_cell(guessed), CELL, "inner")
         .withColumn("seconds", F.expr("timestamp - start.timestamp"))
         .withColumn("metres", F.sqrt(squared_distance("start.x", "start.y")))
         .filter((seconds > 0) & (seconds <= LINK_SECONDS) & (metres <= _reach(seconds)))
+        .filter("coalesce(guess = earlier_guess, true)")
     )
     successors = first_per_key(pairs, ["a"], [seconds, metres, "x", "y"])
     links = first_per_key(successors, ["node"], [seconds, metres, "start"])
     # Links of the same minute are brought together, which lets most tracks be merged in one pass.
     minute = ["match_id", "period", clock_slice(F.col("timestamp"))]
     together = links.repartition(*minute).sortWithinPartitions("match_id", "period", "timestamp")
-    roots = component_roots(together.selectExpr("a", "node AS b"))
+    return together.selectExpr("a", "node AS b")
 
-    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    tracks = rooted.groupBy("root").agg(
-        F.md5(F.to_json(F.min(F.struct(*SAMPLE)))).alias("track_id"),
-        F.count("*").alias("track_samples"),
+
+def _tracks(guessed: DataFrame) -> DataFrame:
+    """Each sample with its track and the object that the track claims, if any.
+
+    A track is named after its first sample, so a rerun names it the same.
+    """
+    rooted = guessed.join(component_roots(_links(guessed)), "node", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    votes = rooted.groupBy("root", "guess").agg(
+        F.min(F.struct(*SAMPLE)).alias("first"),
+        F.count("*").alias("samples"),
+        # Rounded, so that the order of adding cannot decide between two objects.
+        F.expr("round(sum(1 / (1 + miss * miss)), 9) AS support"),
+        F.avg("miss").alias("miss"),
+    )
+    tracks = votes.groupBy("root").agg(
+        F.expr("md5(to_json(min(first))) AS track_id"),
+        F.expr("sum(samples) AS track_samples"),
+        F.expr("max_by(guess, struct(support, guess)) AS trackable_object"),
+        F.expr("max_by(miss, struct(support, guess)) AS miss_metres"),
     )
-    return attach(rooted, tracks, ["root"]).select(*SAMPLE, "track_id", "track_samples")
+    return attach(rooted.select("node", "root", *SAMPLE), tracks, ["root"]).drop("root")
 
 
-def _absences(known: DataFrame) -> DataFrame:
-    """The spans in which an object is unseen but its place is roughly known.
+def _point(seconds_later: float = 0.0) -> Column:
+    return F.struct((F.col("timestamp") + seconds_later).alias("timestamp"), "x", "y")
 
-    They lie between two of its points with a frame between them, and just before and after each
-    passage of its track.
-    """
 
-    def span(start: Column, end: Column, seconds: Column | float) -> Column:
-        return F.struct(start.alias("start"), end.alias("end"), _reach(seconds).alias("radius"))
+def _reach(seconds: Column | float) -> Column:
+    return F.lit(NOISE_METRES) + TOP_HUMAN_SPEED * seconds
 
-    previous = F.col("previous").dropFields("frame")
-    # A person seen at both ends of a gap strays little from the line between them.
-    straying = F.least((F.col("timestamp") - previous["timestamp"]) / 4, F.lit(LINK_SECONDS))
-    leading_up = F.when(
-        F.expr("NOT (try_subtract(frame, previous.frame) <=> 1)"),
-        span(F.coalesce(previous, _point(-LINK_SECONDS)), _point(), straying),
-    )
-    trailing = F.when(F.isnull("next"), span(_point(), _point(LINK_SECONDS), LINK_SECONDS))
-    linked = with_adjacent(known, TRACK, ["x", "y", "frame"], STEP_SECONDS, after=["next"])
-    return linked.select(*TRACK, F.inline(F.array(leading_up, trailing))).dropna(subset="radius")
 
+def _cell(coordinate: Column) -> Column:
+    inside = F.least(F.greatest(coordinate, F.lit(-GRID_METRES)), F.lit(GRID_METRES))
+    return F.floor(inside / CELL_METRES)
 
-def _owners(tracks: DataFrame, known: DataFrame) -> DataFrame:
-    """For each track, the absent object whose expected places fit its samples best."""
-    start, end, clock = F.col("start"), F.col("end"), F.col("timestamp")
-    progress = F.try_divide(clock - start["timestamp"], end["timestamp"] - start["timestamp"])
-    expected = {f"at_{axis}": start[axis] + (end[axis] - start[axis]) * progress for axis in "xy"}
-    votes = (
-        attach(_in_cells_around(_absences(known)), _in_own_cell(tracks), CELL, "inner")
-        .filter((clock > start["timestamp"]) & (clock < end["timestamp"]))
-        .withColumns(expected)
-        .withColumn("miss", F.sqrt(squared_distance("at_x", "at_y")))
-        .filter("miss <= radius")
-        .groupBy("track_id", "trackable_object")
-        .agg(F.expr("sum(1 / (1 + miss * miss)) AS support"), F.avg("miss").alias("miss_metres"))
+
+def _in_own_cell(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {"second": F.floor("timestamp"), "cell_x": _cell(F.col("x")), "cell_y": _cell(F.col("y"))}
     )
-    order = [F.round("support", 9).desc(), "trackable_object"]
-    return first_per_key(votes, ["track_id"], order).drop("support")
+
+
+def _in_cells_around(spans: DataFrame) -> DataFrame:
+    """Each row once per cell within ``radius`` of the box from its ``start`` to its ``end``."""
+    start, end, radius = F.col("start"), F.col("end"), F.col("radius")
+    seconds = F.sequence(F.floor(start["timestamp"]), F.floor(end["timestamp"]))
+    spans = spans.withColumn("second", F.explode(seconds))
+    for axis in "xy":
+        low, high = F.least(start[axis], end[axis]), F.greatest(start[axis], end[axis])
+        cells = F.sequence(_cell(low - radius), _cell(high + radius))
+        spans = spans.withColumn(f"cell_{axis}", F.explode(cells))
+    return spans

@@ -1,7 +1,12 @@
 """Discovering the formations that teams play, and when they change them.
 
-No list of known formations is used. For every five minutes, the ten outfield players are put in
-order of depth and cut into the lines that fit them best, which gives a name such as ``4-2-3-1``.
+1. Each outfield player's depth is averaged over windows of five minutes.
+2. A team's match is cut into phases wherever its players' depths move by more than their own
+   scatter explains (a moving-sum change point test), so sparse tracking yields no false changes.
+3. The line-ups of all phases of all matches are clustered into typical shapes.
+4. Each shape is named by the lines that fit its centre best, such as ``4-2-3-1``.
+
+Neither stated roles nor a list of known formations are used.
 """
 
 from __future__ import annotations
@@ -9,56 +14,103 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackspark.analytics.tracks import with_teams
-from trackspark.functions.arrow import ship_with_tasks
+from trackspark.analytics.tracks import with_objects, with_teams
+from trackspark.functions.clock import PERIOD_ENDS
 from trackspark.functions.pitch import HALF_LENGTH, first_period_view, is_on_pitch, is_person
-from trackspark.functions.time_classes import FIVE_MINUTES, TimeClasses
+from trackspark.functions.time_classes import FIVE_MINUTES
+from trackspark.learning.clusters import with_clusters
 from trackspark.learning.orientation import TEAM, team_centres
 from trackspark.operators.joins import attach
-from trackspark.operators.ranking import top_per_key
+from trackspark.operators.ranking import first_per_key, top_per_key
 from trackspark.sources.scratch import materialize
 
 PLAYER = [*TEAM, "trackable_object"]
-WINDOW = [*TEAM, "period", "class_no"]
+PHASE = [*TEAM, "phase"]
 OUTFIELD_PLAYERS = 10
 # Whoever stands this near the own goal line on average, in metres, is a goalkeeper.
 GOALKEEPER_METRES = 11
 # Positions are first averaged over moments of this length, within which a team hardly moves.
-MOMENTS = TimeClasses(5, horizon=FIVE_MINUTES.end - 1)
-# A window borrows evidence from this many windows on either side, less with each step.
-POOLED_WINDOWS = 6
-POOLING_DECAY = 0.6
+MOMENT_SECONDS = 5
+# A change is sought by comparing this many windows on either side of a border.
+COMPARED_WINDOWS = 6
+# It must exceed what chance would give by this many standard deviations.
+CHANGE_DEVIATIONS = 4
+# Lines are bent: full backs stand higher than centre backs, wingers deeper than the striker. This
+# far to the side, in metres, a line lies half as far from the team's middle as at the centre.
+BEND_METRES = 40
+SHAPES = 8
 # A fourth line must remove this much squared error, in square metres, to be preferred to three.
 EXTRA_LINE_COST = 60
-# A formation counts as adopted when it is seen in this many windows in a row.
-SETTLED_WINDOWS = 2
 
 
-def formation_spells(positions: DataFrame, teams: DataFrame) -> DataFrame:
+def formation_spells(
+    positions: DataFrame, performances: DataFrame, players: DataFrame, shapes: int = SHAPES
+) -> DataFrame:
     """Each team's consecutive formations per match. Every spell after the first is a change.
 
-    A spell has its ``formation`` and the ``previous_formation``, where it starts and ends, its
-    number of 5-minute ``windows``, and ``line_error``: how far, in metres, players typically stood
-    from their line. Teams of which fewer than ten outfield players are ever seen get no row.
+    A spell has its ``formation``, the ``previous_formation``, its first and last clock, and
+    ``misfit``: how far, in metres, the players' depths typically lie from those of the shape. A
+    phase is left out unless ten outfield players who were on the pitch together are seen in it.
+    """
+    roster = materialize(
+        with_objects(performances, players)
+        .groupBy("match_id", "trackable_object")
+        .agg(F.min("team_id").alias("team_id"), F.max("seconds_played").alias("played"))
+    )
+    depths = materialize(_window_depths(positions, roster.drop("played")))
+    phased = materialize(attach(depths, _phases(depths), [*TEAM, "window"]))
+    lineups = materialize(_lineups(phased, _stints(depths, roster)))
+    clustered, centres = with_clusters(lineups, F.col("depths"), shapes)
+    names = F.lit([formation_name(centre) for centre in centres]).cast("array<string>")
+    squares = F.zip_with("depths", "centre", lambda own, typical: (own - typical) ** 2)
+    named = clustered.withColumns(
+        {
+            "formation": F.get(names, "cluster"),
+            "squared_error": F.aggregate(squares, F.lit(0.0), lambda total, part: total + part),
+        }
+    )
+    return _spells(named)
+
+
+def formation_name(depths: np.ndarray) -> str:
+    """The sizes of the lines into which ten sorted depths fall best.
+
+    There are three or four lines, with three to five players at the back and up to three in front.
     """
-    lineups = _lineups(_depths(positions, teams))
-    fit = F.arrow_udf(_fit_lines, "formation STRING, line_error DOUBLE")("depths")
-    return _spells(lineups.withColumn("fit", fit).select(*WINDOW, "first", "last", "fit.*"))
 
+    def cost(cuts: tuple[int, ...]) -> float:
+        lines = np.split(depths, cuts)
+        return sum(line.var() * len(line) + EXTRA_LINE_COST for line in lines)
+
+    options = (
+        cuts
+        for lines in (3, 4)
+        for cuts in combinations(range(3, OUTFIELD_PLAYERS), lines - 1)
+        if cuts[0] <= 5 and OUTFIELD_PLAYERS - cuts[-1] <= 3
+    )
+    return "-".join(str(len(line)) for line in np.split(depths, min(options, key=cost)))
+
+
+def _window() -> Column:
+    """The 5-minute class of a moment; stoppage time stays with the period that it ends."""
+    period_end = F.get(F.lit(list(PERIOD_ENDS)), F.col("period") - 1)
+    return F.floor(F.least("first", period_end - 1) / FIVE_MINUTES.width)
 
-def _depths(positions: DataFrame, teams: DataFrame) -> DataFrame:
-    """Each outfield player's ``depth`` per window, with the movement of the whole team removed.
+
+def _window_depths(positions: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each outfield player's ``side`` and ``depth`` per window, net of the team's shift.
 
     Cameras follow the ball, so defenders are seen when the team is deep and forwards when it is
     high. How far the visible players stand from their usual places gives the team's shift.
     """
+    moment = F.floor(F.col("timestamp") / MOMENT_SECONDS).alias("moment")
+    in_play = F.col("timestamp").between(0, FIVE_MINUTES.horizon)
     moments = (
-        positions.filter(is_person() & is_on_pitch() & FIVE_MINUTES.covers())
-        .groupBy("match_id", "trackable_object", "period", MOMENTS.number().alias("moment"))
+        positions.filter(is_person() & is_on_pitch() & in_play)
+        .groupBy("match_id", "trackable_object", "period", moment)
         .agg(
             *(F.avg(first_period_view(axis)).alias(axis) for axis in "xy"),
             F.min("timestamp").alias("first"),
@@ -74,95 +126,112 @@ def _depths(positions: DataFrame, teams: DataFrame) -> DataFrame:
     seen = attach(moments, outfield, PLAYER, "inner").withColumn("depth", F.expr("x * direction"))
     scene = [*TEAM, "period", "moment"]
     shifts = seen.groupBy(*scene).agg(F.expr("avg(depth - usual_depth) AS shift"))
-    return materialize(
+    return (
         attach(seen, shifts, scene)
-        .groupBy(*PLAYER, "period", FIVE_MINUTES.number("first").alias("class_no"))
+        .groupBy(*PLAYER, _window().alias("window"))
         .agg(
             F.expr("avg(depth - shift) AS depth"),
-            F.count("*").alias("moments"),
+            F.avg("y").alias("side"),
             F.min("first").alias("first"),
             F.max("last").alias("last"),
         )
     )
 
 
-def _lineups(depths: DataFrame) -> DataFrame:
-    """For each window in which a team is seen, the sorted ``depths`` of the ten on the pitch."""
-    offsets = F.sequence(F.lit(-POOLED_WINDOWS), F.lit(POOLED_WINDOWS))
-    pooled = (
-        depths.withColumn("offset", F.explode(offsets))
-        .withColumn("class_no", F.col("class_no") + F.col("offset"))
-        .withColumn("weight", F.col("moments") * F.pow(F.lit(POOLING_DECAY), F.abs("offset")))
-        .groupBy(*WINDOW, "trackable_object")
-        .agg(F.expr("sum(depth * weight) / sum(weight) AS depth"), F.sum("weight").alias("weight"))
+def _phases(depths: DataFrame) -> DataFrame:
+    """The ``phase`` of each team and window: the number of changes up to the window's start."""
+    scatter = (
+        depths.groupBy(*PLAYER)
+        .agg(F.expr("var_pop(depth) * count(*) AS squares"), F.expr("count(*) - 1 AS freedom"))
+        .groupBy(*TEAM)
+        .agg(F.expr("greatest(try_divide(sum(squares), sum(freedom)), 1) AS variance"))
     )
-    windows = depths.groupBy(*WINDOW).agg(
-        F.min("first").alias("first"), F.max("last").alias("last")
+    window = F.col("window")
+    borders = F.sequence(window - COMPARED_WINDOWS + 1, window + COMPARED_WINDOWS)
+    moves = (
+        depths.withColumn("border", F.explode(borders))
+        .withColumn("later", window >= F.col("border"))
+        .groupBy(*PLAYER, "border")
+        .agg(
+            F.expr("avg(depth) FILTER (WHERE later) - avg(depth) FILTER (WHERE NOT later) AS move"),
+            F.expr("count_if(later) * count_if(NOT later) / count(*) AS weight"),
+        )
+        .groupBy(*TEAM, "border")
+        .agg(F.expr("sum(weight * move * move) AS moved"), F.count("move").alias("players"))
     )
-    presence = depths.groupBy(*PLAYER).agg(
-        F.min("first").alias("came_on"), F.max("last").alias("went_off")
+    # Without a change, moved / variance is chi-squared with one degree of freedom per player.
+    score = F.expr("round(try_divide(moved / variance - players, sqrt(2 * players)), 6)")
+    # A team has one row per border here, which is some forty at most.
+    in_order = Window.partitionBy(*TEAM).orderBy("border")
+    rivals = in_order.rangeBetween(-COMPARED_WINDOWS // 2, COMPARED_WINDOWS // 2)
+    strongest = F.max(F.struct("score", "border")).over(rivals)["border"] == F.col("border")
+    return (
+        moves.join(scatter, TEAM)
+        .withColumn("score", score)
+        .withColumn("changes", strongest & (F.col("score") > CHANGE_DEVIATIONS))
+        .withColumn("phase", F.count_if("changes").over(in_order))
+        .selectExpr(*PHASE, "border AS window")
     )
-    # A substitute and the player replaced both lend evidence; the one further away in time loses.
-    absence = F.expr("greatest(came_on - last, first - went_off, 0)")
-    candidates = attach(attach(pooled, windows, WINDOW, "inner"), presence, PLAYER)
-    order = [absence, F.desc("weight"), "trackable_object"]
+
+
+def _stints(depths: DataFrame, roster: DataFrame) -> DataFrame:
+    """When each player ``came_on`` and ``went_off``; the tables state only how long they played.
+
+    Whoever is seen too early to have played that long until the end must have started.
+    """
+    lengths = roster.groupBy("match_id").agg(F.max("played").alias("length"))
+    seen = depths.groupBy(*PLAYER).agg(F.min("first").alias("first")).join(roster, PLAYER)
     return (
-        top_per_key(candidates, WINDOW, order, OUTFIELD_PLAYERS)
-        .groupBy(*WINDOW, "first", "last")
-        .agg(F.sort_array(F.collect_list("depth")).alias("depths"))
-        .filter(F.size("depths") == OUTFIELD_PLAYERS)
+        attach(seen, lengths, ["match_id"])
+        .withColumn("came_on", F.expr("if(ceil(first) < length - played, 0, length - played)"))
+        .selectExpr(*PLAYER, "came_on", "came_on + played AS went_off")
     )
 
 
-def _fit_lines(lineups: pa.Array) -> pa.Array:
-    """Try each cut of ten sorted depths into three or four lines, three to five at the back."""
-    depths = lineups.flatten().to_numpy().reshape(-1, OUTFIELD_PLAYERS)
-    cuts = [
-        cut
-        for lines in (3, 4)
-        for cut in combinations(range(3, OUTFIELD_PLAYERS), lines - 1)
-        if cut[0] <= 5
-    ]
-    errors = np.array(
-        [sum(line.var(axis=1) * line.shape[1] for line in np.hsplit(depths, cut)) for cut in cuts]
+def _lineups(phased: DataFrame, stints: DataFrame) -> DataFrame:
+    """Per phase, the sorted ``depths`` of ten who played together, their lines straightened.
+
+    Substitutions give a phase several such line-ups; the one that was seen most is taken.
+    """
+    mean_place = [F.avg("depth").alias("depth"), F.avg("side").alias("side")]
+    players = phased.groupBy(*PLAYER, "phase").agg(*mean_place, F.count("*").alias("seen"))
+    phases = phased.groupBy(*PHASE).agg(
+        F.min("first").alias("start_clock"), F.max("last").alias("end_clock")
     )
-    best = (errors + [[EXTRA_LINE_COST * len(cut)] for cut in cuts]).argmin(axis=0)
-    names = np.array(["-".join(map(str, np.diff([0, *cut, OUTFIELD_PLAYERS]))) for cut in cuts])
-    line_error = np.sqrt(errors[best, np.arange(len(best))] / OUTFIELD_PLAYERS)
-    return pa.StructArray.from_arrays([names[best], line_error], ["formation", "line_error"])
-
-
-def _spells(windows: DataFrame) -> DataFrame:
-    """Merge windows into spells. A team has one row per period and class here, so few to sort."""
-    in_order = Window.partitionBy(*TEAM).orderBy("period", "class_no")
-    whole_match = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ahead = F.collect_list("formation").over(in_order.rowsBetween(0, SETTLED_WINDOWS - 1))
-    adopted = F.when(ahead == F.array_repeat("formation", SETTLED_WINDOWS), F.col("formation"))
-    in_force = F.coalesce(
-        F.last("adopted", ignorenulls=True).over(in_order),
-        F.first("adopted", ignorenulls=True).over(whole_match),
-        F.min_by("formation", "line_error").over(whole_match),
+    clocks = F.sequence(F.floor("start_clock"), F.floor("end_clock"), F.lit(FIVE_MINUTES.width))
+    on_pitch = (
+        attach(players.join(stints, PLAYER), phases, PHASE)
+        .withColumn("clock", F.explode(clocks))
+        .filter("came_on <= clock AND clock < went_off")
     )
-    changed = ~F.col("formation").eqNullSafe(F.lag("formation").over(in_order))
+
+    def straightened(place: Column) -> Column:
+        bend = ((place["side"] - F.col("side")) / BEND_METRES) ** 2
+        return (place["depth"] - F.col("depth")) * (1 + bend)
+
+    most_seen = F.desc("seen")
+    places = F.collect_list(F.struct("depth", "side")).alias("places")
+    lineups = (
+        top_per_key(on_pitch, [*PHASE, "clock"], [most_seen, "trackable_object"], OUTFIELD_PLAYERS)
+        .groupBy(*phases.columns, "clock")
+        .agg(places, *mean_place, F.sum("seen").alias("seen"))
+        .filter(F.size("places") == OUTFIELD_PLAYERS)
+    )
+    depths = F.sort_array(F.transform("places", straightened)).alias("depths")
+    return first_per_key(lineups, PHASE, [most_seen, "clock"]).select(*phases.columns, depths)
+
+
+def _spells(phases: DataFrame) -> DataFrame:
+    """Merge a team's consecutive phases of the same formation."""
+    in_order = Window.partitionBy(*TEAM).orderBy("phase")
     return (
-        windows.withColumn("adopted", adopted)
-        .withColumn("formation", in_force)
-        .withColumn("changed", changed)
-        .withColumn("spell_no", F.count_if("changed").over(in_order).cast("int"))
-        .groupBy(*TEAM, "spell_no", "formation")
+        phases.withColumn("before", F.lag("formation").over(in_order))
+        .withColumn("spell_no", F.count_if(F.expr("NOT (before <=> formation)")).over(in_order))
+        .groupBy(*TEAM, F.col("spell_no").cast("int").alias("spell_no"), "formation")
         .agg(
-            F.min("period").alias("start_period"),
-            F.min_by("first", F.struct("period", "class_no")).alias("start_clock"),
-            F.max("period").alias("end_period"),
-            F.max_by("last", F.struct("period", "class_no")).alias("end_clock"),
-            F.count("*").alias("windows"),
-            F.avg("line_error").alias("line_error"),
-        )
-        .withColumn(
-            "previous_formation",
-            F.lag("formation").over(Window.partitionBy(*TEAM).orderBy("spell_no")),
+            F.min_by("before", "phase").alias("previous_formation"),
+            F.min("start_clock").alias("start_clock"),
+            F.max("end_clock").alias("end_clock"),
+            F.sqrt(F.avg("squared_error") / OUTFIELD_PLAYERS).alias("misfit"),
         )
     )
-
-
-ship_with_tasks(__name__)

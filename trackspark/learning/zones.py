@@ -2,39 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.analytics.spread import centroids
 from trackspark.functions.pitch import is_on_pitch
 from trackspark.functions.time_classes import TWO_MINUTES
-from trackspark.learning.halves import with_features
+from trackspark.learning.clusters import with_clusters
 from trackspark.sources.scratch import materialize
 
-# Fitting ends when no centre moves further than this, in metres.
-SETTLED_METRES = 0.05
-
 
 def position_zones(positions: DataFrame, zones: int = 12, seed: int = 0) -> DataFrame:
     """Each person's 2-minute centroid on the pitch, with its k-means ``zone`` and its centre."""
     means = materialize(centroids(positions.filter(is_on_pitch() & TWO_MINUTES.covers())))
-    if means.isEmpty():
-        assigned, centres = means.withColumn("zone", F.lit(0)), [[0.0, 0.0]]
-    else:
-        means = with_features(means, ["x", "y"])
-        estimator = KMeans(k=zones, seed=seed, tol=SETTLED_METRES, maxIter=300)
-        model = estimator.setPredictionCol("zone").fit(means)
-        assigned = model.transform(means)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-    centre = F.get(F.lit(centres), "zone")
+    assigned, _ = with_clusters(means, F.array("x", "y"), zones, seed)
     return assigned.select(
         "match_id",
         TWO_MINUTES.label().alias("spread_class"),
         "trackable_object",
         F.col("x").alias("mean_x"),
         F.col("y").alias("mean_y"),
-        "zone",
-        centre[0].alias("zone_x"),
-        centre[1].alias("zone_y"),
+        F.col("cluster").alias("zone"),
+        F.col("centre")[0].alias("zone_x"),
+        F.col("centre")[1].alias("zone_y"),
     )

@@ -1,4 +1,4 @@
-"""All named queries, for callers that choose one by name."""
+"""All named queries and warehouse tables, for callers that choose one by name."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackspark.jobs import load, players, positions, reports
 from trackspark.plans import (
     audits,
     feeds,
@@ -18,11 +19,38 @@ from trackspark.plans import (
     results,
     streams,
 )
+from trackspark.schemas import MATCH_DIM, STAR_SCHEMA
+from trackspark.sources.metadata_files import QUARANTINED_DOCUMENTS
+from trackspark.sources.tracking_files import QUARANTINED_LINES
+from trackspark.streaming import ingest, monitors
+from trackspark.streaming.reports import LiveIntensity, LivePossessionShare, LiveSpread
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 TOPICS = (loads, metrics, feeds, audits, results, possession, movement, streams, models)
 
+WAREHOUSE_TABLES = {
+    spec.name: spec
+    for spec in (
+        # The match dimension must keep the delivery ids that its stream adds to it.
+        *(ingest.DELIVERED_MATCH_DIM if spec is MATCH_DIM else spec for spec in STAR_SCHEMA),
+        load.LOAD_LOG,
+        load.SKIPPED_MATCHES,
+        positions.REFUSED_BATCHES,
+        QUARANTINED_LINES,
+        QUARANTINED_DOCUMENTS,
+        positions.QUARANTINED_POSITIONS,
+        players.QUARANTINED_PLAYERS,
+        ingest.QUARANTINED_MATCHES,
+        positions.INTENSITY_REPORT,
+        reports.MATCH_SUMMARY,
+        monitors.FeedSessions.target,
+        monitors.LatestPositions.target,
+        *(job.target for job in (LiveIntensity, LiveSpread, LivePossessionShare)),
+        *(job.ledger for job in (LiveIntensity, LiveSpread, LivePossessionShare)),
+    )
+}
+
 
 def named_queries() -> dict[str, Query]:
     """The functions that the modules of ``TOPICS`` define, in the order of their definition."""

@@ -15,7 +15,6 @@ from trackspark.plans.inputs import (
     read_documents,
     read_frames,
     read_matches,
-    read_object_teams,
     read_positions,
     read_several,
 )
@@ -49,7 +48,8 @@ def learn_match_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_formations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formations that each team plays in a match, and the moments at which they change."""
-    return formation_spells(read_positions(spark, data_dir), read_object_teams(spark, data_dir))
+    tables = read_several(spark, data_dir, SPATIAL_FACT, PERFORMANCE_FACT, PLAYER_DIM)
+    return formation_spells(*tables)
 
 
 def identify_anonymous_samples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from trackspark.schemas import (
     MATCH_METADATA,
     SPATIAL_FACT,
     STRING,
+    TRACKING_LINES,
     TableSpec,
     extended,
 )
@@ -37,6 +38,7 @@ QUARANTINED_MATCHES = TableSpec(
 class PositionIngest(StreamJob):
     """Appends each position of arriving tracking lines once, however late it is repeated."""
 
+    source = TRACKING_LINES
     target = SPATIAL_FACT
 
     def open(self) -> DataFrame:
