@@ -1,7 +1,9 @@
 """Comparing results: rows in any order, doubles within rounding error."""
 
 import datetime
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -71,3 +73,10 @@ def assert_matches_sql(result, data_dir, statement):
     described = sql_rows(data_dir, f"DESCRIBE {statement}")
     assert result.dtypes == [(name, DUCKDB_TYPES[kind]) for name, kind, *_ in described]
     assert_rows(result, sql_rows(data_dir, statement))
+
+
+def physical_plan(result):
+    """The text that ``explain("formatted")`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

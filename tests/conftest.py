@@ -7,6 +7,7 @@ import pytest
 from tests.dirty_tables import dirty_tables
 from tests.rows import write_tables
 from trackspark.session import build_session
+from trackspark.sources.filesystem import Location
 from trackspark.sources.warehouse import Warehouse
 
 
@@ -47,8 +48,14 @@ def large_dir(data_root):
 
 
 @pytest.fixture(scope="session")
-def dirty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("dirty"), **dirty_tables(seed=1))
+def dirty():
+    """The rows of the tables in ``dirty_dir``, by table."""
+    return dirty_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(tmp_path_factory, dirty):
+    return write_tables(tmp_path_factory.mktemp("dirty"), **dirty)
 
 
 @pytest.fixture(scope="session")
@@ -77,3 +84,22 @@ def configured(spark):
                 spark.conf.set(name, value)
 
     return change
+
+
+@pytest.fixture
+def dying_in(monkeypatch):
+    """A context manager in which a job must die between writing to a table and committing."""
+    create_file = Location.create_file
+
+    @contextmanager
+    def expect_death(table):
+        def create_or_die(marker):
+            if f"/{table}/" in marker.path:
+                raise OSError("simulated failure")
+            create_file(marker)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated failure"):
+            patch.setattr(Location, "create_file", create_or_die)
+            yield
+
+    return expect_death

@@ -1,10 +1,11 @@
 """Every named query against its statement in SQL, and on tables without rows."""
 
 import importlib
+import re
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 from trackspark.plans import models
 from trackspark.plans.catalog import named_queries
 
@@ -26,7 +27,9 @@ STATED = [name for name in QUERIES if statement_of(name)]
 
 @pytest.mark.parametrize("name", STATED)
 def test_agrees_with_sql_on_dirty_rows(spark, dirty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, dirty_dir), dirty_dir, statement_of(name))
+    result = QUERIES[name](spark, dirty_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_matches_sql(result, dirty_dir, statement_of(name))
 
 
 @pytest.mark.parametrize("name", STATED)
