@@ -28,7 +28,9 @@ def frames(spark):
     return rows.table(spark, schemas.TRACKING_FRAMES, sent)
 
 
-def test_a_match_is_appended_whole_and_only_once(frames, warehouse):
+@pytest.mark.parametrize("ids_per_match", [False, True])
+def test_a_match_is_appended_whole_and_only_once(spark, frames, tmp_path, ids_per_match):
+    warehouse = Warehouse(spark, str(tmp_path), ids_per_match=ids_per_match)
     assert_rows(
         positions.append_whole_matches(frames, warehouse),
         [(1, 2, 0, 0, True, 2), (2, 2, 1, 0, False, 0), (3, 2, 0, 2, False, 0)],

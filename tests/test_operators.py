@@ -51,6 +51,12 @@ def test_sieve_never_loses_a_wanted_row(spark, words, most):
     assert len(ids) <= most
 
 
+@pytest.mark.parametrize("listed", [2, 10])
+def test_rows_that_share_few_or_many_keys(spark, listed):
+    found = joins.sharing_key(spark.range(10), spark.range(7, 12), "id", listed)
+    assert_rows(found, [(7,), (8,), (9,)])
+
+
 def test_count_each_covers_the_keys_of_all_tables(spark):
     counts = unions.count_each(["id"], a=spark.range(2), b=spark.range(1, 3), c=spark.range(0))
     assert_rows(counts, [(0, 1, 0, 0), (1, 1, 1, 0), (2, 0, 1, 0)])

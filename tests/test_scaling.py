@@ -10,6 +10,8 @@ from trackspark.analytics import possession, tracks
 from trackspark.operators.joins import with_total
 from trackspark.operators.ranking import first_per_key
 from trackspark.plans.catalog import named_queries
+from trackspark.schemas import SPATIAL_FACT
+from trackspark.sources.warehouse import Warehouse
 
 ROWS = 60_000
 # What a cluster sees: nothing is small enough to broadcast, and no partitions are merged.
@@ -74,6 +76,12 @@ def test_the_largest_inputs_stay_in_the_jvm_and_are_shuffled_once_at_most(plan_o
     assert "Python" not in plan
 
 
+def test_with_ids_per_match_only_the_delivered_matches_are_read(spark, dirty_dir):
+    offered = spark.createDataFrame([(2,), (3,)], "match_id long")
+    taken = Warehouse(spark, dirty_dir, ids_per_match=True).taken_ids(SPATIAL_FACT, offered)
+    assert "PushedFilters: [In(match_id, [2,3])]" in physical_plan(taken)
+
+
 def test_the_first_row_of_a_key_is_chosen_before_the_shuffle(one_hot_match):
     plan = physical_plan(first_per_key(one_hot_match, ["match_id"], ["id"]))
     assert "row_number(), 1, Partial" in plan

@@ -11,8 +11,8 @@ from trackspark.jobs.positions import QUARANTINED_POSITIONS
 from trackspark.plans import streams_sql
 from trackspark.sources.tracking_files import QUARANTINED_LINES
 from trackspark.sources.warehouse import Warehouse
+from trackspark.streaming import job
 from trackspark.streaming.ingest import QUARANTINED_MATCHES, MatchUpsert, PositionIngest
-from trackspark.streaming.job import of_same_matches
 from trackspark.streaming.monitors import FeedSessions, LatestPositions
 from trackspark.streaming.reports import LiveIntensity, LivePossessionShare, LiveSpread
 
@@ -85,7 +85,10 @@ def test_older_and_invalid_documents_change_nothing(tmp_path, warehouse):
     assert_rows(quarantined, [(6, "missing:home_team_score")])
 
 
-@pytest.mark.parametrize("listed", [2, 10])
-def test_stored_rows_of_few_and_of_many_matches(spark, listed):
-    found = of_same_matches(spark.range(10), spark.range(7, 12), "id", listed)
-    assert_rows(found, [(7,), (8,), (9,)])
+def test_a_long_running_stream_compacts_its_table(tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(job, "COMPACT_AFTER", 2)
+    for second in (0, 30, 60):
+        rows.write_part(tmp_path, schemas.TRACKING_FRAMES, [rows.frame(arrival=second)])
+    sessions = FeedSessions(str(tmp_path), warehouse, files_per_batch=1)
+    assert [row.frames for row in sessions.catch_up().collect()] == [3]
+    assert sessions.table.replacements() == 1

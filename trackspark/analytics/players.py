@@ -52,17 +52,17 @@ def team_history(performances: DataFrame, matches: DataFrame) -> DataFrame:
     """Each player's stints: runs of consecutive matches for one team, valid until the next one."""
     listed = performances.groupBy("match_id", "player_id").agg(F.min("team_id").alias("team_id"))
     dates = matches.selectExpr("id AS match_id", "date_played")
-    order, month = ["date_played", "match_id"], F.trunc("date_played", "month")
+    order, day = ["date_played", "match_id"], F.to_date("date_played")
     linked = with_preceding(
         attach(listed, dates, ["match_id"], "inner"),
         ["player_id"],
         order,
-        month,
+        day,
         previous=("max", F.struct(*order, "team_id")),
     )
     flagged = linked.withColumn("starts", F.expr("NOT (previous.team_id <=> team_id)"))
     numbered = number_stretches(
-        materialize(flagged.drop("previous")), ["player_id"], order, month, "starts", "stint_no"
+        materialize(flagged.drop("previous")), ["player_id"], order, day, "starts", "stint_no"
     )
     stints = numbered.groupBy("player_id", F.col("stint_no").cast("int").alias("stint_no")).agg(
         F.min("team_id").alias("team_id"),

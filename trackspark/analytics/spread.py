@@ -2,35 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackspark.analytics.intensity import class_actions
 from trackspark.analytics.tracks import with_teams
 from trackspark.functions.pitch import is_located, is_person
 from trackspark.functions.time_classes import FIVE_MINUTES, TWO_MINUTES, TimeClasses
-from trackspark.operators.joins import attach
+from trackspark.operators.joins import attach, with_total
 from trackspark.operators.pairwise import pairwise_distance_sums
+from trackspark.sources.scratch import materialize
 
 CLASS = ["match_id", "class_no"]
 
 
-def centroids(positions: DataFrame, classes: TimeClasses = TWO_MINUTES) -> DataFrame:
-    """Each person's mean ``x`` and ``y`` per match and ``class_no``; each skips its own nulls."""
-    return (
-        positions.filter(is_person())
-        .groupBy("match_id", classes.number().alias("class_no"), "trackable_object")
-        .agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
-    )
-
+def centroids(positions: DataFrame, classes: TimeClasses = TWO_MINUTES, *more: Column) -> DataFrame:
+    """Each person's mean ``x`` and ``y`` per match and ``class_no``, with ``more`` aggregates.
 
-def _centroids_weighted_by_periods(positions: DataFrame, classes: TimeClasses) -> DataFrame:
+    Each mean skips its own nulls.
+    """
     return (
         positions.filter(is_person())
         .groupBy("match_id", classes.number().alias("class_no"), "trackable_object")
-        .agg(
-            F.avg("x").alias("x"), F.avg("y").alias("y"), F.count_distinct("period").alias("weight")
-        )
+        .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), *more)
     )
 
 
@@ -43,10 +37,8 @@ def class_spreads(
     both periods is entered twice there, which keeps figures comparable with reports published
     before; without ``count_per_period`` everyone is entered once.
     """
-    if count_per_period:
-        entries = _centroids_weighted_by_periods(positions, classes)
-    else:
-        entries = centroids(positions, classes).withColumn("weight", F.lit(1))
+    weight = F.count_distinct("period") if count_per_period else F.lit(1)
+    entries = centroids(positions, classes, weight.alias("weight"))
     sums = pairwise_distance_sums(entries, CLASS, "trackable_object")
     return sums.select(*CLASS, F.col("distance_sum").alias("spread"))
 
@@ -82,7 +74,10 @@ def team_spread(positions: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def centroid_lists(positions: DataFrame) -> DataFrame:
-    """The centroids of each 2-minute class as three aligned lists, in the order of the objects."""
+    """The centroids of each 2-minute class as three aligned lists, in the order of the objects.
+
+    The lists are the result itself: one element per object, however many positions it has.
+    """
     entry = F.struct("trackable_object", "x", "y")
     located = centroids(positions).filter(is_located())
     lists = located.groupBy(*CLASS).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
@@ -106,18 +101,23 @@ def with_class_context(positions: DataFrame) -> DataFrame:
         {"class_no": FIVE_MINUTES.number(), "spread_no": TWO_MINUTES.number()}
     )
     keys = ["match_id", "trackable_object", "spread_no", "class_no"]
-    sums = classed.groupBy(*keys).agg(
-        *(F.sum(axis).alias(f"sum_{axis}") for axis in "xy"),
-        *(F.count(axis).alias(f"count_{axis}") for axis in "xy"),
+    sums = materialize(
+        classed.groupBy(*keys).agg(
+            F.count_if(is_located()).alias("located"),
+            *(F.sum(axis).alias(f"sum_{axis}") for axis in "xy"),
+            *(F.count(axis).alias(f"count_{axis}") for axis in "xy"),
+        )
     )
+    figures = {
+        "intense_class": FIVE_MINUTES.label(),
+        "spread_class": TWO_MINUTES.label("spread_no"),
+    }
     # A 2-minute class overlaps at most two 5-minute classes, so this window holds two rows at most.
     centroid = Window.partitionBy("match_id", "trackable_object", "spread_no")
     for axis in "xy":
         total, count = (F.sum(f"{part}_{axis}").over(centroid) for part in ("sum", "count"))
-        sums = sums.withColumn(f"mean_{axis}", F.when(is_person(), F.try_divide(total, count)))
-    context = attach(sums, class_actions(positions), CLASS).withColumns(
-        {"intense_class": FIVE_MINUTES.label(), "spread_class": TWO_MINUTES.label("spread_no")}
-    )
+        figures[f"mean_{axis}"] = F.when(is_person(), F.try_divide(total, count))
+    context = with_total(sums.withColumns(figures), CLASS, "located", "actions")
     return attach(classed, context, keys).select(
         "id",
         "match_id",
@@ -136,7 +136,7 @@ def intensity_spread_correlation(positions: DataFrame) -> DataFrame:
     It is null with fewer than three classes, or if either figure is the same in all of them.
     """
     in_play = positions.filter(TWO_MINUTES.covers())
-    classes = class_spreads(in_play).join(class_actions(in_play, TWO_MINUTES), CLASS)
+    classes = attach(class_spreads(in_play), class_actions(in_play, TWO_MINUTES), CLASS)
     defined = F.expr("count(*) >= 3 AND min(actions) < max(actions) AND min(spread) < max(spread)")
     pearson = F.try_divide(
         F.covar_pop("actions", "spread"), F.stddev_pop("actions") * F.stddev_pop("spread")

@@ -47,7 +47,7 @@ STREAMS = {
 
 def run_load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load delivered tracking and metadata files into the six warehouse tables."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, ids_per_match=args.ids_per_match)
     return load.load_summary(warehouse, load.load_match_files(args.input, warehouse, args.load_id))
 
 
@@ -71,8 +71,8 @@ def run_files_to_reports(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_positions(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring the positions of decoded frames into the warehouse."""
-    job = POSITION_MODES[args.mode]
-    return job(read_frames(spark, args.input), Warehouse(spark, args.warehouse))
+    warehouse = Warehouse(spark, args.warehouse, ids_per_match=args.ids_per_match)
+    return POSITION_MODES[args.mode](read_frames(spark, args.input), warehouse)
 
 
 def run_players(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -133,18 +133,25 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{location}", required=True, help=LOCATIONS[location])
         return options
 
-    command("load", run_load, "input", "warehouse").add_argument(
-        "--load-id", help="a name for this load; give the same one to resume it"
+    files = command("load", run_load, "input", "warehouse")
+    files.add_argument("--load-id", help="a name for this load; give the same one to resume it")
+    frames = command("positions", run_positions, "input", "warehouse")
+    frames.add_argument(
+        "mode", choices=POSITION_MODES, help="whole matches only, new rows only, or in place"
     )
+    for options in (files, frames):
+        options.add_argument(
+            "--ids-per-match",
+            action="store_true",
+            help="compare ids only with those of the same match, and read no other stored rows",
+        )
+
     for report in (
         command("report", run_report, "warehouse", "output"),
         command("database-report", run_database_report, "output"),
     ):
         report.add_argument("--by-match", action="store_true", help="keep the match ids")
     command("files-to-reports", run_files_to_reports, "input", "warehouse", "output")
-    command("positions", run_positions, "input", "warehouse").add_argument(
-        "mode", choices=POSITION_MODES, help="whole matches only, new rows only, or in place"
-    )
     command("players", run_players, "input", "warehouse")
     command("summary", run_summary, "warehouse")
     command("mirror", run_mirror, "warehouse")

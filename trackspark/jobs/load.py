@@ -162,7 +162,7 @@ def _record_verdicts(offers: Sequence[Offer], warehouse: Warehouse, load_id: str
         table_name = F.lit(spec.name).alias("table_name")
         unit_id = F.col(spec.unit[0]).alias("unit_id")
         offered.append(rows.select(key, table_name, unit_id, row_fault(spec).alias("row_fault")))
-        stored.append(warehouse.read(spec).select(key))
+        stored.append(warehouse.taken_ids(spec, rows).select(key))
 
     unit = ["table_name", "unit_id"]
     # The window holds one row per kind of fault.

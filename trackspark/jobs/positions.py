@@ -47,7 +47,7 @@ def append_whole_matches(frames: DataFrame, warehouse: Warehouse) -> DataFrame:
         offered = scratch.keep(spatial_fact(frames))
         judged = offered.select("id", "match_id", row_fault(SPATIAL_FACT).alias("row_fault"))
         verdicts = materialize(
-            with_key_fault(judged, table.read())
+            with_key_fault(judged, warehouse.taken_ids(SPATIAL_FACT, offered))
             .groupBy("match_id")
             .agg(
                 F.count("*").alias("offered"),
@@ -72,7 +72,8 @@ def append_new(frames: DataFrame, warehouse: Warehouse) -> DataFrame:
     stored, fault = table.read(), F.col("key_fault")
     with Scratch(warehouse.spark) as scratch:
         offered = scratch.keep(spatial_fact(quarantine_incomplete(frames, warehouse, label)))
-        judged = with_key_fault(offered.select("id", "match_id"), stored)
+        taken = warehouse.taken_ids(SPATIAL_FACT, offered)
+        judged = with_key_fault(offered.select("id", "match_id"), taken)
         conflicts = materialize(judged.filter(fault.isNotNull()))
         # Different positions can share an id (see ``content_ids``); one of them gets it.
         rivals = offered.join(conflicts.filter(fault == ID_REPEATED), "id", "semi")
@@ -92,8 +93,8 @@ def append_new(frames: DataFrame, warehouse: Warehouse) -> DataFrame:
 def replace_matches(frames: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Put delivered matches in place of their stored positions and intensity lines.
 
-    Other matches are neither read nor rewritten, except to create the report if it is missing.
-    Returns the stored report.
+    Other matches are neither read nor rewritten, except to create the report if it is missing; so
+    it lacks matches that other jobs have appended since then. Returns the stored report.
     """
     table, report = warehouse.table(SPATIAL_FACT), warehouse.table(INTENSITY_REPORT)
     if not report.exists():

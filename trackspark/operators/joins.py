@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LISTED_KEYS = 1000
 SIEVE_WORDS = 1 << 20
 
 
@@ -29,6 +30,20 @@ def with_total(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> D
     return attach(rows, rows.groupBy(*keys).agg(F.sum(value).alias(name)), keys)
 
 
+def sharing_key(
+    rows: DataFrame, other: DataFrame, key: str, listed: int = LISTED_KEYS
+) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``other``.
+
+    Up to ``listed`` values become a filter by which a Parquet scan skips data; more are joined.
+    """
+    wanted = other.select(key).dropna().distinct()
+    values = [row[0] for row in wanted.take(listed + 1)]
+    if len(values) <= listed:
+        return rows.filter(F.col(key).isin(values))
+    return attach(rows, wanted, [key], "semi")
+
+
 def sieve(rows: DataFrame, wanted: DataFrame, key: str, words: int = SIEVE_WORDS) -> DataFrame:
     """Drop, without shuffling them, most of the ``rows`` whose ``key`` is not in ``wanted``.
 

@@ -53,9 +53,10 @@ def frame_sequence(frames: DataFrame) -> DataFrame:
 
     Versions of a frame are compared by hash, so the samples are not shuffled.
     """
-    numbers = frames.groupBy("match_id", "frame").agg(
+    versions = frames.withColumn("content", _content_hash())
+    numbers = versions.groupBy("match_id", "frame").agg(
         F.count("*").alias("copies"),
-        (F.min(_content_hash()) != F.max(_content_hash())).alias("differs"),
+        (F.min("content") != F.max("content")).alias("differs"),
         F.min("received_at").alias("arrived"),
     )
     linked = with_preceding(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -10,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from trackspark.session import side_by_side
 from trackspark.sources.filesystem import Location
-from trackspark.sources.warehouse import next_numbered
+
+log = logging.getLogger(__name__)
 
 
 class ReportFolder:
@@ -26,24 +28,28 @@ class ReportFolder:
 
     def publish(self, reports: Mapping[str, DataFrame]) -> str:
         """Write ``reports`` under their names, in place of the earlier ones; return the folder."""
-        edition = next_numbered(self.root, "edition")
+        edition = self._edition(max(self.root.numbers("edition"), default=0) + 1)
         writes = [
             partial(report.write.csv, (edition / name).path, header=True)
             for name, report in reports.items()
         ]
         side_by_side(self.spark, writes)
         (edition / "_done").create_file()
+        log.info("published %s in %s", " and ".join(reports), edition.path)
         return edition.path
 
     def current(self) -> str:
         """The folder of the edition in force."""
-        finished = [path.removesuffix("/_done") for path in self.root.glob("edition=*/_done")]
-        if not finished:
-            raise FileNotFoundError(f"no reports have been published in {self.root.path}")
-        return max(finished, key=lambda path: int(path.rsplit("=", 1)[1]))
+        for edition in map(self._edition, reversed(self.root.numbers("edition"))):
+            if (edition / "_done").exists():
+                return edition.path
+        raise FileNotFoundError(f"no reports have been published in {self.root.path}")
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """Read a current report back, failing if its header or a line does not fit ``schema``."""
         return self.spark.read.csv(
             f"{self.current()}/{name}", schema, header=True, enforceSchema=False, mode="FAILFAST"
         )
+
+    def _edition(self, number: int) -> Location:
+        return self.root / f"edition={number}"

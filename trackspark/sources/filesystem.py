@@ -19,10 +19,16 @@ class Location:
         filesystem, path = self._resolve()
         return filesystem.exists(path)
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths below this folder that match ``pattern``."""
-        filesystem, path = (self / pattern)._resolve()
-        return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
+    def names(self) -> list[str]:
+        """What this folder holds; nothing if it does not exist."""
+        filesystem, path = self._resolve()
+        entries = filesystem.listStatus(path) if filesystem.exists(path) else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def numbers(self, prefix: str) -> list[int]:
+        """The numbers of this folder's entries that are named ``<prefix>=<number>``, ascending."""
+        parts = (name.partition("=") for name in self.names())
+        return sorted(int(tail) for head, _, tail in parts if head == prefix and tail.isdigit())
 
     def create_file(self) -> None:
         """Create an empty file here; fail if one exists."""

@@ -1,8 +1,9 @@
 """Warehouse tables as folders of Parquet batches that appear whole or not at all.
 
-Every write goes to a new folder ``<table>/batch=<n>``, and counts once a marker file lies in it.
-A job that dies while writing leaves a folder without a marker, which readers ignore. Files are
-never changed or removed. One job at a time may write to a table.
+A plain Parquet append shows its files one by one, and a restarted job cannot tell how far it got.
+So every write goes to a new folder ``<table>/batch=<n>``, and counts once an empty marker file for
+it lies in ``<table>/_done``. A job that dies while writing leaves a folder without a marker, which
+readers ignore. Files are never changed or removed. One job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackspark.operators.constraints import conform
-from trackspark.operators.joins import attach
+from trackspark.operators.joins import attach, sharing_key
 from trackspark.schemas import INT, STAR_SCHEMA, TableSpec, extended
 from trackspark.session import side_by_side
 from trackspark.sources.filesystem import Location
@@ -26,7 +27,7 @@ from trackspark.sources.tables import empty_rows, table_path
 
 APPEND, REPLACE, REWRITE = "append", "replace", "rewrite"
 LABEL = r"[A-Za-z0-9_-]*"
-MARKER = re.compile(rf"/batch=(\d+)/_done\.({APPEND}|{REPLACE}|{REWRITE})-({LABEL})$")
+MARKER = re.compile(rf"(\d+)-({APPEND}|{REPLACE}|{REWRITE})-({LABEL})")
 
 
 def new_label() -> str:
@@ -69,87 +70,102 @@ class Table:
         """Make ``rows`` the whole table."""
         self._write(rows, REWRITE, label)
 
+    def stage(self, rows: DataFrame, label: str = "", mode: str = APPEND) -> Location:
+        """Write ``rows`` without showing them yet; return the marker file that will do so."""
+        if not re.fullmatch(LABEL, label):
+            raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
+        rows = conform(rows, self.spec)
+        if self.spec.unit:
+            # Keeps a unit's rows together, so that Parquet statistics let readers skip the rest.
+            rows = rows.sortWithinPartitions(*self.spec.unit)
+        number = max(self.folder.numbers("batch"), default=0) + 1
+        rows.write.parquet(self._batch_path(number))
+        return self.folder / "_done" / f"{number}-{mode}-{label}"
+
     def compact(self) -> None:
-        """Fold all batches into one, after which reading is a plain scan again."""
-        self.rewrite(self.read())
+        """Fold all batches into one, whose files each hold a range of units.
+
+        Reading is then a plain scan again. The hash lets a very large unit span many files.
+        """
+        ranges = [*self.spec.unit, F.xxhash64(*self.spec.columns)]
+        self.rewrite(self.read().repartitionByRange(*ranges))
 
     def exists(self) -> bool:
-        return self.base.exists() or bool(self.batches())
+        return self.base.exists() or bool(self._batches())
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(batch.label == label for batch in self.batches())
+        return any(batch.label == label for batch in self._batches())
 
-    def batches(self) -> list[Batch]:
-        """The finished writes, oldest first."""
-        markers = (MARKER.search(path) for path in self.folder.glob("batch=*/_done.*"))
-        return sorted(Batch(int(found[1]), found[2], found[3]) for found in markers if found)
+    def replacements(self) -> int:
+        """The number of replacing batches that every read has to merge."""
+        return sum(batch.mode == REPLACE for batch in self._current_batches())
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not show in the returned DataFrame."""
-        batches = self.batches()
-        rewritten = max((batch.number for batch in batches if batch.mode == REWRITE), default=0)
-        current = [batch for batch in batches if batch.number >= rewritten]
-        if rewritten or not self.base.exists():
-            rows = self._scan(current)
+        batches = self._current_batches()
+        if self.base.exists() and not any(batch.mode == REWRITE for batch in batches):
+            rows = self.spark.read.schema(self.spec.schema).parquet(self.base.path)
+            if not batches:
+                return rows
+            rows = rows.withColumn("batch", F.lit(0)).unionByName(self._scan(batches))
         else:
-            base = self.spark.read.schema(self.spec.schema).parquet(self.base.path)
-            if not current:
-                return base
-            rows = base.withColumn("batch", F.lit(0)).unionByName(self._scan(current))
-        replacing = [batch for batch in current if batch.mode == REPLACE]
+            rows = self._scan(batches)
+        replacing = [batch for batch in batches if batch.mode == REPLACE]
         if replacing:
             unit = self.spec.unit
             newest = self._scan(replacing).groupBy(*unit).agg(F.max("batch").alias("replaced_in"))
             rows = attach(rows, newest, unit).filter("replaced_in IS NULL OR batch >= replaced_in")
-        return rows.select(*self.spec.columns)
+        return rows.drop("batch", "replaced_in")
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that the write with this label added."""
-        batches = [batch for batch in self.batches() if batch.label == label]
+        batches = [batch for batch in self._batches() if batch.label == label]
         return self._scan(batches).drop("batch")
 
-    def stage(self, rows: DataFrame, label: str = "", mode: str = APPEND) -> Location:
-        """Write ``rows`` without showing them yet; return the marker file that will do so."""
-        if not re.fullmatch(LABEL, label):
-            raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
-        rows = conform(rows, self.spec)
-        if self.spec.unit:
-            # Keeps a unit's rows together, so that Parquet statistics let readers skip the rest.
-            rows = rows.sortWithinPartitions(*self.spec.unit)
-        target = next_numbered(self.folder, "batch")
-        rows.write.parquet(target.path)
-        return target / f"_done.{mode}-{label}"
+    def _write(self, rows: DataFrame, mode: str, label: str) -> None:
+        if not (label and self.holds(label)):
+            self.stage(rows, label, mode).create_file()
+
+    def _batches(self) -> list[Batch]:
+        """The finished writes, oldest first."""
+        markers = map(MARKER.fullmatch, (self.folder / "_done").names())
+        return sorted(Batch(int(found[1]), found[2], found[3]) for found in markers if found)
+
+    def _current_batches(self) -> list[Batch]:
+        """The finished writes from the last rewrite on."""
+        batches = self._batches()
+        rewritten = max((batch.number for batch in batches if batch.mode == REWRITE), default=0)
+        return [batch for batch in batches if batch.number >= rewritten]
+
+    def _batch_path(self, number: int) -> str:
+        return (self.folder / f"batch={number}").path
 
     def _scan(self, batches: list[Batch]) -> DataFrame:
         schema = extended(self.spec.schema, batch=INT)
         if not batches:
             return empty_rows(self.spark, schema)
-        paths = [f"{self.folder.path}/batch={batch.number}" for batch in batches]
+        paths = [self._batch_path(batch.number) for batch in batches]
         return self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> None:
-        if not (label and self.holds(label)):
-            self.stage(rows, label, mode).create_file()
-
-
-def next_numbered(folder: Location, prefix: str) -> Location:
-    """The folder ``<prefix>=<n>`` that follows all present ones, finished or not."""
-    taken = (int(path.rsplit("=", 1)[1]) for path in folder.glob(f"{prefix}=*"))
-    return folder / f"{prefix}={max(taken, default=0) + 1}"
-
 
 class Warehouse:
     """A folder of tables.
 
     A table starts out with the rows of ``<base>/<name>.parquet``, if that exists. ``base`` is the
     warehouse's own folder unless another is given, which yields a copy without copying any data.
+
+    With ``ids_per_match``, a fact's id need only be unique within its match. A load then reads the
+    stored rows of the delivered matches instead of every stored id, and still finds every repeat.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, base: str | None = None, ids_per_match: bool = False
+    ):
         self.spark = spark
         self.root = Location(spark, root)
         self.base = base or root
+        self.ids_per_match = ids_per_match
 
     @classmethod
     def trial(cls, spark: SparkSession, base: str | None = None) -> Warehouse:
@@ -162,6 +178,13 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def taken_ids(self, spec: TableSpec, offered: DataFrame) -> DataFrame:
+        """The stored ids that the rows ``offered`` to one of the six tables must not have."""
+        stored = self.read(spec)
+        if self.ids_per_match and "match_id" in spec.unit:
+            stored = sharing_key(stored, offered, "match_id")
+        return stored.select("id")
+
     def append_in_order(self, batches: Sequence[tuple[TableSpec, DataFrame]], label: str) -> None:
         """Append to several tables: the rows are written side by side, and shown table by table."""
         writes = [partial(self.table(spec).stage, rows, label) for spec, rows in batches]
@@ -170,7 +193,5 @@ class Warehouse:
 
     def create_missing_tables(self) -> None:
         """Create, empty and with their schemas, those of the six tables that do not exist."""
-        for spec in STAR_SCHEMA:
-            table = self.table(spec)
-            if not table.exists():
-                table.append(table.read())
+        missing = [spec for spec in STAR_SCHEMA if not self.table(spec).exists()]
+        self.append_in_order([(spec, empty_rows(self.spark, spec.schema)) for spec in missing], "")

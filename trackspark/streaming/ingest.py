@@ -13,7 +13,7 @@ from trackspark.model.dimensions import match_dim
 from trackspark.model.documents import latest_documents
 from trackspark.model.facts import POSITION, positions, with_position_id
 from trackspark.operators.constraints import row_fault
-from trackspark.operators.joins import attach
+from trackspark.operators.joins import attach, sharing_key
 from trackspark.schemas import (
     BIGINT,
     MATCH_DIM,
@@ -26,7 +26,7 @@ from trackspark.schemas import (
 )
 from trackspark.sources.scratch import Scratch
 from trackspark.sources.tracking_files import sound_frames, stream_lines
-from trackspark.streaming.job import StreamJob, of_same_matches
+from trackspark.streaming.job import StreamJob
 
 # The match dimension itself; rows that no stream wrote read as having no delivery.
 DELIVERED_MATCH_DIM = replace(MATCH_DIM, schema=extended(MATCH_DIM.schema, delivery_id=BIGINT))
@@ -47,7 +47,7 @@ class PositionIngest(StreamJob):
     def apply(self, batch: DataFrame, scratch: Scratch, label: str) -> None:
         frames = sound_frames(take_in_lines(batch, self.warehouse, scratch, label))
         frames = quarantine_incomplete(frames, self.warehouse, label)
-        known = of_same_matches(self.table.read(), frames).select(*POSITION)
+        known = sharing_key(self.table.read(), frames, "match_id").select(*POSITION)
         new = attach(positions(frames), known, POSITION, "anti")
         self.table.append(with_position_id(new), label)
 
@@ -64,7 +64,7 @@ class MatchUpsert(StreamJob):
     def apply(self, batch: DataFrame, scratch: Scratch, label: str) -> None:
         rows = scratch.keep(batch)
         self.warehouse.table(QUARANTINED_MATCHES).append(rows.filter("fault IS NOT NULL"), label)
-        in_force = of_same_matches(self.table.read(), rows, "id")
+        in_force = sharing_key(self.table.read(), rows, "id")
         newer = (
             latest_documents(rows.filter("fault IS NULL"))
             .join(in_force.select("id", F.col("delivery_id").alias("in_force")), "id", "left")

@@ -12,21 +12,23 @@ state is no larger than the result.
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trackspark.operators.joins import attach
 from trackspark.schemas import TRACKING_FRAMES, TableSpec
 from trackspark.sources.scratch import Scratch
 from trackspark.sources.tables import FILES_PER_BATCH, stream_table
 from trackspark.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The property in which Spark tells a micro-batch the id that its query keeps across restarts.
 QUERY_ID = "sql.streaming.queryId"
-LISTED_MATCHES = 1000
+# The target is compacted once this many micro-batches have replaced rows in it.
+COMPACT_AFTER = 50
 
 
 class StreamJob(ABC):
@@ -83,17 +85,6 @@ class StreamJob(ABC):
         label = f"{self.spark.sparkContext.getLocalProperty(QUERY_ID)}-{number}"
         with Scratch(self.spark) as scratch:
             self.apply(batch, scratch, label)
-
-
-def of_same_matches(
-    stored: DataFrame, arrived: DataFrame, key: str = "match_id", listed: int = LISTED_MATCHES
-) -> DataFrame:
-    """The stored rows of the matches that occur in ``arrived``.
-
-    Up to ``listed`` matches become a filter by which the Parquet scan skips data; more are joined.
-    """
-    matches = arrived.select(key).distinct()
-    ids = [row[0] for row in matches.take(listed + 1)]
-    if len(ids) <= listed:
-        return stored.filter(F.col(key).isin(ids))
-    return attach(stored, matches, [key], "semi")
+        log.info("%s: finished micro-batch %d", self.target.name, number)
+        if self.table.replacements() >= COMPACT_AFTER:
+            self.table.compact()

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackspark.model.frames import sample_count, samples
+from trackspark.operators.joins import sharing_key
 from trackspark.schemas import BIGINT, DOUBLE, INSTANT, INT, TableSpec, record
 from trackspark.sources.scratch import Scratch
-from trackspark.streaming.job import StreamJob, of_same_matches
+from trackspark.streaming.job import StreamJob
 
 SILENCE_SECONDS = 60
 
@@ -67,7 +68,7 @@ class FeedSessions(StreamJob):
 
     def apply(self, batch: DataFrame, scratch: Scratch, label: str) -> None:
         arrived = scratch.keep(bursts(batch))
-        known = of_same_matches(self.table.read(), arrived)
+        known = sharing_key(self.table.read(), arrived, "match_id")
         self.table.replace(merge_bursts(known.unionByName(arrived)), label)
 
 

@@ -15,7 +15,7 @@ from trackspark.functions.pitch import is_person
 from trackspark.functions.time_classes import FIVE_MINUTES, TWO_MINUTES
 from trackspark.model.documents import latest_documents
 from trackspark.model.facts import detections, holdings, is_complete, with_roster_teams
-from trackspark.operators.joins import attach
+from trackspark.operators.joins import attach, sharing_key
 from trackspark.schemas import (
     BIGINT,
     DOUBLE,
@@ -27,7 +27,7 @@ from trackspark.schemas import (
 )
 from trackspark.sources.scratch import Scratch
 from trackspark.sources.tables import read_table
-from trackspark.streaming.job import StreamJob, of_same_matches
+from trackspark.streaming.job import StreamJob
 
 POSITION_SCHEMA = T.StructType([column for column in SPATIAL_FACT.schema if column.name != "id"])
 
@@ -54,7 +54,7 @@ class LiveReport(StreamJob):
         ledger.append(batch, label)
         arrived = ledger.written_by(label).select("match_id", self.part().alias("part"))
         parts = scratch.keep(arrived.distinct())
-        known = of_same_matches(ledger.read(), parts).withColumn("part", self.part())
+        known = sharing_key(ledger.read(), parts, "match_id").withColumn("part", self.part())
         rows = attach(known, parts, parts.columns, "semi").drop("part").distinct()
         self.table.replace(self.lines(rows, parts), label)
 
@@ -121,5 +121,5 @@ class LivePossessionShare(LiveReport):
 
     def lines(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
         deliveries = read_table(self.spark, self.input_dir, MATCH_METADATA)
-        deliveries = of_same_matches(deliveries, parts.selectExpr("match_id AS id"), "id")
+        deliveries = sharing_key(deliveries, parts.selectExpr("match_id AS id"), "id")
         return match_shares(with_roster_teams(rows, latest_documents(deliveries)))
