@@ -162,7 +162,7 @@ class Dirt(random.Random):
                     number,
                     *self.choices(names, k=2),
                     *self.choices(range(3), k=2),
-                    day=self.choice([0, 0, 1, 40, 400]),
+                    day=self.choice([0, 0, 1, 40, 400, -400_000]),
                     competition=self.choice(["League", "League", "Cup", "cup"]),
                 )
                 for number in [1, 2, 3, 4, *range(20, 40)]
@@ -186,7 +186,7 @@ class Dirt(random.Random):
                     self.mostly(self.choice(XS), None),
                     self.mostly(self.choice(YS), None),
                     match_id=self.choice([1] * 40 + [2] * 15 + [3, 5]),
-                    period=self.mostly(1, 2, 2, 2, -1, 4, share=0.3),
+                    period=self.mostly(1, 2, 2, 2, -1, 4, -(2**31), share=0.3),
                 )
                 for _ in range(2500)
             ],

@@ -40,14 +40,15 @@ def team_ratings(matches: DataFrame, stretch_matches: int = STRETCH_MATCHES) ->
     """Each team's number of matches, final rating and highest rating, the start included."""
     spark = matches.sparkSession
     games = matches.filter("home_team != away_team").selectExpr(
-        "date_played",
+        # As a number, because pandas cannot hold every date that the table can.
+        "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', date_played) AS kick_off",
         "id",
         "home_team",
         "away_team",
         "(sign(bigint(home_team_score) - away_team_score) + 1) / 2 AS result",
     )
     count = math.ceil(games.count() / stretch_matches)
-    stretches = range_sliced(games, ["date_played", "id"], count).groupBy("slice")
+    stretches = range_sliced(games, ["kick_off", "id"], count).groupBy("slice")
     # The window holds one row per stretch, however many matches the team has.
     handed_over = F.lag("end", 1, START_RATING).over(Window.partitionBy("team").orderBy("slice"))
 
@@ -66,7 +67,7 @@ def team_ratings(matches: DataFrame, stretch_matches: int = STRETCH_MATCHES) ->
 
 
 def _replay(games: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
-    games = games.sort_values(["date_played", "id"])
+    games = games.sort_values(["kick_off", "id"])
     codes, teams = pd.concat([games["home_team"], games["away_team"]]).factorize()
     known = dict(zip(starts["team"], starts["start"].tolist()))
     start = [known.get(team, START_RATING) for team in teams]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 CLOCK_PATTERN = r"\A[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 # The clock, in seconds, at which each period ends but for stoppage time; the next one starts there.
-PERIOD_ENDS = (2700, 5400, 6300, 7200)
+PERIOD_ENDS = {1: 2700, 2: 5400, 3: 6300, 4: 7200}
 
 
 def _parts(clock: Column) -> tuple[Column, Column, Column]:

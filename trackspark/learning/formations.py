@@ -96,7 +96,8 @@ def formation_name(depths: np.ndarray) -> str:
 
 def _window() -> Column:
     """The 5-minute class of a moment; stoppage time stays with the period that it ends."""
-    period_end = F.get(F.lit(list(PERIOD_ENDS)), F.col("period") - 1)
+    period = F.col("period")
+    period_end = F.coalesce(*(F.when(period == number, end) for number, end in PERIOD_ENDS.items()))
     return F.floor(F.least("first", period_end - 1) / FIVE_MINUTES.width)
 
 

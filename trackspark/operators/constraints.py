@@ -45,12 +45,12 @@ def row_fault(spec: TableSpec) -> Column:
 def with_key_fault(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``key_fault``: null unless the row's ``id`` is in ``stored`` or is offered twice.
 
-    The offered rows are shuffled once, so select the columns that are needed first. Of ``stored``,
-    which may be far larger, little more than the conflicting ids is shuffled. The builders offer
-    distinct rows, so an id has few of them; rows without an id bypass the window.
+    The offered rows are shuffled once, so select the columns that are needed first. A far larger
+    ``stored`` is sieved before its ids are shuffled. The builders offer distinct rows, so an id has
+    few of them; rows without an id bypass the window.
     """
     keyed = offered.filter("id IS NOT NULL")
-    suspects = sieve(stored.select("id"), keyed, "id").withColumn("_stored", F.lit(True))
+    suspects = sieve(stored.select("id"), offered, "id").withColumn("_stored", F.lit(True))
     same_id = Window.partitionBy("id")
     is_stored, is_repeated = F.max("_stored").over(same_id), F.count("*").over(same_id) > 1
     fault = F.when(is_stored, ID_STORED).when(is_repeated, ID_REPEATED)

@@ -7,8 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackspark.operators.unions import count_each
+
 LISTED_KEYS = 1000
-SIEVE_WORDS = 1 << 20
+# With two keys in each 64-bit word, about one unwanted row in five hundred passes a sieve.
+KEYS_PER_WORD = 2
+MAX_SIEVE_KEYS = 10_000_000
+# A sieve pays for itself only if there are this many times more rows than wanted keys.
+SIEVE_RATIO = 4
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -44,14 +50,19 @@ def sharing_key(
     return attach(rows, wanted, [key], "semi")
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str, words: int = SIEVE_WORDS) -> DataFrame:
+def sieve(
+    rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_SIEVE_KEYS
+) -> DataFrame:
     """Drop, without shuffling them, most of the ``rows`` whose ``key`` is not in ``wanted``.
 
-    No wanted row is lost, and an exact comparison must follow. The wanted keys are folded into a
-    Bloom filter of at most ``words`` 64-bit words, so the broadcast is bounded whatever their
-    number; beyond some tens of millions of keys the filter merely lets more rows through.
+    No wanted row is lost, and an exact comparison must follow. The wanted keys are broadcast as a
+    Bloom filter, unless there are more than ``max_keys`` or there is little to drop; then all rows
+    pass. Both sides are counted first, so they should be stored.
     """
-    word = F.pmod(F.xxhash64(key), F.lit(words))
+    row_count, key_count = count_each([], rows=rows, wanted=wanted).first()
+    if key_count > max_keys or row_count <= SIEVE_RATIO * key_count:
+        return rows
+    word = F.pmod(F.xxhash64(key), F.lit(key_count // KEYS_PER_WORD + 1))
     bits = F.expr(
         " | ".join(
             f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {shift}) & 63))"
