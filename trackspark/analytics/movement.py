@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackspark.analytics.tracks import TOP_HUMAN_SPEED, TRACK, points, with_steps
-from trackspark.functions.pitch import first_period_view, is_located, is_on_pitch, is_person
-from trackspark.operators.ordered import number_stretches
+from trackspark.analytics.tracks import STEP_SECONDS, TOP_HUMAN_SPEED, TRACK, points, with_steps
+from trackspark.functions.pitch import (
+    first_period_view,
+    is_located,
+    is_on_pitch,
+    is_person,
+    on_the_way,
+    speed_between,
+)
+from trackspark.functions.time_classes import FIVE_MINUTES
+from trackspark.operators.ordered import number_stretches, with_adjacent
 from trackspark.sources.scratch import materialize
 
 HIGH_SPEED = 5.5
@@ -59,10 +69,7 @@ def high_speed_runs(positions: DataFrame, threshold: float = HIGH_SPEED) -> Data
         return F.coalesce(speed.between(threshold, TOP_HUMAN_SPEED), F.lit(False))
 
     steps = with_steps(points(positions.filter(is_person())), ("previous", "earlier"))
-    dx, dy, seconds = (
-        F.col("previous")[field] - F.col("earlier")[field] for field in ("x", "y", "timestamp")
-    )
-    starts = ~is_fast(F.sqrt(dx * dx + dy * dy) / seconds)
+    starts = ~is_fast(speed_between(F.col("earlier"), F.col("previous")))
     fast_steps = materialize(
         steps.filter(is_fast(F.col("speed"))).select(
             *TRACK,
@@ -85,6 +92,56 @@ def high_speed_runs(positions: DataFrame, threshold: float = HIGH_SPEED) -> Data
     )
 
 
+def peak_distances(positions: DataFrame, minutes: Sequence[int] = (1, 3, 5)) -> DataFrame:
+    """The most metres that each person covered within so many minutes of one period, per match."""
+    by_second = (
+        with_steps(points(positions.filter(is_person())))
+        .filter((F.col("speed") <= TOP_HUMAN_SPEED) & FIVE_MINUTES.covers())
+        .groupBy(*TRACK, "clock_slice", F.floor("timestamp").alias("second"))
+        .agg(F.sum("length").alias("metres"))
+    )
+    # A track has at most one row per second of play by now.
+    in_order = Window.partitionBy(*TRACK).orderBy("second")
+
+    def covered_until(offset: int) -> Column:
+        until = in_order.rangeBetween(Window.unboundedPreceding, offset)
+        return F.zeroifnull(F.sum("metres").over(until))
+
+    recent = {f"metres_{span}min": covered_until(0) - covered_until(-60 * span) for span in minutes}
+    return (
+        by_second.withColumns(recent)
+        .groupBy("match_id", "trackable_object")
+        .agg(*(F.max(name).alias(name) for name in recent))
+    )
+
+
+def jump_repairs(positions: DataFrame) -> DataFrame:
+    """The points at which a person's track jumps away and back, each with a plausible place.
+
+    Both steps at such a point are too fast, while the direct way between its neighbours is not.
+    The repaired place lies on that way.
+    """
+
+    def too_fast(start: Column, end: Column) -> Column:
+        return speed_between(start, end) > TOP_HUMAN_SPEED
+
+    start, here, end = F.col("previous"), F.struct("timestamp", "x", "y"), F.col("next")
+    people = points(positions.filter(is_person()))
+    return (
+        with_adjacent(people, TRACK, ["x", "y"], STEP_SECONDS, after=["next"])
+        .filter(too_fast(start, here) & too_fast(here, end) & ~too_fast(start, end))
+        .select(
+            "match_id",
+            "period",
+            "trackable_object",
+            "timestamp",
+            "x",
+            "y",
+            *(on_the_way(start, end, axis).alias(f"repaired_{axis}") for axis in "xy"),
+        )
+    )
+
+
 def resample_tracks(positions: DataFrame) -> DataFrame:
     """Every track at whole seconds, interpolated along its steps but never across a longer gap."""
     clock, since = F.col("timestamp"), F.col("previous.timestamp")
@@ -93,11 +150,11 @@ def resample_tracks(positions: DataFrame) -> DataFrame:
     grid = with_steps(points(positions)).withColumn("clock_second", F.explode(whole_seconds))
 
     interpolated = F.col("clock_second") != clock
-    progress = (F.col("clock_second") - since) / F.col("seconds")
+    step = F.col("previous"), F.struct("timestamp", "x", "y")
 
     def coordinate(axis: str) -> Column:
-        start, end = F.col("previous")[axis], F.col(axis)
-        return F.when(interpolated, start + (end - start) * progress).otherwise(end).alias(axis)
+        between = on_the_way(*step, axis, clock="clock_second")
+        return F.when(interpolated, between).otherwise(F.col(axis)).alias(axis)
 
     return grid.select(
         "match_id",

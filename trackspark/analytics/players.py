@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackspark.analytics.tracks import first_performances
+from trackspark.analytics.movement import distance_and_speed
+from trackspark.analytics.tracks import first_performances, with_objects
 from trackspark.functions.clock import clock_seconds
 from trackspark.model.documents import roster_entries
 from trackspark.model.frames import match_lengths
@@ -73,6 +74,54 @@ def team_history(performances: DataFrame, matches: DataFrame) -> DataFrame:
     return stints.join(ends, ["player_id", "stint_no"], "left")
 
 
+def workload(performances: DataFrame, matches: DataFrame) -> DataFrame:
+    """For each day on which a player played: the time of the last week and of the last four.
+
+    ``load_ratio`` compares that week with the mean of the four; a high one warns of injuries.
+    """
+    played = first_performances(performances, "seconds_played").filter("seconds_played > 0")
+    days = matches.selectExpr("id AS match_id", "date(date_played) AS day")
+    # A player has one row per day by now.
+    in_order = Window.partitionBy("player_id").orderBy(F.unix_date("day"))
+
+    def last(count: int) -> Column:
+        return F.sum("seconds_played").over(in_order.rangeBetween(1 - count, 0))
+
+    return (
+        attach(played, days, ["match_id"], "inner")
+        .groupBy("player_id", "day")
+        .agg(F.sum("seconds_played").alias("seconds_played"))
+        .withColumns(
+            {
+                "days_since_previous": F.datediff("day", F.lag("day").over(in_order)),
+                "seconds_7_days": last(7),
+                "seconds_28_days": last(28),
+            }
+        )
+        .withColumn("load_ratio", F.expr("seconds_7_days / (seconds_28_days / 4)"))
+    )
+
+
+def tracking_coverage(
+    positions: DataFrame, performances: DataFrame, players: DataFrame
+) -> DataFrame:
+    """Per match and tracked player: the share of their time tracked, and the running rate in it.
+
+    Cameras see some players far more than others, so only the rate can be compared between them.
+    """
+    played = first_performances(performances, "seconds_played").filter("seconds_played > 0")
+    person = ["match_id", "trackable_object"]
+    tracked = attach(with_objects(played, players), distance_and_speed(positions), person, "inner")
+    return tracked.selectExpr(
+        "match_id",
+        "player_id",
+        "seconds_played",
+        "tracked_seconds",
+        "tracked_seconds / seconds_played AS coverage",
+        "try_divide(60 * distance, tracked_seconds) AS metres_per_minute",
+    )
+
+
 def shared_playing_time(documents: DataFrame, frames: DataFrame) -> DataFrame:
     """Time on the pitch together, per team and pair of its players.
 

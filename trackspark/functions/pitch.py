@@ -51,3 +51,16 @@ def squared_distance(other_x: str, other_y: str) -> Column:
     """The squared distance from the row's ``x`` and ``y`` to another pair of its columns."""
     dx, dy = F.col("x") - F.col(other_x), F.col("y") - F.col(other_y)
     return dx * dx + dy * dy
+
+
+def speed_between(start: Column, end: Column) -> Column:
+    """Metres a second from one point to a later one, each a struct of timestamp, x and y."""
+    dx, dy, seconds = (end[field] - start[field] for field in ("x", "y", "timestamp"))
+    return F.sqrt(dx * dx + dy * dy) / seconds
+
+
+def on_the_way(start: Column, end: Column, axis: str, clock: str = "timestamp") -> Column:
+    """A coordinate at the row's ``clock``, on the straight way from one point to a later one."""
+    since = start["timestamp"]
+    progress = F.try_divide(F.col(clock) - since, end["timestamp"] - since)
+    return start[axis] + (end[axis] - start[axis]) * progress

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.analytics.tracks import STEP_SECONDS, TOP_HUMAN_SPEED, TRACK, points
-from trackspark.functions.pitch import HALF_LENGTH, squared_distance
+from trackspark.functions.pitch import HALF_LENGTH, on_the_way, squared_distance
 from trackspark.model.documents import roster_entries
 from trackspark.model.facts import is_complete
 from trackspark.model.frames import samples
@@ -74,8 +74,7 @@ def identify_samples(frames: DataFrame, documents: DataFrame) -> DataFrame:
 def _guesses(nodes: DataFrame, known: DataFrame) -> DataFrame:
     """For each ``node`` near an absent object: the nearest as ``guess``, and the ``miss``."""
     start, end, clock = F.col("start"), F.col("end"), F.col("timestamp")
-    progress = F.try_divide(clock - start["timestamp"], end["timestamp"] - start["timestamp"])
-    expected = {f"at_{axis}": start[axis] + (end[axis] - start[axis]) * progress for axis in "xy"}
+    expected = {f"at_{axis}": on_the_way(start, end, axis) for axis in "xy"}
     near = (
         attach(_in_cells_around(_absences(known)), _in_own_cell(nodes), CELL, "inner")
         .filter((clock > start["timestamp"]) & (clock < end["timestamp"]))

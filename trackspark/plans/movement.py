@@ -23,6 +23,16 @@ def high_speed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.high_speed_runs(read_positions(spark, data_dir))
 
 
+def peak_running_demands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's greatest distance in any one, three and five minutes of a match."""
+    return movement.peak_distances(read_positions(spark, data_dir))
+
+
+def repair_tracking_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single points at which a track jumps away and back, with where the person likely was."""
+    return movement.jump_repairs(read_positions(spark, data_dir))
+
+
 def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tracks on a common one-second grid, short gaps bridged."""
     return movement.resample_tracks(read_positions(spark, data_dir))

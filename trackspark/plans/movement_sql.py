@@ -44,6 +44,28 @@ SELECT match_id, period, trackable_object,
 FROM chains WHERE speed BETWEEN 5.5 AND 12 GROUP BY match_id, period, trackable_object, chain
 """
 
+PEAK_RUNNING_DEMANDS = f"""
+WITH {STEPS}
+SELECT match_id, trackable_object, max(one) AS metres_1min, max(three) AS metres_3min,
+    max(five) AS metres_5min
+FROM (SELECT *, sum(metres) OVER (run RANGE 59 PRECEDING) AS one,
+        sum(metres) OVER (run RANGE 179 PRECEDING) AS three,
+        sum(metres) OVER (run RANGE 299 PRECEDING) AS five
+    FROM steps WHERE trackable_object <> 55 AND speed <= 12 AND timestamp >= 0 AND timestamp < 9300
+    WINDOW run AS (PARTITION BY match_id, period, trackable_object ORDER BY floor(timestamp)))
+GROUP BY ALL
+"""
+
+REPAIR_TRACKING_JUMPS = f"""
+WITH {STEPS}
+SELECT match_id, period, trackable_object, a.timestamp, a.x, a.y,
+    a.x0 + (b.x - a.x0) * (a.timestamp - a.t0) / (b.timestamp - a.t0) AS repaired_x,
+    a.y0 + (b.y - a.y0) * (a.timestamp - a.t0) / (b.timestamp - a.t0) AS repaired_y
+FROM steps a JOIN steps b USING (match_id, period, trackable_object)
+WHERE b.t0 = a.timestamp AND trackable_object <> 55 AND a.speed > 12 AND b.speed > 12
+    AND sqrt((b.x - a.x0) ** 2 + (b.y - a.y0) ** 2) / (b.timestamp - a.t0) <= 12
+"""
+
 RESAMPLE_TRACKS = f"""
 WITH {STEPS}
 SELECT match_id, period, trackable_object, timestamp::BIGINT AS clock_second, x, y,

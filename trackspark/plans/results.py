@@ -13,7 +13,7 @@ from trackspark.plans.inputs import (
     read_several,
     read_stored,
 )
-from trackspark.schemas import MATCH_DIM, PERFORMANCE_FACT, PLAYER_DIM
+from trackspark.schemas import MATCH_DIM, PERFORMANCE_FACT, PLAYER_DIM, SPATIAL_FACT
 from trackspark.sources.warehouse import Warehouse
 
 
@@ -43,6 +43,17 @@ def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.team_history(*read_several(spark, data_dir, PERFORMANCE_FACT, MATCH_DIM))
 
 
+def player_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's time on the pitch in the last week against the last four, per day played."""
+    return players.workload(*read_several(spark, data_dir, PERFORMANCE_FACT, MATCH_DIM))
+
+
+def player_tracking_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each player's time the cameras saw, and the metres run per minute seen."""
+    tables = read_several(spark, data_dir, SPATIAL_FACT, PERFORMANCE_FACT, PLAYER_DIM)
+    return players.tracking_coverage(*tables)
+
+
 def shared_playing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time that each pair of teammates spent on the pitch together."""
     documents = read_documents(spark, data_dir)

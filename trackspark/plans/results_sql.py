@@ -8,6 +8,7 @@ from trackspark.plans.inputs_sql import (
     ROSTER,
     seconds,
 )
+from trackspark.plans.movement_sql import DISTANCE_AND_SPEED
 
 MATCH_SUMMARY = f"""
 WITH fixtures AS (SELECT id AS match_id, * FROM match_dim),
@@ -75,6 +76,29 @@ stints AS (
 SELECT *, lead(valid_from) OVER (PARTITION BY player_id ORDER BY stint_no) AS valid_to FROM stints
 """
 
+PLAYER_WORKLOAD = f"""
+WITH {KEPT_PERFORMANCES},
+days AS (
+    SELECT player_id, date_played::DATE AS day, sum(seconds_played)::BIGINT AS seconds_played
+    FROM kept JOIN match_dim ON match_dim.id = match_id WHERE seconds_played > 0 GROUP BY ALL)
+SELECT player_id, a.day, a.seconds_played,
+    min(nullif(a.day - b.day, 0))::INT AS days_since_previous,
+    (sum(b.seconds_played) FILTER (a.day - b.day < 7))::BIGINT AS seconds_7_days,
+    (sum(b.seconds_played) FILTER (a.day - b.day < 28))::BIGINT AS seconds_28_days,
+    4 * seconds_7_days / seconds_28_days AS load_ratio
+FROM days a JOIN days b USING (player_id) WHERE b.day <= a.day GROUP BY 1, 2, 3
+"""
+
+PLAYER_TRACKING_COVERAGE = f"""
+WITH {KEPT_PERFORMANCES}
+SELECT match_id, player_id, seconds_played, tracked_seconds,
+    tracked_seconds / seconds_played AS coverage,
+    60 * distance / nullif(tracked_seconds, 0) AS metres_per_minute
+FROM kept JOIN player_dim ON player_dim.id = player_id
+JOIN ({DISTANCE_AND_SPEED}) USING (match_id, trackable_object)
+WHERE seconds_played > 0
+"""
+
 SHARED_PLAYING_TIME = f"""
 WITH {DOCUMENTS}, {ROSTER}, {FRAMES},
 entries AS (
