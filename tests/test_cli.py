@@ -57,3 +57,10 @@ def test_a_query_result_can_be_saved(spark, run, dirty_dir, tmp_path):
 def test_a_missing_warehouse_is_an_error_and_not_an_empty_report(run, tmp_path):
     with pytest.raises(FileNotFoundError, match="spatial_fact"):
         run("report", warehouse=tmp_path / "mistyped", output=tmp_path)
+
+
+def test_settings_reach_the_session(spark, run, dirty_dir):
+    run("query", "intensity_report", input=dirty_dir, conf="spark.test.note=a=b")
+    assert spark.conf.get("spark.test.note") == "a=b"
+    with pytest.raises(SystemExit):
+        run("query", "intensity_report", input=dirty_dir, conf="no-value")

@@ -77,6 +77,12 @@ def test_shared_rank_equals_the_window_function(series):
     assert_rows(ranked, scores.withColumn("rank", plain))
 
 
+def test_rows_are_numbered_across_slices(series, configured):
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = ordered.with_row_number(series, ["key", "timestamp"], "number")
+    assert_rows(numbered, [(*row, at) for at, row in enumerate(sorted(series.collect()))])
+
+
 def test_adjacent_rows_are_found_across_slices(series):
     def reachable(track, steps):
         way = track[: steps + 1]

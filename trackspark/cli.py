@@ -121,6 +121,13 @@ def _database(spark: SparkSession) -> Database:
     return Database(spark, settings)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    return name, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("trackspark", description="Football match tracking on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -129,6 +136,14 @@ def build_parser() -> argparse.ArgumentParser:
     def command(name: str, run: Command, *locations: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
+        options.add_argument(
+            "--conf",
+            type=_setting,
+            action="append",
+            default=[],
+            metavar="NAME=VALUE",
+            help="a Spark setting; may be repeated",
+        )
         for location in locations:
             options.add_argument(f"--{location}", required=True, help=LOCATIONS[location])
         return options
@@ -179,6 +194,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("trackspark").setLevel(logging.INFO)
-    result = args.run(build_session(), args)
+    result = args.run(build_session(dict(args.conf)), args)
     if result is not None:
         result.show(truncate=False)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.operators.joins import attach
-from trackspark.operators.ordered import range_sliced, with_preceding
+from trackspark.operators.ordered import with_row_number
 
 # One match in this many, the latest, is forecast.
 FORECAST_ONE_IN = 5
@@ -17,14 +17,12 @@ PRIOR_MATCHES = 3
 PRIOR_VARIANCE = 3.0
 # Keeps every outcome possible, however one-sided the match looks.
 LEAST_PROBABILITY = 0.005
-SLICE_MATCHES = 1_000_000
 
 
 def forecast_latest(matches: DataFrame) -> DataFrame:
     """The latest fifth of the matches, forecast from all before it."""
-    count, order = matches.count(), ["date_played", "id"]
-    calendar = range_sliced(matches, order, math.ceil(count / SLICE_MATCHES))
-    numbered = with_preceding(calendar, [], order, F.col("slice"), earlier=("sum", F.lit(1)))
+    count = matches.count()
+    numbered = with_row_number(matches, ["date_played", "id"], "earlier")
     is_past = F.col("earlier") < count - math.ceil(count / FORECAST_ONE_IN)
     return forecast(numbered.filter(is_past), numbered.filter(~is_past))
 

@@ -8,6 +8,7 @@ the results equal those of the plain window.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +42,16 @@ def range_sliced(
     return materialize(ranged.withColumn("slice", F.spark_partition_id()))
 
 
+def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 0 in ``order``. Only the size of each slice is collected."""
+    sliced = range_sliced(rows, order)
+    sizes = dict(sliced.groupBy("slice").count().collect())
+    firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    first = F.get(F.lit(list(firsts)).cast("array<bigint>"), "slice")
+    within = F.row_number().over(Window.partitionBy("slice").orderBy(*order)) - 1
+    return sliced.withColumn(name, first + within).drop("slice")
+
+
 def with_adjacent(
     rows: DataFrame,
     keys: Sequence[str],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Present if spark-submit has started the JVM already.
+SUBMITTED = "PYSPARK_GATEWAY_PORT"
 # No result depends on these settings; they only help with hot keys and planning time.
 SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -23,8 +26,11 @@ SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings, overridden by ``settings``."""
-    merged = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("trackspark").config(map=merged).getOrCreate()
+    builder = SparkSession.builder.appName("trackspark").config(map=SETTINGS)
+    if SUBMITTED not in os.environ:
+        # Spark would start its JVM with 1 GB in all, too little to write Parquet on every core.
+        builder = builder.config("spark.driver.memory", f"{os.cpu_count() or 1}g")
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackspark.functions.strict_json import decode_object, is_json_value
-from trackspark.operators.ordered import with_preceding
+from trackspark.operators.ordered import with_row_number
 from trackspark.schemas import (
     MATCH_DOCUMENT,
     MATCH_METADATA,
@@ -37,14 +37,7 @@ def read_bodies(spark: SparkSession, folder: str) -> DataFrame:
     files = text.selectExpr(
         "_metadata.file_name", "_metadata.file_modification_time AS modified", "value AS body"
     )
-    deliveries = with_preceding(
-        files.drop("body"),
-        keys=[],
-        order=["modified", "file_name"],
-        slice_of=F.date_trunc("minute", "modified"),
-        delivery_id=("sum", F.lit(1)),
-    )
-    return files.join(deliveries, ["file_name", "modified"]).select(*METADATA_FILES.columns)
+    return with_row_number(files, ["modified", "file_name"], "delivery_id").drop("modified")
 
 
 def decode_bodies(files: DataFrame) -> DataFrame:
