@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import physical_plan
 from trackspark.analytics import possession, tracks
-from trackspark.operators.joins import with_total
+from trackspark.operators.joins import broadcast_if_few, with_total
 from trackspark.operators.ranking import first_per_key
 from trackspark.plans.catalog import named_queries
 from trackspark.schemas import SPATIAL_FACT
@@ -82,6 +82,20 @@ def test_with_ids_per_match_only_the_delivered_matches_are_read(spark, dirty_dir
     assert "PushedFilters: [In(match_id, [2,3])]" in physical_plan(taken)
 
 
+def test_a_table_with_reloaded_matches_is_read_without_shuffling_it(spark, dirty_dir, configured):
+    table = Warehouse.trial(spark, dirty_dir).table(SPATIAL_FACT)
+    table.replace(table.read().filter("match_id = 2"))
+    with configured(AS_IF_LARGE):
+        plan = physical_plan(table.read())
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_many_keys_are_not_broadcast(spark, configured):
+    with configured(AS_IF_LARGE):
+        joined = spark.range(9).join(broadcast_if_few(spark.range(9), most=8), "id")
+        assert "Broadcast" not in physical_plan(joined)
+
+
 def test_the_first_row_of_a_key_is_chosen_before_the_shuffle(one_hot_match):
     plan = physical_plan(first_per_key(one_hot_match, ["match_id"], ["id"]))
     assert "row_number(), 1, Partial" in plan

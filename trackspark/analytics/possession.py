@@ -93,7 +93,7 @@ def match_shares(possession: DataFrame) -> DataFrame:
 
 
 def _spells_with_turnovers(possession: DataFrame) -> DataFrame:
-    """The spells, each with the team and clock of the holders it took and lost the ball to."""
+    """The spells, with the team and clock of the rival's holder before and after each, if any."""
     linked = with_adjacent(
         holders(possession), ["match_id"], ["team_id"], HANDOVER_SECONDS, after=["next"]
     )

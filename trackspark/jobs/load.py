@@ -13,7 +13,7 @@ from trackspark.jobs.intake import take_in_documents, take_in_lines
 from trackspark.model.documents import latest_documents
 from trackspark.model.star import build_table
 from trackspark.operators.constraints import row_fault, with_key_fault
-from trackspark.operators.joins import attach
+from trackspark.operators.joins import attach, broadcast_if_few
 from trackspark.operators.unions import count_each, union_all
 from trackspark.quality.tracking import file_verdicts
 from trackspark.schemas import (
@@ -89,7 +89,8 @@ def load_match_files(
 
         offers = side_by_side(spark, [partial(offer, spec) for spec in pending])
         verdicts = _record_verdicts(offers, warehouse, load_id)
-        warehouse.append_in_order([_accepted(*offered, verdicts) for offered in offers], load_id)
+        accepted = side_by_side(spark, [partial(_accepted, *each, verdicts) for each in offers])
+        warehouse.append_in_order(accepted, load_id)
     log.info("load %s: wrote %s", load_id, ", ".join(spec.name for spec in pending))
     return load_id
 
@@ -149,15 +150,16 @@ def _admit_matches(
         {"load_id": F.lit(load_id), "match_id": F.coalesce("id", match_of_file())}
     )
     warehouse.table(SKIPPED_MATCHES).append(skipped, load_id)
-    documents = matches.filter("reason IS NULL")
-    frames = attach(sound_frames(lines), documents.select("file_name"), ["file_name"], "semi")
-    return documents, frames
+    skipped_files = broadcast_if_few(skipped.select("file_name"))
+    frames = attach(sound_frames(lines), skipped_files, ["file_name"], "anti")
+    return matches.filter("reason IS NULL"), frames
 
 
 def _record_verdicts(offers: Sequence[Offer], warehouse: Warehouse, load_id: str) -> DataFrame:
-    """Judge all tables' rows in one pass, before any is written; return the verdicts as logged."""
+    """Check all tables' rows in one pass, before any is written; return the verdicts as logged."""
     offered, stored = [], []
     for number, (spec, rows) in enumerate(offers):
+        # The prefix keeps apart equal ids of different tables.
         key = F.concat(F.lit(f"{number}:"), F.col("id").cast("string")).alias("id")
         table_name = F.lit(spec.name).alias("table_name")
         unit_id = F.col(spec.unit[0]).alias("unit_id")
@@ -181,4 +183,5 @@ def _record_verdicts(offers: Sequence[Offer], warehouse: Warehouse, load_id: str
 def _accepted(spec: TableSpec, rows: DataFrame, verdicts: DataFrame) -> Offer:
     """An offer without the rows of its refused units."""
     refused = verdicts.filter((F.col("table_name") == spec.name) & F.col("refused"))
-    return spec, attach(rows, refused.select("unit_id").toDF(*spec.unit), spec.unit, "anti")
+    units = broadcast_if_few(refused.select("unit_id").toDF(*spec.unit))
+    return spec, attach(rows, units, spec.unit, "anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackspark.analytics.intensity import intensity_by_class
 from trackspark.model.facts import POSITION, is_complete, spatial_fact
 from trackspark.operators.constraints import ID_REPEATED, ID_STORED, row_fault, with_key_fault
-from trackspark.operators.joins import attach
+from trackspark.operators.joins import attach, broadcast_if_few
 from trackspark.operators.ranking import first_per_key
 from trackspark.operators.unions import count_each
 from trackspark.schemas import BIGINT, BOOLEAN, SPATIAL_FACT, STRING, TableSpec, extended, record
@@ -57,7 +57,7 @@ def append_whole_matches(frames: DataFrame, warehouse: Warehouse) -> DataFrame:
             .withColumn("accepted", F.expr("incomplete = 0 AND conflicting = 0"))
         )
         warehouse.table(REFUSED_BATCHES).append(verdicts.filter("NOT accepted"))
-        accepted = verdicts.filter("accepted").select("match_id")
+        accepted = broadcast_if_few(verdicts.filter("accepted").select("match_id"))
         table.append(attach(offered, accepted, ["match_id"], "semi"))
     after = count_each(["match_id"], rows_after=table.read())
     return verdicts.join(after, "match_id", "left").fillna(0)
@@ -100,6 +100,6 @@ def replace_matches(frames: DataFrame, warehouse: Warehouse) -> DataFrame:
     if not report.exists():
         report.append(intensity_by_class(table.read()).withColumn("reloaded", F.lit(False)))
     label = new_label()
-    table.replace(spatial_fact(frames.filter(is_complete())), label)
+    table.replace(spatial_fact(quarantine_incomplete(frames, warehouse, label)), label)
     report.replace(intensity_by_class(table.written_by(label)).withColumn("reloaded", F.lit(True)))
     return report.read()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trackspark.operators.unions import count_each
 
+BROADCAST_KEYS = 2_000_000
 LISTED_KEYS = 1000
 # With two keys in each 64-bit word, about one unwanted row in five hundred passes a sieve.
 KEYS_PER_WORD = 2
@@ -31,6 +32,15 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*renamed.values())
 
 
+def broadcast_if_few(keys: DataFrame, most: int = BROADCAST_KEYS) -> DataFrame:
+    """Count a narrow table of keys, and mark it for broadcast unless it has over ``most`` rows.
+
+    For keys drawn from a large table Spark estimates the size of that table. It would shuffle the
+    whole other side of a join before it learns better.
+    """
+    return F.broadcast(keys) if keys.count() <= most else keys
+
+
 def with_total(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the sum of ``value`` over each key's rows, without gathering those rows in one task."""
     return attach(rows, rows.groupBy(*keys).agg(F.sum(value).alias(name)), keys)

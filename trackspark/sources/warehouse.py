@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackspark.operators.constraints import conform
-from trackspark.operators.joins import attach, sharing_key
+from trackspark.operators.joins import attach, broadcast_if_few, sharing_key
 from trackspark.schemas import INT, STAR_SCHEMA, TableSpec, extended
 from trackspark.session import side_by_side
 from trackspark.sources.filesystem import Location
@@ -104,19 +104,13 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not show in the returned DataFrame."""
         batches = self._current_batches()
-        if self.base.exists() and not any(batch.mode == REWRITE for batch in batches):
-            rows = self.spark.read.schema(self.spec.schema).parquet(self.base.path)
-            if not batches:
-                return rows
-            rows = rows.withColumn("batch", F.lit(0)).unionByName(self._scan(batches))
-        else:
-            rows = self._scan(batches)
-        replacing = [batch for batch in batches if batch.mode == REPLACE]
-        if replacing:
-            unit = self.spec.unit
-            newest = self._scan(replacing).groupBy(*unit).agg(F.max("batch").alias("replaced_in"))
-            rows = attach(rows, newest, unit).filter("replaced_in IS NULL OR batch >= replaced_in")
-        return rows.drop("batch", "replaced_in")
+        if not self.base.exists() or any(batch.mode == REWRITE for batch in batches):
+            return self._without_replaced(self._scan(batches), batches[1:])
+        base = self.spark.read.schema(self.spec.schema).parquet(self.base.path)
+        if not batches:
+            return base
+        rows = base.withColumn("batch", F.lit(0)).unionByName(self._scan(batches))
+        return self._without_replaced(rows, batches)
 
     def written_by(self, label: str) -> DataFrame:
         """The rows that the write with this label added."""
@@ -127,6 +121,15 @@ class Table:
         if not (label and self.holds(label)):
             self.stage(rows, label, mode).create_file()
 
+    def _without_replaced(self, rows: DataFrame, later: list[Batch]) -> DataFrame:
+        """The rows, less those whose unit one of the ``later`` batches has replaced."""
+        unit, replacing = self.spec.unit, [batch for batch in later if batch.mode == REPLACE]
+        if replacing:
+            newest = self._scan(replacing).groupBy(*unit).agg(F.max("batch").alias("replaced_in"))
+            rows = attach(rows, broadcast_if_few(newest), unit)
+            rows = rows.filter("replaced_in IS NULL OR batch >= replaced_in")
+        return rows.drop("batch", "replaced_in")
+
     def _batches(self) -> list[Batch]:
         """The finished writes, oldest first."""
         markers = map(MARKER.fullmatch, (self.folder / "_done").names())

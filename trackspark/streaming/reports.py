@@ -100,7 +100,10 @@ class LiveSpread(LiveReport):
 
 
 class LivePossessionShare(LiveReport):
-    """Keeps each team's share of the ball current, by the rosters in the input folder."""
+    """Keeps each team's share of the ball current, by the rosters in the input folder.
+
+    A roster that arrives or changes later takes effect with its match's next frame.
+    """
 
     ledger = TableSpec(
         "live_holdings",
