@@ -57,22 +57,23 @@ def _same(left, right):
     return left == right
 
 
-def assert_rows(actual, expected):
+def assert_rows(actual, expected, note=""):
     """Assert that two DataFrames or lists hold the same rows, each equally often."""
     actual, expected = (
         sorted(_plain(rows.collect() if hasattr(rows, "collect") else list(rows)), key=_order)
         for rows in (actual, expected)
     )
+    sizes = f"{len(actual)} rows, {len(expected)} expected {note}"
     for got, wanted in zip(actual, expected):
-        assert _same(got, wanted), f"{got} != {wanted} ({len(actual)} and {len(expected)} rows)"
-    assert len(actual) == len(expected)
+        assert _same(got, wanted), f"{got} != {wanted}; {sizes}"
+    assert len(actual) == len(expected), sizes
 
 
 def assert_matches_sql(result, data_dir, statement):
     """Assert that a DataFrame has the columns, types and rows of a DuckDB statement."""
     described = sql_rows(data_dir, f"DESCRIBE {statement}")
     assert result.dtypes == [(name, DUCKDB_TYPES[kind]) for name, kind, *_ in described]
-    assert_rows(result, sql_rows(data_dir, statement))
+    assert_rows(result, sql_rows(data_dir, statement), f"in {data_dir}")
 
 
 def physical_plan(result):

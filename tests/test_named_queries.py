@@ -1,17 +1,18 @@
-"""Every named query against its statement in SQL, and on tables without rows."""
+"""Every named query against its statement in SQL: on dirty, sample and empty tables."""
 
 import importlib
 import re
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_matches_sql, physical_plan
-from trackspark.plans import models
+from trackspark.plans import models, streams
 from trackspark.plans.catalog import named_queries
 
 QUERIES = named_queries()
-# These list fixed subjects, such as the six tables, even when there is nothing to say about them.
-NEVER_EMPTY = {"match_files_load", "check_table_constraints"}
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
 def statement_of(name):
@@ -26,21 +27,24 @@ STATED = [name for name in QUERIES if statement_of(name)]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_agrees_with_sql_on_dirty_rows(spark, dirty_dir, name):
-    result = QUERIES[name](spark, dirty_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-    assert_matches_sql(result, dirty_dir, statement_of(name))
+def test_agrees_with_sql(spark, dirty_dir, sample_dir, empty_dir, name):
+    def compare(folder):
+        result = QUERIES[name](spark, folder)
+        assert not UNSCALABLE.search(physical_plan(result))
+        assert_matches_sql(result, folder, statement_of(name))
 
-
-@pytest.mark.parametrize("name", STATED)
-def test_agrees_with_sql_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, statement_of(name))
+    # Jobs this small leave most cores idle, but a session's first stream must start alone.
+    threads = 1 if QUERIES[name].__module__ == streams.__name__ else 3
+    with ThreadPoolExecutor(threads) as pool:
+        list(pool.map(compare, [dirty_dir, sample_dir, empty_dir]))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty_dir, name):
-    assert bool(QUERIES[name](spark, empty_dir).collect()) == (name in NEVER_EMPTY)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_finds_nothing_in_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
 
 
-def test_every_query_says_what_it_returns():
+def test_every_query_is_documented():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+    assert [name for name in QUERIES if f"`{name}`" not in readme] == []

@@ -45,7 +45,7 @@ def test_attach_matches_null_keys(spark):
 
 @pytest.mark.parametrize("max_keys, most", [(499, 20_000), (500, 600)])
 def test_sieve_never_loses_a_wanted_row(spark, max_keys, most):
-    passed = joins.sieve(spark.range(20_000), spark.range(0, 20_000, 40), "id", max_keys)
+    passed = joins.sieve(spark.range(20_000), spark.range(0, 20_000, 40), ["id"], max_keys)
     ids = {row.id for row in passed.collect()}
     assert ids >= set(range(0, 20_000, 40))
     assert len(ids) <= most

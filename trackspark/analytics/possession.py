@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.analytics.tracks import INSTANT, points, with_teams
-from trackspark.functions.pitch import is_ball, is_located, squared_distance
+from trackspark.functions.pitch import is_ball, squared_distance
 from trackspark.functions.time_classes import FIVE_MINUTES
-from trackspark.operators.joins import attach, with_total
+from trackspark.operators.joins import attach, sieve, with_total
 from trackspark.operators.ordered import (
     clock_slice,
     number_stretches,
@@ -37,6 +37,11 @@ def holders(possession: DataFrame) -> DataFrame:
     )
 
 
+def _located(sightings: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add ``period``, ``x`` and ``y`` of each point that a row's object has at its clock value."""
+    return attach(points(sieve(positions, sightings, SIGHTING)), sightings, SIGHTING, "inner")
+
+
 def timeline(possession: DataFrame) -> DataFrame:
     """Each match's possession rows numbered in clock order, rows without a clock last.
 
@@ -179,7 +184,7 @@ def pass_vectors(positions: DataFrame, possession: DataFrame) -> DataFrame:
         " AS (gives, trackable_object, timestamp)",
     )
     return (
-        attach(positions.filter(is_located()), materialize(ends), SIGHTING, "inner")
+        _located(materialize(ends), positions)
         .groupBy(*changes.columns, "period")
         .agg(
             F.expr("min(struct(x, y)) FILTER (WHERE gives) AS giver"),
@@ -236,10 +241,8 @@ def pressure(positions: DataFrame, possession: DataFrame, teams: DataFrame) -> D
     claimed = claims.select(*SIGHTING, "holder_team").distinct()
     # Both small sides are stored, so that Spark knows their sizes before it shuffles any position.
     teams = materialize(teams)
-    holder_points = materialize(
-        attach(positions.filter(is_located()), claimed, SIGHTING, "inner")
-        .groupBy(*INSTANT, F.col("trackable_object").alias("holder_object"), "holder_team")
-        .agg(F.min(F.struct("x", "y")).alias("holder"))
+    holder_points = materialize(_located(claimed, positions)).selectExpr(
+        *INSTANT, "trackable_object AS holder_object", "holder_team", "struct(x, y) AS holder"
     )
 
     is_opponent = F.expr("team_id != holder_team AND trackable_object != holder_object")

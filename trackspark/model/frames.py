@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.functions.clock import clock_minute, clock_seconds
-from trackspark.operators.joins import attach
+from trackspark.operators.joins import attach, broadcast_if_few
 
 # How the feed names the side in possession.
 HOME_SIDE = "home team"
@@ -121,5 +121,6 @@ def sides_as_teams(frames: DataFrame, documents: DataFrame) -> DataFrame:
         .when(group == AWAY_SIDE, F.col("away_id"))
         .otherwise(group)
     )
-    labelled = attach(frames.select("match_id", "frame", *possession_fields()), teams, ["match_id"])
+    held = frames.select("match_id", "frame", *possession_fields())
+    labelled = attach(held, broadcast_if_few(teams), ["match_id"])
     return labelled.select("match_id", "frame", "possession_object", group, team.alias("team"))

@@ -50,7 +50,7 @@ def with_key_fault(offered: DataFrame, stored: DataFrame) -> DataFrame:
     few of them; rows without an id bypass the window.
     """
     keyed = offered.filter("id IS NOT NULL")
-    suspects = sieve(stored.select("id"), offered, "id").withColumn("_stored", F.lit(True))
+    suspects = sieve(stored.select("id"), offered, ["id"]).withColumn("_stored", F.lit(True))
     same_id = Window.partitionBy("id")
     is_stored, is_repeated = F.max("_stored").over(same_id), F.count("*").over(same_id) > 1
     fault = F.when(is_stored, ID_STORED).when(is_repeated, ID_REPEATED)

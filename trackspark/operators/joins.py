@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.operators.unions import count_each
@@ -61,24 +61,25 @@ def sharing_key(
 
 
 def sieve(
-    rows: DataFrame, wanted: DataFrame, key: str, max_keys: int = MAX_SIEVE_KEYS
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_SIEVE_KEYS
 ) -> DataFrame:
-    """Drop, without shuffling them, most of the ``rows`` whose ``key`` is not in ``wanted``.
+    """Drop, without shuffling them, most of the ``rows`` whose ``keys`` are not in ``wanted``.
 
     No wanted row is lost, and an exact comparison must follow. The wanted keys are broadcast as a
     Bloom filter, unless there are more than ``max_keys`` or there is little to drop; then all rows
-    pass. Both sides are counted first, so they should be stored.
+    pass. Both sides are counted first, so they should be stored, and must have the same key types.
     """
     row_count, key_count = count_each([], rows=rows, wanted=wanted).first()
     if key_count > max_keys or row_count <= SIEVE_RATIO * key_count:
         return rows
-    word = F.pmod(F.xxhash64(key), F.lit(key_count // KEYS_PER_WORD + 1))
-    bits = F.expr(
-        " | ".join(
-            f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {shift}) & 63))"
-            for shift in (40, 48, 56)
-        )
-    )
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(key_count // KEYS_PER_WORD + 1))
+
+    def bit(shift: int) -> Column:
+        place = F.shiftright(digest, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    bits = bit(40).bitwiseOR(bit(48)).bitwiseOR(bit(56))
     bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(bloom), may_match, "left_semi")

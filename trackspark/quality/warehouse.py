@@ -17,7 +17,7 @@ from trackspark.analytics.tracks import (
 from trackspark.functions.pitch import BALL, is_located, is_on_pitch, is_person
 from trackspark.functions.time_classes import FIVE_MINUTES
 from trackspark.model.facts import POSITION, detections, is_complete
-from trackspark.operators.joins import attach
+from trackspark.operators.joins import attach, broadcast_if_few
 from trackspark.operators.unions import count_each, union_all
 from trackspark.schemas import (
     MATCH_DIM,
@@ -149,7 +149,8 @@ def resent_positions(frames: DataFrame, stored: DataFrame) -> DataFrame:
     """
     delivered = detections(frames.filter(is_complete()))
     sizes = count_each(["match_id"], stored=stored, delivered=delivered)
-    resent = materialize(sizes.filter("stored > 0 AND delivered > 0").select("match_id"))
+    in_both = sizes.filter("stored > 0 AND delivered > 0").select("match_id")
+    resent = broadcast_if_few(materialize(in_both))
     stored, delivered = (attach(rows, resent, ["match_id"], "semi") for rows in (stored, delivered))
     return (
         count_each(POSITION, stored=stored, delivered=delivered)

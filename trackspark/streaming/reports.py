@@ -54,8 +54,8 @@ class LiveReport(StreamJob):
         ledger.append(batch, label)
         arrived = ledger.written_by(label).select("match_id", self.part().alias("part"))
         parts = scratch.keep(arrived.distinct())
-        known = sharing_key(ledger.read(), parts, "match_id").withColumn("part", self.part())
-        rows = attach(known, parts, parts.columns, "semi").drop("part").distinct()
+        known = sharing_key(ledger.read(), parts, "match_id").distinct()
+        rows = attach(known.withColumn("part", self.part()), parts, parts.columns, "semi")
         self.table.replace(self.lines(rows, parts), label)
 
 
