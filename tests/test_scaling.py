@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import physical_plan
+from tests.compare import assert_rows, physical_plan
 from trackspark.analytics import possession, tracks
 from trackspark.operators.joins import broadcast_if_few, with_total
 from trackspark.operators.ranking import first_per_key
@@ -107,7 +107,16 @@ def test_a_hot_key_is_split_when_joined_with_its_own_total(one_hot_match):
 
 def test_a_hot_track_is_followed_by_many_tasks(one_hot_match):
     one_object = one_hot_match.withColumn("trackable_object", F.lit(55))
-    assert fullest_task(tracks.with_steps(tracks.points(one_object))) < 0.15
+    assert fullest_task(tracks.point_steps(one_object)) < 0.15
+
+
+def test_tracks_take_a_second_shuffle_only_to_merge_a_heap(spark, dirty_dir, monkeypatch):
+    positions = Warehouse(spark, dirty_dir).read(SPATIAL_FACT)
+    direct = tracks.point_steps(positions)
+    monkeypatch.setattr(tracks, "HEAP_ROWS", 3)
+    merged_first = tracks.point_steps(positions)
+    assert [shuffles(physical_plan(steps)) for steps in (direct, merged_first)] == [1, 2]
+    assert_rows(merged_first, direct)
 
 
 def test_a_hot_clock_value_is_numbered_by_many_tasks(one_hot_match):

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackspark.analytics.tracks import STEP_SECONDS, TOP_HUMAN_SPEED, TRACK, points, with_steps
+from trackspark.analytics.tracks import TOP_HUMAN_SPEED, TRACK, linked_points, point_steps
 from trackspark.functions.pitch import (
     first_period_view,
     is_located,
@@ -17,7 +17,7 @@ from trackspark.functions.pitch import (
     speed_between,
 )
 from trackspark.functions.time_classes import FIVE_MINUTES
-from trackspark.operators.ordered import number_stretches, with_adjacent
+from trackspark.operators.ordered import number_stretches
 from trackspark.sources.scratch import materialize
 
 HIGH_SPEED = 5.5
@@ -35,7 +35,7 @@ def distance_and_speed(positions: DataFrame) -> DataFrame:
     """Distance, tracked time and top speed per match and person; jumps are counted apart."""
     valid = F.col("speed") <= TOP_HUMAN_SPEED
     return (
-        with_steps(points(positions.filter(is_person())))
+        point_steps(positions.filter(is_person()))
         .groupBy("match_id", "trackable_object")
         .agg(
             F.count("*").alias("points"),
@@ -52,7 +52,7 @@ def speed_band_distances(positions: DataFrame) -> DataFrame:
     speed = F.col("speed")
     band = F.coalesce(*(F.when(speed >= low, name) for name, low in reversed(SPEED_BANDS.items())))
     bands = (
-        with_steps(points(positions.filter(is_person())))
+        point_steps(positions.filter(is_person()))
         .filter(speed <= TOP_HUMAN_SPEED)
         .groupBy("match_id", "trackable_object", band.alias("band"))
         .agg(F.sum("length").alias("distance"), F.sum("seconds").alias("seconds"))
@@ -68,7 +68,7 @@ def high_speed_runs(positions: DataFrame, threshold: float = HIGH_SPEED) -> Data
     def is_fast(speed: Column) -> Column:
         return F.coalesce(speed.between(threshold, TOP_HUMAN_SPEED), F.lit(False))
 
-    steps = with_steps(points(positions.filter(is_person())), ("previous", "earlier"))
+    steps = point_steps(positions.filter(is_person()), ("previous", "earlier"))
     starts = ~is_fast(speed_between(F.col("earlier"), F.col("previous")))
     fast_steps = materialize(
         steps.filter(is_fast(F.col("speed"))).select(
@@ -95,7 +95,7 @@ def high_speed_runs(positions: DataFrame, threshold: float = HIGH_SPEED) -> Data
 def peak_distances(positions: DataFrame, minutes: Sequence[int] = (1, 3, 5)) -> DataFrame:
     """The most metres that each person covered within so many minutes of one period, per match."""
     by_second = (
-        with_steps(points(positions.filter(is_person())))
+        point_steps(positions.filter(is_person()))
         .filter((F.col("speed") <= TOP_HUMAN_SPEED) & FIVE_MINUTES.covers())
         .groupBy(*TRACK, "clock_slice", F.floor("timestamp").alias("second"))
         .agg(F.sum("length").alias("metres"))
@@ -126,9 +126,8 @@ def jump_repairs(positions: DataFrame) -> DataFrame:
         return speed_between(start, end) > TOP_HUMAN_SPEED
 
     start, here, end = F.col("previous"), F.struct("timestamp", "x", "y"), F.col("next")
-    people = points(positions.filter(is_person()))
     return (
-        with_adjacent(people, TRACK, ["x", "y"], STEP_SECONDS, after=["next"])
+        linked_points(positions.filter(is_person()), after=["next"])
         .filter(too_fast(start, here) & too_fast(here, end) & ~too_fast(start, end))
         .select(
             "match_id",
@@ -147,7 +146,7 @@ def resample_tracks(positions: DataFrame) -> DataFrame:
     clock, since = F.col("timestamp"), F.col("previous.timestamp")
     first = F.coalesce(F.floor(since) + 1, F.ceil(clock))
     whole_seconds = F.when(first <= F.floor(clock), F.sequence(first, F.floor(clock)))
-    grid = with_steps(points(positions)).withColumn("clock_second", F.explode(whole_seconds))
+    grid = point_steps(positions).withColumn("clock_second", F.explode(whole_seconds))
 
     interpolated = F.col("clock_second") != clock
     step = F.col("previous"), F.struct("timestamp", "x", "y")
@@ -187,7 +186,7 @@ def speed_quantiles(positions: DataFrame) -> DataFrame:
     """Estimates of each object's median and upper speeds, from sketches merged across tasks."""
     quantiles = F.percentile_approx("speed", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
-        with_steps(points(positions))
+        point_steps(positions)
         .filter("previous IS NOT NULL")
         .groupBy("trackable_object")
         .agg(F.count("*").alias("step_count"), quantiles.alias("speeds"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.functions.pitch import is_located, is_person, squared_distance
 from trackspark.operators.joins import attach
-from trackspark.operators.ordered import with_adjacent
+from trackspark.operators.ordered import clock_slice, with_adjacent
 
 TRACK = ["trackable_object", "match_id", "period"]
 # The clock comes first because it settles most comparisons when rows are sorted by these keys.
@@ -16,6 +18,8 @@ INSTANT = ["timestamp", "match_id", "period"]
 STEP_SECONDS = 2
 # No person is faster, in metres a second; a faster step is a jump of the tracking.
 TOP_HUMAN_SPEED = 12
+# No camera sees one object this often in a minute; more rows than that are a heap of copies.
+HEAP_ROWS = 50_000
 
 
 def points(positions: DataFrame, *carried: str) -> DataFrame:
@@ -28,18 +32,32 @@ def points(positions: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def with_steps(track_points: DataFrame, history: tuple[str, ...] = ("previous",)) -> DataFrame:
-    """Add ``seconds``, ``length`` and ``speed`` of the step that ends at each point, if one does.
+def linked_points(
+    positions: DataFrame, before: Sequence[str] = ("previous",), after: Sequence[str] = ()
+) -> DataFrame:
+    """The ``points`` of the positions, each with its neighbours in its track, nearest first.
+
+    One shuffle both drops the repeated detections and orders the tracks. A count made in the map
+    tasks tells first whether it would send a heap to one task; if so, the copies are merged before.
+    """
+    located = positions.filter(is_located()).select(*INSTANT, "trackable_object", "x", "y")
+    per_minute = located.groupBy(*TRACK, clock_slice(F.col("timestamp"))).count()
+    if not per_minute.filter(F.col("count") > HEAP_ROWS).isEmpty():
+        located = points(located)
+    return with_adjacent(located, TRACK, ["x", "y"], STEP_SECONDS, before, after, drop_repeats=True)
+
+
+def point_steps(positions: DataFrame, history: Sequence[str] = ("previous",)) -> DataFrame:
+    """Each point with ``seconds``, ``length`` and ``speed`` of the step that ends there, if any.
 
     ``history`` names the earlier points to add, nearest first; it must start with ``previous``.
     """
-    linked = with_adjacent(track_points, TRACK, ["x", "y"], STEP_SECONDS, history)
-    return linked.withColumns(
-        {
-            "seconds": F.col("timestamp") - F.col("previous.timestamp"),
-            "length": F.sqrt(squared_distance("previous.x", "previous.y")),
-        }
-    ).withColumn("speed", F.col("length") / F.col("seconds"))
+    step = {
+        "seconds": F.col("timestamp") - F.col("previous.timestamp"),
+        "length": F.sqrt(squared_distance("previous.x", "previous.y")),
+    }
+    linked = linked_points(positions, history).withColumns(step)
+    return linked.withColumn("speed", F.col("length") / F.col("seconds"))
 
 
 def first_performances(performances: DataFrame, *columns: str) -> DataFrame:

@@ -20,7 +20,8 @@ def take_in_lines(
 ) -> DataFrame:
     """Return all lines decoded; the bad ones are also added to ``quarantined_lines``."""
     decoded = scratch.keep(decode_lines(lines))
-    warehouse.table(QUARANTINED_LINES).append(bad_lines(decoded), label)
+    # Without the hint, every task of the scan would write a file for its few bad lines.
+    warehouse.table(QUARANTINED_LINES).append(bad_lines(decoded).hint("rebalance"), label)
     return decoded
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackspark.analytics.tracks import TOP_HUMAN_SPEED, points, with_steps
+from trackspark.analytics.tracks import TOP_HUMAN_SPEED, point_steps
 from trackspark.functions.pitch import is_person
 from trackspark.learning.halves import WEIGHT_DIGITS, cross_predict
 from trackspark.sources.scratch import materialize
@@ -20,7 +20,7 @@ def predict_positions(positions: DataFrame) -> DataFrame:
     of its velocity that a person keeps. A point far from its forecast is likely a tracking jump.
     """
     history = ("previous", "earlier", "earliest")
-    steps = with_steps(points(positions.filter(is_person())), history).filter("earlier IS NOT NULL")
+    steps = point_steps(positions.filter(is_person()), history).filter("earlier IS NOT NULL")
     standing = F.struct(
         "previous.x", "previous.y", F.lit(0.0).alias("ahead_x"), F.lit(0.0).alias("ahead_y")
     )

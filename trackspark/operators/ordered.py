@@ -59,12 +59,14 @@ def with_adjacent(
     max_gap: float,
     before: Sequence[str] = ("previous",),
     after: Sequence[str] = (),
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Add the rows that come just before and after each row of a key, by ``timestamp``.
 
     Each name in ``before`` and ``after``, nearest first, becomes a struct of ``timestamp`` and
     ``columns``. It is null if any step on the way to it is longer than ``max_gap`` seconds.
-    Timestamps must be unique within a key.
+    Timestamps must be unique within a key, unless ``drop_repeats`` is set: that keeps only the row
+    with the lowest ``columns`` of each.
 
     Rows near the border of a slice are lent to the slice beyond it, so one shuffle is enough. The
     result is partitioned by ``keys`` and a new column ``clock_slice``.
@@ -76,7 +78,7 @@ def with_adjacent(
 
     clock = F.col("timestamp")
     needed_in = F.sequence(clock_slice(clock - reach(after)), clock_slice(clock + reach(before)))
-    window = Window.partitionBy(*keys, "clock_slice").orderBy(clock)
+    window = Window.partitionBy(*keys, "clock_slice").orderBy(clock, *columns)
 
     adjacent = {}
     for shift, names in ((F.lag, before), (F.lead, after)):
@@ -89,6 +91,9 @@ def with_adjacent(
             nearer = further
 
     lent = rows.withColumn("clock_slice", F.explode(needed_in))
+    if drop_repeats:
+        repeats = F.lag(clock).over(window).eqNullSafe(clock)
+        lent = lent.withColumn("_repeats", repeats).filter("NOT _repeats").drop("_repeats")
     return lent.withColumns(adjacent).filter(F.col("clock_slice") == clock_slice(clock))
 
 

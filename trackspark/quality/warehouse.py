@@ -7,13 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackspark.analytics.tracks import (
-    INSTANT,
-    TOP_HUMAN_SPEED,
-    first_performances,
-    points,
-    with_steps,
-)
+from trackspark.analytics.tracks import INSTANT, TOP_HUMAN_SPEED, first_performances, point_steps
 from trackspark.functions.pitch import BALL, is_located, is_on_pitch, is_person
 from trackspark.functions.time_classes import FIVE_MINUTES
 from trackspark.model.facts import POSITION, detections, is_complete
@@ -134,7 +128,7 @@ def position_quality(positions: DataFrame) -> DataFrame:
     )
     jump = is_person() & (F.col("speed") > TOP_HUMAN_SPEED)
     tracks = (
-        with_steps(points(positions))
+        point_steps(positions)
         .groupBy("match_id")
         .agg(F.count("*").alias("points"), F.count_if(jump).alias("jumps"))
     )
