@@ -32,17 +32,22 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return links.withColumnRenamed("lower", "root")
 
 
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add the edges (``a``, ``b``) to an array that gives each node its component's lowest."""
+    root, a, b = root.copy(), root[a], root[b]
+    while (a != b).any():
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+    return root
+
+
 def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch of edges by links from its nodes to the lowest node they are joined to."""
     for batch in batches:
         nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
-        root = np.arange(len(nodes))
-        a, b = ends.reshape(2, -1)
-        while (a != b).any():
-            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-            while (root[root] != root).any():
-                root = root[root]
-            a, b = root[a], root[b]
+        root = merge_roots(np.arange(len(nodes)), *ends.reshape(2, -1))
         leaves = nodes != nodes[root]
         yield pa.record_batch({"node": nodes[leaves], "lower": nodes[root][leaves]})
 
