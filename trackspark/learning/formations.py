@@ -3,28 +3,30 @@
 1. Each outfield player's depth is averaged over windows of five minutes.
 2. A team's match is cut into phases wherever its players' depths move by more than their own
    scatter explains (a moving-sum change point test), so sparse tracking yields no false changes.
-3. The line-ups of all phases of all matches are clustered into typical shapes.
-4. Each shape is named by the lines that fit its centre best, such as ``4-2-3-1``.
+3. Each line-up of a phase is named by the lines that fit its own depths best, such as ``4-2-3-1``.
+4. A phase takes the name under which its line-ups were seen most.
 
 Neither stated roles nor a list of known formations are used.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackspark.analytics.tracks import with_objects, with_teams
+from trackspark.functions.arrow import ship_with_tasks
 from trackspark.functions.clock import PERIOD_ENDS
 from trackspark.functions.pitch import HALF_LENGTH, first_period_view, is_on_pitch, is_person
 from trackspark.functions.time_classes import FIVE_MINUTES
-from trackspark.learning.clusters import with_clusters
 from trackspark.learning.orientation import TEAM, team_centres
 from trackspark.operators.joins import attach
-from trackspark.operators.ranking import first_per_key, top_per_key
+from trackspark.operators.ranking import first_per_key
+from trackspark.operators.unions import union_all
 from trackspark.sources.scratch import materialize
 
 PLAYER = [*TEAM, "trackable_object"]
@@ -40,58 +42,61 @@ COMPARED_WINDOWS = 6
 CHANGE_DEVIATIONS = 4
 # Lines are bent: full backs stand higher than centre backs, wingers deeper than the striker. This
 # far to the side, in metres, a line lies half as far from the team's middle as at the centre.
-BEND_METRES = 40
-SHAPES = 8
-# A fourth line must remove this much squared error, in square metres, to be preferred to three.
-EXTRA_LINE_COST = 60
+BEND_METRES = 35
+# Depths scatter by at least this much, in square metres, even within a perfect line.
+LEAST_VARIANCE = 1.0
+# A further line must shrink the scatter by this factor, and an unusual shape by that one. The usual
+# shapes have three or four lines, three to five players at the back and up to three in front.
+LINE_COST = 2.0
+UNUSUAL_COST = 2.5
+# Lines that are closer than this, in metres, are one line.
+LINE_GAP_METRES = 3
 
 
 def formation_spells(
-    positions: DataFrame, performances: DataFrame, players: DataFrame, shapes: int = SHAPES
+    positions: DataFrame, performances: DataFrame, players: DataFrame
 ) -> DataFrame:
-    """Each team's consecutive formations per match. Every spell after the first is a change.
+    """Each team's consecutive formations per match, which depend on that match alone.
 
     A spell has its ``formation``, the ``previous_formation``, its first and last clock, and
-    ``misfit``: how far, in metres, the players' depths typically lie from those of the shape. A
-    phase is left out unless ten outfield players who were on the pitch together are seen in it.
+    ``misfit``: how far, in metres, the players typically stand from their lines. Every team with a
+    tracked player has a row. Where no ten outfield players who were on the pitch together are seen,
+    the formation is null and ``reason`` says why.
     """
     roster = materialize(
         with_objects(performances, players)
         .groupBy("match_id", "trackable_object")
         .agg(F.min("team_id").alias("team_id"), F.max("seconds_played").alias("played"))
     )
-    depths = materialize(_window_depths(positions, roster.drop("played")))
+    moments = materialize(with_teams(_moments(positions), roster.drop("played")))
+    depths = materialize(_window_depths(moments.filter("x IS NOT NULL")))
     phased = materialize(attach(depths, _phases(depths), [*TEAM, "window"]))
-    lineups = materialize(_lineups(phased, _stints(depths, roster)))
-    clustered, centres = with_clusters(lineups, F.col("depths"), shapes)
-    names = F.lit([formation_name(centre) for centre in centres]).cast("array<string>")
-    squares = F.zip_with("depths", "centre", lambda own, typical: (own - typical) ** 2)
-    named = clustered.withColumns(
-        {
-            "formation": F.get(names, "cluster"),
-            "squared_error": F.aggregate(squares, F.lit(0.0), lambda total, part: total + part),
-        }
-    )
-    return _spells(named)
-
-
-def formation_name(depths: np.ndarray) -> str:
-    """The sizes of the lines into which ten sorted depths fall best.
-
-    There are three or four lines, with three to five players at the back and up to three in front.
-    """
-
-    def cost(cuts: tuple[int, ...]) -> float:
-        lines = np.split(depths, cuts)
-        return sum(line.var() * len(line) + EXTRA_LINE_COST for line in lines)
-
-    options = (
-        cuts
-        for lines in (3, 4)
-        for cuts in combinations(range(3, OUTFIELD_PLAYERS), lines - 1)
-        if cuts[0] <= 5 and OUTFIELD_PLAYERS - cuts[-1] <= 3
-    )
-    return "-".join(str(len(line)) for line in np.split(depths, min(options, key=cost)))
+    spells = _spells(_name_phases(phased, _stints(depths, roster)))
+    unnamed = F.when(F.isnull("formation"), F.coalesce("reason", F.lit("too_few_players")))
+    teams = attach(moments.select(*TEAM).distinct(), spells, TEAM)
+    return teams.withColumn("reason", unnamed).fillna({"spell_no": 1})
+
+
+def fit_lines(lineups: pa.Array) -> pa.Array:
+    """For lists of ten sorted depths: the best ``formation``, and its ``variance`` within lines."""
+    depths = lineups.flatten().to_numpy().reshape(-1, OUTFIELD_PLAYERS)
+    borders = range(OUTFIELD_PLAYERS + 1)
+    means = {(a, b): depths[:, a:b].mean(axis=1) for a, b in combinations(borders, 2)}
+    squares = {(a, b): depths[:, a:b].var(axis=1) * (b - a) for a, b in means}
+    names, variances, costs = [], [], []
+    for count in range(OUTFIELD_PLAYERS):
+        for cuts in combinations(borders[1:-1], count):
+            lines = list(pairwise((0, *cuts, OUTFIELD_PLAYERS)))
+            sizes = [b - a for a, b in lines]
+            usual = len(sizes) in (3, 4) and 3 <= sizes[0] <= 5 and sizes[-1] <= 3
+            apart = (np.diff([means[line] for line in lines], axis=0) >= LINE_GAP_METRES).all(0)
+            names.append("-".join(map(str, sizes)))
+            variances.append(sum(map(squares.get, lines)) / OUTFIELD_PLAYERS)
+            factor = LINE_COST**count * (1 if usual else UNUSUAL_COST)
+            costs.append(np.where(apart, (variances[-1] + LEAST_VARIANCE) * factor, np.inf))
+    variances, best = np.stack(variances, axis=1), np.argmin(costs, axis=0)
+    fitted = [pa.array(names).take(best), pa.array(variances[np.arange(len(best)), best])]
+    return pa.StructArray.from_arrays(fitted, ["formation", "variance"])
 
 
 def _window() -> Column:
@@ -101,24 +106,26 @@ def _window() -> Column:
     return F.floor(F.least("first", period_end - 1) / FIVE_MINUTES.width)
 
 
-def _window_depths(positions: DataFrame, teams: DataFrame) -> DataFrame:
-    """Each outfield player's ``side`` and ``depth`` per window, net of the team's shift.
-
-    Cameras follow the ball, so defenders are seen when the team is deep and forwards when it is
-    high. How far the visible players stand from their usual places gives the team's shift.
-    """
+def _moments(positions: DataFrame) -> DataFrame:
+    """Each person's mean place per moment; null if they were not seen on the pitch in it."""
     moment = F.floor(F.col("timestamp") / MOMENT_SECONDS).alias("moment")
-    in_play = F.col("timestamp").between(0, FIVE_MINUTES.horizon)
-    moments = (
-        positions.filter(is_person() & is_on_pitch() & in_play)
+    return (
+        positions.filter(is_person())
         .groupBy("match_id", "trackable_object", "period", moment)
         .agg(
-            *(F.avg(first_period_view(axis)).alias(axis) for axis in "xy"),
+            *(F.avg(F.when(is_on_pitch(), first_period_view(axis))).alias(axis) for axis in "xy"),
             F.min("timestamp").alias("first"),
             F.max("timestamp").alias("last"),
         )
     )
-    moments = materialize(with_teams(moments, teams))
+
+
+def _window_depths(moments: DataFrame) -> DataFrame:
+    """Each outfield player's ``side`` and ``depth`` per window, net of the team's shift.
+
+    Cameras follow the ball, so defenders are seen when the team is deep and forwards when it is
+    high. How far the visible players stand from their usual places gives the team's shift.
+    """
     usual = moments.groupBy(*PLAYER).agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
     usual = attach(usual, team_centres(usual), TEAM).selectExpr(
         *PLAYER, "direction", "x * direction AS usual_depth"
@@ -162,7 +169,7 @@ def _phases(depths: DataFrame) -> DataFrame:
     )
     # Without a change, moved / variance is chi-squared with one degree of freedom per player.
     score = F.expr("round(try_divide(moved / variance - players, sqrt(2 * players)), 6)")
-    # A team has one row per border here, which is some forty at most.
+    # A team has one row per border here, which is one for each five minutes.
     in_order = Window.partitionBy(*TEAM).orderBy("border")
     rivals = in_order.rangeBetween(-COMPARED_WINDOWS // 2, COMPARED_WINDOWS // 2)
     strongest = F.max(F.struct("score", "border")).over(rivals)["border"] == F.col("border")
@@ -189,50 +196,64 @@ def _stints(depths: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def _lineups(phased: DataFrame, stints: DataFrame) -> DataFrame:
-    """Per phase, the sorted ``depths`` of ten who played together, their lines straightened.
+def _name_phases(phased: DataFrame, stints: DataFrame) -> DataFrame:
+    """Each phase with its clocks and its ``formation``, or else the ``reason`` for having none.
 
-    Substitutions give a phase several such line-ups; the one that was seen most is taken.
+    The players who were on the pitch in a window are a line-up. They stand at their mean places of
+    the whole phase, so not all of them need be seen in that window.
     """
     mean_place = [F.avg("depth").alias("depth"), F.avg("side").alias("side")]
     players = phased.groupBy(*PLAYER, "phase").agg(*mean_place, F.count("*").alias("seen"))
-    phases = phased.groupBy(*PHASE).agg(
-        F.min("first").alias("start_clock"), F.max("last").alias("end_clock")
-    )
-    clocks = F.sequence(F.floor("start_clock"), F.floor("end_clock"), F.lit(FIVE_MINUTES.width))
-    on_pitch = (
-        attach(players.join(stints, PLAYER), phases, PHASE)
-        .withColumn("clock", F.explode(clocks))
-        .filter("came_on <= clock AND clock < went_off")
-    )
+    lineup = [*PHASE, "window"]
+    windows = phased.groupBy(*lineup).agg(F.min("first").alias("clock"))
+    on_pitch = attach(players.join(stints, PLAYER), windows, PHASE)
+    on_pitch = materialize(on_pitch.filter("came_on <= clock AND clock < went_off"))
+    sizes = on_pitch.groupBy(*lineup).count()
 
     def straightened(place: Column) -> Column:
         bend = ((place["side"] - F.col("side")) / BEND_METRES) ** 2
         return (place["depth"] - F.col("depth")) * (1 + bend)
 
-    most_seen = F.desc("seen")
+    complete = attach(on_pitch, sizes.filter(F.col("count") == OUTFIELD_PLAYERS), lineup, "semi")
     places = F.collect_list(F.struct("depth", "side")).alias("places")
-    lineups = (
-        top_per_key(on_pitch, [*PHASE, "clock"], [most_seen, "trackable_object"], OUTFIELD_PLAYERS)
-        .groupBy(*phases.columns, "clock")
-        .agg(places, *mean_place, F.sum("seen").alias("seen"))
-        .filter(F.size("places") == OUTFIELD_PLAYERS)
+    fit = F.arrow_udf(fit_lines, "formation STRING, variance DOUBLE")
+    votes = (
+        complete.groupBy(*lineup)
+        .agg(places, *mean_place, F.min("seen").alias("seen"))
+        .withColumn("fit", fit(F.sort_array(F.transform("places", straightened))))
+        .groupBy(*PHASE, "fit.formation")
+        .agg(F.sum("seen").alias("seen"), F.avg("fit.variance").alias("variance"))
+    )
+    winners = first_per_key(votes, PHASE, [F.desc("seen"), "formation"])
+    reason = F.when(F.max("count") > OUTFIELD_PLAYERS, "too_many_players")
+    return (
+        union_all([phased, sizes, winners])
+        .groupBy(*PHASE)
+        .agg(
+            *(F.max(name).alias(name) for name in ("formation", "variance", "last")),
+            F.min("first").alias("first"),
+            reason.alias("reason"),
+        )
     )
-    depths = F.sort_array(F.transform("places", straightened)).alias("depths")
-    return first_per_key(lineups, PHASE, [most_seen, "clock"]).select(*phases.columns, depths)
 
 
 def _spells(phases: DataFrame) -> DataFrame:
     """Merge a team's consecutive phases of the same formation."""
     in_order = Window.partitionBy(*TEAM).orderBy("phase")
+    starts = (F.row_number().over(in_order) == 1) | F.expr("NOT (before <=> formation)")
     return (
         phases.withColumn("before", F.lag("formation").over(in_order))
-        .withColumn("spell_no", F.count_if(F.expr("NOT (before <=> formation)")).over(in_order))
+        .withColumn("starts", starts)
+        .withColumn("spell_no", F.count_if("starts").over(in_order))
         .groupBy(*TEAM, F.col("spell_no").cast("int").alias("spell_no"), "formation")
         .agg(
             F.min_by("before", "phase").alias("previous_formation"),
-            F.min("start_clock").alias("start_clock"),
-            F.max("end_clock").alias("end_clock"),
-            F.sqrt(F.avg("squared_error") / OUTFIELD_PLAYERS).alias("misfit"),
+            F.min("first").alias("start_clock"),
+            F.max("last").alias("end_clock"),
+            F.sqrt(F.avg("variance")).alias("misfit"),
+            F.max("reason").alias("reason"),
         )
     )
+
+
+ship_with_tasks(__name__)
