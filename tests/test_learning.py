@@ -130,6 +130,13 @@ def test_fewer_distinct_centroids_than_zones(spark):
     assert_rows(zones.select("trackable_object", "zone_x"), [(0, 1.0), (1, 1.0), (2, 7.0)])
 
 
+def test_centroids_that_lie_close_together_still_fill_all_zones(spark):
+    places = [10.0 * step - 40 for step in range(9)] + [10.0 * step - 39.9 for step in range(5)]
+    seen = [rows.position(one, 1.0, x, 0.0) for one, x in enumerate(places)]
+    zones = position_zones(rows.table(spark, schemas.SPATIAL_FACT, seen)).collect()
+    assert {row.zone for row in zones} == set(range(12))
+
+
 def test_outcomes_are_forecast_better_than_by_guessing(spark, large_dir):
     forecasts = models.learn_match_outcome(spark, large_dir).collect()
     assert len(forecasts) >= 90
@@ -177,6 +184,23 @@ def test_planted_formations_and_their_change_are_found(spark):
     )
 
 
+def test_any_number_of_different_formations_are_told_apart(spark):
+    planted = "4-4-2 5-4-1 4-5-1 4-3-3 3-4-3 3-5-2 5-3-2 4-2-3-1 4-3-1-2 4-1-4-1 4-4-1-1 3-4-1-2"
+    planted = [*planted.split(), "4-2-4", "4-1-2-1-2", "2-3-5"]
+    seen, played = [], []
+    for match, name in enumerate(planted):
+        lines = enumerate(map(int, name.split("-")))
+        depths = [-48.0, *(10.0 * line - 35 for line, size in lines for _ in range(size))]
+        seen += [rows.position(one, 1.0, x, 0.0, match_id=match) for one, x in enumerate(depths)]
+        played += [rows.performance(one, match_id=match) for one in range(11)]
+    spells = formation_spells(
+        rows.table(spark, schemas.SPATIAL_FACT, seen),
+        rows.table(spark, schemas.PERFORMANCE_FACT, played),
+        rows.table(spark, schemas.PLAYER_DIM, map(rows.stored_player, range(11))),
+    )
+    assert_rows(spells.select("match_id", "formation"), enumerate(planted))
+
+
 def test_formations_agree_with_the_stated_roles_that_they_never_saw(spark, large_dir):
     # Every roster has four backs, two midfielders, three forwards and one of these.
     telling = {
@@ -190,13 +214,17 @@ def test_formations_agree_with_the_stated_roles_that_they_never_saw(spark, large
         for row in played
         if row["player_role"] in telling
     }
-    spells = models.detect_formations(spark, large_dir).collect()
+    spells = models.detect_formations(spark, large_dir).dropna(subset="formation").collect()
     assert len(spells) >= 100
     assert fmean(spell.formation in stated.get(spell[:2], ()) for spell in spells) >= 0.7
 
 
-def test_no_formation_without_ten_outfield_players(spark, dirty_dir):
-    assert models.detect_formations(spark, dirty_dir).isEmpty()
+def test_a_tracked_team_without_ten_outfield_players_gets_a_reason(spark, dirty_dir):
+    seen = inputs.read_positions(spark, dirty_dir)
+    teams = seen.join(inputs.read_object_teams(spark, dirty_dir), ["match_id", "trackable_object"])
+    expected = teams.selectExpr("match_id", "team_id", "NULL", "'too_few_players'").distinct()
+    spells = models.detect_formations(spark, dirty_dir)
+    assert_rows(spells.select("match_id", "team_id", "formation", "reason"), expected)
 
 
 def test_hidden_objects_are_recovered(spark, sample_dir):

@@ -17,15 +17,47 @@ def with_clusters(
 ) -> tuple[DataFrame, list[np.ndarray]]:
     """Add each row's ``cluster`` and its ``centre``; also return all centres, by cluster.
 
-    There are fewer than ``count`` if there are fewer distinct rows. ``rows`` should be stored.
+    There are fewer than ``count`` only if there are fewer distinct rows. MLlib may return fewer
+    when rows lie close together; the farthest rows then become further centres. ``rows`` should be
+    stored.
     """
     if rows.isEmpty():
-        assigned, centres = rows.withColumn("cluster", F.lit(0)), []
-    else:
-        vectors = rows.withColumn("features", array_to_vector(coordinates))
-        # The other solver, for blocks of rows, fails when it finds fewer centres than asked for.
-        estimator = KMeans(k=count, seed=seed, tol=SETTLED_METRES, maxIter=300, solver="row")
-        model = estimator.setPredictionCol("cluster").fit(vectors)
-        assigned, centres = model.transform(vectors).drop("features"), model.clusterCenters()
-    by_cluster = F.lit([centre.tolist() for centre in centres]).cast("array<array<double>>")
+        return rows.withColumns({"cluster": F.lit(0), "centre": coordinates}), []
+    vectors = rows.withColumn("features", array_to_vector(coordinates))
+    # The other solver, for blocks of rows, fails when it finds fewer centres than asked for.
+    estimator = KMeans(k=count, seed=seed, tol=SETTLED_METRES, maxIter=300, solver="row")
+    centres = estimator.fit(vectors).clusterCenters()
+    while True:
+        nearest = _nearest(coordinates, centres)
+        means, (miss, farthest) = _summarize(rows.select(coordinates.alias("at"), nearest), centres)
+        if len(means) < count and miss > 0:
+            centres = [*means, np.array(farthest)]
+        elif len(means) < len(centres) or not np.allclose(means, centres, 0, SETTLED_METRES):
+            centres = means
+        else:
+            break
+    by_cluster = F.lit([centre.tolist() for centre in centres])
+    assigned = rows.withColumn("cluster", nearest["cluster"])
     return assigned.withColumn("centre", F.get(by_cluster, "cluster")), centres
+
+
+def _nearest(coordinates: Column, centres: list[np.ndarray]) -> Column:
+    """The squared distance to the nearest centre as ``miss``, and its ``cluster``."""
+
+    def measured(cluster: int, centre: np.ndarray) -> Column:
+        miss = sum((coordinates[axis] - float(value)) ** 2 for axis, value in enumerate(centre))
+        return F.struct(miss.alias("miss"), F.lit(cluster).alias("cluster"))
+
+    return F.array_min(F.array(*(measured(*each) for each in enumerate(centres)))).alias("nearest")
+
+
+def _summarize(placed: DataFrame, centres: list[np.ndarray]) -> tuple[list[np.ndarray], tuple]:
+    """The means of the clusters that have rows, and the row that lies farthest from its centre."""
+    axes = [F.col("at")[axis] for axis in range(len(centres[0]))]
+    # Rounding must not move a mean off rows that are all equal.
+    means = (F.least(F.greatest(F.avg(axis), F.min(axis)), F.max(axis)) for axis in axes)
+    found = placed.groupBy("nearest.cluster").agg(
+        F.array(*means).alias("mean"), F.max(F.struct("nearest.miss", "at")).alias("farthest")
+    )
+    clusters = sorted(found.collect())
+    return [np.array(one.mean) for one in clusters], max(one.farthest for one in clusters)
