@@ -94,10 +94,16 @@ def test_plain_decimal_is_the_shortest_that_identifies_a_double(evaluate):
     values = [0.0, 3.0, -0.5, 0.0005, 0.001, 1e7, 123456789.125, -1.5e-7]
     values += [60 * minute + hundredths / 100 for minute in (1, 44) for hundredths in range(6000)]
     values += [chance.uniform(-100, 100) for _ in range(2000)]
+    values += [2.0**-24, 2.0**-44, 2.82879384806159e17, 2e23, -1e22, 5e-324, 1.7976931348623157e308]
+    values += [chance.uniform(-1, 1) * 10.0 ** chance.randint(-30, 15) for _ in range(2000)]
     expected = {value: np.format_float_positional(value, trim="0") for value in values}
     assert evaluate(content_ids.plain_decimal, values) == expected
 
 
+def test_negative_zero_is_spelled_as_zero(evaluate):
+    assert list(evaluate(content_ids.plain_decimal, [-0.0]).values()) == ["0.0"]
+
+
 def test_fact_ids_digest_their_values(spark):
     sent = rows.frame(rows.sample(55, -0.5, 3.0), holder=7, timestamp="00:01:08.21", match_id=9)
     frames = rows.table(spark, schemas.TRACKING_FRAMES, [sent])

@@ -10,16 +10,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NULL_TEXT = "nan"
-# A decimal pattern with enough optional places for the smallest double.
-PLAIN_PATTERN = "0.0" + "#" * 340
+# A double needs 17 digits at most. If up to 15 do, then 15 are those followed by zeros; only the
+# very smallest doubles are tried with one.
+TRIED_DIGITS = (1, 15, 16, 17)
+# More zeros than lie between the point and the digits of any double.
+PADDING = "0" * 330
 
 
 def plain_decimal(value: Column) -> Column:
-    """The digits that identify a double, never with an exponent: ``3.0``, ``0.0005``."""
+    """The fewest digits that identify a double, never with an exponent: ``3.0``, ``0.0005``.
+
+    Negative zero equals zero, so it is the same position and is spelled ``0.0``.
+    """
     size = F.abs(value)
     needs_exponent = (size >= 1e7) | ((size < 1e-3) & (size > 0))
-    spelled_out = F.call_function("format_number", value, F.lit(PLAIN_PATTERN))
-    return F.when(needs_exponent, spelled_out).otherwise(value.cast("string"))
+    return F.when(needs_exponent, _spelled_out(value)).otherwise((value + 0.0).cast("string"))
+
+
+def _spelled_out(value: Column) -> Column:
+    """For doubles this large or small, the JVM's own digits are not always the fewest."""
+    tried = [F.format_string(f"%.{digits - 1}e", F.abs(value)) for digits in TRIED_DIGITS]
+    shortest = F.coalesce(*(F.when(text.cast("double") == F.abs(value), text) for text in tried))
+    digits = F.regexp_replace(shortest, r"(\d)\.?(\d*)e.*", rf"{PADDING}$1$2\{PADDING}")
+    point = F.substring_index(shortest, "e", -1).try_cast("int") + len(PADDING) + 2
+    plain = F.regexp_replace(F.overlay(digits, F.lit("."), point, 0), r"^0+(?=\d)|(?<=\d)0+$", "")
+    return F.concat(F.when(value < 0, "-").otherwise(""), plain)
 
 
 def _whole(name: str) -> Column:
