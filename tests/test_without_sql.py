@@ -4,6 +4,8 @@ import math
 from collections import Counter
 from statistics import fmean
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -126,9 +128,11 @@ def test_similar_players(dirty, positions):
     assert_rows(networks.similar_players(positions), expected)
 
 
-def test_the_search_for_similar_players_misses_few_among_many_cells(spark, large_dir):
-    profiles = networks.zone_profiles(inputs.read_positions(spark, large_dir))
-    true = brute_force.cosines(dict(profiles.collect()))
-    found = nearest_neighbours(profiles, 5, networks.SEARCH_REACH, cell_vectors=16).collect()
-    assert len(found) == 5 * len(true)
-    assert fmean(row.similarity >= true[row.id][4][0] - 1e-9 for row in found) >= 0.97
+@pytest.mark.parametrize("people", [2000, 2100])
+def test_the_search_for_neighbours_is_exact_at_every_size(spark, people):
+    profiles = np.random.default_rng(people).gamma(0.3, size=(people, 63))
+    units = profiles / np.linalg.norm(profiles, axis=1, keepdims=True)
+    true = np.argsort(-units @ units.T, axis=1)[:, 1:6]
+    table = spark.createDataFrame(pa.table({"id": range(people), "vector": profiles.tolist()}))
+    found = sorted(nearest_neighbours(table, 5).collect())
+    assert [row.neighbour for row in found] == true.ravel().tolist()

@@ -28,8 +28,6 @@ from trackspark.sources.scratch import materialize
 PENALTY_FROM_ZONE_X = 6
 PENALTY_TO_ZONE_Y = 3
 THREAT_DISCOUNT = 0.9
-# The share of the exact search radius within which look-alikes are sought; it misses very few.
-SEARCH_REACH = 0.5
 
 
 def pass_centrality(possession: DataFrame) -> DataFrame:
@@ -113,11 +111,8 @@ def zone_profiles(positions: DataFrame) -> DataFrame:
     return by_zone.selectExpr("id", vector)
 
 
-def similar_players(positions: DataFrame, count: int = 5, reach: float = SEARCH_REACH) -> DataFrame:
-    """For each person, the ``count`` others whose zone profiles have the highest cosine to theirs.
-
-    A ``reach`` of 1 makes the search exact at a higher cost; see ``nearest_neighbours``.
-    """
-    return nearest_neighbours(zone_profiles(positions), count, reach).selectExpr(
+def similar_players(positions: DataFrame, count: int = 5) -> DataFrame:
+    """For each person, exactly the ``count`` others whose zone profiles are closest by cosine."""
+    return nearest_neighbours(zone_profiles(positions), count).selectExpr(
         "id AS trackable_object", "place", "neighbour AS neighbour_object", "similarity"
     )

@@ -22,6 +22,7 @@ from trackspark.sources.scratch import Scratch
 
 CELL_VECTORS = 2048
 TILE_VECTORS = 2048
+FEWEST_CELLS = 16
 # Bounds what is collected and broadcast: the pivots, and the sizes of their cells.
 MAX_CELLS = 16_384
 SIMILARITIES_AT_ONCE = 1 << 22
@@ -32,15 +33,12 @@ DIGITS = 12
 def nearest_neighbours(
     vectors: DataFrame,
     count: int,
-    reach: float = 1.0,
     cell_vectors: int = CELL_VECTORS,
     tile_vectors: int = TILE_VECTORS,
 ) -> DataFrame:
     """For each ``id`` and non-zero ``vector``: ``place``, ``neighbour`` and their ``similarity``.
 
-    Every id gets ``count`` others, or all if there are fewer. With a ``reach`` of 1 the search is
-    exact. A lower one visits only cells within that share of the distance that exactness needs;
-    it may miss a neighbour, but reports true similarities all the same.
+    Every id gets ``count`` others, or all if there are fewer. The search is exact at every size.
     """
     spark = vectors.sparkSession
     scratch = Scratch(spark)
@@ -55,20 +53,17 @@ def nearest_neighbours(
         ranked = top_per_key(found, ["id"], [F.desc("similarity"), "neighbour"], count)
         return ranked.select("id", "place", "neighbour", "similarity")
 
-    at_home = best(_search(placed, members, count, tile_vectors))
-    if len(pivots.value) <= 1:
-        return at_home
-    at_home = scratch.keep(at_home)
+    at_home = scratch.keep(best(_search(placed, members, count, tile_vectors)))
     last = at_home.filter(F.col("place") == count).selectExpr("id", "similarity AS to_beat")
     seekers = placed.join(last, "id", "left").fillna({"to_beat": -math.inf})
-    visits = scratch.keep(_other_cells(seekers, pivots, reach))
+    visits = scratch.keep(_other_cells(seekers, pivots))
     elsewhere = _search(visits, members, count, tile_vectors)
     return best(at_home.drop("place").unionByName(elsewhere))
 
 
 def _choose_pivots(vectors: DataFrame, cell_vectors: int) -> np.ndarray:
     """Some of the distinct vectors, chosen by hash, so that dense regions get more cells."""
-    cells = min(math.ceil(vectors.count() / cell_vectors), MAX_CELLS)
+    cells = min(max(math.ceil(vectors.count() / cell_vectors), FEWEST_CELLS), MAX_CELLS)
     chosen = vectors.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(cells)
     units = _unit_rows(chosen.toArrow()["vector"].combine_chunks())
     _, distinct_directions = np.unique(units.round(6), axis=0, return_index=True)
@@ -101,7 +96,7 @@ def _place(vectors: DataFrame, pivots: Broadcast) -> DataFrame:
     return vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, cell BIGINT")
 
 
-def _other_cells(seekers: DataFrame, pivots: Broadcast, reach: float) -> DataFrame:
+def _other_cells(seekers: DataFrame, pivots: Broadcast) -> DataFrame:
     """One row per vector and other cell whose border with its own lies within its search radius."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +104,7 @@ def _other_cells(seekers: DataFrame, pivots: Broadcast, reach: float) -> DataFra
             rows, own = np.arange(part.num_rows), part["cell"].to_numpy()
             pivots_apart = _chord(pivots.value[own] @ pivots.value.T)
             to_border = (similarity[rows, own, None] - similarity) / pivots_apart
-            near = to_border <= reach * _chord(part["to_beat"].to_numpy())[:, None]
+            near = to_border <= _chord(part["to_beat"].to_numpy())[:, None]
             near[rows, own] = False
             visitor, cell = np.nonzero(near)
             yield part.select(["id", "vector"]).take(visitor).append_column("cell", pa.array(cell))
