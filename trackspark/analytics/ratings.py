@@ -3,7 +3,7 @@
 Every match needs the ratings that the matches before it left, and cups tie all leagues together, so
 the recurrence cannot be split by team. The calendar is split instead, into stretches of bounded
 size that are all replayed side by side. Each pass starts a team from the rating with which the pass
-before ended its previous stretch, until no such start changes any more.
+before ended its previous stretch, and replays only the stretches in which such a start changed.
 
 That fixed point is the sequential result. Every pass settles at least one more stretch, and at
 least one more match of the longest chain of matches that depend on each other, so the number of
@@ -30,6 +30,7 @@ MAX_GAIN = 20
 # A team rated this much higher is expected to take ten times the points of its opponent.
 TENFOLD_LEAD = 400
 STRETCH_MATCHES = 250_000
+FEWEST_STRETCHES = 4
 # A start that changes by no more than this, in rating points, differs by rounding alone.
 SETTLED_POINTS = 1e-11
 # What a team did in one stretch.
@@ -47,18 +48,24 @@ def team_ratings(matches: DataFrame, stretch_matches: int = STRETCH_MATCHES) ->
         "away_team",
         "(sign(bigint(home_team_score) - away_team_score) + 1) / 2 AS result",
     )
-    count = math.ceil(games.count() / stretch_matches)
-    stretches = range_sliced(games, ["kick_off", "id"], count).groupBy("slice")
+    count = max(math.ceil(games.count() / stretch_matches), FEWEST_STRETCHES)
+    games = range_sliced(games, ["kick_off", "id"], count)
     # The window holds one row per stretch, however many matches the team has.
     handed_over = F.lag("end", 1, START_RATING).over(Window.partitionBy("team").orderBy("slice"))
 
-    state, starts = LoopState(spark), empty_rows(spark, REPLAYED)
-    while True:
-        replayed = stretches.cogroup(starts.groupBy("slice")).applyInPandas(_replay, REPLAYED)
-        replayed = state.advance(replayed)
+    state, outdated = LoopState(spark), list(range(count))
+    replayed = starts = empty_rows(spark, REPLAYED)
+    while outdated:
+        is_outdated = F.col("slice").isin(outdated)
+        stretches, their_starts = (
+            side.filter(is_outdated).repartition(2 * len(outdated), "slice").groupBy("slice")
+            for side in (games, starts)
+        )
+        renewed = stretches.cogroup(their_starts).applyInPandas(_replay, REPLAYED)
+        replayed = state.advance(replayed.filter(~is_outdated).union(renewed))
         starts = replayed.withColumns({"start": handed_over, "assumed": F.col("start")})
-        if starts.filter(F.expr("abs(start - assumed)") > SETTLED_POINTS).isEmpty():
-            break
+        changed = starts.filter(F.expr("abs(start - assumed)") > SETTLED_POINTS)
+        outdated = [row.slice for row in changed.select("slice").distinct().collect()]
     return replayed.groupBy("team").agg(
         F.sum("matches").alias("matches"),
         F.max_by("end", "slice").alias("rating"),

@@ -21,6 +21,7 @@ from trackspark.operators.joins import attach, with_total
 from trackspark.sources.scratch import LoopState, Scratch
 
 BLOCK_EDGES = 500_000
+FEWEST_BLOCKS = 4
 
 
 def pagerank(
@@ -37,18 +38,16 @@ def pagerank(
     spark = edges.sparkSession
     with Scratch(spark) as scratch:
         edges = scratch.keep(edges)
-        blocks = max(1, math.ceil(edges.count() / block_edges))
+        blocks = max(math.ceil(edges.count() / block_edges), FEWEST_BLOCKS)
         nodes = scratch.keep(_nodes_in_blocks(edges, blocks, block_edges))
         links = scratch.keep(_links(edges, nodes, damping))
         inner, crossing = links.filter("NOT crosses"), links.filter("crosses")
 
-        solutions, inflows = LoopState(spark), LoopState(spark)
-        solved = solutions.advance(_solve_blocks(nodes, inner, tolerance))
-        while blocks > 1:
-            exchanged = inflows.advance(_exchange_inflow(solved, crossing))
-            if exchanged.filter(F.col("change") > tolerance).isEmpty():
-                break
-            solved = solutions.advance(_solve_blocks(exchanged.drop("change"), inner, tolerance))
+        solutions = LoopState(spark)
+        solved = solutions.advance(_solve_blocks(nodes, inner, blocks, tolerance))
+        while not solved.filter(F.col("change") > tolerance).isEmpty():
+            exchanged = _exchange_inflow(solved, crossing)
+            solved = solutions.advance(_solve_blocks(exchanged, inner, blocks, tolerance))
 
     total = solved.agg(F.sum("mass")).scalar()
     return solved.select("node", "weight_out", "weight_in", (F.col("mass") / total).alias("score"))
@@ -75,6 +74,7 @@ def _nodes_in_blocks(edges: DataFrame, blocks: int, block_edges: int) -> DataFra
         block.alias("block"),
         F.lit(0.0).alias("inflow"),
         F.lit(1.0).alias("mass"),
+        F.lit(math.inf).alias("change"),
     )
 
 
@@ -91,7 +91,7 @@ def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def _solve_blocks(nodes: DataFrame, inner: DataFrame, tolerance: float) -> DataFrame:
+def _solve_blocks(nodes: DataFrame, inner: DataFrame, blocks: int, tolerance: float) -> DataFrame:
     def solve(block: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
         position = pd.Index(block["node"])
         source, target = (position.get_indexer(links[end]) for end in ("source", "target"))
@@ -102,7 +102,8 @@ def _solve_blocks(nodes: DataFrame, inner: DataFrame, tolerance: float) -> DataF
             mass, change = updated, np.max(np.abs(updated - mass) / updated)
         return block.assign(mass=mass)
 
-    return nodes.groupBy("block").cogroup(inner.groupBy("block")).applyInPandas(solve, nodes.schema)
+    members, links = (side.repartition(blocks, "block").groupBy("block") for side in (nodes, inner))
+    return members.cogroup(links).applyInPandas(solve, nodes.schema)
 
 
 def _exchange_inflow(solved: DataFrame, crossing: DataFrame) -> DataFrame:
