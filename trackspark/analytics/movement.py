@@ -16,13 +16,13 @@ from trackspark.functions.pitch import (
     on_the_way,
     speed_between,
 )
-from trackspark.functions.time_classes import FIVE_MINUTES
 from trackspark.operators.ordered import number_stretches
 from trackspark.sources.scratch import materialize
 
 HIGH_SPEED = 5.5
 # The speed at which each band begins, in metres a second.
 SPEED_BANDS = {"walking": 0, "jogging": 2, "running": 4, "high_speed": HIGH_SPEED, "sprinting": 7}
+OVERLAPS_PER_STRETCH = 6
 HEATMAP_CELL = 5
 SPOTS_PER_METRE = 2
 # A quantile's rank is off by at most one part in this many.
@@ -93,15 +93,24 @@ def high_speed_runs(positions: DataFrame, threshold: float = HIGH_SPEED) -> Data
 
 
 def peak_distances(positions: DataFrame, minutes: Sequence[int] = (1, 3, 5)) -> DataFrame:
-    """The most metres that each person covered within so many minutes of one period, per match."""
+    """The most metres that each person covered within so many minutes of one period, per match.
+
+    A step counts for the whole second in which it ends. Tracks are cut into stretches of the clock,
+    each of which borrows the end of the one before, so no window grows with a track.
+    """
+    overlap = 60 * max(minutes)
+    width = OVERLAPS_PER_STRETCH * overlap
+    second, stretch = F.pmod("clock", F.lit(width)), F.floor(F.col("clock") / width)
+    lent = F.explode(F.sequence(F.lit(0), (second > width - overlap).cast("int")))
     by_second = (
         point_steps(positions.filter(is_person()))
-        .filter((F.col("speed") <= TOP_HUMAN_SPEED) & FIVE_MINUTES.covers())
-        .groupBy(*TRACK, "clock_slice", F.floor("timestamp").alias("second"))
+        .filter(F.col("speed") <= TOP_HUMAN_SPEED)
+        .groupBy(*TRACK, "clock_slice", F.floor("timestamp").alias("clock"))
         .agg(F.sum("length").alias("metres"))
+        .withColumn("lent", lent)
+        .withColumns({"stretch": stretch + F.col("lent"), "second": second - width * F.col("lent")})
     )
-    # A track has at most one row per second of play by now.
-    in_order = Window.partitionBy(*TRACK).orderBy("second")
+    in_order = Window.partitionBy(*TRACK, "stretch").orderBy("second")
 
     def covered_until(offset: int) -> Column:
         until = in_order.rangeBetween(Window.unboundedPreceding, offset)

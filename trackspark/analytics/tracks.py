@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trackspark.functions.pitch import is_located, is_person, squared_distance
 from trackspark.operators.joins import attach
-from trackspark.operators.ordered import clock_slice, with_adjacent
+from trackspark.operators.ordered import with_adjacent
 
 TRACK = ["trackable_object", "match_id", "period"]
 # The clock comes first because it settles most comparisons when rows are sorted by these keys.
@@ -18,8 +18,6 @@ INSTANT = ["timestamp", "match_id", "period"]
 STEP_SECONDS = 2
 # No person is faster, in metres a second; a faster step is a jump of the tracking.
 TOP_HUMAN_SPEED = 12
-# No camera sees one object this often in a minute; more rows than that are a heap of copies.
-HEAP_ROWS = 50_000
 
 
 def points(positions: DataFrame, *carried: str) -> DataFrame:
@@ -37,14 +35,9 @@ def linked_points(
 ) -> DataFrame:
     """The ``points`` of the positions, each with its neighbours in its track, nearest first.
 
-    One shuffle both drops the repeated detections and orders the tracks. A count made in the map
-    tasks tells first whether it would send a heap to one task; if so, the copies are merged before.
+    Repeated detections are merged first, in the map tasks, so no window meets a heap of copies.
     """
-    located = positions.filter(is_located()).select(*INSTANT, "trackable_object", "x", "y")
-    per_minute = located.groupBy(*TRACK, clock_slice(F.col("timestamp"))).count()
-    if not per_minute.filter(F.col("count") > HEAP_ROWS).isEmpty():
-        located = points(located)
-    return with_adjacent(located, TRACK, ["x", "y"], STEP_SECONDS, before, after, drop_repeats=True)
+    return with_adjacent(points(positions), TRACK, ["x", "y"], STEP_SECONDS, before, after)
 
 
 def point_steps(positions: DataFrame, history: Sequence[str] = ("previous",)) -> DataFrame:

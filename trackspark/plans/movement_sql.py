@@ -51,7 +51,7 @@ SELECT match_id, trackable_object, max(one) AS metres_1min, max(three) AS metres
 FROM (SELECT *, sum(metres) OVER (run RANGE 59 PRECEDING) AS one,
         sum(metres) OVER (run RANGE 179 PRECEDING) AS three,
         sum(metres) OVER (run RANGE 299 PRECEDING) AS five
-    FROM steps WHERE trackable_object <> 55 AND speed <= 12 AND timestamp >= 0 AND timestamp < 9300
+    FROM steps WHERE trackable_object <> 55 AND speed <= 12
     WINDOW run AS (PARTITION BY match_id, period, trackable_object ORDER BY floor(timestamp)))
 GROUP BY ALL
 """
