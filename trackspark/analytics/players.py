@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackspark.analytics.movement import distance_and_speed
-from trackspark.analytics.tracks import first_performances, with_objects
+from trackspark.analytics.tracks import first_performances
 from trackspark.functions.clock import clock_seconds
 from trackspark.model.documents import roster_entries
 from trackspark.model.frames import match_lengths
@@ -77,7 +77,8 @@ def team_history(performances: DataFrame, matches: DataFrame) -> DataFrame:
 def workload(performances: DataFrame, matches: DataFrame) -> DataFrame:
     """For each day on which a player played: the time of the last week and of the last four.
 
-    ``load_ratio`` compares that week with the mean of the four; a high one warns of injuries.
+    ``load_ratio`` compares that week with the mean of the four; a high one warns of injuries. It
+    is null if the player had no load in the three weeks before, which leaves nothing to compare.
     """
     played = first_performances(performances, "seconds_played").filter("seconds_played > 0")
     days = matches.selectExpr("id AS match_id", "date(date_played) AS day")
@@ -98,20 +99,26 @@ def workload(performances: DataFrame, matches: DataFrame) -> DataFrame:
                 "seconds_28_days": last(28),
             }
         )
-        .withColumn("load_ratio", F.expr("seconds_7_days / (seconds_28_days / 4)"))
+        .withColumn(
+            "load_ratio", F.expr("4 * seconds_7_days / nullif(seconds_28_days, seconds_7_days)")
+        )
     )
 
 
 def tracking_coverage(
     positions: DataFrame, performances: DataFrame, players: DataFrame
 ) -> DataFrame:
-    """Per match and tracked player: the share of their time tracked, and the running rate in it.
+    """For all who played in a tracked match: the share of their time tracked, and their pace in it.
 
-    Cameras see some players far more than others, so only the rate can be compared between them.
+    Coverage is 0 for a player who was never seen, and null for one whose object is unknown. Cameras
+    see some players far more than others, so only the running rate can be compared between them.
     """
     played = first_performances(performances, "seconds_played").filter("seconds_played > 0")
-    person = ["match_id", "trackable_object"]
-    tracked = attach(with_objects(played, players), distance_and_speed(positions), person, "inner")
+    played = attach(played, positions.select("match_id").distinct(), ["match_id"], "semi")
+    known = attach(played, players.selectExpr("id AS player_id", "trackable_object"), ["player_id"])
+    seen = attach(known, distance_and_speed(positions), ["match_id", "trackable_object"])
+    seconds = F.when(F.isnotnull("trackable_object"), F.zeroifnull("tracked_seconds"))
+    tracked = seen.withColumn("tracked_seconds", seconds)
     return tracked.selectExpr(
         "match_id",
         "player_id",

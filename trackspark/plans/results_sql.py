@@ -85,18 +85,18 @@ SELECT player_id, a.day, a.seconds_played,
     min(nullif(a.day - b.day, 0))::INT AS days_since_previous,
     (sum(b.seconds_played) FILTER (a.day - b.day < 7))::BIGINT AS seconds_7_days,
     (sum(b.seconds_played) FILTER (a.day - b.day < 28))::BIGINT AS seconds_28_days,
-    4 * seconds_7_days / seconds_28_days AS load_ratio
+    if(seconds_28_days > seconds_7_days, 4 * seconds_7_days / seconds_28_days, NULL) AS load_ratio
 FROM days a JOIN days b USING (player_id) WHERE b.day <= a.day GROUP BY 1, 2, 3
 """
 
 PLAYER_TRACKING_COVERAGE = f"""
 WITH {KEPT_PERFORMANCES}
-SELECT match_id, player_id, seconds_played, tracked_seconds,
-    tracked_seconds / seconds_played AS coverage,
-    60 * distance / nullif(tracked_seconds, 0) AS metres_per_minute
-FROM kept JOIN player_dim ON player_dim.id = player_id
-JOIN ({DISTANCE_AND_SPEED}) USING (match_id, trackable_object)
-WHERE seconds_played > 0
+SELECT match_id, player_id, seconds_played, seen AS tracked_seconds,
+    seen / seconds_played AS coverage, 60 * distance / nullif(seen, 0) AS metres_per_minute
+FROM (SELECT *, if(player_dim.id IS NULL, NULL, coalesce(tracked_seconds, 0)) AS seen
+    FROM kept LEFT JOIN player_dim ON player_dim.id = player_id
+    LEFT JOIN ({DISTANCE_AND_SPEED}) USING (match_id, trackable_object))
+WHERE seconds_played > 0 AND match_id IN (SELECT match_id FROM spatial_fact)
 """
 
 SHARED_PLAYING_TIME = f"""
