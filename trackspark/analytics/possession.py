@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackspark.analytics.tracks import INSTANT, points, with_teams
 from trackspark.functions.pitch import is_ball, squared_distance
 from trackspark.functions.time_classes import FIVE_MINUTES
-from trackspark.operators.joins import attach, sieve, with_total
+from trackspark.operators.joins import attach, attach_in_tiles, sieve, with_total
 from trackspark.operators.ordered import (
     clock_slice,
     number_stretches,
@@ -203,19 +203,18 @@ def pass_vectors(positions: DataFrame, possession: DataFrame) -> DataFrame:
     )
 
 
-def ball_with_last_holder(positions: DataFrame, possession: DataFrame) -> DataFrame:
-    """Each ball position with the player who last held the ball, however long ago.
+def with_last_holder(rows: DataFrame, possession: DataFrame) -> DataFrame:
+    """Add the ``holder`` (clock, object and team) at or last before each row's clock, if any.
 
-    This as-of join merges the distinct clocks of ball and holders into one timeline and carries the
-    latest holder forward along it, so no ball row ever meets more than one holder.
+    This as-of join merges the distinct clocks of rows and holders into one timeline and carries the
+    latest holder forward along it, so no row ever meets more than one holder.
     """
     moment = ["timestamp", "match_id"]
-    ball = positions.filter(is_ball()).select("id", "match_id", "timestamp")
     claims = possession.filter("timestamp IS NOT NULL").select(
         *moment, F.struct("timestamp", "trackable_object", "team_id").alias("holder")
     )
     moments = materialize(
-        union_all([claims, ball]).groupBy(*moment).agg(F.min("holder").alias("holder"))
+        union_all([claims, rows]).groupBy(*moment).agg(F.min("holder").alias("holder"))
     )
     carried = with_preceding(
         moments,
@@ -225,7 +224,13 @@ def ball_with_last_holder(positions: DataFrame, possession: DataFrame) -> DataFr
         earlier=("max", F.col("holder")),
     )
     last_holders = carried.select(*moment, F.coalesce("holder", "earlier").alias("holder"))
-    return attach(ball, last_holders, moment).selectExpr(
+    return attach(rows, last_holders, moment)
+
+
+def ball_with_last_holder(positions: DataFrame, possession: DataFrame) -> DataFrame:
+    """Each ball position with the player who last held the ball, however long ago."""
+    ball = positions.filter(is_ball()).select("id", "match_id", "timestamp")
+    return with_last_holder(ball, possession).selectExpr(
         "id",
         "match_id",
         "timestamp",
@@ -247,7 +252,7 @@ def pressure(positions: DataFrame, possession: DataFrame, teams: DataFrame) -> D
 
     is_opponent = F.expr("team_id != holder_team AND trackable_object != holder_object")
     gap = squared_distance("holder.x", "holder.y")
-    in_view = attach(with_teams(points(positions), teams), holder_points, INSTANT, "inner")
+    in_view = attach_in_tiles(with_teams(points(positions), teams), holder_points, INSTANT)
     measured = (
         union_all([in_view.filter(is_opponent).withColumn("gap", gap), holder_points])
         .groupBy(*INSTANT, "holder_object", "holder_team")

@@ -6,7 +6,7 @@
    through stretches too long for any guess.
 
 Candidates meet only through a grid over time and the pitch, so the work per sample depends on how
-crowded its surroundings are, not on the size of its match.
+crowded its surroundings are, not on the size of its match. A crowded cell is shared by many tasks.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from trackspark.model.documents import roster_entries
 from trackspark.model.facts import is_complete
 from trackspark.model.frames import samples
 from trackspark.operators.components import component_roots
-from trackspark.operators.joins import attach
+from trackspark.operators.joins import attach, attach_in_tiles
 from trackspark.operators.ordered import clock_slice, with_adjacent
 from trackspark.operators.ranking import first_per_key
 from trackspark.session import side_by_side
@@ -76,7 +76,7 @@ def _guesses(nodes: DataFrame, known: DataFrame) -> DataFrame:
     start, end, clock = F.col("start"), F.col("end"), F.col("timestamp")
     expected = {f"at_{axis}": on_the_way(start, end, axis) for axis in "xy"}
     near = (
-        attach(_in_cells_around(_absences(known)), _in_own_cell(nodes), CELL, "inner")
+        attach_in_tiles(_in_cells_around(_absences(known)), _in_own_cell(nodes), CELL)
         .filter((clock > start["timestamp"]) & (clock < end["timestamp"]))
         .withColumns(expected)
         .withColumn("miss", F.sqrt(squared_distance("at_x", "at_y")))
@@ -121,7 +121,7 @@ def _links(guessed: DataFrame) -> DataFrame:
     )
     seconds, metres = F.col("seconds"), F.col("metres")
     pairs = (
-        attach(_in_cells_around(onward), _in_own_cell(guessed), CELL, "inner")
+        attach_in_tiles(_in_cells_around(onward), _in_own_cell(guessed), CELL)
         .withColumn("seconds", F.expr("timestamp - start.timestamp"))
         .withColumn("metres", F.sqrt(squared_distance("start.x", "start.y")))
         .filter((seconds > 0) & (seconds <= LINK_SECONDS) & (metres <= _reach(seconds)))

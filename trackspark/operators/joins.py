@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.operators.unions import count_each
+from trackspark.sources.scratch import materialize
 
 BROADCAST_KEYS = 2_000_000
 LISTED_KEYS = 1000
@@ -16,6 +17,8 @@ KEYS_PER_WORD = 2
 MAX_SIEVE_KEYS = 10_000_000
 # A sieve pays for itself only if there are this many times more rows than wanted keys.
 SIEVE_RATIO = 4
+TILE_ROWS = 128
+MAX_TILE_TASKS = 10_000
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,6 +35,31 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*renamed.values())
 
 
+def attach_in_tiles(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """An inner join on non-null ``keys`` of which both sides may have very many rows.
+
+    Adaptive execution splits a key by its bytes, and overlooks one whose few thousand rows make
+    millions of pairs. So ``others``, which should be stored, is counted. A key with more than
+    ``tile_rows`` there is cut into tiles, and each tile meets the key's ``rows`` on its own.
+    """
+    sizes = others.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
+    crowded = materialize(sizes.filter("_tiles > 1"))
+    tiles = crowded.agg(F.sum("_tiles")).first()[0]
+    if not tiles:
+        return attach(rows, others, keys, "inner")
+
+    def in_tiles(side: DataFrame, tile: Column) -> DataFrame:
+        dealt = attach(side, crowded, keys, "inner").withColumn("_tile", tile).drop("_tiles")
+        return dealt.repartition(min(tiles, MAX_TILE_TASKS), *keys, "_tile")
+
+    repeated = in_tiles(rows, F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
+    divided = in_tiles(others, F.pmod(F.xxhash64(*others.columns), F.col("_tiles")))
+    ordinary = attach(rows, attach(others, crowded, keys, "anti"), keys, "inner")
+    return ordinary.unionByName(repeated.join(divided, [*keys, "_tile"]).drop("_tile"))
+
+
 def broadcast_if_few(keys: DataFrame, most: int = BROADCAST_KEYS) -> DataFrame:
     """Count a narrow table of keys, and mark it for broadcast unless it has over ``most`` rows.
 
@@ -57,7 +85,7 @@ def sharing_key(
     values = [row[0] for row in wanted.take(listed + 1)]
     if len(values) <= listed:
         return rows.filter(F.col(key).isin(values))
-    return attach(rows, wanted, [key], "semi")
+    return attach(rows, broadcast_if_few(wanted), [key], "semi")
 
 
 def sieve(
