@@ -1,6 +1,7 @@
 """Every streaming job ends with the same table, however its input arrives and wherever it dies."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.compare import assert_matches_sql, assert_rows
 from trackspark import schemas
 from trackspark.jobs.positions import QUARANTINED_POSITIONS
 from trackspark.plans import streams_sql
+from trackspark.sources.filesystem import Location
 from trackspark.sources.tracking_files import QUARANTINED_LINES
 from trackspark.sources.warehouse import Warehouse
 from trackspark.streaming import job
@@ -28,7 +30,10 @@ FINAL_TABLES = {
 
 
 @pytest.mark.parametrize("kind", FINAL_TABLES, ids=lambda kind: kind.__name__)
-def test_order_batch_borders_and_restarts_do_not_matter(spark, dirty, tmp_path, dying_in, kind):
+def test_order_batch_borders_and_restarts_do_not_matter(
+    spark, dirty, tmp_path, dying_in, monkeypatch, kind
+):
+    monkeypatch.setattr(job, "FOLD_AFTER", 2)
     sent = random.Random(5).sample(dirty[kind.source.name], len(dirty[kind.source.name]))
     static = {name: dirty[name] for name in ("match_metadata", "match_dim")}
     folder = rows.write_tables(tmp_path / "input", **{**static, kind.source.name: sent[0::3]})
@@ -85,10 +90,19 @@ def test_older_and_invalid_documents_change_nothing(tmp_path, warehouse):
     assert_rows(quarantined, [(6, "missing:home_team_score")])
 
 
-def test_a_long_running_stream_compacts_its_table(tmp_path, warehouse, monkeypatch):
-    monkeypatch.setattr(job, "COMPACT_AFTER", 2)
-    for second in (0, 30, 60):
-        rows.write_part(tmp_path, schemas.TRACKING_FRAMES, [rows.frame(arrival=second)])
-    sessions = FeedSessions(str(tmp_path), warehouse, files_per_batch=1)
-    assert [row.frames for row in sessions.catch_up().collect()] == [3]
-    assert sessions.table.replacements() == 1
+def test_a_long_running_stream_keeps_reading_few_folders(tmp_path, warehouse, monkeypatch):
+    def noting_the_size(folder):
+        listed.append(names(folder))
+        return listed[-1]
+
+    listed, names = [], Location.names
+    monkeypatch.setattr(Location, "names", noting_the_size)
+    monkeypatch.setattr(job, "FOLD_AFTER", 2)
+    for second in range(12):
+        sent = rows.frame(rows.sample(1), timestamp=rows.clock(60 * (second % 10)))
+        rows.write_part(tmp_path, schemas.TRACKING_FRAMES, [sent])
+    report = LiveIntensity(str(tmp_path), warehouse, files_per_batch=1).catch_up()
+    assert_rows(report, [(1, "0-5", 5), (1, "5-10", 5)])
+    assert max(map(len, listed)) <= 2
+    for table in (report, warehouse.read(LiveIntensity.ledger)):
+        assert len({Path(file).parent for file in table.inputFiles()}) <= 4

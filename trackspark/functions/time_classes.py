@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +33,17 @@ class TimeClasses:
         """The class of a clock value, from 0; null outside all classes."""
         return F.when(self.covers(seconds), F.floor(F.col(seconds) / self.width).cast("int"))
 
+    def among(self, numbers: Iterable[int | None], seconds: str = "timestamp") -> Column:
+        """True within these classes, stated as ranges by which a Parquet scan skips data."""
+
+        def within(number: int | None) -> Column:
+            if number is None:
+                return ~self.covers(seconds)
+            first = number * self.width
+            return (F.col(seconds) >= first) & (F.col(seconds) < first + self.width)
+
+        return reduce(or_, map(within, numbers), F.lit(False))
+
     def label(self, number: str = "class_no") -> Column:
         """The class's first and last second in rounded minutes, such as ``5-10``; null for null."""
         first = F.col(number) * self.width

@@ -29,10 +29,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """A warehouse table, with whatever loads have added to it. It is an error if there is none."""
-    table = Warehouse(spark, data_dir).table(spec)
-    if not table.exists():
-        raise FileNotFoundError(f"{data_dir} has no table {spec.name}")
-    return table.read()
+    return Warehouse(spark, data_dir).read_existing(spec)
 
 
 def read_several(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:

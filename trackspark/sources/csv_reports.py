@@ -2,54 +2,35 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from trackspark.session import side_by_side
+from trackspark.sources.editions import Editions
 from trackspark.sources.filesystem import Location
 
-log = logging.getLogger(__name__)
 
+class ReportFolder(Editions):
+    """Editions of ``<report>/part-*.csv``. A sorted report's files are in order by their names."""
 
-class ReportFolder:
-    """Holds ``edition=<n>/<report>/part-*.csv``; the newest finished edition is the current one.
-
-    A rerun thus replaces all reports in one step, and a failed run leaves the last ones in force.
-    The files of a sorted report are in order when taken by name.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = Location(spark, root)
-
-    def publish(self, reports: Mapping[str, DataFrame]) -> str:
-        """Write ``reports`` under their names, in place of the earlier ones; return the folder."""
-        edition = self._edition(max(self.root.numbers("edition"), default=0) + 1)
+    def stage(self, reports: Mapping[str, DataFrame]) -> Location:
+        """Write ``reports`` under their names into a new edition, which is not in force yet."""
+        edition = self.new_edition()
         writes = [
             partial(report.write.csv, (edition / name).path, header=True)
             for name, report in reports.items()
         ]
         side_by_side(self.spark, writes)
-        (edition / "_done").create_file()
-        log.info("published %s in %s", " and ".join(reports), edition.path)
-        return edition.path
+        return edition
 
-    def current(self) -> str:
-        """The folder of the edition in force."""
-        for edition in map(self._edition, reversed(self.root.numbers("edition"))):
-            if (edition / "_done").exists():
-                return edition.path
-        raise FileNotFoundError(f"no reports have been published in {self.root.path}")
+    def publish(self, reports: Mapping[str, DataFrame]) -> None:
+        """Write ``reports`` in place of the earlier ones."""
+        self.make_current(self.stage(reports))
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """Read a current report back, failing if its header or a line does not fit ``schema``."""
-        return self.spark.read.csv(
-            f"{self.current()}/{name}", schema, header=True, enforceSchema=False, mode="FAILFAST"
-        )
-
-    def _edition(self, number: int) -> Location:
-        return self.root / f"edition={number}"
+        path = (self.current() / name).path
+        return self.spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")

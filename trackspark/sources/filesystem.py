@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +18,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         filesystem, path = self._resolve()
         return filesystem.exists(path)
@@ -35,6 +42,33 @@ class Location:
         filesystem, path = self._resolve()
         filesystem.create(path, False).close()
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        filesystem, path = self._resolve()
+        with closing(filesystem.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def publish_text(self, text: str) -> None:
+        """Give a small file new content by a rename, so that no reader sees a part of it."""
+        filesystem, path = self._resolve()
+        if filesystem.getUri().getScheme() == "file":
+            # A checksum file could not change in the same step.
+            filesystem = filesystem.getRawFileSystem()
+        draft = path.suffix(f".{uuid.uuid4().hex}")
+        with closing(filesystem.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if not filesystem.rename(draft, path):
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf())
+            context.rename(draft, path, options)
+
+    def move_to(self, target: Location) -> None:
+        filesystem, path = self._resolve()
+        if not filesystem.rename(path, target._resolve()[1]):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

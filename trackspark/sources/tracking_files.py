@@ -22,7 +22,9 @@ WRONG_TYPE = "wrong_type"
 BAD_CLOCK = "bad_clock"
 LINE_FAULTS = (UNDECODABLE, MISSING_KEY, WRONG_TYPE, BAD_CLOCK)
 
-QUARANTINED_LINES = TableSpec("quarantined_lines", extended(TRACKING_LINES.schema, fault=STRING))
+QUARANTINED_LINES = TableSpec(
+    "quarantined_lines", extended(TRACKING_LINES.schema, fault=STRING), unit=("file_name",)
+)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,6 +61,11 @@ def match_of_file() -> Column:
     return F.regexp_extract("file_name", FILE_NAME_PATTERN, 1).try_cast("bigint")
 
 
+def of_match_files(lines: DataFrame) -> DataFrame:
+    """The lines of properly named files; those of other files need not be decoded."""
+    return lines.filter(F.col("file_name").rlike(FILE_NAME_PATTERN))
+
+
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Decode each line into a frame, or say what is wrong with it. No line stops the read.
 

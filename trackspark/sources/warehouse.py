@@ -3,7 +3,10 @@
 A plain Parquet append shows its files one by one, and a restarted job cannot tell how far it got.
 So every write goes to a new folder ``<table>/batch=<n>``, and counts once an empty marker file for
 it lies in ``<table>/_done``. A job that dies while writing leaves a folder without a marker, which
-readers ignore. Files are never changed or removed. One job at a time may write to a table.
+readers ignore. Rows are never changed or removed. One job at a time may write to a table.
+
+A stream folds its many small batches. The file ``<table>/_folded`` then names the batches in force,
+and later markers go to a new folder, so that no reader has to list the table's whole history.
 """
 
 from __future__ import annotations
@@ -43,6 +46,14 @@ class Batch:
     mode: str
     label: str
 
+    def __str__(self) -> str:
+        return f"{self.number}-{self.mode}-{self.label}"
+
+
+def _parse_markers(names: Sequence[str]) -> list[Batch]:
+    markers = map(MARKER.fullmatch, names)
+    return sorted(Batch(int(found[1]), found[2], found[3]) for found in markers if found)
+
 
 class Table:
     """A table that can be appended to, replaced unit by unit, or rewritten.
@@ -60,6 +71,15 @@ class Table:
         """Add ``rows``."""
         self._write(rows, APPEND, label)
 
+    def append_missing(self, rows: DataFrame, label: str = "") -> None:
+        """Add those ``rows`` that the table lacks, so that a rerun lists nothing twice."""
+        if self.exists():
+            present = self.read()
+            if self.spec.unit:
+                present = sharing_key(present, rows, self.spec.unit[0])
+            rows = attach(conform(rows, self.spec), present, self.spec.columns, "anti")
+        self.append(rows, label)
+
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows`` in place of all earlier rows of the same units (see ``TableSpec.unit``)."""
         if not self.spec.unit:
@@ -78,9 +98,11 @@ class Table:
         if self.spec.unit:
             # Keeps a unit's rows together, so that Parquet statistics let readers skip the rest.
             rows = rows.sortWithinPartitions(*self.spec.unit)
-        number = max(self.folder.numbers("batch"), default=0) + 1
+        number = self.version() + 1
+        while (self.folder / f"batch={number}").exists():
+            number += 1
         rows.write.parquet(self._batch_path(number))
-        return self.folder / "_done" / f"{number}-{mode}-{label}"
+        return self._markers(self._folded()) / str(Batch(number, mode, label))
 
     def compact(self) -> None:
         """Fold all batches into one, whose files each hold a range of units.
@@ -90,16 +112,41 @@ class Table:
         ranges = [*self.spec.unit, F.xxhash64(*self.spec.columns)]
         self.rewrite(self.read().repartitionByRange(*ranges))
 
+    def fold(self, after: int) -> None:
+        """Merge the batches since the last fold into one, if there are ``after`` or more.
+
+        Earlier folds join in while they stand for no more batches than are being merged. Over n
+        batches a row is thus written about log n times, and a read opens about log n folders.
+        """
+        current, folded = self._current_batches(), self._folded()
+        kept = [batch for batch in current if batch in folded]
+        if len(current) - len(kept) < after:
+            return
+        ends = [0, *(batch.number for batch in kept)]
+        while kept and ends[-1] - ends[-2] <= current[-1].number + 1 - ends[-1]:
+            kept, ends = kept[:-1], ends[:-1]
+        merged = current[len(kept) :]
+        if merged[0].mode == REWRITE and len(merged) > 1:
+            kept, merged = merged[:1], merged[1:]
+        mode, rows = merged[0].mode, self._without_replaced(self._scan(merged), merged[1:])
+        if any(batch.mode != mode for batch in merged):
+            kept, mode, rows = [], REWRITE, self.read()
+        marker = self.stage(rows, mode=mode).name
+        (self.folder / "_folded").publish_text("\n".join([*map(str, kept), marker]))
+
     def exists(self) -> bool:
         return self.base.exists() or bool(self._batches())
 
     def holds(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
+        """Whether a write with this label has finished since the last fold."""
         return any(batch.label == label for batch in self._batches())
 
-    def replacements(self) -> int:
-        """The number of replacing batches that every read has to merge."""
-        return sum(batch.mode == REPLACE for batch in self._current_batches())
+    def version(self) -> int:
+        """The number of the last finished write; 0 before the first."""
+        return max((batch.number for batch in self._batches()), default=0)
+
+    def last_label(self) -> str:
+        return max(self._batches(), default=Batch(0, APPEND, "")).label
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not show in the returned DataFrame."""
@@ -117,6 +164,11 @@ class Table:
         batches = [batch for batch in self._batches() if batch.label == label]
         return self._scan(batches).drop("batch")
 
+    def written_since(self, version: int) -> DataFrame:
+        """The rows of all writes after a ``version``; after a compaction, that is all rows."""
+        batches = [batch for batch in self._current_batches() if batch.number > version]
+        return self._scan(batches).drop("batch")
+
     def _write(self, rows: DataFrame, mode: str, label: str) -> None:
         if not (label and self.holds(label)):
             self.stage(rows, label, mode).create_file()
@@ -132,8 +184,15 @@ class Table:
 
     def _batches(self) -> list[Batch]:
         """The finished writes, oldest first."""
-        markers = map(MARKER.fullmatch, (self.folder / "_done").names())
-        return sorted(Batch(int(found[1]), found[2], found[3]) for found in markers if found)
+        folded = self._folded()
+        return folded + _parse_markers(self._markers(folded).names())
+
+    def _folded(self) -> list[Batch]:
+        listing = self.folder / "_folded"
+        return _parse_markers(listing.read_text().split()) if listing.exists() else []
+
+    def _markers(self, folded: list[Batch]) -> Location:
+        return self.folder / (f"_done-after-{folded[-1].number}" if folded else "_done")
 
     def _current_batches(self) -> list[Batch]:
         """The finished writes from the last rewrite on."""
@@ -181,12 +240,18 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
+    def read_existing(self, spec: TableSpec) -> DataFrame:
+        """Like ``read``, but a missing table is an error, so that a mistyped path is noticed."""
+        if not self.table(spec).exists():
+            raise FileNotFoundError(f"{self.base} has no table {spec.name}")
+        return self.read(spec)
+
     def taken_ids(self, spec: TableSpec, offered: DataFrame) -> DataFrame:
-        """The stored ids that the rows ``offered`` to one of the six tables must not have."""
+        """The stored ids, with their units, that the rows ``offered`` must not have."""
         stored = self.read(spec)
         if self.ids_per_match and "match_id" in spec.unit:
             stored = sharing_key(stored, offered, "match_id")
-        return stored.select("id")
+        return stored.select(*dict.fromkeys(["id", *spec.unit]))
 
     def append_in_order(self, batches: Sequence[tuple[TableSpec, DataFrame]], label: str) -> None:
         """Append to several tables: the rows are written side by side, and shown table by table."""

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.jobs.intake import take_in_lines
-from trackspark.jobs.positions import quarantine_incomplete
+from trackspark.jobs.positions import QUARANTINED_POSITIONS, quarantine_incomplete
 from trackspark.model.dimensions import match_dim
 from trackspark.model.documents import latest_documents
 from trackspark.model.facts import POSITION, positions, with_position_id
+from trackspark.model.frames import frame_seconds
 from trackspark.operators.constraints import row_fault
 from trackspark.operators.joins import attach, sharing_key
 from trackspark.schemas import (
@@ -25,7 +26,12 @@ from trackspark.schemas import (
     extended,
 )
 from trackspark.sources.scratch import Scratch
-from trackspark.sources.tracking_files import sound_frames, stream_lines
+from trackspark.sources.tracking_files import (
+    QUARANTINED_LINES,
+    of_match_files,
+    sound_frames,
+    stream_lines,
+)
 from trackspark.streaming.job import StreamJob
 
 # The match dimension itself; rows that no stream wrote read as having no delivery.
@@ -40,14 +46,17 @@ class PositionIngest(StreamJob):
 
     source = TRACKING_LINES
     target = SPATIAL_FACT
+    quarantines = (QUARANTINED_LINES, QUARANTINED_POSITIONS)
 
     def open(self) -> DataFrame:
-        return stream_lines(self.spark, self.input_dir, self.files_per_batch)
+        return of_match_files(stream_lines(self.spark, self.input_dir, self.files_per_batch))
 
     def apply(self, batch: DataFrame, scratch: Scratch, label: str) -> None:
         frames = sound_frames(take_in_lines(batch, self.warehouse, scratch, label))
         frames = quarantine_incomplete(frames, self.warehouse, label)
-        known = sharing_key(self.table.read(), frames, "match_id").select(*POSITION)
+        first, last = frames.agg(F.min(frame_seconds()), F.max(frame_seconds())).first()
+        meanwhile = self.table.read().filter(F.col("timestamp").between(F.lit(first), F.lit(last)))
+        known = sharing_key(meanwhile, frames, "match_id").select(*POSITION)
         new = attach(positions(frames), known, POSITION, "anti")
         self.table.append(with_position_id(new), label)
 
@@ -57,6 +66,7 @@ class MatchUpsert(StreamJob):
 
     source = MATCH_METADATA
     target = DELIVERED_MATCH_DIM
+    quarantines = (QUARANTINED_MATCHES,)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return match_dim(stream, "delivery_id").withColumn("fault", row_fault(MATCH_DIM))

@@ -6,8 +6,8 @@ had finished are skipped.
 
 Frames can be days late and must still count exactly once, so no watermark could ever release the
 state of a streaming deduplication. State that grows with every position therefore lives in tables,
-of which a micro-batch reads only the matches that it touches. Spark's state store is used where the
-state is no larger than the result.
+of which a micro-batch reads only the matches and clocks that it touches, from a few folders.
+Spark's state store is used where the state is no larger than the result.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ log = logging.getLogger(__name__)
 
 # The property in which Spark tells a micro-batch the id that its query keeps across restarts.
 QUERY_ID = "sql.streaming.queryId"
-# The target is compacted once this many micro-batches have replaced rows in it.
-COMPACT_AFTER = 50
+# A table's recent batches are folded into one when there are this many.
+FOLD_AFTER = 16
 
 
 class StreamJob(ABC):
@@ -36,6 +36,7 @@ class StreamJob(ABC):
 
     source: TableSpec = TRACKING_FRAMES
     target: TableSpec
+    quarantines: tuple[TableSpec, ...] = ()
     output_mode = "append"
 
     def __init__(
@@ -47,6 +48,9 @@ class StreamJob(ABC):
         self.warehouse = warehouse
         self.table = warehouse.table(self.target)
 
+    def written_tables(self) -> tuple[TableSpec, ...]:
+        return (self.target, *self.quarantines)
+
     def open(self) -> DataFrame:
         """The stream of rows that arrive in the input folder."""
         return stream_table(self.spark, self.input_dir, self.source, self.files_per_batch)
@@ -83,8 +87,10 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         label = f"{self.spark.sparkContext.getLocalProperty(QUERY_ID)}-{number}"
+        for table in map(self.warehouse.table, self.written_tables()):
+            # A fold forgets labels, and a replayed micro-batch still needs its own.
+            if not table.holds(label):
+                table.fold(FOLD_AFTER)
         with Scratch(self.spark) as scratch:
             self.apply(batch, scratch, label)
         log.info("%s: finished micro-batch %d", self.target.name, number)
-        if self.table.replacements() >= COMPACT_AFTER:
-            self.table.compact()

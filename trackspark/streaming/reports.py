@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,7 +12,7 @@ from trackspark.analytics.intensity import intensity_by_class
 from trackspark.analytics.possession import match_shares
 from trackspark.analytics.spread import spread_by_class
 from trackspark.functions.pitch import is_person
-from trackspark.functions.time_classes import FIVE_MINUTES, TWO_MINUTES
+from trackspark.functions.time_classes import FIVE_MINUTES, TWO_MINUTES, TimeClasses
 from trackspark.model.documents import latest_documents
 from trackspark.model.facts import detections, holdings, is_complete, with_roster_teams
 from trackspark.operators.joins import attach, sharing_key
@@ -40,10 +40,11 @@ class LiveReport(StreamJob):
     """
 
     ledger: TableSpec
+    # The parts into which a match's report falls; without any, it is revised whole.
+    classes: TimeClasses | None = None
 
-    @abstractmethod
-    def part(self) -> Column:
-        """Which part of its match's report a ledger row falls in."""
+    def written_tables(self) -> tuple[TableSpec, ...]:
+        return (self.target, self.ledger)
 
     @abstractmethod
     def lines(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
@@ -52,16 +53,21 @@ class LiveReport(StreamJob):
     def apply(self, batch: DataFrame, scratch: Scratch, label: str) -> None:
         ledger = self.warehouse.table(self.ledger)
         ledger.append(batch, label)
-        arrived = ledger.written_by(label).select("match_id", self.part().alias("part"))
+        part = self.classes.number() if self.classes else F.col("match_id")
+        arrived = ledger.written_by(label).select("match_id", part.alias("part"))
         parts = scratch.keep(arrived.distinct())
-        known = sharing_key(ledger.read(), parts, "match_id").distinct()
-        rows = attach(known.withColumn("part", self.part()), parts, parts.columns, "semi")
+        known = sharing_key(ledger.read(), parts, "match_id")
+        if self.classes:
+            touched = parts.agg(F.collect_set(F.struct("part"))).first()[0]
+            known = known.filter(self.classes.among([row.part for row in touched]))
+        rows = attach(known.distinct().withColumn("part", part), parts, parts.columns, "semi")
         self.table.replace(self.lines(rows, parts), label)
 
 
 class LiveIntensity(LiveReport):
     """Keeps the intensity report current."""
 
+    classes = FIVE_MINUTES
     ledger = TableSpec("live_intensity_positions", POSITION_SCHEMA, unit=("match_id",))
     target = TableSpec(
         "live_intensity",
@@ -72,9 +78,6 @@ class LiveIntensity(LiveReport):
     def transform(self, stream: DataFrame) -> DataFrame:
         return detections(stream.filter(is_complete()))
 
-    def part(self) -> Column:
-        return FIVE_MINUTES.number()
-
     def lines(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
         return intensity_by_class(rows)
 
@@ -82,6 +85,7 @@ class LiveIntensity(LiveReport):
 class LiveSpread(LiveReport):
     """Keeps the spread report current, revising a class when late frames move its centroids."""
 
+    classes = TWO_MINUTES
     ledger = TableSpec("live_spread_positions", POSITION_SCHEMA, unit=("match_id",))
     target = TableSpec(
         "live_spread",
@@ -92,9 +96,6 @@ class LiveSpread(LiveReport):
     def transform(self, stream: DataFrame) -> DataFrame:
         return detections(stream.filter(is_complete())).filter(is_person())
 
-    def part(self) -> Column:
-        return TWO_MINUTES.number()
-
     def lines(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
         return spread_by_class(rows)
 
@@ -119,9 +120,6 @@ class LivePossessionShare(LiveReport):
     def transform(self, stream: DataFrame) -> DataFrame:
         return holdings(stream).dropna()
 
-    def part(self) -> Column:
-        return F.col("match_id")
-
     def lines(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
         deliveries = read_table(self.spark, self.input_dir, MATCH_METADATA)
         deliveries = sharing_key(deliveries, parts.selectExpr("match_id AS id"), "id")
