@@ -57,6 +57,11 @@ def test_rows_that_share_few_or_many_keys(spark, listed):
     assert_rows(found, [(7,), (8,), (9,)])
 
 
+def test_tiles_change_no_row_of_a_join(spark, series):
+    others = spark.range(43).selectExpr("if(id < 40, 1, 2) AS key", "id % 30 AS other")
+    assert_rows(joins.attach_in_tiles(series, others, ["key"], 8), series.join(others, "key"))
+
+
 def test_count_each_covers_the_keys_of_all_tables(spark):
     counts = unions.count_each(["id"], a=spark.range(2), b=spark.range(1, 3), c=spark.range(0))
     assert_rows(counts, [(0, 1, 0, 0), (1, 1, 1, 0), (2, 0, 1, 0)])
@@ -65,7 +70,9 @@ def test_count_each_covers_the_keys_of_all_tables(spark):
 def test_key_faults(spark):
     ids = ["new", "twice", "twice", "stored", "both", "both", None, None]
     offered = spark.createDataFrame([(name,) for name in ids], "id string")
-    stored = spark.createDataFrame([("stored",), ("both",), ("other",)], "id string")
+    stored = spark.createDataFrame(
+        [("stored", 1), ("both", 2), ("other", 3)], "id string, match_id long"
+    )
     faults = [None, *2 * [constraints.ID_REPEATED], *3 * [constraints.ID_STORED], None, None]
     assert_rows(constraints.with_key_fault(offered, stored), zip(ids, faults))
 
@@ -160,7 +167,7 @@ def test_pagerank(spark, chance, block_edges):
 
 
 @pytest.mark.parametrize("limits", [{}, {"cell_vectors": 10, "tile_vectors": 8}])
-def test_nearest_neighbours_are_exact_at_full_reach(spark, chance, limits):
+def test_nearest_neighbours_are_exact(spark, chance, limits):
     vectors = {key: np.array([chance.random() for _ in range(4)]) for key in range(80)}
     vectors |= {key: np.array([1.0, 0.0, 0.0, 0.0]) for key in range(100, 140)}
     table = spark.createDataFrame(

@@ -1,16 +1,19 @@
 """Properties of the plans that decide whether they hold at scale."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, physical_plan
+from tests.compare import physical_plan
 from trackspark.analytics import possession, tracks
-from trackspark.operators.joins import broadcast_if_few, with_total
+from trackspark.operators import constraints
+from trackspark.operators.joins import attach_in_tiles, broadcast_if_few, with_total
 from trackspark.operators.ranking import first_per_key
 from trackspark.plans.catalog import named_queries
 from trackspark.schemas import SPATIAL_FACT
+from trackspark.sources.scratch import materialize
 from trackspark.sources.warehouse import Warehouse
 
 ROWS = 60_000
@@ -110,13 +113,37 @@ def test_a_hot_track_is_followed_by_many_tasks(one_hot_match):
     assert fullest_task(tracks.point_steps(one_object)) < 0.15
 
 
-def test_tracks_take_a_second_shuffle_only_to_merge_a_heap(spark, dirty_dir, monkeypatch):
-    positions = Warehouse(spark, dirty_dir).read(SPATIAL_FACT)
-    direct = tracks.point_steps(positions)
-    monkeypatch.setattr(tracks, "HEAP_ROWS", 3)
-    merged_first = tracks.point_steps(positions)
-    assert [shuffles(physical_plan(steps)) for steps in (direct, merged_first)] == [1, 2]
-    assert_rows(merged_first, direct)
+def test_tracks_read_the_positions_once(spark, plan_of):
+    tracker = spark.sparkContext.statusTracker()
+    jobs_before = max(tracker.getJobIdsForGroup(), default=0)
+    assert plan_of("distance_and_speed").count("ReadSchema") == 1
+    assert max(tracker.getJobIdsForGroup(), default=0) == jobs_before
+
+
+def test_the_pairs_of_a_crowded_key_are_formed_by_many_tasks(spark):
+    crowd = spark.range(0, 1500, 1, 1).selectExpr("0 AS key", "id")
+    pairs = attach_in_tiles(crowd, crowd.withColumnRenamed("id", "other"), ["key"])
+    assert fullest_task(pairs.select("key")) < 0.25
+
+
+def test_stored_ids_are_not_shuffled_even_where_the_sieve_gives_up(spark, configured, monkeypatch):
+    def ids(first, stop):
+        numbers = spark.range(first, stop)
+        return materialize(numbers.selectExpr("sha2(string(id), 256) id", "id DIV 100 match_id"))
+
+    def noting_the_plan(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    plans = []
+    monkeypatch.setattr(constraints, "sieve", partial(constraints.sieve, max_keys=10))
+    monkeypatch.setattr(constraints, "materialize", noting_the_plan)
+    offered = ids(4995, 6000).withColumn("match_id", F.lit(-1))
+    with configured(AS_IF_LARGE):
+        assert constraints.with_key_fault(offered, ids(0, 5000)).dropna().count() == 5
+    by_hash, confirming = plans
+    assert "Sort" not in by_hash and not re.search(r"Exchange\nInput.*\bid#", by_hash)
+    assert "EqualTo(match_id,49)" in confirming and "SortMergeJoin" not in confirming
 
 
 def test_a_hot_clock_value_is_numbered_by_many_tasks(one_hot_match):

@@ -21,7 +21,7 @@ def take_in_lines(
     """Return all lines decoded; the bad ones are also added to ``quarantined_lines``."""
     decoded = scratch.keep(decode_lines(lines))
     # Without the hint, every task of the scan would write a file for its few bad lines.
-    warehouse.table(QUARANTINED_LINES).append(bad_lines(decoded).hint("rebalance"), label)
+    warehouse.table(QUARANTINED_LINES).append_missing(bad_lines(decoded).hint("rebalance"), label)
     return decoded
 
 
@@ -30,5 +30,5 @@ def take_in_documents(
 ) -> DataFrame:
     """Return the readable deliveries; the others are added to ``quarantined_documents``."""
     decoded = scratch.keep(decode_bodies(bodies))
-    warehouse.table(QUARANTINED_DOCUMENTS).append(unreadable_documents(decoded), label)
+    warehouse.table(QUARANTINED_DOCUMENTS).append_missing(unreadable_documents(decoded), label)
     return readable_documents(decoded)

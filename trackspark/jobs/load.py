@@ -164,13 +164,13 @@ def _record_verdicts(offers: Sequence[Offer], warehouse: Warehouse, load_id: str
         table_name = F.lit(spec.name).alias("table_name")
         unit_id = F.col(spec.unit[0]).alias("unit_id")
         offered.append(rows.select(key, table_name, unit_id, row_fault(spec).alias("row_fault")))
-        stored.append(warehouse.taken_ids(spec, rows).select(key))
+        stored.append(warehouse.taken_ids(spec, rows).select(key, unit_id))
 
     unit = ["table_name", "unit_id"]
     # The window holds one row per kind of fault.
     refused = F.count("fault").over(Window.partitionBy(*unit)) > 0
     verdicts = (
-        with_key_fault(union_all(offered), union_all(stored))
+        with_key_fault(union_all(offered), union_all(stored), "unit_id")
         .groupBy(*unit, F.coalesce("row_fault", "key_fault").alias("fault"))
         .agg(F.count("*").alias("row_count"))
         .withColumns({"refused": refused, "load_id": F.lit(load_id)})

@@ -25,7 +25,7 @@ def upsert_players(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     table = warehouse.table(PLAYER_DIM)
     mentions = player_mentions(documents).withColumn("fault", row_fault(PLAYER_DIM))
-    warehouse.table(QUARANTINED_PLAYERS).append(mentions.filter("fault IS NOT NULL"))
+    warehouse.table(QUARANTINED_PLAYERS).append_missing(mentions.filter("fault IS NOT NULL"))
 
     whole_row = F.struct(*PLAYER_DIM.columns)
     outcome = F.when(F.isnull("stored"), "inserted").when(F.col("stored") != whole_row, "updated")

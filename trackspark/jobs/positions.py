@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.analytics.intensity import intensity_by_class
-from trackspark.model.facts import POSITION, is_complete, spatial_fact
+from trackspark.model.facts import is_complete, positions, spatial_fact
 from trackspark.operators.constraints import ID_REPEATED, ID_STORED, row_fault, with_key_fault
-from trackspark.operators.joins import attach, broadcast_if_few
+from trackspark.operators.joins import attach, broadcast_if_few, sharing_key
 from trackspark.operators.ranking import first_per_key
 from trackspark.operators.unions import count_each
 from trackspark.schemas import BIGINT, BOOLEAN, SPATIAL_FACT, STRING, TableSpec, extended, record
@@ -16,7 +18,7 @@ from trackspark.sources.scratch import Scratch, materialize
 from trackspark.sources.warehouse import Warehouse, new_label
 
 QUARANTINED_POSITIONS = TableSpec(
-    "quarantined_positions", extended(SPATIAL_FACT.schema, fault=STRING)
+    "quarantined_positions", extended(SPATIAL_FACT.schema, fault=STRING), unit=("match_id",)
 )
 REFUSED_BATCHES = TableSpec(
     "refused_position_batches",
@@ -27,13 +29,17 @@ INTENSITY_REPORT = TableSpec(
     record(match_id=BIGINT, intense_class=STRING, actions=BIGINT, reloaded=BOOLEAN),
     unit=("match_id",),
 )
+# The label of a write to the report tells the version of the position table that it reflects.
+REPORTED_VERSION = "positions-"
+MATCH = ["match_id"]
+PRECEDENCE = ["match_id", "trackable_object", "period", "timestamp", "x", "y", "z"]
 
 
 def quarantine_incomplete(frames: DataFrame, warehouse: Warehouse, label: str = "") -> DataFrame:
     """Set the positions of frames without clock or period aside; return the other frames."""
     incomplete = spatial_fact(frames.filter(~is_complete()))
     quarantine = warehouse.table(QUARANTINED_POSITIONS)
-    quarantine.append(incomplete.withColumn("fault", row_fault(SPATIAL_FACT)), label)
+    quarantine.append_missing(incomplete.withColumn("fault", row_fault(SPATIAL_FACT)), label)
     return frames.filter(is_complete())
 
 
@@ -71,35 +77,67 @@ def append_new(frames: DataFrame, warehouse: Warehouse) -> DataFrame:
     table, label = warehouse.table(SPATIAL_FACT), new_label()
     stored, fault = table.read(), F.col("key_fault")
     with Scratch(warehouse.spark) as scratch:
-        offered = scratch.keep(spatial_fact(quarantine_incomplete(frames, warehouse, label)))
-        taken = warehouse.taken_ids(SPATIAL_FACT, offered)
-        judged = with_key_fault(offered.select("id", "match_id"), taken)
-        conflicts = materialize(judged.filter(fault.isNotNull()))
-        # Different positions can share an id (see ``content_ids``); one of them gets it.
-        rivals = offered.join(conflicts.filter(fault == ID_REPEATED), "id", "semi")
-        winners = first_per_key(rivals, ["id"], POSITION)
-        table.append(offered.join(conflicts, "id", "anti").union(winners), label)
+        offered = scratch.keep(spatial_fact(quarantine_incomplete(frames, warehouse)))
+        judged = with_key_fault(offered, warehouse.taken_ids(SPATIAL_FACT, offered))
+        skipped = materialize(judged.filter(fault == ID_STORED).select("match_id"))
+        table.append(_one_per_free_id(judged), label)
 
     return count_each(
         ["match_id"],
         rows_before=stored,
-        quarantined=warehouse.table(QUARANTINED_POSITIONS).written_by(label),
-        skipped=conflicts.filter(fault == ID_STORED),
+        quarantined=positions(frames.filter(~is_complete())),
+        skipped=skipped,
         appended=table.written_by(label),
         rows_after=table.read(),
     )
 
 
 def replace_matches(frames: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Put delivered matches in place of their stored positions and intensity lines.
+    """Put delivered matches in place of their stored positions; return the refreshed report.
 
-    Other matches are neither read nor rewritten, except to create the report if it is missing; so
-    it lacks matches that other jobs have appended since then. Returns the stored report.
+    Other matches keep their rows, and with them their ids. A position whose id is kept by such a
+    row, or by a lower position, is quarantined.
     """
     table, report = warehouse.table(SPATIAL_FACT), warehouse.table(INTENSITY_REPORT)
     if not report.exists():
-        report.append(intensity_by_class(table.read()).withColumn("reloaded", F.lit(False)))
-    label = new_label()
-    table.replace(spatial_fact(quarantine_incomplete(frames, warehouse, label)), label)
-    report.replace(intensity_by_class(table.written_by(label)).withColumn("reloaded", F.lit(True)))
+        lines = intensity_by_class(table.read()).withColumn("reloaded", F.lit(False))
+        report.append(lines, f"{REPORTED_VERSION}{table.version()}")
+    with Scratch(warehouse.spark) as scratch:
+        offered = scratch.keep(spatial_fact(quarantine_incomplete(frames, warehouse)))
+        delivered = broadcast_if_few(scratch.keep(offered.select("match_id").distinct()))
+        kept_ids = attach(warehouse.taken_ids(SPATIAL_FACT, offered), delivered, MATCH, "anti")
+        judged = with_key_fault(offered, kept_ids)
+        clashing = scratch.keep(judged.filter("key_fault IS NOT NULL"))
+        losers = attach(clashing, _one_per_free_id(clashing), SPATIAL_FACT.columns, "anti")
+        quarantine = warehouse.table(QUARANTINED_POSITIONS)
+        quarantine.append_missing(losers.withColumnRenamed("key_fault", "fault"))
+
+        winners = _one_per_free_id(judged)
+        if clashing.isEmpty() or attach(delivered, winners, MATCH, "anti").isEmpty():
+            table.replace(winners)
+            _refresh_report(warehouse, delivered, report.replace)
+        else:
+            # A match that is left without any row has none to replace its old ones with.
+            table.rewrite(attach(table.read(), delivered, MATCH, "anti").union(winners))
+            _refresh_report(warehouse, delivered, report.rewrite)
     return report.read()
+
+
+def _one_per_free_id(judged: DataFrame) -> DataFrame:
+    """Different positions can share an id (see ``content_ids``); the lowest of them gets it."""
+    rivals = judged.filter(F.col("key_fault") == ID_REPEATED)
+    winners = first_per_key(rivals, ["id"], PRECEDENCE)
+    return judged.filter("key_fault IS NULL").union(winners).drop("key_fault")
+
+
+def _refresh_report(
+    warehouse: Warehouse, delivered: DataFrame, write: Callable[[DataFrame, str], None]
+) -> None:
+    """Recompute the lines of every match that any job has written to since the last refresh."""
+    table, report = warehouse.table(SPATIAL_FACT), warehouse.table(INTENSITY_REPORT)
+    reported = int(report.last_label().partition(REPORTED_VERSION)[2] or 0)
+    outdated = sharing_key(table.read(), table.written_since(reported), "match_id")
+    reloaded = delivered.union(report.read().filter("reloaded").select("match_id")).distinct()
+    flags = reloaded.withColumn("reloaded", F.lit(True))
+    lines = attach(intensity_by_class(outdated), flags, MATCH)
+    write(lines.fillna({"reloaded": False}), f"{REPORTED_VERSION}{table.version()}")

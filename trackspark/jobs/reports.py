@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from trackspark.analytics.spread import spread_by_class
 from trackspark.jobs.intake import take_in_lines
 from trackspark.jobs.positions import quarantine_incomplete
 from trackspark.model.facts import spatial_fact
+from trackspark.operators.unions import union_all
 from trackspark.schemas import (
     BIGINT,
     BOOLEAN,
@@ -25,7 +28,7 @@ from trackspark.schemas import (
 )
 from trackspark.sources.csv_reports import ReportFolder
 from trackspark.sources.scratch import Scratch
-from trackspark.sources.tracking_files import sound_frames
+from trackspark.sources.tracking_files import of_match_files, sound_frames
 from trackspark.sources.warehouse import Warehouse
 
 MATCH_SUMMARY = TableSpec(
@@ -46,20 +49,44 @@ MATCH_SUMMARY = TableSpec(
 )
 
 
-def export_reports(positions: DataFrame, folder: ReportFolder, by_match: bool = False) -> DataFrame:
-    """Publish the reports ``actions`` and ``spread``, highest value first, in place of the last.
+def sorted_reports(positions: DataFrame, by_match: bool = False) -> dict[str, DataFrame]:
+    """The reports ``actions`` and ``spread``, highest value first.
 
     Without ``by_match`` they have two columns, class and value: spreads are 32-bit floats, and
-    matches with equal figures merge into one line. Returns the lines read back from the files, as
-    ``report``, ``time_class`` and ``value``.
+    matches with equal figures merge into one line.
     """
     reports = {"actions": intensity_by_class(positions), "spread": spread_by_class(positions)}
     if not by_match:
         reports["spread"] = reports["spread"].withColumn("spread", F.col("spread").cast("float"))
         reports = {name: lines.drop("match_id").distinct() for name, lines in reports.items()}
-    folder.publish(
-        {name: lines.orderBy(F.desc(name), *lines.columns[:-1]) for name, lines in reports.items()}
-    )
+    return {name: rows.orderBy(F.desc(name), *rows.columns[:-1]) for name, rows in reports.items()}
+
+
+def control_figures(folder: ReportFolder, reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of lines, their sum and the first value in the current files of each report."""
+
+    def figures(name: str) -> DataFrame:
+        place = F.struct(
+            "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
+        )
+        lines = folder.read(name, reports[name].schema)
+        return lines.select(F.col(name).cast("double").alias("value"), place.alias("place")).agg(
+            F.lit(name).alias("report"),
+            F.count("*").alias("line_count"),
+            F.zeroifnull(F.sum("value")).alias("total_value"),
+            F.min_by("value", "place").alias("first_value"),
+        )
+
+    return union_all(map(figures, reports))
+
+
+def export_reports(positions: DataFrame, folder: ReportFolder, by_match: bool = False) -> DataFrame:
+    """Publish the ``sorted_reports`` in place of the last.
+
+    Returns the lines read back from the files, as ``report``, ``time_class`` and ``value``.
+    """
+    reports = sorted_reports(positions, by_match)
+    folder.publish(reports)
 
     def read_back(name: str) -> DataFrame:
         *match, time_class, value = reports[name].columns
@@ -82,7 +109,7 @@ def reports_from_lines(lines: DataFrame, warehouse: Warehouse, folder: ReportFol
     if table.exists():
         raise ValueError(f"{warehouse.root.path} already has a position table")
     with Scratch(warehouse.spark) as scratch:
-        frames = sound_frames(take_in_lines(lines, warehouse, scratch))
+        frames = sound_frames(take_in_lines(of_match_files(lines), warehouse, scratch))
         table.append(spatial_fact(quarantine_incomplete(frames, warehouse)))
     return export_reports(table.read(), folder, by_match=True)
 
@@ -91,5 +118,5 @@ def publish_match_summary(warehouse: Warehouse) -> DataFrame:
     """Rewrite the table ``match_summary`` from the stored tables, and return it."""
     sources = (MATCH_DIM, PERFORMANCE_FACT, SPATIAL_FACT, POSSESSION_FACT)
     table = warehouse.table(MATCH_SUMMARY)
-    table.rewrite(match_summary(*(warehouse.read(spec) for spec in sources)))
+    table.rewrite(match_summary(*(warehouse.read_existing(spec) for spec in sources)))
     return table.read()

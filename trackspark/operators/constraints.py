@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackspark.operators.joins import sieve
+from trackspark.operators.joins import attach, broadcast_if_few, sharing_key, sieve
 from trackspark.operators.unions import union_all
 from trackspark.schemas import TableSpec
+from trackspark.sources.scratch import materialize
 
 MISSING = "missing"
 TOO_LONG = "too_long"
@@ -42,20 +43,34 @@ def row_fault(spec: TableSpec) -> Column:
     return F.coalesce(*(F.when(broken, f"{rule}:{name}") for rule, name, broken in row_rules(spec)))
 
 
-def with_key_fault(offered: DataFrame, stored: DataFrame) -> DataFrame:
+def with_key_fault(offered: DataFrame, stored: DataFrame, unit: str = "match_id") -> DataFrame:
     """Add ``key_fault``: null unless the row's ``id`` is in ``stored`` or is offered twice.
 
-    The offered rows are shuffled once, so select the columns that are needed first. A far larger
-    ``stored`` is sieved before its ids are shuffled. The builders offer distinct rows, so an id has
-    few of them; rows without an id bypass the window.
+    Ids are first compared by 8-byte hashes, which are counted and never sorted. Ids themselves move
+    only to confirm a clash, and are read again only from the stored ``unit`` values that had one.
+    A sound delivery thus shuffles no id at all. ``offered`` should be stored.
     """
-    keyed = offered.filter("id IS NOT NULL")
-    suspects = sieve(stored.select("id"), offered, ["id"]).withColumn("_stored", F.lit(True))
-    same_id = Window.partitionBy("id")
-    is_stored, is_repeated = F.max("_stored").over(same_id), F.count("*").over(same_id) > 1
-    fault = F.when(is_stored, ID_STORED).when(is_repeated, ID_REPEATED)
-    judged = union_all([keyed, suspects]).withColumn("key_fault", fault).filter("_stored IS NULL")
-    return union_all([judged.drop("_stored"), offered.filter("id IS NULL")])
+    digest = F.xxhash64("id").alias("digest")
+    keyed = offered.filter("id IS NOT NULL").select("id", digest)
+    probes = sieve(stored.select(digest, unit), keyed, ["digest"])
+    clashes = materialize(
+        union_all([keyed.selectExpr("digest", "true AS offered"), probes])
+        .groupBy("digest")
+        .agg(
+            F.count("offered").alias("offers"),
+            F.count(unit).alias("holders"),
+            F.array(F.min(unit), F.max(unit)).alias("units"),
+        )
+        .filter("offers > 0 AND offers + holders > 1")
+    )
+    # Only if three stored ids had one hash would the two units noted for it not be all.
+    if clashes.filter("holders > 2").isEmpty():
+        stored = sharing_key(stored, clashes.select(F.explode("units").alias(unit)), unit)
+    both = union_all([keyed, stored.select("id", digest, F.lit(True).alias("stored"))])
+    suspects = attach(both, broadcast_if_few(clashes.select("digest")), ["digest"], "semi")
+    fault = F.when(F.max("stored"), ID_STORED).when(F.count("*") > 1, ID_REPEATED)
+    faults = materialize(suspects.groupBy("id").agg(fault.alias("key_fault")).dropna())
+    return attach(offered, faults, ["id"])
 
 
 def count_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
