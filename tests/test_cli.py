@@ -57,6 +57,8 @@ def test_a_query_result_can_be_saved(spark, run, dirty_dir, tmp_path):
 def test_a_missing_warehouse_is_an_error_and_not_an_empty_report(run, tmp_path):
     with pytest.raises(FileNotFoundError, match="spatial_fact"):
         run("report", warehouse=tmp_path / "mistyped", output=tmp_path)
+    with pytest.raises(FileNotFoundError, match="match_dim"):
+        run("summary", warehouse=tmp_path / "mistyped")
 
 
 def test_settings_reach_the_session(spark, run, dirty_dir):

@@ -1,5 +1,6 @@
 """Reruns, quarantines and written files of the smaller batch jobs."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -8,11 +9,13 @@ from tests import rows
 from tests.compare import assert_rows
 from trackspark import schemas
 from trackspark.analytics.intensity import intensity_by_class
-from trackspark.jobs import players, positions, reports
+from trackspark.jobs import export, players, positions, reports
+from trackspark.model.facts import spatial_fact
 from trackspark.plans.inputs import read_documents, read_positions
 from trackspark.schemas import SPATIAL_FACT
 from trackspark.sources.csv_reports import ReportFolder
-from trackspark.sources.tracking_files import read_lines
+from trackspark.sources.editions import Editions
+from trackspark.sources.tracking_files import decode_lines, read_lines, sound_frames
 from trackspark.sources.warehouse import Warehouse
 
 
@@ -68,11 +71,48 @@ def test_replacing_a_match_leaves_no_stale_class_even_after_a_failure(frames, wa
     assert warehouse.read(SPATIAL_FACT).filter("match_id = 9").first().id == stored[1]["id"]
 
 
+def test_the_report_follows_what_other_jobs_appended_between_reloads(frames, warehouse):
+    positions.replace_matches(frames.filter("match_id = 1"), warehouse)
+    positions.append_new(frames.filter("match_id = 2"), warehouse)
+    report = positions.replace_matches(frames.filter("match_id = 1"), warehouse)
+    assert_rows(report, [(1, "0-5", 2, True), (2, "0-5", 1, False)])
+
+
+def test_a_reload_keeps_ids_unique_and_a_rerun_quarantines_nothing_twice(frames, warehouse):
+    taken = spatial_fact(frames.filter("match_id = 2 AND timestamp IS NOT NULL")).first().id
+    stored = [rows.position(1, 400.0, 0.0, 0.0, match_id=match) for match in (2, 9)]
+    stored[1]["id"] = taken
+    warehouse.table(SPATIAL_FACT).append(rows.table(warehouse.spark, SPATIAL_FACT, stored))
+    for _ in range(2):
+        report = positions.replace_matches(frames, warehouse)
+        assert_rows(report, [(1, "0-5", 2, True), (3, "0-5", 1, True), (9, "5-10", 1, False)])
+        assert_rows(
+            warehouse.read(positions.QUARANTINED_POSITIONS).select("match_id", "x", "fault"),
+            [(2, 0.0, "missing:timestamp"), (2, 0.0, "already_stored:id"), (3, 1.51, "repeated:id")],
+        )
+
+
+def test_exported_tracking_files_are_in_order_and_load_to_the_same_positions(spark, tmp_path):
+    seen = [rows.position(n % 3, n // 2 / 4, n / 7, 1e-9 * n, match_id=n % 2) for n in range(200)]
+    folder = rows.write_tables(tmp_path / "in", spatial_fact=[*seen, rows.position(1, -1.0, 0, 0)])
+    warehouse, output = Warehouse.trial(spark, folder), Editions(spark, str(tmp_path / "out"))
+    for _ in range(2):
+        export.export_tracking(warehouse, output)
+    assert warehouse.read(positions.QUARANTINED_POSITIONS).count() == 1
+
+    current = tmp_path / "out" / (tmp_path / "out" / "CURRENT").read_text().strip()
+    lines = (current / "1_tracking.txt").read_text().splitlines()
+    assert [json.loads(line)["frame"] for line in lines] == list(range(100))
+    reloaded = spatial_fact(sound_frames(decode_lines(read_lines(spark, str(current)))))
+    assert_rows(reloaded.drop("id"), rows.table(spark, SPATIAL_FACT, seen).drop("id"))
+
+
 def test_merging_players_again_changes_nothing(spark, dirty_dir):
     warehouse, documents = Warehouse.trial(spark, dirty_dir), read_documents(spark, dirty_dir)
     first = players.upsert_players(documents, warehouse)
-    assert not warehouse.read(players.QUARANTINED_PLAYERS).isEmpty()
+    quarantined = warehouse.read(players.QUARANTINED_PLAYERS).count()
     second = players.upsert_players(documents, warehouse)
+    assert warehouse.read(players.QUARANTINED_PLAYERS).count() == quarantined > 0
     assert_rows(second.drop("outcome"), first.drop("outcome"))
     assert {row.outcome for row in second.collect()} == {"unchanged"}
 

@@ -46,6 +46,17 @@ def test_append_replace_and_compact(warehouse, notes):
     assert earlier.count() == 4
 
 
+def test_folding_changes_no_row_whatever_was_written(warehouse, notes):
+    table, expected = warehouse.table(NOTES), []
+    for step, mode in enumerate("aaaarrrrarwaaarrr"):
+        row = (step % 3, f"note {step}")
+        {"a": table.append, "r": table.replace, "w": table.rewrite}[mode](notes(row))
+        stays = {"a": lambda old: True, "r": lambda old: old[0] != row[0], "w": lambda old: False}
+        expected = [*filter(stays[mode], expected), row]
+        table.fold(after=2)
+        assert_rows(table.read(), expected)
+
+
 def test_a_labelled_write_happens_once(warehouse, notes):
     table = warehouse.table(NOTES)
     table.append(notes((1, "first")), "load-1")
@@ -84,6 +95,7 @@ def test_reports_are_replaced_together_or_not_at_all(spark, tmp_path, notes):
     with pytest.raises(PySparkException):
         folder.publish({"one": notes((4, "lost")), "two": breaking(notes((5, "last")))})
     assert_rows(folder.read("one", NOTES.schema), [(2, 'new, "quoted"'), (3, None)])
+    assert (tmp_path / "CURRENT").read_text() == "edition=2\n"
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_removes_only_itself(spark, notes):
@@ -115,6 +127,24 @@ def test_all_tables_survive_the_database_and_a_rerun_adds_nothing(spark, dirty_d
             assert_rows(embedded.read(spec), stored.read(spec))
 
 
+def test_a_table_whose_rows_were_replaced_is_not_mirrored_beside_the_old(spark, warehouse):
+    def store(x, gender):
+        listed = [rows.stored_player(1, gender=gender), rows.stored_player(2)]
+        for spec, new in zip(specs, ([rows.position(1, 0.0, x, x)], listed)):
+            warehouse.table(spec).replace(rows.table(spark, spec, new))
+
+    specs = [schemas.SPATIAL_FACT, schemas.PLAYER_DIM]
+    with open_database(spark, None) as embedded:
+        with pytest.raises(FileNotFoundError):
+            mirror_tables(warehouse, embedded, specs)
+        store(1.0, "x")
+        assert not any(table.refused for table in mirror_tables(warehouse, embedded, specs))
+        store(2.0, "y")
+        outcomes = mirror_tables(warehouse, embedded, specs)
+        assert outcomes == [("spatial_fact", 1, 0, 0, 1), ("player_dim", 0, 1, 1, 0)]
+        assert [row.x for row in embedded.read(specs[0]).collect()] == [1.0]
+
+
 def test_the_database_keeps_odd_values_and_enforces_required_columns(spark):
     spec = schemas.SPATIAL_FACT
     odd = [rows.position(1, 0.1 + 0.2, 1e-300, None, id=name) for name in ("", "2000", "z", "É")]

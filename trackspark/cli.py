@@ -9,13 +9,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackspark.jobs import load, mirror, players, positions, reports
+from trackspark.jobs import export, load, mirror, players, positions, reports
 from trackspark.plans.catalog import WAREHOUSE_TABLES, named_queries
 from trackspark.plans.inputs import read_documents, read_frames, read_positions, read_stored
 from trackspark.schemas import SPATIAL_FACT
 from trackspark.session import build_session
 from trackspark.sources.csv_reports import ReportFolder
 from trackspark.sources.database import Database, DatabaseSettings
+from trackspark.sources.editions import Editions
 from trackspark.sources.tracking_files import read_lines
 from trackspark.sources.warehouse import Warehouse
 from trackspark.streaming.ingest import MatchUpsert, PositionIngest
@@ -27,7 +28,7 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 LOCATIONS = {
     "input": "folder of delivered files, or of input tables as <name>.parquet",
     "warehouse": "folder of the stored tables",
-    "output": "folder in which the reports are published",
+    "output": "folder in which reports or files are published",
 }
 POSITION_MODES = {
     "whole": positions.append_whole_matches,
@@ -88,7 +89,15 @@ def run_summary(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run_mirror(spark: SparkSession, args: Namespace) -> None:
     """Append the rows that the environment's database lacks to its six tables."""
-    mirror.mirror_tables(Warehouse(spark, args.warehouse), _database(spark))
+    outcomes = mirror.mirror_tables(Warehouse(spark, args.warehouse), _database(spark))
+    refused = ", ".join(outcome.table_name for outcome in outcomes if outcome.refused)
+    if refused:
+        raise SystemExit(f"refused {refused}: delete the replaced rows from the database first")
+
+
+def run_export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish the stored positions and possession as one tracking file per match."""
+    return export.export_tracking(Warehouse(spark, args.warehouse), Editions(spark, args.output))
 
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:
@@ -167,6 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
     ):
         report.add_argument("--by-match", action="store_true", help="keep the match ids")
     command("files-to-reports", run_files_to_reports, "input", "warehouse", "output")
+    command("export", run_export, "warehouse", "output")
     command("players", run_players, "input", "warehouse")
     command("summary", run_summary, "warehouse")
     command("mirror", run_mirror, "warehouse")

@@ -57,6 +57,8 @@ DELIVERED_POSITIONS = f"""delivered AS (
         FROM (SELECT match_id, timestamp, period, unnest(data) AS s FROM frames)
         WHERE s.trackable_object IS NOT NULL)),
 complete AS (SELECT * FROM delivered WHERE timestamp IS NOT NULL AND period IS NOT NULL)"""
+LOWEST_PER_ID = """QUALIFY 1 = row_number() OVER (PARTITION BY id ORDER BY
+    match_id, trackable_object, period, timestamp, x NULLS FIRST, y NULLS FIRST, z NULLS FIRST)"""
 
 POINTS = f"""points AS (
     SELECT match_id, period, timestamp, trackable_object, x, y FROM spatial_fact WHERE {LOCATED}

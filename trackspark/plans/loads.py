@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackspark.jobs import intake, load, mirror, players, positions, reports
+from trackspark.jobs import export, intake, load, mirror, players, positions, reports
 from trackspark.model import dimensions, documents, facts, frames
 from trackspark.plans.inputs import read_documents, read_frames
 from trackspark.schemas import MATCH_DIM, SPATIAL_FACT, STAR_SCHEMA
 from trackspark.sources.csv_reports import ReportFolder
 from trackspark.sources.database import DatabaseSettings, open_database
+from trackspark.sources.editions import Editions
 from trackspark.sources.metadata_files import read_bodies
 from trackspark.sources.scratch import Scratch, materialize
-from trackspark.sources.tracking_files import read_lines, sound_frames, with_line_numbers
+from trackspark.sources.tracking_files import (
+    of_match_files,
+    read_lines,
+    sound_frames,
+    with_line_numbers,
+)
 from trackspark.sources.warehouse import Warehouse
 
 
@@ -39,7 +45,7 @@ def tracking_files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_tracking_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per frame of the tracking files; other lines are quarantined."""
-    lines = read_lines(spark, data_dir)
+    lines = of_match_files(read_lines(spark, data_dir))
     decoded = intake.take_in_lines(lines, Warehouse.trial(spark), Scratch(spark))
     return frames.describe(sound_frames(with_line_numbers(decoded)), "file_name", "line_no")
 
@@ -58,6 +64,12 @@ def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(mirror.position_totals(database.read(SPATIAL_FACT)))
 
 
+def export_tracking_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stored matches back as tracking files; one row per line read from them."""
+    output = Editions(spark, Scratch(spark).path)
+    return export.export_tracking(Warehouse.trial(spark, base=data_dir), output)
+
+
 def build_team_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team dimension, from the home and away teams of all match documents."""
     return dimensions.team_dim(read_documents(spark, data_dir))

@@ -7,6 +7,7 @@ from trackspark.plans.inputs_sql import (
     DOCUMENTS,
     FRAMES,
     LOCATED,
+    LOWEST_PER_ID,
     ROSTER,
     day,
     intensity_of,
@@ -263,8 +264,9 @@ GROUP BY match_id
 
 REPLACE_MATCH_POSITIONS = f"""
 WITH {FRAMES}, {DELIVERED_POSITIONS},
-untouched AS (FROM spatial_fact WHERE match_id NOT IN (SELECT match_id FROM complete))
-SELECT *, true AS reloaded FROM ({intensity_of("complete")})
+untouched AS (FROM spatial_fact WHERE match_id NOT IN (SELECT match_id FROM complete)),
+winners AS (FROM complete WHERE id NOT IN (SELECT id FROM untouched) {LOWEST_PER_ID})
+SELECT *, true AS reloaded FROM ({intensity_of("winners")})
 UNION ALL SELECT *, false FROM ({intensity_of("untouched")})
 """
 
@@ -282,3 +284,22 @@ SELECT *, CASE WHEN id NOT IN (SELECT id FROM player_dim) THEN 'inserted'
 FROM incoming
 UNION ALL SELECT *, 'unchanged' FROM player_dim WHERE id NOT IN (SELECT id FROM incoming)
 """
+
+EXPORT_TRACKING_FILES = f"""
+WITH instants AS (
+    SELECT match_id, period, timestamp, floor(timestamp * 100 + 0.5)::BIGINT AS h,
+        count(*)::INT AS samples, (count(*) FILTER ({LOCATED}))::INT AS located_samples
+    FROM spatial_fact WHERE timestamp BETWEEN 0 AND 359999 GROUP BY ALL),
+holders AS (
+    FROM possession_fact QUALIFY 1 = row_number() OVER (
+        PARTITION BY match_id, timestamp ORDER BY trackable_object, team_id))
+SELECT match_id || '_tracking.txt' AS file_name,
+    row_number() OVER (PARTITION BY match_id ORDER BY period, timestamp) - 1 AS frame, period,
+    printf('%02d:%02d:%02d.%02d', h // 360000, h // 6000 % 60, h // 100 % 60, h % 100) AS clock,
+    samples, located_samples,
+    CASE name WHEN home_team THEN 'home team' WHEN away_team THEN 'away team' END
+        AS possession_group,
+    trackable_object AS possession_object
+FROM instants LEFT JOIN holders USING (match_id, timestamp)
+LEFT JOIN team_dim ON team_dim.id = team_id LEFT JOIN match_dim ON match_dim.id = match_id
+"""

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackspark.analytics import intensity, spread
-from trackspark.jobs.reports import export_reports
-from trackspark.plans.inputs import read_matches, read_object_teams, read_positions
+from trackspark.jobs.positions import append_new
+from trackspark.jobs.reports import control_figures, export_reports, sorted_reports
+from trackspark.operators.unions import union_all
+from trackspark.plans.inputs import read_frames, read_matches, read_object_teams, read_positions
+from trackspark.schemas import SPATIAL_FACT
 from trackspark.sources.csv_reports import ReportFolder
 from trackspark.sources.scratch import Scratch
+from trackspark.sources.warehouse import Warehouse
 
 
 def intensity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +30,23 @@ def match_reports_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_reports(read_positions(spark, data_dir), ReportFolder(spark, Scratch(spark).path))
 
 
+def publish_current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish before a load, halfway after it, and again; what readers find after each run."""
+    folder = ReportFolder(spark, Scratch(spark).path)
+    before = sorted_reports(read_positions(spark, data_dir))
+    folder.publish(before)
+    readings = [control_figures(folder, before)]
+
+    warehouse = Warehouse.trial(spark, base=data_dir)
+    append_new(read_frames(spark, data_dir), warehouse)
+    after = sorted_reports(warehouse.read(SPATIAL_FACT))
+    folder.stage({"actions": after["actions"]})
+    readings.append(control_figures(folder, after))
+    folder.publish(after)
+    readings.append(control_figures(folder, after))
+    return union_all(found.selectExpr(f"{n} AS run_no", "*") for n, found in enumerate(readings, 1))
+
+
 def positions_with_class_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every position with its 5-minute intensity and its object's 2-minute mean position."""
     return spread.with_class_context(read_positions(spark, data_dir))

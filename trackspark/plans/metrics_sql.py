@@ -1,8 +1,11 @@
 """The intensity and spread reports in DuckDB SQL."""
 
 from trackspark.plans.inputs_sql import (
+    DELIVERED_POSITIONS,
+    FRAMES,
     INTENSE_CLASS,
     LOCATED,
+    LOWEST_PER_ID,
     OBJECT_TEAMS,
     SPREAD_CLASS,
     intensity_of,
@@ -24,6 +27,24 @@ FROM ({INTENSITY_REPORT})
 UNION SELECT 'spread', spread_class, spread::FLOAT::DOUBLE FROM ({SPREAD_REPORT})
 """
 
+PUBLISH_CURRENT_REPORTS = f"""
+WITH {FRAMES}, {DELIVERED_POSITIONS},
+loaded AS (
+    FROM spatial_fact UNION ALL BY NAME (
+        FROM complete WHERE id NOT IN (SELECT id FROM spatial_fact) {LOWEST_PER_ID})),
+lines AS (
+    SELECT false AS later, 'actions' AS report, intense_class, actions::DOUBLE AS value
+    FROM ({intensity_of("spatial_fact")})
+    UNION SELECT false, 'spread', spread_class, spread::FLOAT FROM ({spread_of("spatial_fact")})
+    UNION SELECT true, 'actions', intense_class, actions FROM ({intensity_of("loaded")})
+    UNION SELECT true, 'spread', spread_class, spread::FLOAT FROM ({spread_of("loaded")}))
+SELECT run_no, report, count(value) AS line_count, coalesce(sum(value), 0) AS total_value,
+    max(value) AS first_value
+FROM (VALUES (1, false), (2, false), (3, true)) runs(run_no, later)
+CROSS JOIN (VALUES ('actions'), ('spread')) reports(report)
+LEFT JOIN lines USING (later, report) GROUP BY ALL
+"""
+
 POSITIONS_WITH_CLASS_CONTEXT = f"""
 SELECT id, match_id, trackable_object, intense_class,
     count(x + y) OVER (PARTITION BY match_id, intense_class) AS actions, spread_class,
