@@ -42,9 +42,9 @@ KICK_OFFS = [
 
 
 def dirty_tables(seed):
-    """The rows of all ten tables, by name."""
+    """The rows of all tables, by name."""
     dirt = Dirt(seed)
-    return {**dirt.stored(), **dirt.decoded_feed(), **dirt.text_feed()}
+    return {**dirt.stored(), **dirt.decoded_feed(), **dirt.text_feed(), **dirt.further_inputs()}
 
 
 class Dirt(random.Random):
@@ -149,6 +149,19 @@ class Dirt(random.Random):
             files.append({**row, "file_name": "0_metadata.json", "body": body})
         return {"tracking_lines": lines, "metadata_files": files}
 
+    def further_inputs(self):
+        directions = [
+            rows.direction(team, self.mostly(self.random() < 0.5, None), period, match)
+            for match in MATCHES[:2]
+            for period in (1, 2)
+            for team in TEAMS
+        ]
+        unreviewed = [
+            rows.position(self.choice(OBJECTS), self.seconds(), *self.choices(XS[2:10], k=2))
+            for _ in range(600)
+        ]
+        return {"attack_directions": directions + directions[::2], "raw_positions": unreviewed}
+
     def stored(self):
         names = ["Team 100", "Team 200", "Team 300", "team 100", "Team 200 "]
         return {

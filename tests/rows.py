@@ -17,6 +17,8 @@ FEEDS = (
     schemas.METADATA_FILES,
     schemas.TRACKING_FRAMES,
     schemas.MATCH_METADATA,
+    schemas.ATTACK_DIRECTIONS,
+    schemas.RAW_POSITIONS,
 )
 FEED_START = datetime(2025, 9, 1, 18, tzinfo=timezone.utc)
 
@@ -127,6 +129,11 @@ def holding(trackable_object, timestamp, team_id=100, match_id=1):
     }
 
 
+def direction(team_id, attacks_right, period=1, match_id=1):
+    """A row of ``attack_directions``."""
+    return dict(match_id=match_id, period=period, team_id=team_id, attacks_right=attacks_right)
+
+
 def performance(player_id, **fields):
     """A row of ``player_performance_fact``."""
     played = {"player_id": player_id, "player_role": "Left Back", "seconds_played": 5400}
@@ -173,7 +180,7 @@ def write_part(folder, spec, rows):
 
 
 def write_tables(folder, **rows):
-    """Write all ten input tables, empty unless their rows are given; return the folder."""
+    """Write all input tables, empty unless their rows are given; return the folder."""
     for spec in (*FEEDS, *schemas.STAR_SCHEMA):
         write_part(folder, spec, rows.pop(spec.name, []))
     assert not rows

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackspark.plans.inputs import read_frames, read_positions, read_several, read_stored
-from trackspark.quality import warehouse
+from trackspark.quality import swaps, warehouse
 from trackspark.schemas import (
     MATCH_DIM,
     PERFORMANCE_FACT,
     POSSESSION_FACT,
+    RAW_POSITIONS,
     SPATIAL_FACT,
     STAR_SCHEMA,
     TEAM_DIM,
@@ -42,3 +43,9 @@ def check_position_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_resent_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What reloading the matches that were delivered again would keep, add and remove."""
     return warehouse.resent_positions(read_frames(spark, data_dir), read_positions(spark, data_dir))
+
+
+def check_identity_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where stored or unreviewed tracks exchange the objects of two people who pass each other."""
+    stored, unreviewed = read_several(spark, data_dir, SPATIAL_FACT, RAW_POSITIONS)
+    return swaps.identity_swaps(stored.drop("id").unionByName(unreviewed))

@@ -83,3 +83,31 @@ FROM (SELECT match_id, 'kept' AS fate FROM (FROM held INTERSECT FROM sent)
     UNION ALL SELECT match_id, 'removed' FROM (FROM held EXCEPT FROM sent))
 WHERE match_id IN (SELECT match_id FROM held INTERSECT SELECT match_id FROM sent) GROUP BY ALL
 """
+
+CHECK_IDENTITY_SWAPS = f"""
+WITH points AS (
+    FROM (FROM spatial_fact UNION ALL BY NAME FROM raw_positions)
+    WHERE {LOCATED} AND trackable_object <> 55
+    QUALIFY row_number() OVER (
+        PARTITION BY match_id, period, timestamp, trackable_object ORDER BY x, y) = 1),
+linked AS (
+    SELECT *, lag({{t: timestamp, x: x, y: y}}) OVER track AS p,
+        lag({{t: timestamp, x: x, y: y}}, 2) OVER track AS q
+    FROM points
+    WINDOW track AS (PARTITION BY match_id, period, trackable_object ORDER BY timestamp)),
+cases AS (
+    SELECT *, p.x + (p.x - q.x) / (p.t - q.t) * (timestamp - p.t) AS ex,
+        p.y + (p.y - q.y) / (p.t - q.t) * (timestamp - p.t) AS ey
+    FROM linked WHERE timestamp - p.t <= 2 AND p.t - q.t <= 2),
+pairs AS (
+    SELECT match_id, period, timestamp, a.trackable_object AS object_a,
+        b.trackable_object AS object_b,
+        sqrt((a.x - a.ex) ** 2 + (a.y - a.ey) ** 2) + sqrt((b.x - b.ex) ** 2 + (b.y - b.ey) ** 2)
+            AS own_error,
+        sqrt((a.x - b.ex) ** 2 + (a.y - b.ey) ** 2) + sqrt((b.x - a.ex) ** 2 + (b.y - a.ey) ** 2)
+            AS swapped_error
+    FROM cases a JOIN cases b USING (match_id, period, timestamp)
+    WHERE object_a < object_b AND (a.p.x - b.p.x) ** 2 + (a.p.y - b.p.y) ** 2 <= 25)
+SELECT * EXCLUDE swapped_error, own_error - swapped_error AS gain
+FROM pairs WHERE own_error > 1.5 * swapped_error + 0.5
+"""

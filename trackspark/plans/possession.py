@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trackspark.analytics import networks, possession
+from trackspark.analytics import networks, possession, tactics
 from trackspark.plans.inputs import read_object_teams, read_positions, read_possession, read_several
-from trackspark.schemas import POSSESSION_FACT, SPATIAL_FACT
+from trackspark.schemas import (
+    ATTACK_DIRECTIONS,
+    PERFORMANCE_FACT,
+    PLAYER_DIM,
+    POSSESSION_FACT,
+    SPATIAL_FACT,
+)
 
 
 def possession_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +65,16 @@ def pass_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def ball_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how soon each team wins the ball back after losing it."""
     return possession.recovery_times(read_possession(spark, data_dir))
+
+
+def defensive_line_height(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How high each team's last line stands with and without the ball."""
+    specs = (SPATIAL_FACT, POSSESSION_FACT, PERFORMANCE_FACT, PLAYER_DIM, ATTACK_DIRECTIONS)
+    return tactics.line_heights(*read_several(spark, data_dir, *specs))
+
+
+def opponents_bypassed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opponents whom each player takes out of play with forward passes, per match."""
+    specs = (SPATIAL_FACT, POSSESSION_FACT, ATTACK_DIRECTIONS)
+    *facts, directions = read_several(spark, data_dir, *specs)
+    return tactics.bypassed_opponents(*facts, read_object_teams(spark, data_dir), directions)

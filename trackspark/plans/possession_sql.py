@@ -1,6 +1,6 @@
 """The possession reports in DuckDB SQL."""
 
-from trackspark.plans.inputs_sql import INTENSE_CLASS, OBJECT_TEAMS, POINTS
+from trackspark.plans.inputs_sql import INTENSE_CLASS, OBJECT_TEAMS, ON_PITCH, POINTS
 
 _HOLDERS = """holders AS (
     SELECT match_id, timestamp, trackable_object, team_id FROM possession_fact
@@ -92,3 +92,49 @@ FROM (SELECT *, CASE WHEN lead(ended_by_turnover) OVER play AND lead(team_id, 2)
     FROM ({POSSESSION_SPELLS}) WINDOW play AS (PARTITION BY match_id ORDER BY spell_no))
 WHERE ended_by_turnover GROUP BY ALL
 """
+
+_TEAM_POINTS = f"""{POINTS}, {OBJECT_TEAMS},
+team_points AS (FROM points JOIN object_teams USING (match_id, trackable_object)),
+directions AS (SELECT DISTINCT * FROM attack_directions WHERE attacks_right IS NOT NULL)"""
+
+DEFENSIVE_LINE_HEIGHT = f"""
+WITH {_HOLDERS}, {_TEAM_POINTS},
+keepers AS (
+    SELECT match_id, trackable_object FROM player_performance_fact
+    JOIN player_dim ON player_dim.id = player_id WHERE player_role = 'Goalkeeper'),
+heights AS (
+    SELECT match_id, period, timestamp, team_id,
+        list_avg(min(if(attacks_right, 52.5 + x, 52.5 - x), 3)) AS height
+    FROM team_points JOIN directions USING (match_id, period, team_id)
+    ANTI JOIN keepers USING (match_id, trackable_object)
+    WHERE {ON_PITCH} GROUP BY ALL HAVING count(*) >= 3)
+SELECT l.match_id, period, l.team_id,
+    CASE WHEN h.timestamp IS NULL OR l.timestamp - h.timestamp > 3 THEN 'unknown'
+        WHEN h.team_id = l.team_id THEN 'with_ball' ELSE 'without_ball' END AS phase,
+    count(*) AS instants, avg(height) AS mean_height, max(height) AS max_height
+FROM heights l ASOF LEFT JOIN holders h ON l.match_id = h.match_id AND l.timestamp >= h.timestamp
+GROUP BY ALL
+"""
+
+OPPONENTS_BYPASSED = f"""
+WITH {_HOLDERS}, {_TEAM_POINTS},
+passes AS (
+    FROM chained WHERE pause <= 3 AND from_object <> trackable_object AND from_team = team_id),
+located AS (
+    SELECT p.match_id, from_clock, g.period, g.x AS from_x, r.x AS to_x,
+        if(attacks_right, r.x > g.x, r.x < g.x) AS forward
+    FROM passes p
+    JOIN team_points g ON (g.match_id, g.timestamp, g.trackable_object)
+        = (p.match_id, from_clock, from_object)
+    JOIN team_points r ON (r.match_id, r.period, r.timestamp, r.trackable_object)
+        = (p.match_id, g.period, p.timestamp, p.trackable_object)
+    JOIN directions d ON (d.match_id, d.period, d.team_id) = (p.match_id, g.period, p.team_id)
+    QUALIFY row_number() OVER (PARTITION BY p.match_id, from_clock ORDER BY g.period) = 1)
+SELECT match_id, team_id, from_object AS trackable_object, count(*) AS passes,
+    count(period) AS located_passes, count(*) FILTER (forward) AS forward_passes,
+    sum((SELECT count(*) FROM team_points o
+        WHERE forward AND o.match_id = p.match_id AND o.period = l.period
+            AND o.timestamp = p.from_clock AND o.team_id <> p.team_id
+            AND o.x > least(from_x, to_x) AND o.x < greatest(from_x, to_x)))::BIGINT AS bypassed
+FROM passes p LEFT JOIN located l USING (match_id, from_clock) GROUP BY 1, 2, 3
+"""

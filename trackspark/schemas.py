@@ -188,5 +188,11 @@ POSSESSION_FACT = TableSpec(
     optional=("timestamp",),
 )
 
+# Further inputs about stored matches, which no load writes.
+ATTACK_DIRECTIONS = TableSpec(
+    "attack_directions", record(match_id=BIGINT, period=INT, team_id=BIGINT, attacks_right=BOOLEAN)
+)
+RAW_POSITIONS = TableSpec("raw_positions", SPATIAL_FACT.schema[1:])
+
 # The warehouse tables, in the order in which a load writes them.
 STAR_SCHEMA = (TEAM_DIM, PLAYER_DIM, PERFORMANCE_FACT, MATCH_DIM, SPATIAL_FACT, POSSESSION_FACT)
