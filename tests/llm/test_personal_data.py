@@ -43,6 +43,14 @@ def test_patterns_and_instances_lead_to_each_other_round_by_round(spark):
     assert learned(find_personal_data(corpus).collect()) == {**after_one, "(030) 0000 111": "phone"}
 
 
+def test_handles_and_spelled_out_addresses_are_learned_from_their_context(spark):
+    hidden = ["ann [at] mail [dot] example", "bo(at)mail.example", "cy_handle", "@dee.dee"]
+    texts = [f"reach me at u{n}@b.example soon" for n in range(10)]
+    texts += [f"Reach me at {value}." for value in [*hidden, "noon"]] + ["open some_file.txt"]
+    found = find_personal_data(documents(spark, texts)).collect()
+    assert learned(found) == dict.fromkeys(hidden, "email")
+
+
 def test_copies_and_mixed_kinds_make_no_pattern_trusted(spark):
     texts = ["write to a@b.example"] * 50 + ["write to 555-0100", "see the 555-0101"]
     texts += [f"see the u{n}@b.example or the 192.0.2.{n}" for n in range(20)]

@@ -30,11 +30,16 @@ FORMS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# What could be an identifier: groups of digits, or a token of six characters with a digit or an @.
+# What could be an identifier: a spelled-out address, groups of digits, or a token of six characters
+# or more with a digit, an @, an underscore or an inner dot.
 IDENTIFIER = (
-    r"(?<![\w@.+/-])(?:\+?\(?[0-9](?:[\x20().-]{0,2}[0-9]){5,30}+(?![\w@]|[.:/-]\w)"
-    r"|(?=[A-Za-z_.:/+-]{0,40}+[0-9@])(?![A-Za-z]{5,40}+:)[\w@][\w@.:/+-]{4,}[A-Za-z0-9])"
+    r"(?<![\w@.+/-])(?:"
+    r"[\w.-]{1,64}+ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++"
+    r"|\+?\(?[0-9](?:[\x20().-]{0,2}[0-9]){5,30}+(?![\w@]|[.:/-]\w)"
+    r"|(?=[A-Za-z:/+-]{0,40}+(?:[0-9@_]|\.\w))(?![A-Za-z]{5,40}+:)[\w@][\w@.:/+-]{4,}[A-Za-z0-9])"
 )
+# No text without this has a seed or an identifier.
+WORTH_SEARCHING = r"[0-9@_\[(]|\.\w"
 CONTEXT_CHARACTERS = 60
 
 
@@ -120,7 +125,7 @@ def trusted_patterns(graph: DataFrame, known: DataFrame, settings: BootstrapSett
 
 def _spans(documents: DataFrame, seeds: DataFrame | None, settings: BootstrapSettings) -> DataFrame:
     """The ``spans`` of each document key that has any."""
-    searched = documents.filter(text_or_empty().rlike("[0-9@]"))
+    searched = documents.filter(text_or_empty().rlike(WORTH_SEARCHING))
     texts = keyed(searched, text_or_empty().alias("text"))
     mentions = materialize(texts.select(*KEY, F.inline(_mentions(F.col("text")))))
     graph = mentions.select(F.explode("patterns").alias("pattern"), "value").distinct()
