@@ -4,6 +4,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm import brute_force
@@ -109,6 +110,16 @@ def test_the_mixture_is_as_large_as_the_corpus(spark, sample_dir, texts):
     assert drawn == pytest.approx(sum(len(text.split()) for text in texts.values()), rel=0.05)
 
 
+def test_broken_utf8_stops_no_operator(spark):
+    # The invalid bytes are made up for the test.
+    broken = F.concat("text", F.unhex(F.lit("FFC3")).cast("string"), F.lit(" a@b.example"))
+    corpus = documents(spark, ["token=madeupmadeup "]).withColumn("text", broken)
+    items = spark.createDataFrame([(1, "a b example")], "item_id BIGINT, text STRING")
+    assert queries.mark_contaminated(corpus, items).select("contaminated").first()[0]
+    assert queries.judge_quality(corpus).select("n_words").first()[0] == 3
+    assert queries.credentials.redact_secrets(corpus).first().text.startswith("[ASSIGN] ")
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir, texts):
     kept = {row.doc_id: row for row in corpus_pipeline.run(spark, sample_dir).collect()}
     toxic = {row["doc_id"] for row in table(sample_dir, "labels") if row["toxic"]}

@@ -119,9 +119,13 @@ def text_slices(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
 def text_function(
     kernel: Callable[[pa.Array], pa.Array], result_type: str, limit: int = PIECE_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A column function that gives ``kernel`` about ``limit`` bytes of whole texts at a time."""
+    """A column function that gives ``kernel`` about ``limit`` bytes of whole texts at a time.
+
+    Bytes that are not valid UTF-8 reach it as replacement characters.
+    """
 
     def in_pieces(texts):
         return pa.concat_arrays([kernel(texts[piece]) for piece in text_slices(texts, limit)])
 
-    return F.arrow_udf(in_pieces, result_type)
+    function = F.arrow_udf(in_pieces, result_type)
+    return lambda text: function(F.make_valid_utf8(text))
