@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trackspark.llm.chat import Template, format_conversations, read_back
+from trackspark.llm.queries import chat_digests
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 TEMPLATES = [
@@ -71,6 +72,8 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
     parts = sorted(formatted(spark, rows, part_turns=16), key=lambda row: row.part)
     assert [len(row.turns) for row in parts] == [16, 16, 16, 2]
     assert "".join(row.formatted for row in parts) == formatted(spark, rows)[0].formatted
+    turns = spark.createDataFrame([*rows, (1, None, "user", "a"), (2, 0, "user", "b")], TURNS)
+    assert sorted(chat_digests(turns, 16).collect()) == sorted(chat_digests(turns).collect())
 
 
 def test_text_outside_the_grammar_does_not_parse(spark):

@@ -17,6 +17,7 @@ from trackspark.llm.expressions import let, running, texts_under
 
 # The strengths of escaping: none, breaking up whole markers, and every character of any marker.
 VERBATIM, MARKERS, CHARACTERS = range(3)
+PART_TURNS = 256
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,7 @@ def format_conversations(
     turns: DataFrame,
     template: Template = Template(),
     trained_roles: Sequence[str] = ("assistant",),
-    part_turns: int | None = None,
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row per conversation.
 
@@ -110,21 +111,25 @@ def format_conversations(
 
     A null role or text is empty. Null turn numbers come first, ties go by role and then text as
     rendered, and repeated rows all stay. Rows without a ``conv_id`` form one conversation, and no
-    rows give no rows. A conversation becomes a single value, so set ``part_turns`` if some are too
-    long for that: each range of so many turn numbers is then a ``part``, rendered by its own task,
-    and the parts in order add up to the whole.
+    rows give no rows. So that no task has to hold an endless conversation, each range of
+    ``part_turns`` turn numbers is a row of its own; in order of ``part`` they add up to the whole.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
-    part = F.floor(F.col("turn") / part_turns) if part_turns else F.lit(0).cast("long")
     turn = F.struct(
         "turn", template.settle(role, text).alias("fields"), role.isin(*trained_roles).alias("loss")
     )
-    settled = turns.select("conv_id", part.alias("part"), turn.alias("turn"))
+    settled = turns.select("conv_id", _part(part_turns), turn.alias("turn"))
     gathered = settled.groupBy("conv_id", "part").agg(F.collect_list("turn").alias("turns"))
     rendered = let(F.sort_array("turns"), lambda ordered: _assemble(ordered, template))
     return gathered.select("conv_id", "part", F.inline(F.array(rendered)))
 
 
+def conversations_in_parts(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """The ``conv_id`` of each conversation that is formatted as more than one row."""
+    several = (F.min(_part(part_turns)) < F.max(_part(part_turns))).alias("several")
+    return turns.groupBy("conv_id").agg(several).filter("several").select("conv_id")
+
+
 def read_back(formatted: DataFrame, template: Template = Template()) -> DataFrame:
     """Add the ``turns`` that ``formatted`` parses into, and the ``loss_texts`` under its spans."""
     rendered = F.col("formatted")
@@ -133,6 +138,11 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
     return formatted.withColumns({"turns": template.parse(rendered), "loss_texts": loss_texts})
 
 
+def _part(part_turns: int) -> Column:
+    """Null and negative turn numbers belong to the first part."""
+    return F.floor(F.greatest("turn", F.lit(0)) / part_turns).alias("part")
+
+
 def _assemble(turns: Column, template: Template) -> Column:
     tail = len(template.turn_end + template.separator)
 

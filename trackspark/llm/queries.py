@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackspark.llm import credentials, personal_data
-from trackspark.llm.chat import format_conversations, read_back
+from trackspark.llm.chat import PART_TURNS, conversations_in_parts, format_conversations, read_back
 from trackspark.llm.decontamination import mark_contaminated
 from trackspark.llm.documents import WORD, text_or_empty
 from trackspark.llm.language import fit_identifier
@@ -22,6 +22,8 @@ from trackspark.llm.quality import judge_quality
 from trackspark.llm.simhash import group_near_duplicates
 from trackspark.llm.substrings import remove_repeated_passages
 from trackspark.llm.toxicity import ToxicitySettings, judge_toxicity
+from trackspark.operators.joins import attach, broadcast_if_few
+from trackspark.sources.scratch import materialize
 
 FOLDS = 4
 HELD_OUT_FOLD = 2
@@ -40,18 +42,36 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "labels").filter(~is_held_out())
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the loss text that are read back."""
+def chat_digests(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """Format conversations, and digest the turns and the loss text that are read back.
+
+    The parts of a long conversation are rendered and parsed side by side. They meet only for the
+    digest, which has to read them in one go.
+    """
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    loss = F.concat_ws("", "loss_texts")
-    return read_back(format_conversations(turns)).select(
+    texts = {"lines": F.concat_ws("", lines), "loss": F.concat_ws("", "loss_texts")}
+    sizes = {"n_turns": F.size("turns"), "formatted_chars": F.length("formatted")}
+    counts = [*sizes, "escaped_turns"]
+
+    def read(some: DataFrame) -> DataFrame:
+        parts = read_back(format_conversations(some, part_turns=part_turns))
+        return parts.withColumns(texts | sizes).select("conv_id", "part", *texts, *counts)
+
+    def joined(name: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("part", name)))
+        return F.concat_ws("", in_order[name]).alias(name)
+
+    parted = broadcast_if_few(materialize(conversations_in_parts(turns, part_turns)))
+    whole = read(attach(turns, parted, ["conv_id"], "anti")).drop("part")
+    rejoined = read(attach(turns, parted, ["conv_id"], "semi")).groupBy("conv_id")
+    return whole.union(rejoined.agg(*map(joined, texts), *map(F.sum, counts))).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-        F.col("escaped_turns").cast("long"),
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "escaped_turns",
     )
 
 
