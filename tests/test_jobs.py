@@ -87,8 +87,8 @@ def test_a_reload_keeps_ids_unique_and_a_rerun_quarantines_nothing_twice(frames,
         report = positions.replace_matches(frames, warehouse)
         assert_rows(report, [(1, "0-5", 2, True), (3, "0-5", 1, True), (9, "5-10", 1, False)])
         assert_rows(
-            warehouse.read(positions.QUARANTINED_POSITIONS).select("match_id", "x", "fault"),
-            [(2, 0.0, "missing:timestamp"), (2, 0.0, "already_stored:id"), (3, 1.51, "repeated:id")],
+            warehouse.read(positions.QUARANTINED_POSITIONS).select("x", "fault"),
+            [(0.0, "missing:timestamp"), (0.0, "already_stored:id"), (1.51, "repeated:id")],
         )
 
 

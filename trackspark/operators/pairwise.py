@@ -50,11 +50,8 @@ def pairwise_distance_sums(
         .select(*keys, F.size("members").alias("points"), _sum_within("members").alias("part"))
     )
     tiles = _sum_tiles(attach(entries, crowded, keys, "inner"), keys, identity)
-    return (
-        whole_groups.unionByName(tiles)
-        .groupBy(*keys)
-        .agg(F.sum("points").alias("points"), F.sum("part").alias("distance_sum"))
-    )
+    tiled_groups = tiles.groupBy(*keys).agg(F.sum("points"), F.sum("part"))
+    return whole_groups.union(tiled_groups).withColumnRenamed("part", "distance_sum")
 
 
 def _sum_within(members: str) -> Column:
