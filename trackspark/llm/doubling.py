@@ -20,20 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackspark.functions.arrow import list_offsets
 from trackspark.llm.window_packs import FAN_OUT, PACKS, WINDOW, Dealer, unpack
-from trackspark.llm.words import (
-    bounded_slices,
-    hash_pairs,
-    hash_runs,
-    hash_strings,
-    split_words,
-    text_slices,
-)
+from trackspark.llm.words import hash_pairs, hash_runs, hash_strings, split_words, text_slices
 from trackspark.sources.scratch import LoopState, shuffles_released
 
 GROUP_WINDOWS = 700_000
 FEWEST_GROUPS = 12
 BYTES_PER_WORD = 6
+SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
+HOLDERS = f"doc_id BIGINT, variant BIGINT, length INT, spans {SPANS}"
 
 
 @dataclass(frozen=True)
@@ -43,16 +39,14 @@ class Level:
     length: int
     packs: DataFrame
 
-    def holders(self) -> DataFrame:
-        """The ``doc_id`` and ``variant`` of the texts with such a window, some more than once."""
-        return self.packs.mapInArrow(_holders, "doc_id BIGINT, variant BIGINT")
+    def holders(self, with_spans: bool) -> DataFrame:
+        """One row for each text with such a window: ``doc_id``, ``variant`` and ``length``.
 
-    def later_spans(self) -> DataFrame:
-        """Each run of words, ``start`` to ``end``, under windows that an earlier document has."""
+        ``with_spans`` fills ``spans``: the runs of words under windows that a lower id also has.
+        """
         length = self.length
         return self.packs.groupBy("address").applyInArrow(
-            lambda packs: _later_spans(unpack(packs), length),
-            "doc_id BIGINT, variant BIGINT, start INT, end INT",
+            lambda packs: _holders(unpack(packs), length, with_spans), HOLDERS
         )
 
 
@@ -190,22 +184,21 @@ def _text_numbers(windows: np.ndarray) -> np.ndarray:
     return np.searchsorted(np.unique(texts), texts)
 
 
-def _texts_of(windows: np.ndarray) -> dict[str, np.ndarray]:
-    return {field: windows[field].astype(np.int64) for field in ("doc_id", "variant")}
-
-
-def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in bounded_slices(batch["windows"].to_numpy(), GROUP_WINDOWS):
-            texts = pa.table(_texts_of(unpack(batch[piece])))
-            yield from texts.group_by(texts.column_names, False).aggregate([]).to_batches()
-
-
-def _later_spans(windows: np.ndarray, length: int) -> pa.Table:
-    # Of the equal windows of one document, only the first has been compared with all others.
-    _compare(windows)
-    windows, places = _in_reading_order(windows[windows["later"]])
-    opening = windows[np.diff(places, prepend=places[:1] - length - 1) > length]
-    closing = windows[np.diff(places, append=places[-1:] + length + 1) > length]
-    starts, ends = opening["start"].astype(np.int32), closing["start"].astype(np.int32) + length
-    return pa.table({**_texts_of(opening), "start": starts, "end": ends})
+def _holders(windows: np.ndarray, length: int, with_spans: bool) -> pa.Table:
+    windows, places = _in_reading_order(windows)
+    if with_spans:
+        # Of the equal windows of one document, only the first has been compared with all others.
+        _compare(windows)
+    later = places[windows["later"] & with_spans]
+    starts = later[np.diff(later, prepend=later[:1] - length - 1) > length]
+    ends = later[np.diff(later, append=later[-1:] + length + 1) > length] + length
+    words = [starts.astype(np.int32), ends.astype(np.int32)]
+    spans = pa.StructArray.from_arrays(words, ["start", "end"])
+    texts = windows[np.diff(places >> 32, prepend=-1) > 0]
+    return pa.table(
+        {
+            **{field: texts[field].astype(np.int64) for field in ("doc_id", "variant")},
+            "length": np.full(len(texts), length, np.int32),
+            "spans": pa.ListArray.from_arrays(list_offsets(starts >> 32, len(texts)), spans),
+        }
+    )

@@ -8,15 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.llm.documents import WORD, annotate, keyed, shared_ids, text_or_empty
-from trackspark.llm.doubling import repeated_windows
+from trackspark.llm.doubling import HOLDERS, SPANS, repeated_windows
 from trackspark.llm.expressions import let
 from trackspark.operators.joins import attach
 from trackspark.operators.unions import union_all
-from trackspark.sources.scratch import materialize
+from trackspark.sources.scratch import materialize, shuffles_released
 
 MIN_WORDS = 13
-SPANS = "array<struct<start:int,end:int>>"
-NOTHING_FOUND = "doc_id BIGINT, variant BIGINT, start INT, end INT, length INT"
 
 
 def remove_repeated_passages(
@@ -48,17 +46,13 @@ def remove_repeated_passages(
     texts = _with_variant(keyed(named, text_or_empty().alias("text")), shared).drop("text_hash")
     text_bytes = keys.agg(F.sum("n_bytes")).first()[0] or 0
 
-    found = [documents.sparkSession.createDataFrame([], NOTHING_FOUND).limit(0)]
+    found = [documents.sparkSession.createDataFrame([], HOLDERS).limit(0)]
     for level in repeated_windows(texts, text_bytes, _lengths(min_words, halvings, max_words)):
-        if level.length == min_words:
-            found.append(materialize(level.later_spans()))
-        if level.length >= min_words:
-            found.append(materialize(level.holders().withColumn("length", F.lit(level.length))))
-
-    span = F.when(F.col("start").isNotNull(), F.struct("start", "end"))
-    per_text = union_all(found).groupBy("doc_id", "variant").agg(
-        F.sort_array(F.collect_list(span)).alias("spans"), F.max("length").alias("longest")
-    )
+        with shuffles_released(documents.sparkSession):
+            found.append(materialize(level.holders(with_spans=level.length == min_words)))
+
+    per_text = union_all(found).groupBy("doc_id", "variant")
+    per_text = per_text.agg(F.max("spans").alias("spans"), F.max("length").alias("longest"))
     spans = F.coalesce("finding.spans", F.array().cast(SPANS))
     return annotate(
         documents,
