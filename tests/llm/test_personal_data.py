@@ -31,14 +31,14 @@ def test_spans_by_form_equal_plain_regular_expressions(spark):
         assert spans == spans_by_form(row.text, PERSONAL_FORMS), row.text
 
 
-def test_patterns_and_instances_lead_to_each_other_round_by_round(spark):
+def test_patterns_and_instances_lead_to_each_other_pass_by_pass(spark):
     local = [f"555-01{number:02}" for number in range(8)]
     texts = [f"please call me on +1 555 010 {number:04} today" for number in range(30)]
     texts += [f"Call me on {number}." for number in local]
     texts += [f"Mobile: {number}" for number in [*local, "(030) 0000 111"]]
     texts += ["printed in 1999-2004 as order 77-88-99"]
     corpus = documents(spark, texts)
-    after_one = learned(find_personal_data(corpus, None, BootstrapSettings(max_rounds=1)).collect())
+    after_one = learned(find_personal_data(corpus, None, BootstrapSettings(max_passes=1)).collect())
     assert after_one == dict.fromkeys(local, "phone")
     assert learned(find_personal_data(corpus).collect()) == {**after_one, "(030) 0000 111": "phone"}
 

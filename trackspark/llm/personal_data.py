@@ -52,7 +52,7 @@ class BootstrapSettings:
     trusted with at least ``min_support`` such instances and ``min_confidence``.
     """
 
-    max_rounds: int = 5
+    max_passes: int = 5
     min_support: int = 3
     min_confidence: float = 0.7
     unknown_weight: float = 0.2
@@ -90,12 +90,12 @@ def redact_personal_data(
 def bootstrap(graph: DataFrame, seeds: DataFrame, settings: BootstrapSettings) -> DataFrame:
     """The ``seeds`` and what they lead to: one ``kind`` and ``confidence`` per ``value``.
 
-    ``graph`` holds distinct pairs of ``pattern`` and ``value``. Each round scores all patterns by
+    ``graph`` holds distinct pairs of ``pattern`` and ``value``. Each pass scores all patterns by
     the instances known so far. An unknown instance is then accepted with the chance that at least
-    one of its trusted patterns is right. The rounds end when one accepts nothing.
+    one of its trusted patterns is right. The passes end when one accepts nothing.
     """
     known = materialize(_likeliest_kind(seeds.withColumn("confidence", F.lit(1.0))))
-    for _ in range(settings.max_rounds):
+    for _ in range(settings.max_passes):
         trusted = materialize(trusted_patterns(graph, known, settings))
         if trusted.isEmpty():
             break
