@@ -8,6 +8,8 @@ ones included, and an empty table passes through them all.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackspark.llm.credentials import redact_secrets
@@ -16,6 +18,7 @@ from trackspark.llm.mixing import mix_sources
 from trackspark.llm.queries import read_corpus_table, training_labels
 from trackspark.llm.simhash import drop_near_duplicates
 from trackspark.llm.toxicity import drop_toxic
+from trackspark.session import build_session
 from trackspark.sources.scratch import LoopState
 
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mixture.")
+    parser.add_argument("--input", required=True, help="folder of the tables, as <name>.parquet")
+    parser.add_argument("--save", required=True, help="a new folder for the mixture, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.save)
+
+
+if __name__ == "__main__":
+    main()
