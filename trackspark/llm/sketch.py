@@ -11,9 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trackspark.llm.expressions import running
+
 RELATIVE_ERROR = 0.005
 GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 # Values up to this one count as zero.
@@ -38,13 +40,15 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> Data
     A quantile is within ``RELATIVE_ERROR`` of the lowest value that has that share of the values
     at or below it. A key has a few thousand buckets at most, whatever its number of values.
     """
-    whole = Window.partitionBy(*keys)
-    share = F.sum("count").over(whole.orderBy("bucket")) / F.sum("count").over(whole)
-    middle = SMALLEST * 2 / (1 + GROWTH) * F.pow(F.lit(GROWTH), "bucket")
-    value = F.when(F.col("bucket") > 0, middle).otherwise(0.0)
-    found = (
-        F.min(F.when(F.col("share") >= wanted, value)).alias(name)
-        for name, wanted in shares.items()
-    )
-    reached = sketches.withColumn("share", share)
-    return reached.groupBy(*keys).agg(F.sum("count").alias("count"), *found)
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")
+    whole = sketches.groupBy(*keys).agg(F.sum("count").alias("count"), buckets)
+
+    def quantile(share: float) -> Column:
+        short = F.filter("reached", lambda reached: reached / F.col("count") < share)
+        bucket = F.get("buckets.bucket", F.size(short))
+        middle = SMALLEST * 2 / (1 + GROWTH) * F.pow(F.lit(GROWTH), bucket)
+        return F.when(bucket > 0, middle).otherwise(0.0)
+
+    found = (quantile(share).alias(name) for name, share in shares.items())
+    summed = whole.withColumn("reached", running(F.col("buckets.count")))
+    return summed.select(*keys, "count", *found)
