@@ -12,7 +12,6 @@ from trackspark.sources.scratch import materialize
 
 MISSING = "missing"
 TOO_LONG = "too_long"
-REPEATED = "repeated"
 ID_STORED = "already_stored:id"
 ID_REPEATED = "repeated:id"
 
