@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trackspark.llm.documents import KEY, annotate, keyed, text_or_empty, without
 from trackspark.llm.edit_search import PieceIndex
-from trackspark.llm.words import text_function
+from trackspark.llm.words import small_batches, text_function
 from trackspark.operators.unions import union_all
 from trackspark.sources.scratch import materialize
 
@@ -42,7 +42,7 @@ def find_leaks(
     shards = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // shard_bytes + 1
     shard_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
     leaks = union_all(
-        materialize(_scan(documents, items.filter(shard_of == shard).toArrow(), error_rate))
+        _scan(documents, items.filter(shard_of == shard).toArrow(), error_rate)
         for shard in range(shards)
     )
     closest = F.min(F.struct("distance", "end_word")).alias("closest")
@@ -83,4 +83,5 @@ def _scan(documents: DataFrame, items: pa.Table, error_rate: float) -> DataFrame
 
     fields = ",".join(f"{name}:bigint" for name in LEAK_FIELDS)
     leaks_in = text_function(search, f"array<struct<{fields}>>")
-    return keyed(documents, F.inline(leaks_in(text_or_empty())))
+    with small_batches(documents.sparkSession):
+        return materialize(keyed(documents, F.inline(leaks_in(text_or_empty()))))

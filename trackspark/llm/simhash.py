@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trackspark.llm.documents import annotate, distinct_documents, keyed, text_or_empty, without
 from trackspark.llm.trie_join import BITS, hamming_links
-from trackspark.llm.words import text_function
+from trackspark.llm.words import small_batches, text_function
 from trackspark.operators.components import component_roots
 from trackspark.operators.joins import attach
 from trackspark.sources.scratch import materialize
@@ -81,7 +81,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each distinct key with its ``fingerprint`` and the key that comes ``first`` in its group."""
     fingerprint = fingerprint_of(text_or_empty(), shingle_words).alias("fingerprint")
-    marked = materialize(keyed(documents, fingerprint).distinct())
+    with small_batches(documents.sparkSession):
+        marked = materialize(keyed(documents, fingerprint).distinct())
     links = hamming_links(materialize(marked.select("fingerprint").distinct()), max_distance)
     roots = component_roots(links).withColumnRenamed("node", "fingerprint")
     rooted = attach(marked, roots, ["fingerprint"])

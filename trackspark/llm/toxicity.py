@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trackspark.llm.convolution import ConvolutionalClassifier, ConvolutionSettings
 from trackspark.llm.documents import KEY, annotate, keyed, text_or_empty, without
 from trackspark.llm.sampling import SampleBound, balanced_sample
-from trackspark.llm.words import text_function
+from trackspark.llm.words import small_batches, text_function
 from trackspark.operators.joins import attach
 from trackspark.sources.scratch import materialize
 
@@ -103,7 +103,8 @@ def calibrate_thresholds(
 def _verdicts(documents: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
     toxicity = toxicity_of(text_or_empty(), fit_classifier(documents, labels, settings))
     scored = keyed(documents, "lang", toxicity.alias("toxicity"))
-    scored = materialize(scored.dropDuplicates([*KEY, "lang"]))
+    with small_batches(documents.sparkSession):
+        scored = materialize(scored.dropDuplicates([*KEY, "lang"]))
     labelled = attach(scored, _label_per_id(labels), ["doc_id"], "inner")
     thresholds = materialize(calibrate_thresholds(labelled, settings))
     judged = attach(scored, thresholds, ["lang"]).fillna({"threshold": settings.default_threshold})

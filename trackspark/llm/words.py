@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from trackspark.session import using_setting
+
 PIECE_BYTES = 4 << 20
+# Spark ends a batch after the text that passes this size, so it leaves some room within a piece.
+BATCH_BYTES = PIECE_BYTES * 15 // 16
 NOT_IN_TERMS = r"[^\pL\pM\pN]+"
 # Scripts that put no spaces between words; each of their characters counts as a term.
 UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
@@ -129,3 +134,12 @@ def text_function(
 
     function = F.arrow_udf(in_pieces, result_type)
     return lambda text: function(F.make_valid_utf8(text))
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Have the actions within the block send Python one piece of text at a time.
+
+    A default batch of texts has tens of megabytes, and an executor keeps buffers of several times
+    that size, outside its heap and in each worker, long after the task has ended.
+    """
+    return using_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
