@@ -8,6 +8,10 @@ the length, names it after them, and again keeps only the names that occur twice
 Each piece of work first compares its own windows and passes on one per name; the others are known
 to repeat and go straight back to their documents. A passage that fills a third of the corpus thus
 sends one window per piece to the group of its name.
+
+Where only the length of repeats is still wanted, most windows are redundant. Every repeat, followed
+to the left, has an opening at which its occurrences stop agreeing, and the windows laid end to end
+from there are enough to double it. That gives the same lengths from a small share of the windows.
 """
 
 from __future__ import annotations
@@ -54,6 +58,7 @@ def repeated_windows(
     texts: DataFrame,
     text_bytes: int,
     lengths: Iterable[int],
+    complete_length: int | None = None,
     group_windows: int = GROUP_WINDOWS,
     fan_out: int = FAN_OUT,
 ) -> Iterator[Level]:
@@ -62,12 +67,20 @@ def repeated_windows(
     ``texts`` has one ``text`` per ``doc_id`` and ``variant``, and ``text_bytes`` in all. No length
     may be over twice the one before. A level can be read only until the next one is asked for.
     Tasks hold about ``group_windows`` windows at a time, or those of one document.
+
+    The levels after ``complete_length`` hold only the windows in step with an opening. They still
+    have one for every text with a repeat of their length.
     """
     spark, state = texts.sparkSession, LoopState(texts.sparkSession)
     level, candidates = None, text_bytes // BYTES_PER_WORD
     for length in lengths:
-        dealer = Dealer(max(candidates // group_windows, FEWEST_GROUPS), fan_out)
-        named = _extended(level, length, dealer) if level else _all_windows(texts, length, dealer)
+        # Openings are passed on within a group, so the level that finds them keeps the groups.
+        if not (level and length == complete_length):
+            dealer = Dealer(max(candidates // group_windows, FEWEST_GROUPS), fan_out)
+        if level:
+            named = _extended(level, length, complete_length, dealer)
+        else:
+            named = _all_windows(texts, length, dealer)
         with shuffles_released(spark):
             level = Level(length, state.advance(_repeated(named, dealer)))
         candidates = level.packs.agg(F.sum("windows")).first()[0]
@@ -86,11 +99,19 @@ def _all_windows(texts: DataFrame, length: int, dealer: Dealer) -> DataFrame:
     return texts.sortWithinPartitions("doc_id", "variant").mapInArrow(name, PACKS)
 
 
-def _extended(level: Level, length: int, dealer: Dealer) -> DataFrame:
+def _extended(level: Level, length: int, complete_length: int | None, dealer: Dealer) -> DataFrame:
     shift = length - level.length
-    return level.packs.groupBy("address").applyInArrow(
-        lambda packs: _send(_join_halves(unpack(packs), shift), dealer), PACKS
-    )
+
+    def extend(packs):
+        windows, places = _in_reading_order(unpack(packs))
+        wanted = np.ones(len(windows), bool)
+        if length == complete_length:
+            _note_words_before(windows, places)
+        elif complete_length and length > complete_length:
+            wanted = _in_step_with_openings(windows, places, length)
+        return _send(_join_halves(windows, places, np.flatnonzero(wanted), shift), dealer)
+
+    return level.packs.groupBy("address").applyInArrow(extend, PACKS)
 
 
 def _repeated(named: DataFrame, dealer: Dealer) -> DataFrame:
@@ -99,6 +120,7 @@ def _repeated(named: DataFrame, dealer: Dealer) -> DataFrame:
             return packs
         windows = unpack(packs)
         _compare(windows)
+        windows["before"] = 0
         return dealer.pack(windows[windows["repeated"]], by_document=True)
 
     judged = _delivered(named, dealer).groupBy("by_document", "address").applyInArrow(judge, PACKS)
@@ -124,14 +146,30 @@ def _windows_of(texts: pa.RecordBatch, length: int) -> np.ndarray:
     windows["doc_id"] = texts["doc_id"].to_numpy()[owners]
     windows["variant"] = texts["variant"].to_numpy()[owners]
     windows["start"] = starts - words.offsets[owners]
+    windows["opening"] = True
     return windows
 
 
-def _join_halves(windows: np.ndarray, shift: int) -> np.ndarray:
-    """Lengthen each window by ``shift`` words, if all windows up to that one have survived."""
-    windows, places = _in_reading_order(windows)
-    left = np.flatnonzero(places[shift:] - places[:-shift] == shift)
-    longer, right = windows.take(left), windows.take(left + shift)
+def _note_words_before(windows: np.ndarray, places: np.ndarray) -> None:
+    """Where the window one word earlier has not survived, no other occurrence has that word."""
+    windows["opening"] = np.diff(places, prepend=places[:1]) != 1
+    windows["before"] = np.roll(windows["name"], 1) >> np.uint64(32)
+
+
+def _in_step_with_openings(windows: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """Mark the windows that start a multiple of ``length`` words from an opening of their text."""
+    _compare(windows)
+    phases = places - windows["start"] + windows["start"] % length
+    return np.isin(phases, phases[windows["opening"]])
+
+
+def _join_halves(
+    windows: np.ndarray, places: np.ndarray, lefts: np.ndarray, shift: int
+) -> np.ndarray:
+    """Join each of the ``lefts`` to the window ``shift`` words on, if that has survived too."""
+    rights = np.searchsorted(places, places[lefts] + shift)
+    whole = places.take(rights, mode="clip") == places[lefts] + shift
+    longer, right = windows.take(lefts[whole]), windows.take(rights[whole])
     checks = longer["check"].astype(np.uint64) << np.uint64(32) | right["check"]
     longer["check"] = hash_pairs(right["name"] ^ checks, longer["name"]) >> np.uint64(32)
     longer["name"] = hash_pairs(longer["name"], right["name"])
@@ -143,11 +181,12 @@ def _send(windows: np.ndarray, dealer: Dealer) -> pa.Table:
     """Of windows in reading order, deal the first of each name by name, the rest by document."""
     first = _compare(windows)
     asking, known = windows.compress(first), windows.compress(~first)
+    known["before"] = 0
     return pa.concat_tables([dealer.pack(asking, False), dealer.pack(known, True)])
 
 
 def _compare(windows: np.ndarray) -> np.ndarray:
-    """Set ``repeated`` and ``later`` as far as these windows tell; mark each name's first."""
+    """Set the windows' flags as far as they tell about each other; mark each name's first."""
     first = np.zeros(len(windows), bool)
     if not len(windows):
         return first
@@ -162,11 +201,17 @@ def _compare(windows: np.ndarray) -> np.ndarray:
     alone = opens & closes
     first[order[alone]] = True
     shared, starts = order[~alone], np.flatnonzero(opens[~alone])
+
+    def of_name(fold: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return np.repeat(fold.reduceat(values, starts), np.diff(starts, append=len(shared)))
+
     # A window that is known to be later stands for an id below its own.
-    lowest = np.minimum.reduceat(ids[shared] - windows["later"][shared], starts)
-    lowest = np.repeat(lowest, np.diff(starts, append=len(shared)))
+    lowest = of_name(np.minimum, ids[shared] - windows["later"][shared])
+    before = windows["before"][shared]
+    differs = windows["opening"][shared] | (before != of_name(np.minimum, before))
     windows["repeated"][shared] = True
-    windows["later"][shared[ids[shared] > lowest]] = True
+    windows["later"][shared] = ids[shared] > lowest
+    windows["opening"][shared] = of_name(np.logical_or, differs)
     first[np.minimum.reduceat(shared, starts)] = True
     return first
 

@@ -47,7 +47,8 @@ def remove_repeated_passages(
     text_bytes = keys.agg(F.sum("n_bytes")).first()[0] or 0
 
     found = [documents.sparkSession.createDataFrame([], HOLDERS).limit(0)]
-    for level in repeated_windows(texts, text_bytes, _lengths(min_words, halvings, max_words)):
+    lengths = _lengths(min_words, halvings, max_words)
+    for level in repeated_windows(texts, text_bytes, lengths, complete_length=min_words):
         with shuffles_released(documents.sparkSession):
             found.append(materialize(level.holders(with_spans=level.length == min_words)))
 

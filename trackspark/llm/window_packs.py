@@ -25,7 +25,9 @@ WINDOW = np.dtype(
         # Whether the words are known to occur twice, and to occur in a document with a lower id.
         ("repeated", "?"),
         ("later", "?"),
-        ("padding", "<u2"),
+        # Whether a repeat may begin here, because not all occurrences have the same word before.
+        ("opening", "?"),
+        ("before", "<u4"),
     ]
 )
 PACKS = "by_document BOOLEAN, address BIGINT, windows BIGINT, pack BINARY"
