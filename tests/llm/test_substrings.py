@@ -74,14 +74,15 @@ def test_every_level_holds_exactly_the_repeated_windows_even_over_several_hops(s
     assert reached == [10, 20]
 
 
-def test_the_longest_repeats_equal_brute_force(spark):
+@pytest.mark.parametrize("fan_out", [1024, 4])
+def test_the_longest_repeats_equal_brute_force(spark, fan_out):
     texts = [*patchwork(7, 70), "x " * 30, "y z " * 13]
     expected = dict.fromkeys(range(len(texts)), 0)
     for length in (3, 6, 12, 24, 48, 96):
         windows = [brute_force.windows_of(text.split(), length) for text in texts]
         seen = Counter(window for own in windows for window in own)
         expected |= {n: length for n, own in enumerate(windows) if any(seen[w] > 1 for w in own)}
-    found = remove_repeated_passages(documents(spark, texts), min_words=3)
+    found = remove_repeated_passages(documents(spark, texts), min_words=3, fan_out=fan_out)
     assert dict(found.select("doc_id", "longest_repeat").collect()) == expected
 
 

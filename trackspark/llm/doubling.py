@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from trackspark.functions.arrow import list_offsets
 from trackspark.llm.window_packs import FAN_OUT, PACKS, WINDOW, Dealer, unpack
 from trackspark.llm.words import hash_pairs, hash_runs, hash_strings, split_words, text_slices
-from trackspark.sources.scratch import LoopState, shuffles_released
+from trackspark.operators.unions import union_all
+from trackspark.sources.scratch import Scratch, shuffles_released
 
 GROUP_WINDOWS = 700_000
 FEWEST_GROUPS = 12
@@ -71,22 +72,27 @@ def repeated_windows(
     The levels after ``complete_length`` hold only the windows in step with an opening. They still
     have one for every text with a repeat of their length.
     """
-    spark, state = texts.sparkSession, LoopState(texts.sparkSession)
+    spark, stored = texts.sparkSession, Scratch(texts.sparkSession)
     level, candidates = None, text_bytes // BYTES_PER_WORD
     for length in lengths:
         # Openings are passed on within a group, so the level that finds them keeps the groups.
         if not (level and length == complete_length):
             dealer = Dealer(max(candidates // group_windows, FEWEST_GROUPS), fan_out)
-        if level:
-            named = _extended(level, length, complete_length, dealer)
-        else:
-            named = _all_windows(texts, length, dealer)
-        with shuffles_released(spark):
-            level = Level(length, state.advance(_repeated(named, dealer)))
+        outdated, stored, survivors = stored, Scratch(spark), []
+        for share in dealer.sweeps():
+            if level:
+                named = _extended(level, length, complete_length, share)
+            else:
+                named = _all_windows(texts, length, share)
+            with shuffles_released(spark):
+                survivors.append(stored.keep(_repeated(named, share)))
+        outdated.discard()
+        level = Level(length, union_all(survivors))
         candidates = level.packs.agg(F.sum("windows")).first()[0]
         if not candidates:
-            return
+            break
         yield level
+    stored.discard()
 
 
 def _all_windows(texts: DataFrame, length: int, dealer: Dealer) -> DataFrame:
@@ -116,7 +122,7 @@ def _extended(level: Level, length: int, complete_length: int | None, dealer: De
 
 def _repeated(named: DataFrame, dealer: Dealer) -> DataFrame:
     def judge(packs):
-        if packs["by_document"][0].as_py() and len(dealer.spans) == 1:
+        if packs["by_document"][0].as_py():
             return packs
         windows = unpack(packs)
         _compare(windows)
@@ -179,6 +185,7 @@ def _join_halves(
 
 def _send(windows: np.ndarray, dealer: Dealer) -> pa.Table:
     """Of windows in reading order, deal the first of each name by name, the rest by document."""
+    windows = dealer.share_of(windows)
     first = _compare(windows)
     asking, known = windows.compress(first), windows.compress(~first)
     known["before"] = 0

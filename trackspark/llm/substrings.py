@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.llm.documents import WORD, annotate, keyed, shared_ids, text_or_empty
-from trackspark.llm.doubling import HOLDERS, SPANS, repeated_windows
+from trackspark.llm.doubling import GROUP_WINDOWS, HOLDERS, SPANS, repeated_windows
 from trackspark.llm.expressions import let
+from trackspark.llm.window_packs import FAN_OUT
 from trackspark.operators.joins import attach
 from trackspark.operators.unions import union_all
 from trackspark.sources.scratch import materialize, shuffles_released
@@ -22,6 +23,8 @@ def remove_repeated_passages(
     min_words: int = MIN_WORDS,
     halvings: int = 1,
     max_words: int | None = None,
+    group_windows: int = GROUP_WINDOWS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Cut from ``text`` each window of ``min_words`` words that a lower ``doc_id`` also has.
 
@@ -32,7 +35,8 @@ def remove_repeated_passages(
     The search starts ``halvings`` levels below ``min_words`` and doubles until no window occurs
     twice. ``longest_repeat`` is the last length, from ``min_words`` on, at which the document still
     had one, or 0; it tells a shared sentence from a copied page. ``max_words`` ends the doubling
-    early, which saves work and cuts the same words.
+    early, which saves work and cuts the same words. ``group_windows`` and ``fan_out`` size the
+    tasks (see ``repeated_windows``) and change no result.
 
     Null and short texts, and rows without an id, stay as they are. Rows with equal ids cut nothing
     from each other, and repeated rows count as one. Windows are compared by 96-bit hashes.
@@ -48,7 +52,7 @@ def remove_repeated_passages(
 
     found = [documents.sparkSession.createDataFrame([], HOLDERS).limit(0)]
     lengths = _lengths(min_words, halvings, max_words)
-    for level in repeated_windows(texts, text_bytes, lengths, complete_length=min_words):
+    for level in repeated_windows(texts, text_bytes, lengths, min_words, group_windows, fan_out):
         with shuffles_released(documents.sparkSession):
             found.append(materialize(level.holders(with_spans=level.length == min_words)))
 

@@ -6,7 +6,9 @@ the text, so all windows that one piece of work sends to one group travel in a s
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ WINDOW = np.dtype(
     ]
 )
 PACKS = "by_document BOOLEAN, address BIGINT, windows BIGINT, pack BINARY"
-FAN_OUT = 4096
+FAN_OUT = 1024
 
 
 @dataclass(frozen=True)
@@ -40,18 +42,29 @@ class Dealer:
 
     Packs would become tiny if one piece of work wrote to more than ``fan_out`` groups. Beyond that
     number they are dealt in hops: first to some group within a span of addresses, then onwards.
+    Every hop leaves a copy on the disks, so the names are then dealt in sweeps, a share in each.
     """
 
     groups: int
     fan_out: int = FAN_OUT
+    share: int = 0
+    shares: int = 1
 
     @property
     def spans(self) -> list[int]:
         """How close to its group a window has come after each hop; the last is 1."""
-        spans = [1]
-        while spans[0] * self.fan_out < self.groups:
-            spans.insert(0, spans[0] * self.fan_out)
-        return spans
+        hops = next(hops for hops in count(1) if self.fan_out**hops >= self.groups)
+        return [math.ceil(self.groups ** (1 / hops)) ** left for left in reversed(range(hops))]
+
+    def sweeps(self) -> list[Dealer]:
+        shares = 2 * len(self.spans) - 1
+        return [replace(self, share=share, shares=shares) for share in range(shares)]
+
+    def share_of(self, windows: np.ndarray) -> np.ndarray:
+        """The windows that are dealt in this sweep."""
+        if self.shares == 1:
+            return windows
+        return windows.compress(windows["name"] % np.uint64(self.shares) == self.share)
 
     def pack(self, windows: np.ndarray, by_document: bool, hop: int = 0) -> pa.Table:
         """Rows of ``PACKS``. The addresses do not depend on the order of the windows."""
@@ -81,8 +94,8 @@ def unpack(packs: pa.Table | pa.RecordBatch) -> np.ndarray:
     """All windows in some rows of ``PACKS``."""
     codec, counts = pa.Codec("zstd"), packs["windows"].to_pylist()
     rows, first = np.empty((sum(counts), WINDOW.itemsize), np.uint8), 0
-    for count, pack in zip(counts, packs["pack"]):
-        planes = codec.decompress(pack.as_buffer(), count * WINDOW.itemsize)
-        rows[first : first + count] = np.frombuffer(planes, np.uint8).reshape(-1, count).T
-        first += count
+    for size, pack in zip(counts, packs["pack"]):
+        planes = codec.decompress(pack.as_buffer(), size * WINDOW.itemsize)
+        rows[first : first + size] = np.frombuffer(planes, np.uint8).reshape(-1, size).T
+        first += size
     return rows.view(WINDOW).ravel()
