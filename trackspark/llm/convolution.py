@@ -25,6 +25,8 @@ PRIOR_TEXTS = 3
 ODDS_NOISE = 2.0
 # Longer texts are convolved in stretches of this many words, which bounds the memory used.
 STRETCH = 4096
+# The bytes of training text that are split into words at a time.
+ENCODED_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ class ConvolutionalClassifier:
         rows = (hashes % np.uint64(self.settings.hash_rows)).astype(np.int32)
         return [rows.take(terms[text], axis=0) for text in range(len(terms))]
 
-    def fit(self, texts: pa.Array, labels: np.ndarray, positive_share: float) -> None:
+    def fit(self, texts: pa.ChunkedArray, labels: np.ndarray, positive_share: float) -> None:
         """Learn from labelled texts; unless both labels occur, learn only the base rate.
 
         Batches hold both labels equally often. Afterwards the output is shifted to the
@@ -85,9 +87,10 @@ class ConvolutionalClassifier:
         share = np.clip(positive_share, 1e-6, 1 - 1e-6)
         self.weights["output_bias"] += np.log(share / (1 - share))
 
-    def _descend(self, texts: pa.Array, labels: np.ndarray) -> None:
+    def _descend(self, texts: pa.ChunkedArray, labels: np.ndarray) -> None:
         settings = self.settings
-        encoded = [rows for piece in text_slices(texts) for rows in self.encode(texts[piece])]
+        pieces = (pa.array(texts[piece]) for piece in text_slices(texts, ENCODED_BYTES))
+        encoded = [rows for piece in pieces for rows in self.encode(piece)]
         # From random vectors, max pooling would take many passes to find the few telling words.
         odds = self._log_odds(encoded, labels)
         self.embeddings[:, 0] = odds

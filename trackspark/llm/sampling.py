@@ -43,5 +43,5 @@ def balanced_sample(documents: DataFrame, labelled: DataFrame, bound: SampleBoun
             room -= candidate.n_bytes
     wanted = F.broadcast(documents.sparkSession.createDataFrame(drawn, foremost.schema))
     texts = keyed(documents, text_or_empty().alias("text")).drop("doc_id").join(wanted, "text_hash")
-    sample = texts.distinct().toArrow().sort_by([("place", "ascending"), ("label", "ascending")])
-    return sample.select(["text", "label", "label_texts"])
+    sample = texts.distinct().orderBy("place", "label")
+    return sample.select("text", "label", "label_texts").toArrow()

@@ -69,7 +69,7 @@ def fit_classifier(
     sizes = dict(zip(drawn.tolist(), sample["label_texts"].to_pylist()))
     share = sizes.get(1, 0) / max(sum(sizes.values()), 1)
     classifier = ConvolutionalClassifier(settings.network)
-    classifier.fit(sample["text"].combine_chunks(), drawn, share)
+    classifier.fit(sample["text"], drawn, share)
     return classifier
 
 
