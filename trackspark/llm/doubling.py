@@ -26,7 +26,14 @@ from pyspark.sql import functions as F
 
 from trackspark.functions.arrow import list_offsets
 from trackspark.llm.window_packs import FAN_OUT, PACKS, WINDOW, Dealer, unpack
-from trackspark.llm.words import hash_pairs, hash_runs, hash_strings, split_words, text_slices
+from trackspark.llm.words import (
+    hash_pairs,
+    hash_runs,
+    hash_strings,
+    small_batches,
+    split_words,
+    text_slices,
+)
 from trackspark.operators.unions import union_all
 from trackspark.sources.scratch import Scratch, shuffles_released
 
@@ -84,7 +91,7 @@ def repeated_windows(
                 named = _extended(level, length, complete_length, share)
             else:
                 named = _all_windows(texts, length, share)
-            with shuffles_released(spark):
+            with shuffles_released(spark), small_batches(spark):
                 survivors.append(stored.keep(_repeated(named, share)))
         outdated.discard()
         level = Level(length, union_all(survivors))
