@@ -11,7 +11,7 @@ from trackspark.functions.pitch import HALF_LENGTH, is_ball, is_person, squared_
 from trackspark.learning.halves import WEIGHT_DIGITS, cross_predict, with_features
 from trackspark.operators.joins import attach
 from trackspark.operators.ordered import with_adjacent
-from trackspark.sources.scratch import materialize
+from trackspark.sources.scratch import Scratch, materialize
 
 # The distance to the ball now and at the two sightings before. Their median ignores a single jump.
 FEATURES = {
@@ -38,7 +38,7 @@ def predict_holders(positions: DataFrame, possession: DataFrame) -> DataFrame:
     gap = F.least(F.sqrt(squared_distance("ball_x", "ball_y")), F.lit(2 * HALF_LENGTH))
     in_view = attach(points(positions.filter(is_person())), scenes, INSTANT, "inner")
     history = ["previous", "earlier"]
-    candidates = materialize(
+    candidates = (
         with_adjacent(in_view.withColumn("gap", gap), TRACK, ["gap"], STEP_SECONDS, history)
         .withColumn("gap_1", F.coalesce("previous.gap", "gap"))
         .withColumn("gap_2", F.coalesce("earlier.gap", "gap"))
@@ -46,13 +46,15 @@ def predict_holders(positions: DataFrame, possession: DataFrame) -> DataFrame:
         .select(*INSTANT, "trackable_object", "labelled_object", *FEATURES)
     )
     best = F.min_by("trackable_object", F.struct(-F.col("score"), "trackable_object"))
-    return (
-        cross_predict(candidates, _fit_and_score)
-        .groupBy(*INSTANT, "labelled_object")
-        .agg(F.count("*").alias("candidates"), best.alias("predicted_object"))
-        .select(
-            "match_id", "period", "timestamp", "candidates", "labelled_object", "predicted_object"
+    # The candidates are about as many as the positions, so only the result outlives this call.
+    with Scratch(positions.sparkSession) as scratch:
+        predicted = materialize(
+            cross_predict(scratch.keep(candidates), _fit_and_score)
+            .groupBy(*INSTANT, "labelled_object")
+            .agg(F.count("*").alias("candidates"), best.alias("predicted_object"))
         )
+    return predicted.select(
+        "match_id", "period", "timestamp", "candidates", "labelled_object", "predicted_object"
     )
 
 

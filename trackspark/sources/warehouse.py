@@ -105,7 +105,7 @@ class Table:
         return self._markers(self._folded()) / str(Batch(number, mode, label))
 
     def compact(self) -> None:
-        """Fold all batches into one, whose files each hold a range of units.
+        """Rewrite all batches as one, whose files each hold a range of units.
 
         Reading is then a plain scan again. The hash lets a very large unit span many files.
         """
