@@ -120,10 +120,11 @@ def test_tracks_read_the_positions_once(spark, plan_of):
     assert max(tracker.getJobIdsForGroup(), default=0) == jobs_before
 
 
-def test_the_pairs_of_a_crowded_key_are_formed_by_many_tasks(spark):
-    crowd = spark.range(0, 1500, 1, 1).selectExpr("0 AS key", "id")
-    pairs = attach_in_tiles(crowd, crowd.withColumnRenamed("id", "other"), ["key"])
-    assert fullest_task(pairs.select("key")) < 0.25
+def test_the_pairs_of_a_crowded_key_are_formed_by_many_tasks(spark, configured):
+    crowd = materialize(spark.range(0, 1500, 1, 1).selectExpr("1.5D AS key", "id"))
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = attach_in_tiles(crowd, crowd.withColumnRenamed("id", "other"), ["key"], 32)
+        assert fullest_task(pairs.select("key")) < 0.15
 
 
 def test_stored_ids_are_not_shuffled_even_where_the_sieve_gives_up(spark, configured, monkeypatch):

@@ -52,12 +52,14 @@ def attach_in_tiles(
 
     def in_tiles(side: DataFrame, tile: Column) -> DataFrame:
         dealt = attach(side, crowded, keys, "inner").withColumn("_tile", tile).drop("_tiles")
-        return dealt.repartition(min(tiles, MAX_TILE_TASKS), *keys, "_tile")
+        # For a join on a double Spark would shuffle again, and merge the tiles that look small.
+        named = dealt.withColumn("_tile", F.to_json(F.struct(*keys, "_tile")))
+        return named.repartition(min(tiles, MAX_TILE_TASKS), "_tile")
 
     repeated = in_tiles(rows, F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
     divided = in_tiles(others, F.pmod(F.xxhash64(*others.columns), F.col("_tiles")))
     ordinary = attach(rows, attach(others, crowded, keys, "anti"), keys, "inner")
-    return ordinary.unionByName(repeated.join(divided, [*keys, "_tile"]).drop("_tile"))
+    return ordinary.unionByName(repeated.join(divided.drop(*keys), "_tile").drop("_tile"))
 
 
 def broadcast_if_few(keys: DataFrame, most: int = BROADCAST_KEYS) -> DataFrame:
