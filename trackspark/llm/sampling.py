@@ -36,12 +36,13 @@ def balanced_sample(documents: DataFrame, labelled: DataFrame, bound: SampleBoun
     placed = attach(offered, sizes, ["label"]).withColumn("place", place)
     foremost = placed.filter(F.col("place") <= 2 * bound.texts).orderBy("place", "label")
 
-    drawn, room = [], bound.text_bytes
-    for candidate in foremost.take(bound.texts):
-        if candidate.n_bytes <= room:
-            drawn.append(candidate)
-            room -= candidate.n_bytes
-    wanted = F.broadcast(documents.sparkSession.createDataFrame(drawn, foremost.schema))
+    candidates = foremost.limit(bound.texts).toArrow()
+    fitting, room = [], bound.text_bytes
+    for size in candidates["n_bytes"].to_pylist():
+        fitting.append(size <= room)
+        room -= size * fitting[-1]
+    drawn = candidates.filter(pa.array(fitting, pa.bool_()))
+    wanted = F.broadcast(documents.sparkSession.createDataFrame(drawn))
     texts = keyed(documents, text_or_empty().alias("text")).drop("doc_id").join(wanted, "text_hash")
     sample = texts.distinct().orderBy("place", "label")
     return sample.select("text", "label", "label_texts").toArrow()

@@ -84,7 +84,7 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> Data
     with small_batches(documents.sparkSession):
         marked = materialize(keyed(documents, fingerprint).distinct())
     links = hamming_links(materialize(marked.select("fingerprint").distinct()), max_distance)
-    roots = component_roots(links).withColumnRenamed("node", "fingerprint")
+    roots = component_roots(materialize(links)).withColumnRenamed("node", "fingerprint")
     rooted = attach(marked, roots, ["fingerprint"])
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     order = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash")
