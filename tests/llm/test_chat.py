@@ -76,6 +76,28 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(spark):
     assert sorted(chat_digests(turns, 16).collect()) == sorted(chat_digests(turns).collect())
 
 
+def test_a_short_conversation_stays_whole_however_its_turns_are_numbered(spark):
+    [row] = formatted(spark, [(1, 10**power, "user", str(power)) for power in range(12)])
+    assert (row.whole, row.part) == (True, 0)
+    assert [turn.text for turn in row.turns] == [str(power) for power in range(12)]
+
+
+def test_tied_and_repeated_turns_are_cut_into_bounded_parts(spark, configured):
+    rows = [(None, 0, "user", "again")] * 700 + [(None, 0, "user", f"{n}") for n in range(300)]
+    rows += [(1, n % 3 or None, "assistant", f"### {n % 7}") for n in range(33)]
+    rows += [(2, n, "user", "just fits") for n in range(16)]
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = sorted(formatted(spark, rows, part_turns=16), key=lambda row: row.part)
+    sizes = {None: [16] * 62 + [8], 1: [16, 16, 1], 2: [16]}
+    for whole in formatted(spark, rows, part_turns=len(rows)):
+        own = [row for row in parts if row.conv_id == whole.conv_id]
+        assert [(row.part, len(row.turns)) for row in own] == [*enumerate(sizes.pop(whole.conv_id))]
+        assert {row.whole for row in own} == {len(own) == 1}
+        assert "".join(row.formatted for row in own) == whole.formatted
+        assert [text for row in own for text in row.loss_texts] == whole.loss_texts
+    assert not sizes
+
+
 def test_text_outside_the_grammar_does_not_parse(spark):
     texts = ["### user: a</turn>\nrest", "### user: a ### b</turn>\n", "### user: a"]
     parsed = spark.range(1).select(*(Template().parse(F.lit(text)) for text in texts)).first()

@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.llm.expressions import let, running, texts_under
+from trackspark.operators.joins import attach, broadcast_if_few
+from trackspark.operators.ordered import range_sliced, with_preceding
+from trackspark.sources.scratch import materialize
 
 # The strengths of escaping: none, breaking up whole markers, and every character of any marker.
 VERBATIM, MARKERS, CHARACTERS = range(3)
@@ -105,29 +108,35 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one row per conversation.
 
-    The result has ``conv_id``, ``part``, ``formatted``, ``loss_spans`` (``start`` and ``end`` of
-    each text of a trained role, in code points of ``formatted``) and ``escaped_turns``. Other
-    columns are ignored.
+    The result has ``conv_id``, ``whole``, ``part``, ``formatted``, ``loss_spans`` (``start`` and
+    ``end`` of each text of a trained role, in code points of ``formatted``) and ``escaped_turns``.
+    Other columns are ignored.
 
     A null role or text is empty. Null turn numbers come first, ties go by role and then text as
     rendered, and repeated rows all stay. Rows without a ``conv_id`` form one conversation, and no
-    rows give no rows. So that no task has to hold an endless conversation, each range of
-    ``part_turns`` turn numbers is a row of its own; in order of ``part`` they add up to the whole.
+    rows give no rows.
+
+    No row holds more than ``part_turns`` turns, however they are numbered. A longer conversation is
+    not ``whole``: it becomes several rows, which add up to it in the order of ``part``, from 0.
     """
+    if part_turns < 1:
+        raise ValueError("a part needs at least one turn")
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     turn = F.struct(
         "turn", template.settle(role, text).alias("fields"), role.isin(*trained_roles).alias("loss")
     )
-    settled = turns.select("conv_id", _part(part_turns), turn.alias("turn"))
-    gathered = settled.groupBy("conv_id", "part").agg(F.collect_list("turn").alias("turns"))
-    rendered = let(F.sort_array("turns"), lambda ordered: _assemble(ordered, template))
-    return gathered.select("conv_id", "part", F.inline(F.array(rendered)))
+    turns = turns.select("conv_id", "turn", "role", "text")
+    too_long = turns.groupBy("conv_id").count().filter(F.col("count") > part_turns)
+    too_long = broadcast_if_few(materialize(too_long.select("conv_id")))
 
+    def settled(how: str) -> DataFrame:
+        return attach(turns, too_long, ["conv_id"], how).select("conv_id", turn.alias("turn"))
 
-def conversations_in_parts(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """The ``conv_id`` of each conversation that is formatted as more than one row."""
-    several = (F.min(_part(part_turns)) < F.max(_part(part_turns))).alias("several")
-    return turns.groupBy("conv_id").agg(several).filter("several").select("conv_id")
+    gathered = _gather_whole(settled("anti"))
+    if not too_long.isEmpty():
+        gathered = gathered.unionByName(_gather_in_parts(settled("semi"), part_turns))
+    rendered = _assemble(F.col("turns"), template)
+    return gathered.select("conv_id", "whole", "part", F.inline(F.array(rendered)))
 
 
 def read_back(formatted: DataFrame, template: Template = Template()) -> DataFrame:
@@ -138,9 +147,29 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
     return formatted.withColumns({"turns": template.parse(rendered), "loss_texts": loss_texts})
 
 
-def _part(part_turns: int) -> Column:
-    """Null and negative turn numbers belong to the first part."""
-    return F.floor(F.greatest("turn", F.lit(0)) / part_turns).alias("part")
+def _gather_whole(settled: DataFrame) -> DataFrame:
+    gathered = settled.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    return gathered.withColumns({"whole": F.lit(True), "part": F.lit(0).cast("long")})
+
+
+def _gather_in_parts(settled: DataFrame, part_turns: int) -> DataFrame:
+    """Count off the turns across tasks. Repeated rows travel as one, with their number."""
+    distinct = range_sliced(settled.groupBy("conv_id", "turn").count(), ["conv_id", "turn"])
+    placed = with_preceding(
+        distinct.withColumn("conversation", F.struct("conv_id")),
+        keys=["conversation"],
+        order=["turn"],
+        slice_of=F.col("slice"),
+        first=("sum", F.col("count")),
+    )
+    first, stop = F.col("first"), F.col("first") + F.col("count")
+    parts = F.sequence(F.floor(first / part_turns), F.floor((stop - 1) / part_turns))
+    opening = F.col("part") * part_turns
+    copies = F.least(stop, opening + part_turns) - F.greatest(first, opening)
+    runs = F.sort_array(F.collect_list(F.struct("turn", copies.cast("int").alias("copies"))))
+    turns = F.flatten(F.transform(runs, lambda run: F.array_repeat(run.turn, run.copies)))
+    by_part = placed.withColumn("part", F.explode(parts)).groupBy("conv_id", "part")
+    return by_part.agg(turns.alias("turns")).withColumn("whole", F.lit(False))
 
 
 def _assemble(turns: Column, template: Template) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackspark.llm import credentials, personal_data
-from trackspark.llm.chat import PART_TURNS, conversations_in_parts, format_conversations, read_back
+from trackspark.llm.chat import PART_TURNS, format_conversations, read_back
 from trackspark.llm.decontamination import mark_contaminated
 from trackspark.llm.documents import WORD, text_or_empty
 from trackspark.llm.language import fit_identifier
@@ -22,8 +22,6 @@ from trackspark.llm.quality import judge_quality
 from trackspark.llm.simhash import group_near_duplicates
 from trackspark.llm.substrings import remove_repeated_passages
 from trackspark.llm.toxicity import ToxicitySettings, judge_toxicity
-from trackspark.operators.joins import attach, broadcast_if_few
-from trackspark.sources.scratch import materialize
 
 FOLDS = 4
 HELD_OUT_FOLD = 2
@@ -53,17 +51,13 @@ def chat_digests(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     sizes = {"n_turns": F.size("turns"), "formatted_chars": F.length("formatted")}
     counts = [*sizes, "escaped_turns"]
 
-    def read(some: DataFrame) -> DataFrame:
-        parts = read_back(format_conversations(some, part_turns=part_turns))
-        return parts.withColumns(texts | sizes).select("conv_id", "part", *texts, *counts)
-
     def joined(name: str) -> Column:
         in_order = F.sort_array(F.collect_list(F.struct("part", name)))
         return F.concat_ws("", in_order[name]).alias(name)
 
-    parted = broadcast_if_few(materialize(conversations_in_parts(turns, part_turns)))
-    whole = read(attach(turns, parted, ["conv_id"], "anti")).drop("part")
-    rejoined = read(attach(turns, parted, ["conv_id"], "semi")).groupBy("conv_id")
+    parts = read_back(format_conversations(turns, part_turns=part_turns)).withColumns(texts | sizes)
+    whole = parts.filter("whole").select("conv_id", *texts, *counts)
+    rejoined = parts.filter("NOT whole").groupBy("conv_id")
     return whole.union(rejoined.agg(*map(joined, texts), *map(F.sum, counts))).select(
         "conv_id",
         "n_turns",
