@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from tests import brute_force, rows
 from tests.compare import assert_rows
 from trackspark.analytics.intensity import intensity_report
-from trackspark.analytics.spread import intensity_spread_correlation, spread_report
+from trackspark.analytics.spread import (
+    intensity_and_spread,
+    intensity_spread_correlation,
+    spread_report,
+)
 from trackspark.functions.time_classes import TimeClasses
 from trackspark.plans.inputs import read_positions
 from trackspark.schemas import SPATIAL_FACT
@@ -59,6 +63,14 @@ def test_spread_ignores_row_order_and_a_common_shift(spark, dirty_dir):
     assert_rows(spread_report(moved), spread_report(positions))
 
 
+def test_both_reports_follow_from_one_scan(spark, dirty_dir):
+    positions = read_positions(spark, dirty_dir)
+    for lines, alone in zip(intensity_and_spread(positions), (intensity_report, spread_report)):
+        assert not set(lines.inputFiles()) & set(positions.inputFiles())
+        assert lines.dtypes == alone(positions).dtypes
+        assert_rows(lines, alone(positions))
+
+
 def test_spread_of_a_class_with_thousands_of_objects(stored):
     chance = random.Random(3)
     places = [(chance.uniform(-50, 50), chance.uniform(-30, 30)) for _ in range(2500)]

@@ -14,6 +14,8 @@ from trackspark.operators.pairwise import pairwise_distance_sums
 from trackspark.sources.scratch import materialize
 
 CLASS = ["match_id", "class_no"]
+# An object within the overlap of a 2-minute class and a 5-minute class.
+OVERLAP = ["match_id", "trackable_object", "spread_no", "class_no"]
 
 
 def centroids(positions: DataFrame, classes: TimeClasses = TWO_MINUTES, *more: Column) -> DataFrame:
@@ -59,6 +61,26 @@ def spread_report(
     return lines.orderBy(F.desc("spread"), "match_id", "spread_class")
 
 
+def intensity_and_spread(positions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines of both reports with their default classes, from one scan of the positions."""
+    sums = _stored_sums(_in_both_classes(positions), *OVERLAP, "period")
+    actions = sums.groupBy(*CLASS).agg(F.sum("located").alias("actions"))
+    means = (
+        F.try_divide(F.sum(f"sum_{axis}"), F.sum(f"count_{axis}")).alias(axis) for axis in "xy"
+    )
+    entries = (
+        sums.filter(is_person())
+        .groupBy("match_id", "spread_no", "trackable_object")
+        .agg(*means, F.count_distinct("period").alias("weight"))
+    )
+    spreads = pairwise_distance_sums(entries, ["match_id", "spread_no"], "trackable_object")
+    spread_class = TWO_MINUTES.label("spread_no").alias("spread_class")
+    return (
+        actions.select("match_id", FIVE_MINUTES.label().alias("intense_class"), "actions"),
+        spreads.select("match_id", spread_class, F.col("distance_sum").alias("spread")),
+    )
+
+
 def team_spread(positions: DataFrame, teams: DataFrame) -> DataFrame:
     """Spread within each team, everyone entered once. ``teams`` comes from ``object_teams``."""
     entries = with_teams(centroids(positions), teams).withColumn("weight", F.lit(1))
@@ -97,17 +119,8 @@ def with_class_context(positions: DataFrame) -> DataFrame:
     Windows over the classes would sort every position twice and put a hot class in one task.
     Instead both figures are gathered in one small table, which is joined to the positions once.
     """
-    classed = positions.withColumns(
-        {"class_no": FIVE_MINUTES.number(), "spread_no": TWO_MINUTES.number()}
-    )
-    keys = ["match_id", "trackable_object", "spread_no", "class_no"]
-    sums = materialize(
-        classed.groupBy(*keys).agg(
-            F.count_if(is_located()).alias("located"),
-            *(F.sum(axis).alias(f"sum_{axis}") for axis in "xy"),
-            *(F.count(axis).alias(f"count_{axis}") for axis in "xy"),
-        )
-    )
+    classed = _in_both_classes(positions)
+    sums = _stored_sums(classed, *OVERLAP)
     figures = {
         "intense_class": FIVE_MINUTES.label(),
         "spread_class": TWO_MINUTES.label("spread_no"),
@@ -118,7 +131,7 @@ def with_class_context(positions: DataFrame) -> DataFrame:
         total, count = (F.sum(f"{part}_{axis}").over(centroid) for part in ("sum", "count"))
         figures[f"mean_{axis}"] = F.when(is_person(), F.try_divide(total, count))
     context = with_total(sums.withColumns(figures), CLASS, "located", "actions")
-    return attach(classed, context, keys).select(
+    return attach(classed, context, OVERLAP).select(
         "id",
         "match_id",
         "trackable_object",
@@ -147,3 +160,19 @@ def intensity_spread_correlation(positions: DataFrame) -> DataFrame:
         F.avg("spread").alias("mean_spread"),
         F.when(defined, pearson).alias("correlation"),
     )
+
+
+def _in_both_classes(positions: DataFrame) -> DataFrame:
+    numbers = {"class_no": FIVE_MINUTES.number(), "spread_no": TWO_MINUTES.number()}
+    return positions.withColumns(numbers)
+
+
+def _stored_sums(positions: DataFrame, *keys: str) -> DataFrame:
+    """What intensity and centroids are added up from: located rows, and each axis's values."""
+    return materialize(
+        positions.groupBy(*keys).agg(
+            F.count_if(is_located()).alias("located"),
+            *(F.sum(axis).alias(f"sum_{axis}") for axis in "xy"),
+            *(F.count(axis).alias(f"count_{axis}") for axis in "xy"),
+        )
+    )

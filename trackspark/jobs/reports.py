@@ -7,9 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackspark.analytics.intensity import intensity_by_class
 from trackspark.analytics.results import match_summary
-from trackspark.analytics.spread import spread_by_class
+from trackspark.analytics.spread import intensity_and_spread
 from trackspark.jobs.intake import take_in_lines
 from trackspark.jobs.positions import quarantine_incomplete
 from trackspark.model.facts import spatial_fact
@@ -55,7 +54,7 @@ def sorted_reports(positions: DataFrame, by_match: bool = False) -> dict[str, Da
     Without ``by_match`` they have two columns, class and value: spreads are 32-bit floats, and
     matches with equal figures merge into one line.
     """
-    reports = {"actions": intensity_by_class(positions), "spread": spread_by_class(positions)}
+    reports = dict(zip(("actions", "spread"), intensity_and_spread(positions)))
     if not by_match:
         reports["spread"] = reports["spread"].withColumn("spread", F.col("spread").cast("float"))
         reports = {name: lines.drop("match_id").distinct() for name, lines in reports.items()}
