@@ -6,9 +6,9 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import physical_plan
+from tests.compare import assert_rows, physical_plan
 from trackspark.analytics import possession, tracks
-from trackspark.operators import constraints
+from trackspark.operators import constraints, joins
 from trackspark.operators.joins import attach_in_tiles, broadcast_if_few, with_total
 from trackspark.operators.ranking import first_per_key
 from trackspark.plans.catalog import named_queries
@@ -108,6 +108,28 @@ def test_a_hot_key_is_split_when_joined_with_its_own_total(one_hot_match):
     assert fullest_task(with_total(one_hot_match, ["match_id"], "x", "total")) < 0.15
 
 
+def test_a_hot_key_whose_rows_lie_together_is_joined_by_many_tasks(spark, configured, monkeypatch):
+    monkeypatch.setattr(joins, "SALT_ROWS", 200)
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("id", "if(id % 2 = 0, NULL, id % 101) AS key")
+    lookup = spark.range(100).selectExpr("nullif(id, 0) AS key", "-id AS value")
+    with configured(AS_IF_LARGE):
+        plain = joins.attach(rows, lookup, ["key"])
+        salted = joins.attach_salted(rows, lookup, ["key"])
+        assert fullest_task(plain) >= 0.5 and fullest_task(salted) < 0.15
+        assert sorted(salted.collect()) == sorted(plain.collect())
+
+
+@pytest.mark.parametrize(
+    "name", ["team_spread", "intensity_rollup", "ball_positions_with_last_holder"]
+)
+def test_salting_changes_no_result(spark, dirty_dir, monkeypatch, name):
+    plain = named_queries()[name](spark, dirty_dir)
+    monkeypatch.setattr(joins, "SALT_ROWS", 1)
+    salted = named_queries()[name](spark, dirty_dir)
+    assert "_salt" in physical_plan(salted) and "_salt" not in physical_plan(plain)
+    assert_rows(salted, plain)
+
+
 def test_a_hot_track_is_followed_by_many_tasks(one_hot_match):
     one_object = one_hot_match.withColumn("trackable_object", F.lit(55))
     assert fullest_task(tracks.point_steps(one_object)) < 0.15

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from trackspark.functions.pitch import is_located
 from trackspark.functions.time_classes import FIVE_MINUTES, TimeClasses
-from trackspark.operators.joins import attach
+from trackspark.operators.joins import attach_salted
 from trackspark.operators.ranking import top_per_key
+from trackspark.sources.scratch import materialize
 
 
 def class_actions(positions: DataFrame, classes: TimeClasses = FIVE_MINUTES) -> DataFrame:
@@ -72,14 +73,14 @@ def sliding_intensity(positions: DataFrame, minutes: int = 5, last_start: int =
 
 def intensity_rollup(positions: DataFrame, matches: DataFrame) -> DataFrame:
     """Intensity by competition and 5-minute class, by each alone, and in total (see ``grain``)."""
-    counts = (
+    counts = materialize(
         positions.filter(is_located() & FIVE_MINUTES.covers())
         .groupBy("match_id", "trackable_object", FIVE_MINUTES.number().alias("class_no"))
         .count()
     )
     grains = F.lit(["competition_class", "competition", "class", "total"])
     cube = (
-        attach(counts, matches.selectExpr("id AS match_id", "competition"), ["match_id"])
+        attach_salted(counts, matches.selectExpr("id AS match_id", "competition"), ["match_id"])
         .cube("competition", "class_no")
         .agg(
             F.get(grains, F.grouping_id().cast("int")).alias("grain"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackspark.analytics.tracks import INSTANT, points, with_teams
 from trackspark.functions.pitch import is_ball, squared_distance
 from trackspark.functions.time_classes import FIVE_MINUTES
-from trackspark.operators.joins import attach, attach_in_tiles, sieve, with_total
+from trackspark.operators.joins import attach, attach_in_tiles, attach_salted, sieve, with_total
 from trackspark.operators.ordered import (
     clock_slice,
     number_stretches,
@@ -214,7 +214,9 @@ def with_last_holder(rows: DataFrame, possession: DataFrame) -> DataFrame:
         *moment, F.struct("timestamp", "trackable_object", "team_id").alias("holder")
     )
     moments = materialize(
-        union_all([claims, rows]).groupBy(*moment).agg(F.min("holder").alias("holder"))
+        union_all([claims, rows])
+        .groupBy(*moment)
+        .agg(F.min("holder").alias("holder"), F.count("*").alias("count"))
     )
     carried = with_preceding(
         moments,
@@ -224,7 +226,7 @@ def with_last_holder(rows: DataFrame, possession: DataFrame) -> DataFrame:
         earlier=("max", F.col("holder")),
     )
     last_holders = carried.select(*moment, F.coalesce("holder", "earlier").alias("holder"))
-    return attach(rows, last_holders, moment)
+    return attach_salted(rows, last_holders, moment, sizes=moments)
 
 
 def ball_with_last_holder(positions: DataFrame, possession: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackspark.functions.pitch import is_located, is_person, squared_distance
-from trackspark.operators.joins import attach
+from trackspark.operators.joins import attach, attach_salted
 from trackspark.operators.ordered import with_adjacent
 
 TRACK = ["trackable_object", "match_id", "period"]
@@ -64,7 +64,7 @@ def first_performances(performances: DataFrame, *columns: str) -> DataFrame:
 def with_objects(rows: DataFrame, players: DataFrame) -> DataFrame:
     """Add the ``trackable_object`` of each row's ``player_id``; drop rows of unknown players."""
     objects = players.selectExpr("id AS player_id", "trackable_object")
-    return attach(rows, objects, ["player_id"], "inner")
+    return attach_salted(rows, objects, ["player_id"], "inner")
 
 
 def object_teams(performances: DataFrame, players: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ KEYS_PER_WORD = 2
 MAX_SIEVE_KEYS = 10_000_000
 # A sieve pays for itself only if there are this many times more rows than wanted keys.
 SIEVE_RATIO = 4
+SALT_ROWS = 100_000
 TILE_ROWS = 128
 MAX_TILE_TASKS = 10_000
 
@@ -35,6 +36,34 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*renamed.values())
 
 
+def attach_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """A left or inner ``attach`` that deals a hot key's rows out in shares of ``SALT_ROWS``.
+
+    Adaptive execution splits a key only between the tasks that wrote it, which is no help where its
+    rows lie together. So the keys are counted, unless ``sizes`` already has a ``count`` for each,
+    and only the hot rows of ``lookup`` are repeated. Rows that are equal throughout stay together.
+    """
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    shares = F.ceil(F.col("count") / SALT_ROWS).alias("_shares")
+    hot = sizes.select(*keys, shares).filter("_shares > 1")
+    if hot.isEmpty():
+        return attach(rows, lookup, keys, how)
+    hot, shares = broadcast_if_few(materialize(hot)), F.coalesce("_shares", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return attach(side, hot, keys).withColumn("_salt", salt).drop("_shares")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), shares))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return attach(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def attach_in_tiles(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
