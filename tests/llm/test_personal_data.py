@@ -2,9 +2,16 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tests.llm.brute_force import PERSONAL_FORMS, spans_by_form
 from tests.llm.corpus import documents, keeps_clashing_columns, odd_rows, with_clashing_columns
-from trackspark.llm.personal_data import BootstrapSettings, find_personal_data, redact_personal_data
+from trackspark.llm.personal_data import (
+    IDENTIFIER,
+    BootstrapSettings,
+    find_personal_data,
+    redact_personal_data,
+)
 
 ATOMS = [
     *("a@b.example", "4111 1111-1111 1111", "+1 (555) 010-0199", "192.0.2.255", "0.0.0.256"),
@@ -74,5 +81,11 @@ def test_endless_runs_and_crowded_texts_are_handled(spark):
     )
 
 
+def test_a_long_ruled_line_is_no_identifier_and_hides_none(spark):
+    text = F.concat(F.repeat(F.lit(":_"), 500_000), F.lit(" ann__b.c"))
+    [found] = spark.range(1).select(F.regexp_extract_all(text, F.lit(IDENTIFIER), 0)).first()
+    assert found == ["ann__b.c"]
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_personal_data(documents(spark, [])).collect() == []

@@ -31,12 +31,14 @@ FORMS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 # What could be an identifier: a spelled-out address, groups of digits, or a token of six characters
-# or more with a digit, an @, an underscore or an inner dot.
+# or more with a digit, an @, an underscore or an inner dot. Over 40 punctuation marks in a row end
+# a token; otherwise a long ruled line would be searched to its end from each of its marks.
 IDENTIFIER = (
     r"(?<![\w@.+/-])(?:"
     r"[\w.-]{1,64}+ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++"
     r"|\+?\(?[0-9](?:[\x20().-]{0,2}[0-9]){5,30}+(?![\w@]|[.:/-]\w)"
-    r"|(?=[A-Za-z:/+-]{0,40}+(?:[0-9@_]|\.\w))(?![A-Za-z]{5,40}+:)[\w@][\w@.:/+-]{4,}[A-Za-z0-9])"
+    r"|(?=[A-Za-z:/+-]{0,40}+(?:[0-9@_]|\.\w))(?![A-Za-z]{5,40}+:)"
+    r"[\w@][\w@.:/+-]{4}(?:[_@.:/+-]{0,40}+[A-Za-z0-9]++)++)"
 )
 # No text without this has a seed or an identifier.
 WORTH_SEARCHING = r"[0-9@_\[(]|\.\w"
