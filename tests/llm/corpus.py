@@ -4,7 +4,10 @@ import random
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING"
 # Names that the operators use for their own intermediate columns.
-CLASHING = ("text_hash", "finding", "document", "count", "label", "spans", "start", "a.b")
+CLASHING = (
+    *("text_hash", "finding", "document", "shared", "_lookup_doc_id"),
+    *("count", "label", "spans", "start", "a.b"),
+)
 
 
 def documents(spark, rows, partitions=3):

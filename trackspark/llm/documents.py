@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackspark.operators.joins import attach, broadcast_if_few
+from trackspark.operators.joins import broadcast_if_few
 from trackspark.sources.scratch import materialize
 
 KEY = ("doc_id", "text_hash")
@@ -58,11 +58,15 @@ def distinct_documents(documents: DataFrame, also_on: Sequence[str] = ()) -> Dat
     shared = shared_ids(documents)
     if shared.isEmpty():
         return documents
+    same_id = _of_document("doc_id").eqNullSafe(F.col("shared.doc_id"))
+    single, suspects = (
+        documents.alias("document").join(shared.alias("shared"), same_id, how)
+        for how in ("anti", "semi")
+    )
     text_hash = _unused_name(documents)
-    suspects = attach(documents, shared, ["doc_id"], "semi")
     hashed = suspects.withColumn(text_hash, F.xxhash64(text_or_empty()))
     once = hashed.dropDuplicates(["doc_id", text_hash, *also_on]).drop(text_hash)
-    return attach(documents, shared, ["doc_id"], "anti").union(once)
+    return single.union(once)
 
 
 def _join(documents: DataFrame, findings: DataFrame, also_on: Sequence[str], how: str) -> DataFrame:
