@@ -6,14 +6,16 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.compare import assert_rows, physical_plan
 from trackspark.analytics import possession, tracks
 from trackspark.operators import constraints, joins
 from trackspark.operators.joins import attach_in_tiles, broadcast_if_few, with_total
+from trackspark.operators.pagerank import pagerank
 from trackspark.operators.ranking import first_per_key
 from trackspark.plans.catalog import named_queries
 from trackspark.schemas import SPATIAL_FACT
-from trackspark.sources.scratch import materialize
+from trackspark.sources.scratch import Scratch, materialize
 from trackspark.sources.warehouse import Warehouse
 
 ROWS = 60_000
@@ -169,6 +171,19 @@ def test_stored_ids_are_not_shuffled_even_where_the_sieve_gives_up(spark, config
     assert "EqualTo(match_id,49)" in confirming and "SortMergeJoin" not in confirming
 
 
+def test_pagerank_broadcasts_nothing_however_small_the_graph(spark, monkeypatch):
+    def noting_the_plan(scratch, rows):
+        plans.append(physical_plan(rows))
+        return keep(scratch, rows)
+
+    plans, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", noting_the_plan)
+    chain = spark.range(4).selectExpr("id source", "id + 1 target", "1L weight", "id community")
+    assert_rows(pagerank(chain), brute_force.pagerank({(node, node + 1): 1 for node in range(4)}))
+    assert sum("arriving" in plan for plan in plans) > 1
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_a_hot_clock_value_is_numbered_by_many_tasks(one_hot_match):
     frozen = one_hot_match.withColumns({"timestamp": F.lit(1.0), "trackable_object": F.lit(1)})
     assert fullest_task(possession.timeline(frozen)) < 0.15

@@ -5,6 +5,9 @@ With the score of nodes that have no outgoing edge spread evenly, PageRank is th
 shuffles for ten digits. Here the nodes are divided into blocks of bounded size that keep
 communities together; a task solves a block exactly for a given inflow from the others, and Spark
 exchanges only that inflow until it stops changing (block Jacobi iteration).
+
+All joins are merge joins. Spark would otherwise gather any side that looks small in the
+application's own process to broadcast it, and do so anew in every exchange.
 """
 
 from __future__ import annotations
@@ -64,7 +67,7 @@ def _nodes_in_blocks(edges: DataFrame, blocks: int, block_edges: int) -> DataFra
         F.expr("count(*) / 2 AS edges"),
         F.expr("max(struct(weight, community)).community AS community"),
     )
-    nodes = with_total(nodes, ["community"], "edges", "community_edges")
+    nodes = with_total(nodes.hint("merge"), ["community"], "edges", "community_edges")
     shard = F.pmod(F.xxhash64("node"), F.ceil(F.col("community_edges") / block_edges))
     block = F.pmod(F.xxhash64("community", shard), F.lit(blocks))
     return nodes.select(
@@ -82,7 +85,8 @@ def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The edges with the ``share`` of their source's mass that they carry."""
     sources = nodes.selectExpr("node AS source", "weight_out", "block AS source_block")
     targets = nodes.selectExpr("node AS target", "block")
-    return attach(attach(edges, sources, ["source"]), targets, ["target"]).select(
+    leaving = attach(edges, sources.hint("merge"), ["source"])
+    return attach(leaving, targets.hint("merge"), ["target"]).select(
         "block",
         "source",
         "target",
@@ -109,13 +113,13 @@ def _solve_blocks(nodes: DataFrame, inner: DataFrame, blocks: int, tolerance: fl
 def _exchange_inflow(solved: DataFrame, crossing: DataFrame) -> DataFrame:
     """Renew each node's inflow from other blocks, and note its relative ``change``."""
     arriving = (
-        attach(crossing, solved.selectExpr("node AS source", "mass"), ["source"])
+        attach(crossing, solved.selectExpr("node AS source", "mass").hint("merge"), ["source"])
         .groupBy(F.col("target").alias("node"))
         .agg(F.expr("sum(share * mass) AS arriving"))
     )
     inflow = F.zeroifnull("arriving")
     change = F.abs(inflow - F.col("inflow")) / (1 + inflow)
-    renewed = solved.join(arriving, "node", "left")
+    renewed = solved.join(arriving.hint("merge"), "node", "left")
     return renewed.withColumns({"change": change, "inflow": inflow}).drop("arriving")
 
 
