@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import brute_force, rows
 from tests.compare import assert_rows
 from trackspark import schemas
+from trackspark.learning import anonymous
 from trackspark.learning.anonymous import identify_samples
 from trackspark.learning.ball_holder import predict_holders
 from trackspark.learning.formations import formation_spells
@@ -19,6 +20,7 @@ from trackspark.learning.next_position import predict_positions
 from trackspark.learning.outcomes import forecast_latest
 from trackspark.learning.roles import predict_roles
 from trackspark.learning.zones import position_zones
+from trackspark.operators.joins import attach_in_tiles
 from trackspark.plans import inputs, models
 
 
@@ -259,3 +261,41 @@ def test_a_long_anonymous_run_is_one_track_of_the_missing_player(spark):
     )
     tracks = found.groupBy("track_id", "track_samples", "player_id", "team_id").count()
     assert_rows(tracks.drop("track_id"), [(17, 7, 100, 17), (1, None, None, 1)])
+
+
+@pytest.fixture
+def flickering(spark):
+    """The frames and document of 12 runners, each of them anonymous in 20 of the 42 frames."""
+
+    def frame_at(tick):
+        hidden = {one for one in range(12) if 0 < tick < 41 and (tick + one) % 4 < 2}
+        seen = [
+            rows.sample(None if one in hidden else one, 1.5 * tick - 30, 5.0 * one - 30)
+            for one in range(12)
+        ]
+        return rows.frame(*seen, frame=tick, timestamp=rows.clock(52 + tick / 2))
+
+    document = rows.document(1, *map(rows.player, range(12)))
+    return (
+        rows.table(spark, schemas.TRACKING_FRAMES, map(frame_at, range(42))),
+        rows.table(spark, schemas.MATCH_METADATA, [document]),
+    )
+
+
+def test_candidates_are_not_copied_across_the_pitch_for_a_few_samples(flickering, monkeypatch):
+    def counting_copies(spans, *others):
+        copies.append(spans.count() / spans.select("start", "end").distinct().count())
+        return attach_in_tiles(spans, *others)
+
+    copies = []
+    monkeypatch.setattr(anonymous, "attach_in_tiles", counting_copies)
+    found = identify_samples(*flickering).groupBy("y", "player_id").count()
+    assert_rows(found, [(5.0 * one - 30, one, 20) for one in range(12)])
+    assert len(copies) == 2 and max(copies) < 1.5
+
+
+def test_the_fineness_of_the_grid_changes_no_track(flickering, monkeypatch):
+    coarse = identify_samples(*flickering)
+    # The first and last stretch hold 30 samples, the three between them 60.
+    monkeypatch.setattr(anonymous, "TILE_ROWS", 40)
+    assert_rows(identify_samples(*flickering), coarse)

@@ -6,7 +6,8 @@
    through stretches too long for any guess.
 
 Candidates meet only through a grid over time and the pitch, so the work per sample depends on how
-crowded its surroundings are, not on the size of its match. A crowded cell is shared by many tasks.
+crowded its surroundings are, not on the size of its match. The grid is fine only where samples are
+many, since a candidate is copied to every cell it touches. A crowded cell is shared by many tasks.
 """
 
 from __future__ import annotations
@@ -22,14 +23,16 @@ from trackspark.model.documents import roster_entries
 from trackspark.model.facts import is_complete
 from trackspark.model.frames import samples
 from trackspark.operators.components import component_roots
-from trackspark.operators.joins import attach, attach_in_tiles
+from trackspark.operators.joins import TILE_ROWS, attach, attach_in_tiles, broadcast_if_few
 from trackspark.operators.ordered import clock_slice, with_adjacent
 from trackspark.operators.ranking import first_per_key
 from trackspark.session import side_by_side
 from trackspark.sources.scratch import materialize
 
 SAMPLE = ["match_id", "period", "timestamp", "x", "y"]
-CELL = ["second", "match_id", "period", "cell_x", "cell_y"]
+STRETCH = ["stretch", "match_id", "period"]
+STRETCH_SECONDS = 5
+CELL = [*STRETCH, "second", "cell_x", "cell_y"]
 CELL_METRES = 12
 # Everything further from the centre spot shares the outermost cells.
 GRID_METRES = 4 * HALF_LENGTH
@@ -76,7 +79,7 @@ def _guesses(nodes: DataFrame, known: DataFrame) -> DataFrame:
     start, end, clock = F.col("start"), F.col("end"), F.col("timestamp")
     expected = {f"at_{axis}": on_the_way(start, end, axis) for axis in "xy"}
     near = (
-        attach_in_tiles(_in_cells_around(_absences(known)), _in_own_cell(nodes), CELL)
+        _with_samples_around(_absences(known), nodes)
         .filter((clock > start["timestamp"]) & (clock < end["timestamp"]))
         .withColumns(expected)
         .withColumn("miss", F.sqrt(squared_distance("at_x", "at_y")))
@@ -121,7 +124,7 @@ def _links(guessed: DataFrame) -> DataFrame:
     )
     seconds, metres = F.col("seconds"), F.col("metres")
     pairs = (
-        attach_in_tiles(_in_cells_around(onward), _in_own_cell(guessed), CELL)
+        _with_samples_around(onward, guessed)
         .withColumn("seconds", F.expr("timestamp - start.timestamp"))
         .withColumn("metres", F.sqrt(squared_distance("start.x", "start.y")))
         .filter((seconds > 0) & (seconds <= LINK_SECONDS) & (metres <= _reach(seconds)))
@@ -171,19 +174,44 @@ def _cell(coordinate: Column) -> Column:
     return F.floor(inside / CELL_METRES)
 
 
+def _stretch(clock: Column) -> Column:
+    return F.floor(clock / STRETCH_SECONDS)
+
+
+def _with_samples_around(spans: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each span with the ``nodes``, which should be stored, in the cells that it touches.
+
+    A stretch of the clock whose samples fit into one tile is a single cell for the whole pitch, so
+    a span is shuffled to it once. Only a ``busy`` one is divided by the second and ``CELL_METRES``.
+    """
+    nodes = nodes.withColumn("stretch", _stretch(F.col("timestamp")))
+    touched = F.sequence(_stretch(F.col("start.timestamp")), _stretch(F.col("end.timestamp")))
+    spans = spans.withColumn("stretch", F.explode(touched))
+    stretches = nodes.groupBy(*STRETCH).agg((F.count("*") > TILE_ROWS).alias("busy"))
+    busy = broadcast_if_few(materialize(stretches.filter("busy")))
+    spans, nodes = (attach(side, busy, STRETCH) for side in (spans, nodes))
+    return attach_in_tiles(_in_cells_around(spans), _in_own_cell(nodes), CELL)
+
+
+def _if_busy(cell: Column) -> Column:
+    return F.when(F.col("busy"), cell).otherwise(0)
+
+
 def _in_own_cell(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {"second": F.floor("timestamp"), "cell_x": _cell(F.col("x")), "cell_y": _cell(F.col("y"))}
-    )
+    own = {"second": F.floor("timestamp"), "cell_x": _cell(F.col("x")), "cell_y": _cell(F.col("y"))}
+    return rows.withColumns({name: _if_busy(cell) for name, cell in own.items()}).drop("busy")
 
 
 def _in_cells_around(spans: DataFrame) -> DataFrame:
     """Each row once per cell within ``radius`` of the box from its ``start`` to its ``end``."""
     start, end, radius = F.col("start"), F.col("end"), F.col("radius")
-    seconds = F.sequence(F.floor(start["timestamp"]), F.floor(end["timestamp"]))
-    spans = spans.withColumn("second", F.explode(seconds))
+    opening = F.col("stretch") * STRETCH_SECONDS
+    first = F.greatest(F.floor(start["timestamp"]), opening)
+    last = F.least(F.floor(end["timestamp"]), opening + (STRETCH_SECONDS - 1))
+    ranges = {"second": (first, last)}
     for axis in "xy":
         low, high = F.least(start[axis], end[axis]), F.greatest(start[axis], end[axis])
-        cells = F.sequence(_cell(low - radius), _cell(high + radius))
-        spans = spans.withColumn(f"cell_{axis}", F.explode(cells))
-    return spans
+        ranges[f"cell_{axis}"] = (_cell(low - radius), _cell(high + radius))
+    for name, (low, high) in ranges.items():
+        spans = spans.withColumn(name, F.explode(F.sequence(_if_busy(low), _if_busy(high))))
+    return spans.drop("busy")
