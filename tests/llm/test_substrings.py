@@ -86,6 +86,18 @@ def test_the_longest_repeats_equal_brute_force(spark, fan_out):
     assert dict(found.select("doc_id", "longest_repeat").collect()) == expected
 
 
+def test_holders_are_listed_without_shuffling_the_windows_again(spark):
+    page = prose(1, 9)
+    texts = [page, None, "", f"a {page}", " ".join(page.split()[:3])]
+    corpus = documents(spark, texts).selectExpr("doc_id", "text", "0 AS variant")
+    found = []
+    for level in doubling.repeated_windows(corpus, 0, [3, 6, 12], complete_length=6):
+        holders = level.holders()
+        assert "Exchange" not in holders._jdf.queryExecution().executedPlan().toString()
+        found += sorted(holders.select("length", "doc_id", "spans").collect())
+    assert found == [(3, 0, []), (3, 3, []), (3, 4, []), (6, 0, []), (6, 3, [(1, 10)])]
+
+
 def test_a_heap_of_copies_asks_about_each_window_once():
     copies = pa.record_batch({"doc_id": range(500), "variant": [0] * 500, "text": ["a b c"] * 500})
     packs = doubling._send(doubling._windows_of(copies, 2), Dealer(16)).to_pandas()

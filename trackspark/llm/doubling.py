substring_dedup: gather each level's windows by document once

Symptom: Removing repeated passages shuffled about ten times its input.
Evidence: Every level sent its surviving windows to their documents twice, to list the texts that hold them and to double them; the listing alone moved 1,164 of 5,146 MB on 0.51 GB.
Fix: The pass that doubles a level also lists its holders and spans, which travel on beside the next level's packs.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 780 -> 393 s, shuffle 4.67 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.50 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7188 -> 5705 s, shuffle 102.05 -> 74.15 GB, spill 0.00 -> 0.00 GB, read 69.08 -> 45.49 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 480 -> 468 s, shuffle 1.35 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.81 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 88 -> 88 MB.

@@ -16,8 +16,8 @@ from there are enough to double it. That gives the same lengths from a small sha
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,7 @@ FEWEST_GROUPS = 12
 BYTES_PER_WORD = 6
 SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
 HOLDERS = f"doc_id BIGINT, variant BIGINT, length INT, spans {SPANS}"
+HOLDER_COLUMNS = ("doc_id", "variant", "length", "spans")
 
 
 @dataclass(frozen=True)
@@ -50,15 +51,20 @@ class Level:
 
     length: int
     packs: DataFrame
+    with_spans: bool
+    # The holders, if the pass that made the next level has listed them.
+    listed: DataFrame | None = None
 
-    def holders(self, with_spans: bool) -> DataFrame:
+    def holders(self) -> DataFrame:
         """One row for each text with such a window: ``doc_id``, ``variant`` and ``length``.
 
         ``with_spans`` fills ``spans``: the runs of words under windows that a lower id also has.
         """
-        length = self.length
+        if self.listed is not None:
+            return self.listed
+        length, with_spans = self.length, self.with_spans
         return self.packs.groupBy("address").applyInArrow(
-            lambda packs: _holders(unpack(packs), length, with_spans), HOLDERS
+            lambda packs: _holders(*_gathered(packs, with_spans), length, with_spans), HOLDERS
         )
 
 
@@ -76,8 +82,8 @@ def repeated_windows(
     may be over twice the one before. A level can be read only until the next one is asked for.
     Tasks hold about ``group_windows`` windows at a time, or those of one document.
 
-    The levels after ``complete_length`` hold only the windows in step with an opening. They still
-    have one for every text with a repeat of their length.
+    The holders at ``complete_length`` come with their spans. The levels after it hold only the
+    windows in step with an opening. They still have one for every text with a repeat that long.
     """
     spark, stored = texts.sparkSession, Scratch(texts.sparkSession)
     level, candidates = None, text_bytes // BYTES_PER_WORD
@@ -93,11 +99,16 @@ def repeated_windows(
                 named = _all_windows(texts, length, share)
             with shuffles_released(spark), small_batches(spark):
                 survivors.append(stored.keep(_repeated(named, share)))
+        rows, is_holder = union_all(survivors), F.col("by_document").isNull()
+        if level:
+            yield replace(level, listed=rows.filter(is_holder).select(*HOLDER_COLUMNS))
         outdated.discard()
-        level = Level(length, union_all(survivors))
-        candidates = level.packs.agg(F.sum("windows")).first()[0]
+        packs = rows.filter(~is_holder).drop(*HOLDER_COLUMNS)
+        level = Level(length, packs, with_spans=length == complete_length)
+        candidates = packs.agg(F.sum("windows")).first()[0]
         if not candidates:
             break
+    if level and candidates:
         yield level
     stored.discard()
 
@@ -113,18 +124,30 @@ def _all_windows(texts: DataFrame, length: int, dealer: Dealer) -> DataFrame:
 
 
 def _extended(level: Level, length: int, complete_length: int | None, dealer: Dealer) -> DataFrame:
-    shift = length - level.length
+    """The packs of the next level's candidates, and in the first sweep the holders of this one.
+
+    Both need the windows gathered by document, so one shuffle serves the two. A holder's row has
+    the ``address`` of its group and no ``by_document``.
+    """
+    half, with_spans, with_holders = level.length, level.with_spans, dealer.share == 0
+    thinned = bool(complete_length and length > complete_length)
 
     def extend(packs):
-        windows, places = _in_reading_order(unpack(packs))
+        windows, places = _gathered(packs, compared=thinned)
         wanted = np.ones(len(windows), bool)
         if length == complete_length:
             _note_words_before(windows, places)
-        elif complete_length and length > complete_length:
+        elif thinned:
             wanted = _in_step_with_openings(windows, places, length)
-        return _send(_join_halves(windows, places, np.flatnonzero(wanted), shift), dealer)
+        sent = _send(_join_halves(windows, places, np.flatnonzero(wanted), length - half), dealer)
+        if not with_holders:
+            return sent
+        holders = _holders(windows, places, half, with_spans)
+        holders = holders.append_column("address", pa.repeat(packs["address"][0], len(holders)))
+        return pa.concat_tables([sent, holders], promote_options="default")
 
-    return level.packs.groupBy("address").applyInArrow(extend, PACKS)
+    schema = f"{PACKS}, {HOLDERS}" if with_holders else PACKS
+    return level.packs.groupBy("address").applyInArrow(extend, schema)
 
 
 def _repeated(named: DataFrame, dealer: Dealer) -> DataFrame:
@@ -136,8 +159,7 @@ def _repeated(named: DataFrame, dealer: Dealer) -> DataFrame:
         windows["before"] = 0
         return dealer.pack(windows[windows["repeated"]], by_document=True)
 
-    judged = _delivered(named, dealer).groupBy("by_document", "address").applyInArrow(judge, PACKS)
-    return _delivered(judged, dealer)
+    return _delivered(_at_addresses(_delivered(named, dealer), judge), dealer)
 
 
 def _delivered(packs: DataFrame, dealer: Dealer) -> DataFrame:
@@ -147,10 +169,31 @@ def _delivered(packs: DataFrame, dealer: Dealer) -> DataFrame:
         return lambda group: dealer.pack(unpack(group), group["by_document"][0].as_py(), hop)
 
     for hop in range(1, len(dealer.spans)):
-        packs = packs.groupBy("by_document", "address").applyInArrow(relay(hop), PACKS)
+        packs = _at_addresses(packs, relay(hop))
     return packs
 
 
+def _at_addresses(rows: DataFrame, repack: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    """Gather the packs of each address and ``repack`` them; holders pass through as they are."""
+
+    def apply(group):
+        if not group["by_document"][0].is_valid:
+            return group
+        all_columns = group.schema.empty_table()
+        return pa.concat_tables([all_columns, repack(group)], promote_options="default")
+
+    return rows.groupBy("by_document", "address").applyInArrow(apply, rows.schema)
+
+
+def _gathered(packs: pa.Table, compared: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of some whole documents in reading order, and their places."""
+    windows, places = _in_reading_order(unpack(packs))
+    if compared:
+        # Of the equal windows of one document, only the first has been compared with all others.
+        _compare(windows)
+    return windows, places
+
+
 def _windows_of(texts: pa.RecordBatch, length: int) -> np.ndarray:
     words = split_words(texts["text"])
     owners, starts = words.windows(length)
@@ -171,7 +214,6 @@ def _note_words_before(windows: np.ndarray, places: np.ndarray) -> None:
 
 def _in_step_with_openings(windows: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
     """Mark the windows that start a multiple of ``length`` words from an opening of their text."""
-    _compare(windows)
     phases = places - windows["start"] + windows["start"] % length
     return np.isin(phases, phases[windows["opening"]])
 
@@ -243,11 +285,7 @@ def _text_numbers(windows: np.ndarray) -> np.ndarray:
     return np.searchsorted(np.unique(texts), texts)
 
 
-def _holders(windows: np.ndarray, length: int, with_spans: bool) -> pa.Table:
-    windows, places = _in_reading_order(windows)
-    if with_spans:
-        # Of the equal windows of one document, only the first has been compared with all others.
-        _compare(windows)
+def _holders(windows: np.ndarray, places: np.ndarray, length: int, with_spans: bool) -> pa.Table:
     later = places[windows["later"] & with_spans]
     starts = later[np.diff(later, prepend=later[:1] - length - 1) > length]
     ends = later[np.diff(later, append=later[-1:] + length + 1) > length] + length

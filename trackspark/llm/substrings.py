@@ -54,7 +54,7 @@ def remove_repeated_passages(
     lengths = _lengths(min_words, halvings, max_words)
     for level in repeated_windows(texts, text_bytes, lengths, min_words, group_windows, fan_out):
         with shuffles_released(documents.sparkSession):
-            found.append(materialize(level.holders(with_spans=level.length == min_words)))
+            found.append(materialize(level.holders()))
 
     per_text = union_all(found).groupBy("doc_id", "variant")
     per_text = per_text.agg(F.max("spans").alias("spans"), F.max("length").alias("longest"))
