@@ -6,14 +6,15 @@ from pathlib import Path
 import pytest
 
 from tests import rows
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, physical_plan
 from trackspark import schemas
 from trackspark.jobs.positions import QUARANTINED_POSITIONS
 from trackspark.plans import streams_sql
 from trackspark.sources.filesystem import Location
+from trackspark.sources.scratch import Scratch
 from trackspark.sources.tracking_files import QUARANTINED_LINES
 from trackspark.sources.warehouse import Warehouse
-from trackspark.streaming import job
+from trackspark.streaming import job, reports
 from trackspark.streaming.ingest import QUARANTINED_MATCHES, MatchUpsert, PositionIngest
 from trackspark.streaming.monitors import FeedSessions, LatestPositions
 from trackspark.streaming.reports import LiveIntensity, LivePossessionShare, LiveSpread
@@ -66,6 +67,40 @@ def test_tracking_files_are_ingested_as_they_arrive(tmp_path, warehouse):
     assert_rows(warehouse.read(QUARANTINED_POSITIONS).select("trackable_object"), [(2,)])
 
 
+@pytest.mark.parametrize("crowded_rows, uncrowded_batches", [(100, 2), (8, 1)])
+def test_live_spread_shuffles_positions_once_unless_a_class_is_crowded(
+    tmp_path, warehouse, monkeypatch, crowded_rows, uncrowded_batches
+):
+    def noting_the_plan(scratch, kept):
+        if "point" in kept.columns:
+            plans.append(physical_plan(kept))
+        return keep(scratch, kept)
+
+    def report_after(*frames):
+        rows.write_part(tmp_path, schemas.TRACKING_FRAMES, frames)
+        return LiveSpread(str(tmp_path), warehouse).catch_up()
+
+    plans, keep, nan = [], Scratch.keep, float("nan")
+    monkeypatch.setattr(Scratch, "keep", noting_the_plan)
+    monkeypatch.setattr(reports, "CROWDED_ROWS", crowded_rows)
+    seen = [rows.sample(1, z=nan), rows.sample(2, 9.0), rows.sample(3, None), rows.sample(None)]
+    overtime = [rows.frame(*seen, timestamp=rows.clock(9500), period=n) for n in (1, 2, None)]
+    first = report_after(rows.frame(*seen), rows.frame(*seen), *overtime, rows.frame())
+    assert_rows(first, [(1, "0-2", 9.0), (1, None, 36.0)])
+    late = rows.frame(rows.sample(1, -0.0, z=nan), rows.sample(1, 6.0), rows.sample(1, 6.0))
+    assert_rows(report_after(late), [(1, "0-2", 6.0), (1, None, 36.0)])
+    assert [plan.count("Arguments: hashpartitioning") for plan in plans] == [1] * uncrowded_batches
+
+
+def test_live_spread_of_a_large_class_beside_a_small_one(tmp_path, warehouse):
+    in_line = [rows.sample(100 + x, float(x)) for x in range(100)]
+    sent = [rows.frame(*in_line), rows.frame(*in_line[:2], match_id=2)]
+    rows.write_part(tmp_path, schemas.TRACKING_FRAMES, sent)
+    spread = float(sum(x - lower for x in range(100) for lower in range(x)))
+    report = LiveSpread(str(tmp_path), warehouse).catch_up()
+    assert_rows(report, [(1, "0-2", spread), (2, "0-2", 1.0)])
+
+
 def test_a_late_row_joins_two_sessions(tmp_path, warehouse):
     def sessions_after(*arrivals):
         sent = [rows.frame(arrival=second) for second in arrivals]

stream_spread: shuffle positions once, by centroid

Symptom: Keeping the live spread report current wrote 90 MB of shuffle for 17 MB of frames.
Evidence: Dropping copies scattered each centroid's positions over all tasks (41 MB), so averaging moved 34 MB more, and the pair sums then shuffled the centroids for three branches (14 MB).
Fix: Positions are dealt once by match, class and object, where copies are dropped and means taken, and the centroids are stored for the pair sums; a batch with a class of over a million rows keeps the plain distinct, and only earlier rows are joined to the touched classes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 590 -> 350 s, shuffle 1.08 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.35 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 369 -> 315 MB; at 6 GB of input CPU 2694 -> 907 s, shuffle 7.59 -> 3.00 GB, spill 0.78 -> 0.00 GB, read 1.70 -> 2.08 GB, longest task 164 -> 18 s, peak JVM execution memory of a task 1615 -> 705 MB; with hot keys, at 1 GB of input CPU 856 -> 678 s, shuffle 1.66 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.29 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -11,7 +11,7 @@ from trackspark.functions.pitch import is_located, is_person
 from trackspark.functions.time_classes import FIVE_MINUTES, TWO_MINUTES, TimeClasses
 from trackspark.operators.joins import attach, with_total
 from trackspark.operators.pairwise import pairwise_distance_sums
-from trackspark.sources.scratch import materialize
+from trackspark.sources.scratch import Scratch, materialize
 
 CLASS = ["match_id", "class_no"]
 # An object within the overlap of a 2-minute class and a 5-minute class.
@@ -31,25 +31,37 @@ def centroids(positions: DataFrame, classes: TimeClasses = TWO_MINUTES, *more: C
 
 
 def class_spreads(
-    positions: DataFrame, classes: TimeClasses = TWO_MINUTES, count_per_period: bool = True
+    positions: DataFrame,
+    classes: TimeClasses = TWO_MINUTES,
+    count_per_period: bool = True,
+    periods: Column | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """``spread`` per match and ``class_no``; 0 with fewer than two centroids.
 
     Stoppage time shares its class with the start of the next period. By default a person seen in
     both periods is entered twice there, which keeps figures comparable with reports published
     before; without ``count_per_period`` everyone is entered once.
+
+    ``periods`` may give a cheaper aggregate for the number of a centroid's periods. The centroids
+    are stored in ``scratch``, if that is given.
     """
-    weight = F.count_distinct("period") if count_per_period else F.lit(1)
+    periods = F.count_distinct("period") if periods is None else periods
+    weight = periods if count_per_period else F.lit(1)
     entries = centroids(positions, classes, weight.alias("weight"))
-    sums = pairwise_distance_sums(entries, CLASS, "trackable_object")
+    sums = pairwise_distance_sums(entries, CLASS, "trackable_object", scratch=scratch)
     return sums.select(*CLASS, F.col("distance_sum").alias("spread"))
 
 
 def spread_by_class(
-    positions: DataFrame, classes: TimeClasses = TWO_MINUTES, count_per_period: bool = True
+    positions: DataFrame,
+    classes: TimeClasses = TWO_MINUTES,
+    count_per_period: bool = True,
+    periods: Column | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """The lines of the spread report, in no order."""
-    spreads = class_spreads(positions, classes, count_per_period)
+    spreads = class_spreads(positions, classes, count_per_period, periods, scratch)
     return spreads.select("match_id", classes.label().alias("spread_class"), "spread")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trackspark.functions.arrow import ship_with_tasks
 from trackspark.operators.joins import attach
+from trackspark.sources.scratch import Scratch
 
 SMALL_GROUP = 64
 BLOCK_POINTS = 2048
@@ -23,6 +24,7 @@ def pairwise_distance_sums(
     identity: str,
     small_group: int = SMALL_GROUP,
     block_points: int = BLOCK_POINTS,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """One row per group: ``keys``, its number of ``points`` and their ``distance_sum``.
 
@@ -33,25 +35,35 @@ def pairwise_distance_sums(
     A group of up to ``small_group`` points, which is every ordinary one, is summed in the JVM from
     a single array. A larger group is cut into blocks of about ``block_points``, and each tile of
     two blocks is summed on its own, so that both memory and work are spread over the cluster.
+
+    With a ``scratch`` folder, the points are computed once and stored there. It is then known in
+    advance which groups are large, and if none is, the points are joined to nothing.
     """
     point = F.struct("x", "y", F.col("weight").cast("double").alias("weight"))
     located = F.col("x").isNotNull() & F.col("y").isNotNull()
     entries = points.select(*keys, identity, F.when(located, point).alias("point"))
+    if scratch:
+        entries = scratch.keep(entries)
     crowded = (
         entries.groupBy(*keys)
         .agg(F.count("point").alias("points"))
         .filter(F.col("points") > small_group)
         .select(*keys, F.ceil(F.col("points") / block_points).alias("blocks"))
     )
-    whole_groups = (
-        attach(entries, crowded, keys, "left_anti")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("point")).alias("members"))
-        .select(*keys, F.size("members").alias("points"), _sum_within("members").alias("part"))
-    )
+    if scratch:
+        crowded = scratch.keep(crowded)
+        if crowded.isEmpty():
+            return _sum_whole_groups(entries, keys)
+    whole_groups = _sum_whole_groups(attach(entries, crowded, keys, "left_anti"), keys)
     tiles = _sum_tiles(attach(entries, crowded, keys, "inner"), keys, identity)
     tiled_groups = tiles.groupBy(*keys).agg(F.sum("points"), F.sum("part"))
-    return whole_groups.union(tiled_groups).withColumnRenamed("part", "distance_sum")
+    return whole_groups.union(tiled_groups)
+
+
+def _sum_whole_groups(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    groups = entries.groupBy(*keys).agg(F.sort_array(F.collect_list("point")).alias("members"))
+    total = _sum_within("members").alias("distance_sum")
+    return groups.select(*keys, F.size("members").alias("points"), total)
 
 
 def _sum_within(members: str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,9 @@ from trackspark.sources.tables import read_table
 from trackspark.streaming.job import StreamJob
 
 POSITION_SCHEMA = T.StructType([column for column in SPATIAL_FACT.schema if column.name != "id"])
+PART = ["match_id", "part"]
+# The most rows that one key may bring to a task; two minutes of play at 25 Hz have under a tenth.
+CROWDED_ROWS = 1_000_000
 
 
 class LiveReport(StreamJob):
@@ -50,18 +53,28 @@ class LiveReport(StreamJob):
     def lines(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
         """The report over the distinct ``rows`` of some whole ``parts``."""
 
+    def revised_lines(
+        self, rows: DataFrame, parts: DataFrame, sizes: DataFrame, scratch: Scratch
+    ) -> DataFrame:
+        """The ``lines`` of ``rows`` with copies among them. ``sizes`` has each part's ``count``."""
+        return self.lines(rows.distinct(), parts)
+
     def apply(self, batch: DataFrame, scratch: Scratch, label: str) -> None:
         ledger = self.warehouse.table(self.ledger)
+        # After a restart this may hold the micro-batch already, which only adds copies.
+        earlier = ledger.read()
         ledger.append(batch, label)
         part = self.classes.number() if self.classes else F.col("match_id")
-        arrived = ledger.written_by(label).select("match_id", part.alias("part"))
-        parts = scratch.keep(arrived.distinct())
-        known = sharing_key(ledger.read(), parts, "match_id")
+        arrived = ledger.written_by(label).withColumn("part", part)
+        parts = scratch.keep(arrived.groupBy(*PART).count())
+        known = sharing_key(earlier, parts, "match_id")
         if self.classes:
             touched = parts.agg(F.collect_set(F.struct("part"))).first()[0]
             known = known.filter(self.classes.among([row.part for row in touched]))
-        rows = attach(known.distinct().withColumn("part", part), parts, parts.columns, "semi")
-        self.table.replace(self.lines(rows, parts), label)
+        known = attach(known.withColumn("part", part), parts, PART, "semi")
+        counts = parts.union(known.select(*PART, F.lit(1)))
+        sizes = counts.groupBy(*PART).agg(F.sum("count").alias("count"))
+        self.table.replace(self.revised_lines(arrived.union(known), parts, sizes, scratch), label)
 
 
 class LiveIntensity(LiveReport):
@@ -99,6 +112,23 @@ class LiveSpread(LiveReport):
     def lines(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
         return spread_by_class(rows)
 
+    def revised_lines(
+        self, rows: DataFrame, parts: DataFrame, sizes: DataFrame, scratch: Scratch
+    ) -> DataFrame:
+        """Deal the positions by centroid, so that one shuffle serves to drop copies and to average.
+
+        In a crowded class one centroid could fill a task; then the rows are dealt by all columns.
+        """
+        if not sizes.filter(F.col("count") > CROWDED_ROWS).isEmpty():
+            return super().revised_lines(rows, parts, sizes, scratch)
+        centroid = ["match_id", self.classes.number(), "trackable_object"]
+        in_period = Window.partitionBy(*centroid, "period").orderBy("timestamp", "x", "y", "z")
+        numbered = rows.repartition(*centroid).withColumns(
+            {"place": F.row_number().over(in_period), "first_copy": F.rank().over(in_period)}
+        )
+        distinct = numbered.filter("place = first_copy")
+        return spread_by_class(distinct, periods=F.count_if(F.col("place") == 1), scratch=scratch)
+
 
 class LivePossessionShare(LiveReport):
     """Keeps each team's share of the ball current, by the rosters in the input folder.
