@@ -58,6 +58,12 @@ def test_new_positions_are_appended_once_per_id(frames, warehouse):
     assert_rows(warehouse.read(SPATIAL_FACT), stored)
 
 
+def test_an_empty_delivery_appends_nothing(frames, warehouse):
+    for nothing in (frames.limit(0), frames.filter("timestamp IS NULL")):
+        assert not any(row.appended for row in positions.append_new(nothing, warehouse).collect())
+    assert warehouse.read(SPATIAL_FACT).isEmpty()
+
+
 def test_replacing_a_match_leaves_no_stale_class_even_after_a_failure(frames, warehouse, dying_in):
     stored = [rows.position(1, 400.0, 0.0, 0.0, match_id=match) for match in (1, 9)]
     warehouse.table(SPATIAL_FACT).append(rows.table(warehouse.spark, SPATIAL_FACT, stored))

@@ -171,6 +171,20 @@ def test_stored_ids_are_not_shuffled_even_where_the_sieve_gives_up(spark, config
     assert "EqualTo(match_id,49)" in confirming and "SortMergeJoin" not in confirming
 
 
+def test_faults_are_listed_without_reading_or_moving_the_sound_rows(spark, configured):
+    def stored_ids(*ids):
+        return materialize(spark.createDataFrame(enumerate(ids), "match_id BIGINT, id STRING"))
+
+    offered = stored_ids("free", None, None, "twice", "twice", "taken", "taken", "")
+    with configured(AS_IF_LARGE):
+        judged = constraints.with_key_fault(offered, stored_ids("taken", None, "old", "old", ""))
+        faulty = judged.filter("key_fault IS NOT NULL")
+        assert not set(faulty.inputFiles()) & set(offered.inputFiles())
+        assert shuffles(physical_plan(judged)) == 0
+        faults = [None] * 3 + [constraints.ID_REPEATED] * 2 + [constraints.ID_STORED] * 3
+        assert_rows(judged.select("match_id", "key_fault"), enumerate(faults))
+
+
 def test_pagerank_broadcasts_nothing_however_small_the_graph(spark, monkeypatch):
     def noting_the_plan(scratch, rows):
         plans.append(physical_plan(rows))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trackspark.analytics.intensity import intensity_by_class
@@ -33,6 +33,8 @@ INTENSITY_REPORT = TableSpec(
 REPORTED_VERSION = "positions-"
 MATCH = ["match_id"]
 PRECEDENCE = ["match_id", "trackable_object", "period", "timestamp", "x", "y", "z"]
+# A task sorts what it appends and reads whole row groups, so large ones would set its memory.
+SPLITTABLE = {"parquet.block.size": 8 << 20}
 
 
 def quarantine_incomplete(frames: DataFrame, warehouse: Warehouse, label: str = "") -> DataFrame:
@@ -77,8 +79,10 @@ def append_new(frames: DataFrame, warehouse: Warehouse) -> DataFrame:
     table, label = warehouse.table(SPATIAL_FACT), new_label()
     stored, fault = table.read(), F.col("key_fault")
     with Scratch(warehouse.spark) as scratch:
-        offered = scratch.keep(spatial_fact(quarantine_incomplete(frames, warehouse)))
-        judged = with_key_fault(offered, warehouse.taken_ids(SPATIAL_FACT, offered))
+        delivered, written = spatial_fact(quarantine_incomplete(frames, warehouse)), Observation()
+        offered = scratch.keep(delivered.observe(written, F.count("*").alias("rows")), SPLITTABLE)
+        taken = warehouse.taken_ids(SPATIAL_FACT, offered)
+        judged = with_key_fault(offered, taken, offered_rows=written.get["rows"])
         skipped = materialize(judged.filter(fault == ID_STORED).select("match_id"))
         table.append(_one_per_free_id(judged), label)
 

@@ -120,15 +120,23 @@ def sharing_key(
 
 
 def sieve(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_SIEVE_KEYS
+    rows: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    max_keys: int = MAX_SIEVE_KEYS,
+    key_count: int | None = None,
 ) -> DataFrame:
     """Drop, without shuffling them, most of the ``rows`` whose ``keys`` are not in ``wanted``.
 
     No wanted row is lost, and an exact comparison must follow. The wanted keys are broadcast as a
     Bloom filter, unless there are more than ``max_keys`` or there is little to drop; then all rows
     pass. Both sides are counted first, so they should be stored, and must have the same key types.
+    A caller that knows how many rows ``wanted`` has spares that count by giving ``key_count``.
     """
-    row_count, key_count = count_each([], rows=rows, wanted=wanted).first()
+    if key_count is None:
+        row_count, key_count = count_each([], rows=rows, wanted=wanted).first()
+    else:
+        row_count = rows.count()
     if key_count > max_keys or row_count <= SIEVE_RATIO * key_count:
         return rows
     digest = F.xxhash64(*keys)

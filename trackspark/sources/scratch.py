@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,10 +49,10 @@ class Scratch(Location):
         filesystem.mkdirs(path)
         filesystem.deleteOnExit(path)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, store them here and return the stored copy."""
+    def keep(self, rows: DataFrame, options: Mapping[str, int | str] | None = None) -> DataFrame:
+        """Compute ``rows`` once, store them here with the writer's ``options``; return the copy."""
         path = (self / uuid.uuid4().hex).path
-        rows.write.parquet(path)
+        rows.write.options(**(options or {})).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
