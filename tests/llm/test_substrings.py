@@ -112,5 +112,17 @@ def test_windows_with_one_name_are_told_apart_by_their_check():
     assert windows["later"].tolist() == [False, False, True]
 
 
+def test_repeated_names_become_numbers_unless_the_hash_is_still_needed():
+    windows = np.zeros(11, WINDOW)
+    windows["doc_id"], windows["name"] = range(11), [50, 50, 60, 70, 70, 80, 80, 80, 80, 90, 90]
+    windows["check"] = [1, 1, 1, 1, 1, 1, 1, 2, 2, 1, 1]
+    windows["repeated"][3] = True
+    expected = [(3 << 32, 0), (70, 1), (80, 1), (80, 2), (3 << 32 | 3, 0)]
+    for arriving in (windows, windows[::-1]):
+        found = np.sort(doubling._survivors(arriving.copy(), group=3), order="doc_id")
+        assert found[["name", "check"]].tolist() == [name for name in expected for _ in range(2)]
+    assert len(doubling._survivors(windows[2:3], group=3)) == 0
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []

substring_dedup: hand each level's results on in a compact form

Symptom: Removing repeated passages still shuffled seven times its input on 0.10 GB.
Evidence: Repeated windows went back to their documents under hashes that do not compress, about 200 of 730 MB, and a row per holder raised the rows read.
Fix: The group that finds a repeat renames it by its rank, keeping the hash only where copies still bear it, and a group's holders travel as one row.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 780 -> 393 s, shuffle 4.67 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.50 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7188 -> 5705 s, shuffle 102.05 -> 74.15 GB, spill 0.00 -> 0.00 GB, read 69.08 -> 45.49 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 480 -> 468 s, shuffle 1.35 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.81 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 88 -> 88 MB.

@@ -7,7 +7,8 @@ the length, names it after them, and again keeps only the names that occur twice
 
 Each piece of work first compares its own windows and passes on one per name; the others are known
 to repeat and go straight back to their documents. A passage that fills a third of the corpus thus
-sends one window per piece to the group of its name.
+sends one window per piece to the group of its name. As in the paper, that group numbers the names
+that repeat, so most windows return to their documents with a small number instead of a hash.
 
 Where only the length of repeats is still wanted, most windows are redundant. Every repeat, followed
 to the left, has an opening at which its occurrences stop agreeing, and the windows laid end to end
@@ -42,7 +43,6 @@ FEWEST_GROUPS = 12
 BYTES_PER_WORD = 6
 SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
 HOLDERS = f"doc_id BIGINT, variant BIGINT, length INT, spans {SPANS}"
-HOLDER_COLUMNS = ("doc_id", "variant", "length", "spans")
 
 
 @dataclass(frozen=True)
@@ -99,11 +99,11 @@ def repeated_windows(
                 named = _all_windows(texts, length, share)
             with shuffles_released(spark), small_batches(spark):
                 survivors.append(stored.keep(_repeated(named, share)))
-        rows, is_holder = union_all(survivors), F.col("by_document").isNull()
+        rows = union_all(survivors)
         if level:
-            yield replace(level, listed=rows.filter(is_holder).select(*HOLDER_COLUMNS))
+            yield replace(level, listed=rows.select(F.inline("holders")))
         outdated.discard()
-        packs = rows.filter(~is_holder).drop(*HOLDER_COLUMNS)
+        packs = rows.filter("by_document IS NOT NULL").drop("holders")
         level = Level(length, packs, with_spans=length == complete_length)
         candidates = packs.agg(F.sum("windows")).first()[0]
         if not candidates:
@@ -126,8 +126,8 @@ def _all_windows(texts: DataFrame, length: int, dealer: Dealer) -> DataFrame:
 def _extended(level: Level, length: int, complete_length: int | None, dealer: Dealer) -> DataFrame:
     """The packs of the next level's candidates, and in the first sweep the holders of this one.
 
-    Both need the windows gathered by document, so one shuffle serves the two. A holder's row has
-    the ``address`` of its group and no ``by_document``.
+    Both need the windows gathered by document, so one shuffle serves the two. The ``holders`` of a
+    group travel as one row, which has no pack and no ``by_document``.
     """
     half, with_spans, with_holders = level.length, level.with_spans, dealer.share == 0
     thinned = bool(complete_length and length > complete_length)
@@ -142,11 +142,12 @@ def _extended(level: Level, length: int, complete_length: int | None, dealer: De
         sent = _send(_join_halves(windows, places, np.flatnonzero(wanted), length - half), dealer)
         if not with_holders:
             return sent
-        holders = _holders(windows, places, half, with_spans)
-        holders = holders.append_column("address", pa.repeat(packs["address"][0], len(holders)))
-        return pa.concat_tables([sent, holders], promote_options="default")
+        holders = _holders(windows, places, half, with_spans).to_struct_array().combine_chunks()
+        listed = pa.ListArray.from_arrays([0, len(holders)], holders)
+        row = pa.table({"address": packs["address"][:1], "holders": listed})
+        return pa.concat_tables([sent, row], promote_options="default")
 
-    schema = f"{PACKS}, {HOLDERS}" if with_holders else PACKS
+    schema = f"{PACKS}, holders ARRAY<STRUCT<{HOLDERS}>>" if with_holders else PACKS
     return level.packs.groupBy("address").applyInArrow(extend, schema)
 
 
@@ -154,10 +155,8 @@ def _repeated(named: DataFrame, dealer: Dealer) -> DataFrame:
     def judge(packs):
         if packs["by_document"][0].as_py():
             return packs
-        windows = unpack(packs)
-        _compare(windows)
-        windows["before"] = 0
-        return dealer.pack(windows[windows["repeated"]], by_document=True)
+        group = packs["address"][0].as_py() * dealer.shares + dealer.share
+        return dealer.pack(_survivors(unpack(packs), group), by_document=True)
 
     return _delivered(_at_addresses(_delivered(named, dealer), judge), dealer)
 
@@ -209,7 +208,7 @@ def _windows_of(texts: pa.RecordBatch, length: int) -> np.ndarray:
 def _note_words_before(windows: np.ndarray, places: np.ndarray) -> None:
     """Where the window one word earlier has not survived, no other occurrence has that word."""
     windows["opening"] = np.diff(places, prepend=places[:1]) != 1
-    windows["before"] = np.roll(windows["name"], 1) >> np.uint64(32)
+    windows["before"] = hash_pairs(np.roll(windows["name"], 1), np.uint64(0)) >> np.uint64(32)
 
 
 def _in_step_with_openings(windows: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
@@ -241,6 +240,26 @@ def _send(windows: np.ndarray, dealer: Dealer) -> pa.Table:
     return pa.concat_tables([dealer.pack(asking, False), dealer.pack(known, True)])
 
 
+def _survivors(windows: np.ndarray, group: int) -> np.ndarray:
+    """The windows of a group of names that repeat, renamed after the group and their rank in it.
+
+    A name stays a hash if copies have gone straight back to their documents under it, or if only
+    its check tells it from another. Ranks do not depend on the order in which windows arrive.
+    """
+    copied = windows["repeated"].copy()
+    _compare(windows)
+    windows, copied = windows.compress(windows["repeated"]), copied[windows["repeated"]]
+    windows["before"] = 0
+    names, ranks = np.unique(windows["name"], return_inverse=True)
+    checks = np.zeros(len(names), np.uint32)
+    checks[ranks] = windows["check"]
+    hashed = np.isin(ranks, ranks[copied | (checks[ranks] != windows["check"])])
+    windows["name"][~hashed] = group << 32 | ranks[~hashed]
+    windows["check"][~hashed] = 0
+    # Numbers compress best if no hashes lie between them.
+    return windows.take(np.argsort(hashed, kind="stable"))
+
+
 def _compare(windows: np.ndarray) -> np.ndarray:
     """Set the windows' flags as far as they tell about each other; mark each name's first."""
     first = np.zeros(len(windows), bool)
